@@ -1,0 +1,99 @@
+"""Small file operations on any storage that Spark can reach."""
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+class IncompleteInputError(RuntimeError):
+    """The job that writes this input has not finished."""
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder on a Hadoop-compatible file system."""
+
+    spark: SparkSession = field(repr=False)
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _uri(self) -> str:
+        filesystem, path = self._resolve()
+        return filesystem.makeQualified(path).toString()
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._uri().rsplit("/", 1)[0])
+
+    def exists(self) -> bool:
+        filesystem, path = self._resolve()
+        return filesystem.exists(path)
+
+    def is_folder(self) -> bool:
+        filesystem, path = self._resolve()
+        return filesystem.isDirectory(path)
+
+    def is_committed(self) -> bool:
+        """Whether a Spark write to this folder ran to its end."""
+        return self.is_folder() and (self / SUCCESS_MARKER).exists()
+
+    def require(self) -> "Location":
+        """This location, or an error if nothing is there."""
+        if not self.exists():
+            raise FileNotFoundError(f"Input not found: {self.path}")
+        return self
+
+    def committed_children(self) -> list[str]:
+        """Names of the subfolders whose Spark write ran to its end."""
+        filesystem, pattern = (self / "*" / SUCCESS_MARKER)._resolve()
+        markers = filesystem.globStatus(pattern) or []
+        return [marker.getPath().getParent().getName() for marker in markers]
+
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        filesystem, path = self._resolve()
+        return filesystem.getContentSummary(path).getLength()
+
+    def fingerprint(self) -> str:
+        """A text that changes when files are added, removed or written again."""
+        filesystem, stamped = (self / SUCCESS_MARKER if self.is_committed() else self)._resolve()
+        written = filesystem.getFileStatus(stamped).getModificationTime()
+        return f"{self._uri()}: {self.size()} bytes, written at {written}"
+
+    def contains(self, other: "Location") -> bool:
+        """Whether ``other`` is this location or lies below it."""
+        return f"{other._uri()}/".startswith(f"{self._uri().rstrip('/')}/")
+
+    def read_text(self) -> str:
+        filesystem, path = self._resolve()
+        stream = filesystem.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        filesystem, path = self._resolve()
+        stream = filesystem.create(path, True)
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+
+    def make_temporary_folder(self, name: str) -> "Location":
+        """Make a new subfolder that goes away when the application ends."""
+        folder = self / name
+        filesystem, path = folder._resolve()
+        if filesystem.exists(path):
+            raise FileExistsError(folder.path)
+        filesystem.mkdirs(path)
+        filesystem.deleteOnExit(path)
+        return folder

@@ -1,0 +1,56 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Whatever is kept there outlives any executor, so losing one never restarts a job from its input.
+"""
+
+import re
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+
+from tidytill.sources.filesystem import Location
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    with _setup_lock:
+        folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if folder is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder all executors share.")
+            folder = tempfile.mkdtemp(prefix="tidytill-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder, which lasts until the application ends."""
+    root = Location(spark, shared_folder(spark))
+    return (root.make_temporary_folder(f"tidytill-{uuid.uuid4().hex}") / name).path
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Compute a wide table once. It is kept as Parquet, so later passes read only their columns."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute a narrow table once and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def checkpoint_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Checkpoint a table, and take some aggregates of it that decide how to go on."""
+    computed = checkpoint(df)
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return computed, computed.select(*named).collect()[0]
