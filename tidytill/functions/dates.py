@@ -67,13 +67,8 @@ def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
 
     Layouts are made of ``yyyy``, ``M``, ``MMM``, ``MMMM``, ``d``, ``H:mm:ss`` and separators.
     """
-    iso = _in_iso_order(text, layouts)
-    named_month = F.try_element_at(
-        constant(_MONTH_NUMBERS, "map<string,string>"), F.lower(F.substring(iso, 6, 3))
-    )
-    numeric = F.coalesce(F.overlay(iso, named_month, 6, 3), iso)
-    in_range = (iso >= str(FIRST_YEAR)) & (iso < str(LAST_YEAR + 1))
-    return F.when(in_range, numeric).try_cast("timestamp_ntz")
+    # Passing through a lambda has the pattern matched once, however often its result is used.
+    return F.transform(F.array(_in_iso_order(text, layouts)), _from_iso_order)[0]
 
 
 def date_layout(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
@@ -101,6 +96,15 @@ def _in_iso_order(text: Column, layouts: Sequence[str]) -> Column:
     )
 
 
+def _from_iso_order(iso: Column) -> Column:
+    named_month = F.try_element_at(
+        constant(_MONTH_NUMBERS, "map<string,string>"), F.lower(F.substring(iso, 6, 3))
+    )
+    numeric = F.coalesce(F.overlay(iso, named_month, 6, 3), iso)
+    in_range = (iso >= str(FIRST_YEAR)) & (iso < str(LAST_YEAR + 1))
+    return F.when(in_range, numeric).try_cast("timestamp_ntz")
+
+
 def month_key(moment: Column | str) -> Column:
     """The calendar month of a date or timestamp as ``yyyy-MM``."""
     return F.substring(F.to_date(moment).cast("string"), 1, 7)

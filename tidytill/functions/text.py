@@ -5,8 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidytill.functions.literals import constant
-
 # Texts that spreadsheets and CSV tools write in place of a missing value.
 MISSING_TOKENS = (
     "",
@@ -30,23 +28,20 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# Unicode white space and the four ASCII separator controls.
-_WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
+# A run of Unicode white space or of the four ASCII separator controls. The look-behind passes
+# over a single space after a printable ASCII character, which is common and needs no change.
+_WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]++(?<![!-~] )"
 
 
 def null_if_missing(text: Column) -> Column:
     """Null where the text is exactly a missing-value token; case and padding matter."""
-    return _null_if_listed(text, constant(MISSING_TOKENS, "array<string>"))
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def nulls_for_missing(names: Iterable[str]) -> dict[str, Column]:
-    """``null_if_missing`` for several columns, in the form that ``withColumns`` takes."""
-    tokens = constant(MISSING_TOKENS, "array<string>")
-    return {name: _null_if_listed(F.col(name), tokens) for name in names}
-
-
-def _null_if_listed(text: Column, tokens: Column) -> Column:
-    return F.when(~F.array_contains(tokens, text), text)
+    """``null_if_missing`` for many columns, each handed to Spark in a single call."""
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return {name: F.expr(f"if(`{name}` IN ({tokens}), NULL, `{name}`)") for name in names}
 
 
 def squash_whitespace(text: Column) -> Column:
@@ -64,6 +59,6 @@ def lookup_key(text: Column) -> Column:
     return lower_case(squash_whitespace(text))
 
 
-def row_digest(names: Iterable[str]) -> Column:
+def row_digest(texts: Iterable[Column | str]) -> Column:
     """SHA-256 of several text columns, so that whole rows can be compared by 32 bytes."""
-    return F.unhex(F.sha2(F.to_json(F.array(*names)), 256))
+    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))

@@ -6,12 +6,13 @@ which Lloyd's passes can only improve. A pass is one aggregation that returns ``
 """
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidytill.operators.quantiles import exact_quantiles
-from tidytill.sources.workspace import checkpoint
+from tidytill.sources.workspace import stage
 
 Centre = tuple[float, ...]
 
@@ -40,10 +41,10 @@ def k_means(
     Passes go on until at most a ``tolerance`` share of the rows lie nearer to another cluster's
     mean than to their own.
     """
-    points = checkpoint(points.select(*coordinates))
+    points = stage(points.select(*coordinates), "points")
     centres, previous = _best_cut(points, coordinates, k), None
     while centres:
-        cluster = _nearest(coordinates, centres)
+        cluster = _closest(coordinates, centres)["number"]
         moved = F.count_if(F.lit(True) if previous is None else cluster != previous).alias("moved")
         found = sorted(points.groupBy(cluster).agg(*_summary(coordinates), moved).collect())
         if sum(row.moved for row in found) <= tolerance * sum(row.size for row in found):
@@ -64,26 +65,22 @@ def _centre(cluster: Row) -> Centre:
     return tuple(round(value, _DECIMALS) for value in cluster.mean)
 
 
-def _distances(coordinates: Sequence[str], centres: Sequence[Centre]) -> Column:
-    """An array of the squared distances to all centres."""
+def _closest(coordinates: Sequence[str], centres: Sequence[Centre]) -> Column:
+    """The squared ``distance`` to the nearest centre, and that centre's ``number``."""
 
-    def squared(centre: Centre) -> str:
+    def candidate(number: int, centre: Centre) -> str:
         gaps = (f"({name} - {value!r}D)" for name, value in zip(coordinates, centre, strict=True))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        return f"struct({distance} AS distance, {number} AS number)"
 
-    return F.expr(f"array({', '.join(map(squared, centres))})")
-
-
-def _nearest(coordinates: Sequence[str], centres: Sequence[Centre]) -> Column:
-    distances = _distances(coordinates, centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    return F.expr(f"array_min(array({', '.join(starmap(candidate, enumerate(centres)))}))")
 
 
 def _farthest(
     points: DataFrame, coordinates: Sequence[str], centres: Sequence[Centre]
 ) -> Centre | None:
     """The point farthest from every centre, unless all points lie on one."""
-    gap = F.array_min(_distances(coordinates, centres))
+    gap = _closest(coordinates, centres)["distance"]
     distance, *point = points.agg(F.max(F.array(gap, *coordinates))).first()[0]
     return tuple(point) if distance > _SAME_POINT else None
 

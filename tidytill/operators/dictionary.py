@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.functions.literals import constant
+from tidytill.functions.text import lookup_key, lower_case
 
 # Spark searches a map literal entry by entry, so a longer table is faster as a join.
 INLINE_LIMIT = 500
@@ -23,6 +24,13 @@ class InlineDictionary:
         """The table to select from, and the value of ``key`` in it; null if it is not listed."""
         return df, F.try_element_at(constant(self.entries, "map<string,string>"), key)
 
+    def look_up_spelling(self, df: DataFrame, text: Column) -> tuple[DataFrame, Column]:
+        """``look_up`` by the text's ``lookup_key``. Most texts are found without being tidied."""
+        tidy = {key: value for key, value in self.entries.items() if key == " ".join(key.split())}
+        entries = constant(tidy, "map<string,string>")
+        keys = (lower_case(text), lookup_key(text))
+        return df, F.coalesce(*(F.try_element_at(entries, key) for key in keys))
+
 
 @dataclass(frozen=True)
 class JoinedDictionary:
@@ -36,5 +44,9 @@ class JoinedDictionary:
         listed, value = f"_key_{suffix}", f"_value_{suffix}"
         return df.join(self.table.toDF(listed, value), key == F.col(listed), "left"), F.col(value)
 
+    def look_up_spelling(self, df: DataFrame, text: Column) -> tuple[DataFrame, Column]:
+        """``look_up`` by the text's ``lookup_key``."""
+        return self.look_up(df, lookup_key(text))
+
 
 Dictionary = InlineDictionary | JoinedDictionary

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.literals import quoted
 from tidytill.operators.dictionary import Dictionary
 from tidytill.operators.joins import SideTable
-from tidytill.operators.typical import typical_values
+from tidytill.operators.typical import counted_typical_values, typical_values
 from tidytill.session import concurrently
 
 GIVEN = "given"
@@ -57,12 +57,14 @@ class FromGroup:
     """Fill columns with the mode or median of the rows that share the ``by`` column.
 
     Without ``by`` the group is the whole table. A row whose key is null is not filled.
+    ``many_groups`` says that most groups are small; it changes the speed, never the result.
     """
 
     by: str | None = None
     modes: Sequence[str] = ()
     medians: Sequence[str] = ()
     source: str | None = None
+    many_groups: bool = False
 
     def fit(self, df: DataFrame, within: Sequence[str]) -> "_FixedValues | _GroupValues":
         keys = [*within, self.by] if self.by else list(within)
@@ -71,7 +73,8 @@ class FromGroup:
             **dict.fromkeys(self.modes, self.source or f"{scope}_mode"),
             **dict.fromkeys(self.medians, self.source or f"{scope}_median"),
         }
-        values = typical_values(df, keys, self.modes, self.medians)
+        summarize = typical_values if self.by and self.many_groups else counted_typical_values
+        values = summarize(df, keys, self.modes, self.medians)
         if not keys:
             return _FixedValues(values.first().asDict(), sources)
         renamed = values.withColumnsRenamed({name: f"_fill_{name}" for name in sources})

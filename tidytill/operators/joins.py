@@ -1,6 +1,5 @@
 """Joining a table of per-key facts onto rows whose keys may be heavily skewed."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,14 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tidytill.functions.literals import constant
+from tidytill.operators.skew import HotKeys
 from tidytill.sources.workspace import checkpoint_with
 
 BROADCAST_LIMIT_SETTING = "spark.tidytill.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-
-# Keys are hashed into this many buckets to find the hot ones, whatever the number of keys.
-_KEY_BUCKETS = 16384
+_DEFAULT_BROADCAST_LIMIT = 100 * 1024 * 1024
 
 
 def size_in_bytes(df: DataFrame) -> Column:
@@ -72,18 +68,9 @@ def salted_join(
 
     A hot key's rows are dealt out by the ``spread_by`` column, which must vary within a key, and
     its rows in ``table`` are copied to each share. The salt depends on the data alone, so a
-    retried task deals the same way. The null key is split like any other.
+    retried task deals the same way.
     """
-    bucket = F.pmod(F.xxhash64(*keys), _KEY_BUCKETS).cast("int")
-    shares = constant(_shares_per_bucket(df, bucket), "array<int>")[bucket]
+    shares = HotKeys(df, keys).shares
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _shares_per_bucket(df: DataFrame, bucket: Column) -> list[int]:
-    """How many ways to split each bucket so that no share outweighs a quarter of a task."""
-    counts = dict(df.groupBy(bucket).count().collect())
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share_rows = max(1.0, sum(counts.values()) / min(4 * partitions, _KEY_BUCKETS // 2))
-    return [math.ceil(counts.get(number, 1) / share_rows) for number in range(_KEY_BUCKETS)]

@@ -5,15 +5,16 @@ fence is never pushed over it by a rounding error.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.functions.money import from_cents, to_cents
-from tidytill.operators.joins import SideTable, lookup_join, size_in_bytes
+from tidytill.operators.joins import SideTable
 from tidytill.operators.quantiles import exact_quantiles
 from tidytill.operators.ranking import running_totals
-from tidytill.sources.workspace import checkpoint, checkpoint_with
+from tidytill.sources.workspace import checkpoint, stage
 
 IQR_MULTIPLIER = 1.5
 
@@ -62,13 +63,12 @@ def trim_repeatedly(df: DataFrame, amount: str, by: str) -> DataFrame:
     )
     state = SideTable.of(groups, [by])
     while True:
-        trimmed = _trim_once(ranked, _fences_of_kept(ranked, state, by), by)
-        groups, found = checkpoint_with(
-            trimmed, size=size_in_bytes(trimmed), shrinking=F.count_if("shrank")
-        )
-        if not found["shrinking"]:
+        # Every pass has one row per group, so the size that was measured at first still holds.
+        fences = replace(state, rows=_fences_of_kept(ranked, state, by))
+        groups = checkpoint(_trim_once(ranked, fences))
+        if groups.where("shrank").isEmpty():
             break
-        state = SideTable(groups, [by], found["size"])
+        state = replace(state, rows=groups)
     return groups.select(
         by,
         "rounds",
@@ -86,7 +86,7 @@ def _ranked_amounts(df: DataFrame, amount: str, by: str) -> DataFrame:
         .groupBy(by, to_cents(amount).alias("cents"))
         .agg(F.count("*").alias("rows"))
     )
-    return checkpoint(running_totals(counts, [by, "cents"], {"rows_to": F.col("rows")}))
+    return stage(running_totals(counts, [by, "cents"], {"rows_to": F.col("rows")}), "ranked")
 
 
 def _fences_of_kept(ranked: DataFrame, state: SideTable, by: str) -> DataFrame:
@@ -105,11 +105,11 @@ def _fences_of_kept(ranked: DataFrame, state: SideTable, by: str) -> DataFrame:
     )
 
 
-def _trim_once(ranked: DataFrame, fences: DataFrame, by: str) -> DataFrame:
+def _trim_once(ranked: DataFrame, fences: SideTable) -> DataFrame:
     return (
-        lookup_join(ranked, fences, [by], spread_by="cents", how="inner")
+        fences.join_onto(ranked, spread_by="cents", how="inner")
         .where("cents <= fence AND rows_to <= start + kept_rows")
-        .groupBy(*fences.columns)
+        .groupBy(*fences.rows.columns)
         .agg(F.expr("sum(rows) AS remaining"), F.expr("sum(rows * cents) AS kept_cents"))
         .withColumns(
             {

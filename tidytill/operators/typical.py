@@ -8,22 +8,48 @@ from pyspark.sql import functions as F
 
 from tidytill.functions.aggregates import leader
 from tidytill.operators.quantiles import exact_quantiles
+from tidytill.operators.skew import HotKeys
 
 
 def typical_values(
+    df: DataFrame, by: Sequence[str], modes: Sequence[str] = (), medians: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group, with each column's mode or median under the column's own name.
+
+    Nulls are skipped, a null key is no group, and tied modes go to the smallest value.
+
+    This suits keys such as customers, where nearly all groups are small. Spark's ``mode`` and
+    ``median`` hold a whole group in one task, so they get only the groups that were counted and
+    found small. The hot ones go through ``counted_typical_values``.
+    """
+    df = df.dropna(subset=list(by))
+    hot_keys = HotKeys(df, by)
+    ordinary = (
+        (df.where(~hot_keys.is_hot) if hot_keys else df)
+        # A small group's rows are cheaper to shuffle than the partial states of these aggregates.
+        .repartition(*by)
+        .groupBy(*by)
+        .agg(
+            *(F.mode(name, deterministic=True).alias(name) for name in modes),
+            *(F.median(name).alias(name) for name in medians),
+        )
+    )
+    if not hot_keys:
+        return ordinary
+    return ordinary.union(counted_typical_values(df.where(hot_keys.is_hot), by, modes, medians))
+
+
+def counted_typical_values(
     df: DataFrame,
     by: Sequence[str],
     modes: Sequence[str] = (),
     medians: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """One row per group, with each column's mode or median under the column's own name.
-
-    Nulls are skipped, a null key is no group, and tied modes go to the smallest value. ``weight``
-    names a column of counts for rows that stand for several. Without ``by`` there is one row.
+    """The result of ``typical_values`` for groups of any size, or for the whole table.
 
-    Spark's ``mode`` holds all distinct values of a group in one task. Here values are counted per
-    group and value, which spreads a hot group over the cluster, and only the leaders are merged.
+    Rows are counted per group and value, which spreads a group over the cluster, and only the
+    leaders are merged. ``weight`` names a column of counts for rows that stand for several.
     """
     if by:
         df = df.dropna(subset=list(by))

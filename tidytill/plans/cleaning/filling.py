@@ -1,6 +1,7 @@
 """Which gap of an order is filled from where, and in what order."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -22,8 +23,11 @@ BY_CUSTOMER = FromGroup(
         "returned",
     ),
     medians=("age",),
+    many_groups=True,
+)
+BY_PRODUCT = FromGroup(
+    "product_name", modes=("product_category",), medians=("unit_price",), many_groups=True
 )
-BY_PRODUCT = FromGroup("product_name", modes=("product_category",), medians=("unit_price",))
 BY_STATE = FromGroup("state", modes=("city",))
 BY_CATEGORY = FromGroup("product_category", medians=("quantity", "rating"))
 BY_CHANNEL = FromGroup("channel", medians=("discount_pct",))
@@ -53,8 +57,8 @@ def fill_orders(
 def fill_location(parsed: DataFrame, city_states: Dictionary, row_id: str) -> DataFrame:
     """The city and state steps of ``fill_orders`` alone, with the source of each value."""
     state_from_city = FromLookup("state", "city", city_states)
-    by_customer = FromGroup("customer_id", modes=("city", "state"), source="customer")
-    by_state = FromGroup("state", modes=("city",), source="state")
+    by_customer = replace(BY_CUSTOMER, modes=("city", "state"), medians=(), source="customer")
+    by_state = replace(BY_STATE, source="state")
     overall = FromGroup(modes=("city",), source="overall")
 
     places = fill_gaps(trace_sources(parsed, ["city", "state"]), [state_from_city], row_id)

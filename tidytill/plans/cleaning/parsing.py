@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tidytill import schema
 from tidytill.functions.dates import parse_date
 from tidytill.functions.numbers import as_flag, first_number, null_out_of_range
-from tidytill.functions.text import lookup_key, nulls_for_missing, squash_whitespace
+from tidytill.functions.text import nulls_for_missing, squash_whitespace
 from tidytill.rules import REQUIRED_FIELDS, VALID_RANGES, Spellings
 
+_MOST_FUSED_FIELDS = 5
+
 
 def as_written(raw: DataFrame, fields: Sequence[str] = schema.ORDER_FIELDS) -> DataFrame:
     """The fields unchanged, except that missing-value tokens become null."""
@@ -25,21 +27,36 @@ def read_fields(
     Text that says nothing of the kind gives null. Ids stay as written, and ranges are not checked.
     ``spellings`` is needed for the label fields only.
     """
-    df, values = as_written(raw, fields), {}
-    for name in fields:
-        text = F.col(name)
-        if name in schema.NAME_FIELDS:
-            values[name] = squash_whitespace(text)
-        elif name in schema.DATE_FIELDS:
-            values[name] = parse_date(squash_whitespace(text))
-        elif name in schema.NUMBER_FIELDS:
-            values[name] = first_number(text)
-        elif name in schema.LABEL_FIELDS:
-            df, label = spellings[name].look_up(df, lookup_key(text))
+    df, values = raw, nulls_for_missing(fields)
+    if len(fields) > _MOST_FUSED_FIELDS:
+        values[fields[0]] = _compiled_apart(values[fields[0]])
+    for name, text in values.items():
+        if name in schema.LABEL_FIELDS:
+            df, label = spellings[name].look_up_spelling(df, text)
             values[name] = as_flag(label) if name == "returned" else label
+        else:
+            values[name] = read_text(name, text)
     return df.withColumns(values).drop(*set(df.columns).difference(raw.columns))
 
 
+def read_text(field: str, text: Column) -> Column:
+    """What a text says in a field that needs no dictionary."""
+    if field in schema.NAME_FIELDS:
+        return squash_whitespace(text)
+    if field in schema.DATE_FIELDS:
+        return parse_date(squash_whitespace(text))
+    return first_number(text) if field in schema.NUMBER_FIELDS else text
+
+
+def _compiled_apart(value: Column) -> Column:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    That would fuse the parsing of all fields into one Java method too long for the JVM to compile,
+    which runs ten times slower. Given a lambda function, Spark emits many short methods instead.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]
+
+
 def parse_fields(
     raw: DataFrame, fields: Sequence[str], spellings: Spellings | None = None
 ) -> DataFrame:

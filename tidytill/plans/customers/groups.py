@@ -7,7 +7,7 @@ from tidytill.functions.dates import month_key, month_number
 from tidytill.functions.money import from_cents
 from tidytill.functions.numbers import percent
 from tidytill.operators.ranking import rank_labels
-from tidytill.operators.typical import typical_values
+from tidytill.operators.typical import counted_typical_values
 from tidytill.plans.analysis import metrics
 from tidytill.plans.customers.value import customer_totals, rfm_scores
 
@@ -94,7 +94,8 @@ def demographics(orders: DataFrame) -> DataFrame:
         F.avg("rating").alias("average_rating"),
         metrics.return_rate_pct(),
     )
-    return figures.join(typical_values(orders, keys, medians=["net_amount"]), keys, "left").select(
+    medians = counted_typical_values(orders, keys, medians=["net_amount"])
+    return figures.join(medians, keys, "left").select(
         *keys,
         "order_count",
         "customer_count",

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill import schema
-from tidytill.plans.cleaning.job import load_vocabulary
 from tidytill.plans.incremental.monthly_loads import MonthlyLoads
 from tidytill.plans.incremental.order_tables import FirstOrders, LatestOrders
 from tidytill.plans.incremental.totals import StoredTotals, restatement, revenue_tally
 from tidytill.sources.orders import read_clean_orders
-from tidytill.sources.tables import read_table
+from tidytill.sources.tables import load_vocabulary, read_table
 
 
 def run_monthly_loads(

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidytill import schema
-from tidytill.functions.text import null_if_missing, row_digest
-from tidytill.operators.dedup import top_per_key
+from tidytill.functions.text import null_if_missing, nulls_for_missing, row_digest
+from tidytill.operators.filters import where_computed
 from tidytill.operators.joins import lookup_join
-from tidytill.plans.cleaning.parsing import as_written, is_usable, parse_fields
+from tidytill.plans.cleaning.parsing import is_usable, parse_fields, read_text
 from tidytill.rules import REQUIRED_FIELDS, Spellings
-from tidytill.sources.workspace import checkpoint, stage
+from tidytill.sources.workspace import stage
 
 _REASON_IF_NULL = {
     "order_id": "missing_order_id",
@@ -20,27 +20,22 @@ _REASON_IF_NULL = {
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """Every raw row that cleaning removes, with the first ``reason`` that applies.
+    """Every raw row that cleaning removes, unchanged, with the first ``reason`` that applies.
 
-    ``first_seq`` is the first row of the same order id, and ``record`` the row's raw text. Only
-    the rows of repeated order ids are compared field by field.
+    ``first_seq`` is the first row of the same order id. Repeated ids are found from the ids alone,
+    and only their rows are compared field by field.
     """
-    rows = as_written(raw.withColumn("record", F.struct(*schema.ORDER_FIELDS)))
+    written = nulls_for_missing(schema.ORDER_FIELDS)
+    faults = (F.when(read_text(n, written[n]).isNull(), why) for n, why in _REASON_IF_NULL.items())
     # The empty text is a missing token itself, so it can stand for all missing ids in a join.
-    rows = rows.withColumn("id_key", F.coalesce("order_id", F.lit("")))
+    rows = raw.withColumn("id_key", F.coalesce(written["order_id"], F.lit("")))
     rows = lookup_join(rows, _first_of_repeats(rows, "id_key", "first_seq"), ["id_key"], "seq")
-    rows = rows.withColumn(
-        "digest", F.when(F.isnotnull("first_seq"), row_digest(schema.ORDER_FIELDS))
-    )
-    fault = F.coalesce(*(F.when(F.isnull(name), why) for name, why in _REASON_IF_NULL.items()))
-    suspects = stage(
-        parse_fields(rows, REQUIRED_FIELDS)
-        .select("seq", "order_id", "first_seq", "digest", fault.alias("fault"), "record")
-        .where("first_seq IS NOT NULL OR fault IS NOT NULL"),
-        "suspects",
-    )
+    rows = rows.drop("id_key").withColumn("fault", F.coalesce(*faults))
+    is_repeated = F.isnotnull("first_seq")
+    suspects = stage(where_computed(rows, is_repeated | F.isnotnull("fault")), "suspects")
 
-    identical = _first_of_repeats(suspects.dropna(subset="digest"), "digest", "first_identical")
+    suspects = suspects.withColumn("digest", F.when(is_repeated, row_digest(written.values())))
+    identical = _first_of_repeats(suspects.where(is_repeated), "digest", "first_identical")
     reason = (
         F.when(F.col("seq") > F.col("first_identical"), "duplicate_row")
         .when(F.col("seq") > F.col("first_seq"), "duplicate_order_id")
@@ -50,7 +45,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         lookup_join(suspects, identical, ["digest"], "seq")
         .withColumns({"reason": reason, "first_seq": F.coalesce("first_seq", "seq")})
         .where("reason IS NOT NULL")
-        .select("seq", "order_id", "reason", "first_seq", "record")
+        .select("reason", "first_seq", *raw.columns)
     )
 
 
@@ -70,22 +65,27 @@ def conflicting_fields(raw: DataFrame, spellings: Spellings) -> DataFrame:
     """The fields in which the copies of an order hold different parsed values."""
     fields = [name for name in schema.ORDER_FIELDS if name != "order_id"]
     cell = ["order_id", "field_name"]
-    values = checkpoint(
-        parse_fields(_rows_of_repeated_orders(raw), fields, spellings)
-        .selectExpr("order_id", "seq", *(f"string({_comparable(n)}) AS {n}" for n in fields))
+    copies = parse_fields(_rows_of_repeated_orders(raw), fields, spellings).selectExpr(
+        "order_id", "seq", *(f"string({_comparable(name)}) AS {name}" for name in fields)
+    )
+    values = (
+        stage(copies, "copies")
         .unpivot(["order_id", "seq"], fields, "field_name", "value")
         .where("value IS NOT NULL")
         .groupBy(*cell, "value")
         .agg(F.min("seq").alias("seq"))
-        .drop("value")
     )
     conflicts = (
         values.groupBy(*cell)
         .agg(F.count("*").alias("value_count"), F.min("seq").alias("first_seq"))
         .where("value_count > 1")
     )
-    second_values = top_per_key(values, cell, ["seq"], 2, "place").where("place = 2")
-    return conflicts.join(second_values.selectExpr(*cell, "seq AS conflict_seq"), cell)
+    return (
+        lookup_join(values, conflicts, cell, spread_by="seq", how="inner")
+        .where("seq > first_seq")
+        .groupBy(*conflicts.columns)
+        .agg(F.min("seq").alias("conflict_seq"))
+    )
 
 
 def _comparable(name: str) -> str:

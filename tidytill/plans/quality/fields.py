@@ -12,11 +12,11 @@ from tidytill import schema
 from tidytill.functions.dates import date_layout, parse_date
 from tidytill.functions.numbers import percent
 from tidytill.functions.text import lookup_key, null_if_missing, squash_whitespace
-from tidytill.operators.dictionary import Dictionary
+from tidytill.operators.filters import where_computed
 from tidytill.operators.joins import lookup_join
 from tidytill.plans.cleaning.orders import first_copies
 from tidytill.plans.cleaning.parsing import as_written, parse_fields, read_fields
-from tidytill.rules import VALID_RANGES, Spellings
+from tidytill.rules import VALID_RANGES, Spellings, Vocabulary
 
 _CHECKED_FIELDS = schema.LABEL_FIELDS + schema.DATE_FIELDS + schema.NUMBER_FIELDS
 _DAY_FIRST_GUESSES = ("d/M/yyyy", "d-M-yyyy")
@@ -81,18 +81,18 @@ def unlisted_spellings(raw: DataFrame, label_aliases: DataFrame) -> DataFrame:
 
 def date_layout_counts(raw: DataFrame) -> DataFrame:
     """Rows per date field and layout, and how many would change if the month were read first."""
-    tidy = squash_whitespace(F.col("text"))
-    date = parse_date(tidy)
     layout = (
         F.when(F.isnull("text"), "missing")
-        .when(date.isNull(), "unreadable")
-        .otherwise(date_layout(tidy))
+        .when(F.isnull("date"), "unreadable")
+        .otherwise(date_layout(F.col("text")))
     )
-    swappable = (F.day(date) <= 12) & (F.day(date) != F.month(date))
-    ambiguous = F.col("swappable") & F.col("layout").isin(*_DAY_FIRST_GUESSES)
+    swappable = F.expr("day(date) <= 12 AND day(date) != month(date)")
+    ambiguous = swappable & F.col("layout").isin(*_DAY_FIRST_GUESSES)
     return (
         _text_counts(raw, schema.DATE_FIELDS)
-        .withColumns({"layout": layout, "swappable": swappable})
+        .withColumn("text", squash_whitespace(F.col("text")))
+        .withColumn("date", parse_date(F.col("text")))
+        .withColumn("layout", layout)
         .groupBy("field_name", "layout")
         .agg(
             F.sum("rows").alias("row_count"),
@@ -101,15 +101,13 @@ def date_layout_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def contradicting_states(
-    raw: DataFrame, spellings: Spellings, city_states: Dictionary
-) -> DataFrame:
+def contradicting_states(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each pair of a city and a state that it does not lie in, with its rows and customers."""
-    parsed = parse_fields(raw, ["customer_id", "city", "state"], spellings)
-    places, expected = city_states.look_up(parsed, F.col("city"))
+    parsed = parse_fields(raw, ["customer_id", "city", "state"], vocabulary.spellings)
+    places, expected = vocabulary.city_states.look_up(parsed, F.col("city"))
+    places = places.withColumn("expected_state", expected)
     return (
-        places.withColumn("expected_state", expected)
-        .where("state != expected_state")
+        where_computed(places, F.col("state") != F.col("expected_state"))
         .groupBy("city", "state", "expected_state")
         .agg(
             F.count("*").alias("row_count"),

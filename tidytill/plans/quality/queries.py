@@ -34,8 +34,8 @@ def date_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """States that contradict their city. Cleaning leaves these as they are."""
-    raw, vocabulary = tables.raw_orders(spark, data_dir), tables.vocabulary(spark, data_dir)
-    return fields.contradicting_states(raw, vocabulary.spellings, vocabulary.city_states)
+    raw = tables.raw_orders(spark, data_dir)
+    return fields.contradicting_states(raw, tables.vocabulary(spark, data_dir))
 
 
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that cleaning removes to a quarantine table, and return their reasons."""
     rejected = duplicates.rejected_rows(tables.raw_orders(spark, data_dir))
-    return tables.write_table(rejected, scratch_path(spark, "quarantine.parquet")).drop("record")
+    quarantine = tables.write_table(rejected, scratch_path(spark, "quarantine.parquet"))
+    return as_written(quarantine, ["order_id"]).select("seq", "order_id", "reason", "first_seq")
 
 
 def recoverable_orders(spark: SparkSession, data_dir: str) -> DataFrame:

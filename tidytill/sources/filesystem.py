@@ -7,7 +7,11 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-class IncompleteInputError(RuntimeError):
+class InputError(ValueError):
+    """An input is there, but cannot be used as it is."""
+
+
+class IncompleteInputError(InputError):
     """The job that writes this input has not finished."""
 
 

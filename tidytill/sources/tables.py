@@ -13,9 +13,9 @@ from tidytill.operators.dictionary import (
     InlineDictionary,
     JoinedDictionary,
 )
-from tidytill.rules import Spellings, Vocabulary
+from tidytill.rules import DEFAULT_VOCABULARY, Spellings, Vocabulary
 from tidytill.session import concurrently
-from tidytill.sources.filesystem import IncompleteInputError, Location
+from tidytill.sources.filesystem import IncompleteInputError, InputError, Location
 
 LOOKUP_TABLES = ("label_aliases", "city_states")
 
@@ -32,7 +32,7 @@ def is_table(path: str) -> bool:
 def require_columns(df: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
     """The table, or an error that names the columns it lacks."""
     if absent := [name for name in columns if name not in df.columns]:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+        raise InputError(f"{path} lacks the columns {', '.join(absent)}")
     return df
 
 
@@ -106,5 +106,10 @@ def vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     )
 
 
+def load_vocabulary(spark: SparkSession, lookups_dir: str | None) -> Vocabulary:
+    """The lookup tables of a folder if one is given, and otherwise the built-in ones."""
+    return vocabulary(spark, lookups_dir) if lookups_dir else DEFAULT_VOCABULARY
+
+
 def _lookup_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), columns).select(*columns).dropna()

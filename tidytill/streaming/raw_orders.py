@@ -1,14 +1,16 @@
 """Streaming jobs over raw order records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidytill import schema
-from tidytill.operators.impute import FromGroup, Imputer
+from tidytill.operators.impute import Imputer
 from tidytill.operators.joins import lookup_join
-from tidytill.operators.typical import typical_values
-from tidytill.plans.cleaning.filling import BY_PRODUCT, OVERALL
+from tidytill.operators.typical import counted_typical_values
+from tidytill.plans.cleaning.filling import BY_CUSTOMER, BY_PRODUCT, OVERALL
 from tidytill.plans.cleaning.parsing import as_written, is_usable, parse_fields
 from tidytill.rules import Spellings
 from tidytill.sources.batch_table import BatchTable, KeyedTable
@@ -131,9 +133,9 @@ class FilledFromHistory(StreamJob):
     source_schema = schema.RAW_ORDERS
 
     _RULES = (
-        FromGroup("customer_id", modes=OVERALL.modes, medians=("age",)),
+        replace(BY_CUSTOMER, modes=OVERALL.modes),
         BY_PRODUCT,
-        FromGroup(modes=OVERALL.modes, medians=("age", "unit_price")),
+        replace(OVERALL, medians=("age", "unit_price")),
     )
     _FILLED = (*OVERALL.modes, "age", "product_category", "unit_price")
 
@@ -152,11 +154,12 @@ class FilledFromHistory(StreamJob):
         self._filled = BatchTable(spark, self._path("filled"), columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        fields = ["customer_id", "product_name", *self._FILLED]
-        return parse_fields(stream.select("seq", *fields), fields, self._spellings)
+        return stream.select("seq", "customer_id", "product_name", *self._FILLED)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._filled.append(self._imputer.fill(rows, row_id="seq"), batch)
+        # Parsed here, so that a pass that only looks for hot keys can skip the other fields.
+        parsed = parse_fields(rows, rows.columns[1:], self._spellings)
+        self._filled.append(self._imputer.fill(parsed, row_id="seq"), batch)
 
     def result(self) -> DataFrame:
         return self._filled.read()
@@ -207,7 +210,7 @@ class CustomerProfiles(StreamJob):
             F.sum("row_count").alias("row_count"),
             F.max("last_received_at").alias("last_received_at"),
         )
-        usual = typical_values(counts, key, self._LABELS, ["age"], weight="row_count")
+        usual = counted_typical_values(counts, key, self._LABELS, ["age"], weight="row_count")
         self._profiles.append(totals.join(usual, key), batch)
 
     def result(self) -> DataFrame:
