@@ -1,12 +1,19 @@
-"""Comparing Spark results with DuckDB, and reading what jobs wrote."""
+"""Comparing Spark results with DuckDB, reading what jobs wrote, and stopping jobs midway."""
 
 import csv
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tidytill.sources.batch_table import BatchTable
+
 TABLES = (
     "raw_orders",
     "order_history",
@@ -17,6 +24,27 @@ TABLES = (
 )
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_at_write(number: int, finished: bool = False) -> Iterator[None]:
+    """Kill a job at its nth write to a stored table, just before or after that write finishes."""
+    write, writes = BatchTable.replace, count(1)
+
+    def interrupted(table: BatchTable, df: DataFrame, batch: int) -> None:
+        write(table, df, batch)
+        if next(writes) == number:
+            if not finished:
+                file = urlparse(table.read_batches([batch]).inputFiles()[0]).path
+                Path(unquote(file)).with_name("_SUCCESS").unlink()
+            raise Stopped
+
+    with patch.object(BatchTable, "replace", interrupted):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -22,6 +22,7 @@ SCALE_DEPENDENT = [
     "link_customer_accounts",
     "merge_order_updates",
     "monthly_leaders",
+    "price_anomalies",
     "product_master",
     "recoverable_orders",
     "rejected_orders",

@@ -36,6 +36,8 @@ OVERALL = FromGroup(
 )
 NOT_RETURNED = FromConstant("returned", 0)
 
+FILLED_FIELDS = [*BY_CUSTOMER.modes, *BY_PRODUCT.modes, *NUMBER_FIELDS]
+
 
 def fill_orders(
     parsed: DataFrame, city_states: Dictionary, row_id: str, within: Sequence[str] = ()

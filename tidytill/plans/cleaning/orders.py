@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill import schema
@@ -63,10 +63,7 @@ def finish(filled: DataFrame) -> DataFrame:
 
 
 def derive_values(df: DataFrame) -> DataFrame:
-    """Round the five numbers, and derive the amounts and the age group from the rounded values.
-
-    Each amount is rounded to the cent before the next is taken from it, as on a receipt.
-    """
+    """Round the five numbers, and derive the amounts and the age group from the results."""
     rounded = df.withColumns(
         {
             "age": round_to_whole(F.col("age")),
@@ -76,13 +73,16 @@ def derive_values(df: DataFrame) -> DataFrame:
             "rating": round_half_even(F.col("rating"), decimals=1),
         }
     )
+    return rounded.withColumns(derived_columns())
+
+
+def derived_columns() -> dict[str, Column]:
+    """Each amount is rounded to the cent before the next is taken from it, as on a receipt."""
     gross = round_half_even(F.col("quantity") * F.col("unit_price"))
     discount = round_half_even(gross * F.col("discount_pct") / 100)
-    return rounded.withColumns(
-        {
-            "gross_amount": gross,
-            "discount_amount": discount,
-            "net_amount": round_half_even(gross - discount),
-            "age_group": band_label(F.col("age"), AGE_BANDS),
-        }
-    )
+    return {
+        "gross_amount": gross,
+        "discount_amount": discount,
+        "net_amount": round_half_even(gross - discount),
+        "age_group": band_label(F.col("age"), AGE_BANDS),
+    }

@@ -13,7 +13,7 @@ from tidytill import schema
 from tidytill.functions.dates import month_key
 from tidytill.functions.text import lower_case
 from tidytill.operators import dedup
-from tidytill.operators.impute import FromGroup, fill_gaps
+from tidytill.operators.impute import FromGroup, fill_gaps, source_column
 from tidytill.plans.cleaning import audit, filling, job, orders, parsing
 from tidytill.sources import csv_files, tables
 from tidytill.sources.exports import EXTRA_FIELDS
@@ -56,6 +56,12 @@ def imputed_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.revenue_resting_on_fills(raw, tables.vocabulary(spark, data_dir))
 
 
+def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each kind of fill can be trusted, measured on known values that are hidden."""
+    raw = tables.raw_orders(spark, data_dir)
+    return audit.fill_accuracy(raw, tables.vocabulary(spark, data_dir))
+
+
 def read_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines read by their own file's header, with malformed lines flagged."""
     lines_path = tables.table_path(data_dir, "export_lines")
@@ -152,6 +158,13 @@ def impute_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_gaps(parsed, [filling.OVERALL, filling.NOT_RETURNED], "seq")
 
 
+def impute_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each first copy after all fills, unrounded, with the source of every value."""
+    raw, fields = tables.raw_orders(spark, data_dir), filling.FILLED_FIELDS
+    filled = orders.filled_first_copies(raw, tables.vocabulary(spark, data_dir), traced=fields)
+    return filled.select("seq", "order_id", *fields, *map(source_column, fields))
+
+
 def _parsed(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
     """``seq`` and the parsed values of some fields, for every raw record."""
     has_labels = any(name in schema.LABEL_FIELDS for name in fields)

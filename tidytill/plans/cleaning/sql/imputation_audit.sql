@@ -1,38 +1,5 @@
--- uses: fill_steps
-WITH methods AS (
-    SELECT
-        kept,
-        CASE WHEN customer_name NOTNULL THEN NULL WHEN customer_name_1 NOTNULL THEN 'group_mode'
-            END AS customer_name,
-        CASE WHEN gender NOTNULL THEN NULL WHEN gender_1 NOTNULL THEN 'group_mode'
-            WHEN gender_2 NOTNULL THEN 'overall_mode' END AS gender,
-        CASE WHEN city NOTNULL THEN NULL WHEN city_2 NOTNULL THEN 'group_mode'
-            WHEN city_3 NOTNULL THEN 'overall_mode' END AS city,
-        CASE WHEN state NOTNULL THEN NULL WHEN state_1 NOTNULL THEN 'city_lookup'
-            WHEN state_2 NOTNULL THEN 'group_mode'
-            WHEN state_4 NOTNULL THEN 'city_lookup' END AS state,
-        CASE WHEN customer_tier NOTNULL THEN NULL WHEN customer_tier_1 NOTNULL THEN 'group_mode'
-            WHEN customer_tier_2 NOTNULL THEN 'overall_mode' END AS customer_tier,
-        CASE WHEN product_category NOTNULL THEN NULL
-            WHEN product_category_1 NOTNULL THEN 'group_mode' END AS product_category,
-        CASE WHEN payment_method NOTNULL THEN NULL WHEN payment_method_1 NOTNULL THEN 'group_mode'
-            WHEN payment_method_2 NOTNULL THEN 'overall_mode' END AS payment_method,
-        CASE WHEN channel NOTNULL THEN NULL WHEN channel_1 NOTNULL THEN 'group_mode'
-            WHEN channel_2 NOTNULL THEN 'overall_mode' END AS channel,
-        CASE WHEN returned NOTNULL THEN NULL WHEN returned_1 NOTNULL THEN 'group_mode'
-            ELSE 'constant' END AS returned,
-        CASE WHEN age NOTNULL THEN NULL WHEN age_1 NOTNULL THEN 'group_median'
-            WHEN age_2 NOTNULL THEN 'overall_median' END AS age,
-        CASE WHEN quantity NOTNULL THEN NULL WHEN quantity_1 NOTNULL THEN 'group_median'
-            WHEN quantity_2 NOTNULL THEN 'overall_median' END AS quantity,
-        CASE WHEN unit_price NOTNULL THEN NULL WHEN unit_price_1 NOTNULL THEN 'group_median'
-            WHEN unit_price_2 NOTNULL THEN 'overall_median' END AS unit_price,
-        CASE WHEN discount_pct NOTNULL THEN NULL WHEN discount_pct_1 NOTNULL THEN 'group_median'
-            WHEN discount_pct_2 NOTNULL THEN 'overall_median' END AS discount_pct,
-        CASE WHEN rating NOTNULL THEN NULL WHEN rating_1 NOTNULL THEN 'group_median'
-            WHEN rating_2 NOTNULL THEN 'overall_median' END AS rating
-    FROM fill_steps
-)
+-- uses: fill_methods
 SELECT field_name, method, count(*) AS filled_cells, count(*) FILTER (kept) AS filled_in_kept_orders
-FROM methods UNPIVOT (method FOR field_name IN (COLUMNS(* EXCLUDE (kept))))
+FROM fill_methods UNPIVOT (method FOR field_name IN (COLUMNS(* EXCLUDE (seq, kept))))
+WHERE method != 'given'
 GROUP BY ALL

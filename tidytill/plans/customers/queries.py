@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.functions.money import from_cents
-from tidytill.plans.customers import groups, job, value
+from tidytill.plans.customers import groups, job, movements, value
 from tidytill.sources.tables import order_history, table_path
 from tidytill.sources.workspace import scratch_path
 
@@ -45,3 +45,18 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def demographic_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending, ratings and returns by age group, gender and tier."""
     return groups.demographics(order_history(spark, data_dir))
+
+
+def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's customers and revenue, split into new, retained and won back."""
+    return movements.monthly_flow(order_history(spark, data_dir))
+
+
+def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between tiers from their first order to their last."""
+    return movements.first_to_last(order_history(spark, data_dir), "customer_tier")
+
+
+def category_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which category customers buy from next, after each category."""
+    return movements.next_purchases(order_history(spark, data_dir), "product_category")

@@ -19,6 +19,12 @@ def histogram_equal_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.value_histogram(orders, charts.value_extent(orders))
 
 
+def histogram_round_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of order values in about 25 bins with round edges."""
+    orders = order_history(spark, data_dir)
+    return charts.round_value_histogram(orders, charts.value_extent(orders))
+
+
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density of order values, scaled to overlay the histogram."""
     orders = order_history(spark, data_dir)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidytill import schema
 from tidytill.plans.incremental import job
-from tidytill.sources.tables import table_path
+from tidytill.plans.incremental.versions import corrected_columns
+from tidytill.sources.tables import order_history, order_updates, table_path
 from tidytill.sources.workspace import scratch_path
 
 
@@ -32,5 +33,10 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run_revenue_refresh(spark, *_history_and_feed(data_dir), table_dir)
 
 
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a merge would change in the history, column by column, before it is run."""
+    return corrected_columns(order_updates(spark, data_dir), order_history(spark, data_dir))
+
+
 def _history_and_feed(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "order_history"), table_path(data_dir, "order_updates")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidytill.functions.money import from_cents, to_cents
 from tidytill.operators.dedup import keep_first
 from tidytill.operators.joins import fits_broadcast, size_in_bytes
+from tidytill.schema import CLEAN_COLUMNS
 from tidytill.sources.workspace import checkpoint_with
 
 VERSION = ("updated_at", "update_id")
@@ -33,6 +35,23 @@ def newer_versions(feed: DataFrame, stored: DataFrame) -> DataFrame:
     return _beside_stored(latest, stored).where(is_newer)
 
 
+def corrected_columns(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """Per column, the history's orders whose latest version changes it, and their net change."""
+    columns = [name for name in CLEAN_COLUMNS if name != "order_id"]
+    return (
+        newer_versions(feed, without_version(history))
+        .where("stored IS NOT NULL")
+        .select(
+            (to_cents("net_amount") - to_cents("stored.net_amount")).alias("cents"),
+            *(F.expr(f"{name} IS DISTINCT FROM stored.{name} AS {name}") for name in columns),
+        )
+        .unpivot("cents", columns, "column_name", "changed")
+        .where("changed")
+        .groupBy("column_name")
+        .agg(F.count("*").alias("order_count"), from_cents(F.sum("cents")).alias("revenue_change"))
+    )
+
+
 def _beside_stored(versions: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the stored row of each order, if any. Order ids are unique on both sides.
 

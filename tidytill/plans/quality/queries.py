@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidytill import schema
 from tidytill.operators.profile import profile_text_columns
 from tidytill.plans.cleaning.parsing import as_written
-from tidytill.plans.quality import duplicates, fields
+from tidytill.plans.quality import duplicates, fields, plausibility
 from tidytill.sources import tables
 from tidytill.sources.workspace import scratch_path
 
@@ -60,3 +60,19 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where copies of an order disagree in meaning rather than in format."""
     raw = tables.raw_orders(spark, data_dir)
     return duplicates.conflicting_fields(raw, tables.spellings(spark, data_dir))
+
+
+def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that pass the range check but lie far from their product's usual price."""
+    return plausibility.unusual_prices(tables.raw_orders(spark, data_dir))
+
+
+def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the records of each month's orders arrive, and so when a month can be closed."""
+    return plausibility.days_until_receipt(tables.raw_orders(spark, data_dir))
+
+
+def order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cleaned orders break each rule that ties their columns together."""
+    history = tables.order_history(spark, data_dir)
+    return plausibility.broken_rules(history, tables.city_states(spark, data_dir))
