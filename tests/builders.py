@@ -30,11 +30,11 @@ AWKWARD_NAMES = [
     "two\nlines",
     "cr\rand\r\ncrlf",
     "Crème",
-    "Crème",
+    "Cre\u0300me",
     "İPEK ΟΔΟΣ",
-    "～",
+    "\uff5e",
     "\U0001f600",
-    "zero​width　space",
+    "zero\u200bwidth\u3000space",
     "#1",
     " NA ",
     "NA",
@@ -53,16 +53,19 @@ _BAD_DATES = ["31/02/2024", "04/03/24", "1677-12-31", "2024-01-01 24:00:00", "so
 _AWKWARD_TEXT = {
     "customer_name": AWKWARD_NAMES,
     "product_name": AWKWARD_NAMES,
-    "gender": ["M", "female", " F ", "x", "nan", None],
+    "gender": ["M", "female", " F\u00a0", "x", "nan", None],
     "age": ["18", "70", "70.4", "24 years", "25", "24.5", "17", "old", "1.#IND", None],
-    "city": ["Pune", "MUMBAI", "new  delhi", "Bangalore", "Pnue", "DELHİ", "", None],
+    "city": ["Pune", "MUMBAI", "new \u2003delhi", "Bangalore", "Pnue", "DELHİ", "", None],
     "state": ["maharastra", "Delhi", "Gujarat", "tamil nadu", "Gujrat", " ", None, None],
     "customer_tier": ["gold", "Silver", "bronze", None],
     "signup_date": _AWKWARD_DATES * 5 + _BAD_DATES,
     "order_date": _AWKWARD_DATES * 5 + _BAD_DATES,
     "product_category": ["Beauty", "HOME & KITCHEN", "grocery", "toys", None, None],
     "quantity": ["1", "2 pcs", "2.5", "3.5", "-1", "two", "1e3", None],
-    "unit_price": ["Rs. 1,299.50", "100", "100.005", "100.015", "15000", "15000.01", "9" * 400, None],
+    "unit_price": [
+        *("Rs. 1,299.50", "100", "100.005", "100.015", "15000"),
+        *("15000.01", "9" * 400, None),
+    ],
     "discount_pct": ["0", "-0", "15%", "12.545", ".5", "40", "95%", None],
     "payment_method": ["COD", "upi", "Wallet", "cheque", None],
     "channel": ["APP", "store", "phone", None],
@@ -194,17 +197,21 @@ def _awkward_export_lines(draw: random.Random, raw: list[dict]) -> list[dict]:
     def line(header: list[str], row: dict) -> str:
         texts = (row.get(name, draw.choice(["SAVE10", " x ", "N/A"])) or "" for name in header)
         plain = (text.replace("\n", " ").replace("\r", " ") for text in texts)
-        return ",".join(_quoted(t) if {'"', ","} & set(t) or draw.random() < 0.1 else t for t in plain)
+        return ",".join(
+            _quoted(text) if {'"', ","} & set(text) or draw.random() < 0.1 else text
+            for text in plain
+        )
 
     def damaged(text: str) -> str:
         cut = text[: draw.randrange(len(text))]
-        return draw.choice([text] * 20 + ["", cut, cut, text + ",extra", _quoted(text), f' "{text}'])
+        faults = ["", cut, cut, text + ",extra", _quoted(text), f' "{text}']
+        return draw.choice([text] * 20 + faults)
 
     files = [
-        ["", "﻿" + ",".join(h), *(damaged(line(h, row)) for row in draw.sample(raw, 60))]
+        ["", "\ufeff" + ",".join(h), *(damaged(line(h, row)) for row in draw.sample(raw, 60))]
         for h in headers
     ]
-    files += [['order_id,"broken', "O1,C1"], [",".join(fields)], [""], ["﻿", "x", "x,y"]]
+    files += [['order_id,"broken', "O1,C1"], [",".join(fields)], [""], ["\ufeff", "x", "x,y"]]
     return [
         {"file_id": file_id, "line_no": 10 * number, "line": text}
         for file_id, lines in enumerate(files)
@@ -224,7 +231,7 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> str:
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """A data folder with these rows; other order tables are empty, and lookups the built-in ones."""
+    """A data folder with these rows, the built-in lookups, and otherwise empty tables."""
     for table in _SCHEMAS:
         write_rows(folder / f"{table}.parquet", table, rows.get(table, []))
     aliases = [

@@ -57,7 +57,8 @@ def test_fences(spark, data_dir, history):
         amounts = groups.pop((row.city, row.order_month))
         assert_near_quantile(row.q1, amounts, 0.25)
         assert_near_quantile(row.q3, amounts, 0.75)
-        assert (row.order_count, row.upper_fence) == (len(amounts), row.q3 + 1.5 * (row.q3 - row.q1))
+        assert row.order_count == len(amounts)
+        assert row.upper_fence == row.q3 + 1.5 * (row.q3 - row.q1)
         assert row.outlier_orders == sum(amount > row.upper_fence for amount in amounts)
     assert not groups
 

@@ -31,13 +31,13 @@ def test_missing_tokens_must_match_exactly(spark):
 
 
 def test_exactly_pythons_white_space_is_squashed(spark):
-    characters = [chr(code) for code in range(0x3100)] + ["﻿"]
+    characters = [chr(code) for code in range(0x3100)] + ["\ufeff"]
     texts = [f"{c}a{c}b {c}é{c} z{c}" for c in characters]
     assert apply(spark, text.squash_whitespace, texts) == [" ".join(t.split()) for t in texts]
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(" \t\n\x1f\xa0​aZİIΣßé~", max_size=9), min_size=40))
+@given(st.lists(st.text(" \t\n\x1f\xa0\u200baZİIΣßé~", max_size=9), min_size=40))
 def test_lookup_key_is_tidy_unicode_lower_case(spark, texts):
     assert apply(spark, text.lookup_key, texts) == [" ".join(t.split()).lower() for t in texts]
 
@@ -83,7 +83,8 @@ def test_age_bands(spark):
 
 
 def test_display_forms(spark):
-    check(spark, numbers.amount_text, {1234567.8: "1,234,567.80", 0.0: "0.00", None: None}, "double")
+    amounts = {1234567.8: "1,234,567.80", 0.0: "0.00", None: None}
+    check(spark, numbers.amount_text, amounts, "double")
     check(spark, numbers.percent_text, {6.4: "6.40%", None: None}, "double")
 
 
@@ -114,7 +115,10 @@ def test_anything_else_is_no_date(spark):
 
 
 def test_dates_in_other_layouts(spark):
-    cases = {"04/03/2024": datetime(2024, 4, 3), "4 May 2024 at 9:05:00": datetime(2024, 5, 4, 9, 5)}
+    cases = {
+        "04/03/2024": datetime(2024, 4, 3),
+        "4 May 2024 at 9:05:00": datetime(2024, 5, 4, 9, 5),
+    }
     layouts = ["M/d/yyyy", "d MMM yyyy 'at' H:mm:ss"]
     check(spark, lambda value: dates.parse_date(value, layouts), cases | {"2024-03-04": None})
 

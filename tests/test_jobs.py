@@ -17,7 +17,7 @@ from tidytill.sources.filesystem import IncompleteInputError, InputError
 
 # Made-up orders: one exact repeat, one later version, one without a date, and one large order.
 RAW = [
-    *(raw_order(seq, order_date=f"{10 - seq}/3/2024", customer_id=f"C{seq}") for seq in range(1, 6)),
+    *(raw_order(n, order_date=f"{10 - n}/3/2024", customer_id=f"C{n}") for n in range(1, 6)),
     raw_order(6, order_id="O1", order_date="9/3/2024"),
     raw_order(7, order_id="O2"),
     raw_order(8, order_date="NA"),
@@ -95,7 +95,8 @@ def test_dashboard_writes_a_table_per_chart(reports):
 
 def test_analysis_reads_the_csv_as_it_reads_the_table(reports, tmp_path):
     main(["analyse", str(reports / "cleaning/orders_csv"), str(tmp_path)])
-    assert (tmp_path / "summary.json").read_text() == (reports / "analysis/summary.json").read_text()
+    from_table = (reports / "analysis/summary.json").read_text()
+    assert (tmp_path / "summary.json").read_text() == from_table
 
 
 def test_customer_analysis_writes_its_tables_and_report(spark, reports, tmp_path):
@@ -146,7 +147,8 @@ def test_a_restart_redoes_only_what_is_unfinished_or_stale(spark, tmp_path, monk
     (summary,) = rows_of(run_all(spark, raw, str(out)))
     finished = written_at(out)
     assert summary["row_count"] == 6
-    assert finished["cleaning"] == stopped["cleaning"] and finished["analysis"] > stopped["analysis"]
+    assert finished["cleaning"] == stopped["cleaning"]
+    assert finished["analysis"] > stopped["analysis"]
 
     assert rows_of(run_all(spark, raw, str(out))) == [summary]
     assert written_at(out) == finished

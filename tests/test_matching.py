@@ -12,6 +12,7 @@ from tidytill import schema
 from tidytill.functions.text import MISSING_TOKENS
 from tidytill.operators.components import connected_components, links_by_shared_key
 from tidytill.plans.master_data import matching, queries
+from tidytill.plans.quality.fields import unlisted_spellings
 
 
 def groups_of(nodes, links) -> dict:
@@ -65,7 +66,8 @@ def test_spellings_of_any_length_are_grouped_exactly(spark, either_scale):
 
     def edited(name: str) -> str:
         at = draw.choice([0, len(name), len(name) - 1, *draw.choices(range(len(name)), k=4)])
-        return name[:at] + draw.choice(["", "a", "é", "\U0001f600"]) + name[at + draw.randrange(2) :]
+        inserted = draw.choice(["", "a", "é", "\U0001f600"])
+        return name[:at] + inserted + name[at + draw.randrange(2) :]
 
     names = ["", " ", None, "NA", "ab", "ba", "AB ", "q", "r"]
     for length in [*range(3, 40), 63, 64, 65, 3000]:
@@ -99,3 +101,37 @@ def test_accounts_link_through_orders_and_through_name_and_day(spark):
     found = matching.account_groups(frame(spark, raw, schema.RAW_ORDERS)).collect()
     alone = [(account, account, 1) for account in "AEF"]
     assert sorted(found) == sorted(alone + [(account, "B", 3) for account in "BCD"])
+
+
+def test_a_very_long_chain_is_one_component(spark):
+    links = spark.range(50_000).selectExpr("id", "id + 1")
+    assert connected_components(links).groupBy("root").count().collect() == [(0, 50_000)]
+
+
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for done, a in enumerate(one, start=1):
+        above, row = row, [done]
+        for at, b in enumerate(other):
+            row.append(min(above[at] + (a != b), above[at + 1] + 1, row[at] + 1))
+    return row[-1]
+
+
+def test_suggested_labels_are_the_nearest_by_code_points(spark):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abéè\U0001f600", k=draw.randint(1, 7))) for _ in range(1500)]
+    listed = set(words[:40])
+    aliases = frame(
+        spark,
+        [("city", word, word.upper()) for word in listed],
+        "field_name string, spelling string, label string",
+    )
+    raw = frame(spark, [raw_order(n, city=w) for n, w in enumerate(words)], schema.RAW_ORDERS)
+    found = unlisted_spellings(raw, aliases).where("field_name = 'city'").collect()
+
+    def suggestion(word: str) -> tuple:
+        edits, nearest = min((edit_distance(word, known), known) for known in listed)
+        return (nearest.upper(), edits) if edits <= 2 and edits < len(word) / 2 else (None, None)
+
+    expected = {word: suggestion(word) for word in set(words) - listed}
+    assert {row.spelling: row[3:] for row in found} == expected

@@ -40,7 +40,7 @@ def write_raw_csv(path: Path, rows: list[dict]) -> None:
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     draw = random.Random(1)
-    alphabet = ',"\\\r\n\t #\'a\x00\x85 ﻿\U0001f600'
+    alphabet = ',"\\\r\n\t #\'a\x00\x85 \ufeff\U0001f600'
     texts = ["".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(5000)]
     texts += ["x" * 100_000, None, *MISSING_TOKENS]
     rows = [(text, number, text) for number, text in enumerate(texts)]
@@ -104,7 +104,7 @@ def test_export_files_are_numbered_across_splits(spark, tmp_path, tiny_splits):
 
 
 def split(spark, *lines: str):
-    rows = frame(spark, [(1, number, line) for number, line in enumerate(lines)], schema.EXPORT_LINES)
+    rows = frame(spark, [(1, *numbered) for numbered in enumerate(lines)], schema.EXPORT_LINES)
     return exports.split_records(rows, ["a", "b"]).orderBy("line_no")
 
 
@@ -117,7 +117,7 @@ def test_lines_are_held_to_the_csv_grammar(spark):
         '"' + '""a' * 50_000 + '",': (None, '"a' * 50_000),
     }
     broken = ['"open', 'in"side', '"x" ,y', ' "x"', "1,2,3", '"1",2,', '"""']
-    found = split(spark, '﻿"b",a', *sound, *broken).select("malformed", "a", "b").collect()
+    found = split(spark, '\ufeff"b",a', *sound, *broken).select("malformed", "a", "b").collect()
     assert found == [(False, *cells) for cells in sound.values()] + [(True, None, None)] * 7
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.support import rows_of
+from tidytill.functions.aggregates import correlation
 from tidytill.operators.distribution import Bins, Extent, histogram, kernel_density
 from tidytill.operators.outliers import iqr_fences, trim_repeatedly
 from tidytill.operators.quantiles import exact_quantiles, order_statistics
@@ -77,7 +78,7 @@ def test_modes_and_medians_equal_pandas(spark, either_scale, summarize):
     table = pd.DataFrame(
         {
             "k": draw.choice([None, *["hot"] * 100, *map(str, range(200))], 900),
-            "label": draw.choice([None, "", "a", "B", "～", "\U0001f600"], 900),
+            "label": draw.choice([None, "", "a", "B", "\uff5e", "\U0001f600"], 900),
             "x": draw.choice([None, *(draw.random(40) * 100)], 900),
         }
     )
@@ -112,7 +113,7 @@ def test_describe_equals_pandas(spark, measures):
 
 
 def test_fence_of_a_worked_example(spark):
-    assert tuple(iqr_fences(amounts(spark, [1, 2, 3, 10]), "x").first()) == (1.75, 2.5, 4.75, 3, 9.25)
+    assert iqr_fences(amounts(spark, [1, 2, 3, 10]), "x").first() == (1.75, 2.5, 4.75, 3, 9.25)
 
 
 def test_an_amount_on_the_fence_stays(spark):
@@ -214,3 +215,14 @@ def test_sample_is_uniform_and_repeatable(spark):
     assert drawn(spark.range(10_000).repartition(3)) == sample
     assert drawn(spark.range(10_000), seed=1) != sample
     assert drawn(spark.range(10)) == list(range(10))
+
+
+@pytest.mark.parametrize("rows", [97, 393, 1000])
+def test_rounding_noise_does_not_pass_for_variation(spark, rows):
+    """Merging partial means leaves a constant column with a variance just above zero."""
+    table = spark.range(50 * rows, numPartitions=7).selectExpr(
+        "id % 50 AS k", "1.1D + id % 50 / 10 AS flat", "sqrt(id) AS x", "sin(id) AS y"
+    )
+    assert table.groupBy("k").agg(correlation("flat", "x")).dropna().isEmpty()
+    assert least_squares(table, "y", ["x", "flat"], ["k"]).dropna(subset="intercept").isEmpty()
+    assert least_squares(table, "flat", ["x", "y"], ["k"]).dropna(subset="r_squared").isEmpty()

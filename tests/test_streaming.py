@@ -63,7 +63,8 @@ def test_a_correction_takes_back_revenue_and_a_late_version_does_not(spark, tmp_
 
 def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, small_tables):
     settings = spark.conf.getAll
-    stream = FirstCopies(spark, tables.table_path(small_tables, "raw_orders"), str(tmp_path)).start()
+    source = tables.table_path(small_tables, "raw_orders")
+    stream = FirstCopies(spark, source, str(tmp_path)).start()
     stream.awaitTermination()
     assert "rocksdbGetCount" in stream.lastProgress["stateOperators"][0]["customMetrics"]
     assert spark.conf.getAll == settings

@@ -15,6 +15,9 @@ def leader(label: str, score: str) -> Column:
 def correlation(x: str, y: str) -> Column:
     """Pearson correlation over the rows that have both values; null if either is constant.
 
-    Spark's ``corr`` raises an error on a constant column when ANSI mode is on.
+    Given a constant column, Spark's ``corr`` either raises an error or correlates rounding noise.
     """
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    both = f"FILTER (WHERE `{x}` IS NOT NULL AND `{y}` IS NOT NULL)"
+    vary = " AND ".join(f"min(`{name}`) {both} < max(`{name}`) {both}" for name in (x, y))
+    spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+    return F.when(F.expr(vary), F.try_divide(F.regr_sxy(y, x), spread))

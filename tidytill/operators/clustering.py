@@ -5,8 +5,8 @@ clusters than were asked for. This one starts from the best equal-count cut alon
 which Lloyd's passes can only improve. A pass is one aggregation that returns ``k`` rows.
 """
 
+import json
 from collections.abc import Sequence
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -66,14 +66,14 @@ def _centre(cluster: Row) -> Centre:
 
 
 def _closest(coordinates: Sequence[str], centres: Sequence[Centre]) -> Column:
-    """The squared ``distance`` to the nearest centre, and that centre's ``number``."""
+    """The squared ``distance`` to the nearest centre, and that centre's ``number``.
 
-    def candidate(number: int, centre: Centre) -> str:
-        gaps = (f"({name} - {value!r}D)" for name, value in zip(coordinates, centre, strict=True))
-        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        return f"struct({distance} AS distance, {number} AS number)"
-
-    return F.expr(f"array_min(array({', '.join(starmap(candidate, enumerate(centres)))}))")
+    The centres enter as data, not as numbers in the code, so no pass has to be compiled anew.
+    """
+    gaps = (f"({name} - centre[{axis}])" for axis, name in enumerate(coordinates))
+    candidate = f"struct({' + '.join(f'{gap} * {gap}' for gap in gaps)} AS distance, i AS number)"
+    listed = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+    return F.expr(f"array_min(transform({listed}, (centre, i) -> {candidate}))")
 
 
 def _farthest(

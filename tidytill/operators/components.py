@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.operators.joins import SideTable, lookup_join, size_in_bytes
-from tidytill.sources.workspace import checkpoint, checkpoint_with
+from tidytill.sources.workspace import checkpoint, checkpoint_with, stage
 
 
 def links_by_shared_key(df: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -55,7 +55,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = checkpoint(edges.where("high > low").distinct())
+        # A checkpoint would inherit Spark's size estimate, which every pass multiplies by itself.
+        edges = stage(edges.where("high > low").distinct(), "links")
         nodes = _neighbourhoods(edges)
         nodes, found = checkpoint_with(
             nodes, size=size_in_bytes(nodes), unsettled=F.count_if("unsettled")

@@ -5,12 +5,14 @@ or summed on its own, and only one row per block is needed to chain them.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidytill.functions.literals import quoted
+from tidytill.functions.literals import constant, quoted
 from tidytill.operators.joins import lookup_join
+from tidytill.session import shuffle_partitions
 from tidytill.sources.workspace import checkpoint, stage
 
 
@@ -54,20 +56,18 @@ def number_blocks(
 def running_totals(
     df: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, for each name, the sum of an expression up to and including each row."""
+    """Add, for each name, the sum of a whole-number expression up to and including each row."""
     rows = checkpoint(df.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy("_block")
-        .agg(*(F.sum(term).alias(name) for name, term in totals.items()))
-        .select("_block", *(F.sum(name).over(earlier_blocks).alias(f"_{name}") for name in totals))
-    )
+    sums = (F.zeroifnull(F.sum(term)).alias(name) for name, term in totals.items())
+    blocks = {row["_block"]: row for row in rows.groupBy("_block").agg(*sums).collect()}
+    block_count = max([shuffle_partitions(df.sparkSession) - 1, *blocks]) + 1
+
+    def carried_over(name: str) -> Column:
+        per_block = (blocks[block][name] if block in blocks else 0 for block in range(block_count))
+        return constant(list(accumulate(per_block, initial=0)), "array<bigint>")[F.col("_block")]
+
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # There is one carried row per shuffle partition, whatever the size of the table.
-    return rows.join(F.broadcast(carried), "_block").select(
-        *df.columns,
-        *(
-            (F.zeroifnull(f"_{name}") + F.sum(term).over(so_far)).alias(name)
-            for name, term in totals.items()
-        ),
+    # Hashing the block numbers would give some tasks several blocks and others none.
+    return rows.repartitionById(block_count, "_block").withColumns(
+        {name: carried_over(name) + F.sum(term).over(so_far) for name, term in totals.items()}
     )

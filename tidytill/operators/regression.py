@@ -21,33 +21,10 @@ def least_squares(
     Rows with a null are left out. The fit is null where it is not unique, and ``r_squared`` also
     where the target is constant.
     """
-    variables = [*predictors, target]
     last = len(predictors)
-    cells = [(row, column) for row in range(last + 1) for column in range(last + 1)]
-
-    def covariance(row: int, column: int) -> str:
-        return f"covar_pop(`{variables[min(row, column)]}`, `{variables[max(row, column)]}`)"
-
-    system = (
-        df.dropna(subset=[*by, *variables])
-        .groupBy(*by)
-        .agg(
-            F.expr("count(*) AS row_count"),
-            *(F.expr(f"avg(`{name}`) AS mean_{i}") for i, name in enumerate(variables)),
-            *(F.expr(f"{covariance(i, i)} AS variance_{i}") for i in range(last + 1)),
-            *(F.expr(f"{covariance(i, j)} AS m_{i}_{j}") for i, j in cells),
-        )
-    )
-    for k in range(last):
-        pivot = f"if(row_count > {last} AND m_{k}_{k} > {_REDUNDANT_BELOW} * variance_{k}, "
-        pivot += f"m_{k}_{k}, NULL)"
-        pivot_row = {f"m_{k}_{j}": F.expr(f"m_{k}_{j} / {pivot}") for j in range(k + 1, last + 1)}
-        other_rows = {
-            f"m_{i}_{j}": F.expr(f"m_{i}_{j} - m_{i}_{k} * m_{k}_{j}")
-            for i, j in cells
-            if i != k and j > k
-        }
-        system = system.withColumns(pivot_row).withColumns(other_rows)
+    system = _moments(df, [*predictors, target], by)
+    for predictor in range(last):
+        system = _eliminate(system, predictor, last)
 
     fitted_mean = " + ".join(f"m_{i}_{last} * mean_{i}" for i in range(last))
     return system.selectExpr(
@@ -57,3 +34,35 @@ def least_squares(
         *(f"m_{i}_{last} AS `coef_{name}`" for i, name in enumerate(predictors)),
         f"1 - try_divide(m_{last}_{last}, variance_{last}) AS r_squared",
     )
+
+
+def _moments(df: DataFrame, variables: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Means, the covariance matrix ``m``, and variances that are null for a constant variable.
+
+    Only its extremes tell that a variable is constant: its computed variance is rounding noise.
+    """
+    figures = ["count(*) AS row_count"]
+    for i, x in enumerate(variables):
+        varies = f"min(`{x}`) < max(`{x}`)"
+        figures.append(f"avg(`{x}`) AS mean_{i}")
+        figures.append(f"if({varies}, covar_pop(`{x}`, `{x}`), NULL) AS variance_{i}")
+        # Sorted names let Spark compute each half of the symmetric matrix only once.
+        figures += (
+            f"covar_pop(`{min(x, y)}`, `{max(x, y)}`) AS m_{i}_{j}" for j, y in enumerate(variables)
+        )
+    return df.dropna(subset=[*by, *variables]).groupBy(*by).agg(*map(F.expr, figures))
+
+
+def _eliminate(system: DataFrame, k: int, last: int) -> DataFrame:
+    """One Gauss-Jordan step. A redundant predictor turns everything to its right into null."""
+    pivot = f"m_{k}_{k}"
+    is_needed = f"row_count > {last} AND {pivot} > {_REDUNDANT_BELOW} * variance_{k}"
+    right = range(k + 1, last + 1)
+    pivot_row = {f"m_{k}_{j}": F.expr(f"if({is_needed}, m_{k}_{j} / {pivot}, NULL)") for j in right}
+    other_rows = {
+        f"m_{i}_{j}": F.expr(f"m_{i}_{j} - m_{i}_{k} * m_{k}_{j}")
+        for i in range(last + 1)
+        for j in right
+        if i != k
+    }
+    return system.withColumns(pivot_row).withColumns(other_rows)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.functions.literals import constant
+from tidytill.session import shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.tidytill.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 20_000
@@ -23,24 +24,31 @@ class HotKeys:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str]):
-        settings = df.sparkSession.conf
-        quarters = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+        quarters = 4 * shuffle_partitions(df.sparkSession)
         buckets = min(max(8 * quarters, _MIN_BUCKETS), _MAX_BUCKETS)
         self._bucket = F.pmod(F.xxhash64(*keys), buckets).cast("int")
 
         counts = dict(df.groupBy(self._bucket).count().collect())
-        rows_per_share = max(
-            sum(counts.values()) / min(quarters, buckets // 2),
-            int(settings.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))),
+        rows = sum(counts.values())
+        hot_above = max(
+            rows / min(quarters, buckets // 4),
+            int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))),
         )
-        self._shares = [math.ceil(counts.get(i, 1) / rows_per_share) for i in range(buckets)]
+        self._shares = [
+            math.ceil(counts[i] * buckets / rows) if counts.get(i, 0) > hot_above else 1
+            for i in range(buckets)
+        ]
 
     def __bool__(self) -> bool:
         return max(self._shares) > 1
 
     @property
     def shares(self) -> Column:
-        """Into how many parts a row's key must be split; 1 for an ordinary key."""
+        """Into how many parts to split a row's key; 1 for an ordinary key.
+
+        A part is as large as an average bucket. So parts are many enough to even out over the
+        tasks, and copying another table's row to each part of its key at most doubles that table.
+        """
         return constant(self._shares, "array<int>")[self._bucket]
 
     @property

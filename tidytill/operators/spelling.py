@@ -6,7 +6,6 @@ frame are one edit from each other, so frames work as equality keys and need no
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidytill.operators.components import links_by_shared_key
 from tidytill.operators.joins import lookup_join
@@ -22,7 +21,7 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     first: they leave out a block of about the square root of n characters. Only a block whose
     wide frame is shared with another text is searched character by character.
     """
-    blocks = checkpoint(_wide_frames(texts.select(F.col(node).alias("node"), F.col(text).alias("t"))))
+    blocks = checkpoint(_wide_frames(texts.select(node, text).toDF("node", "t")))
     shared = blocks.groupBy(*_FRAME).count().where("count > 1").drop("count")
     suspects = lookup_join(blocks, shared, _FRAME, spread_by="node", how="left_semi")
     return links_by_shared_key(checkpoint(_narrow_frames(suspects)), "node", _FRAME)

@@ -2,7 +2,7 @@
 SELECT
     column_name,
     if(
-        column_name IN ('gross_amount', 'discount_amount', 'net_amount', 'age_group', 'order_month'),
+        suffix(column_name, '_amount') OR column_name IN ('age_group', 'order_month'),
         NULL,
         (SELECT count(*) FROM order_cells WHERE field_name = column_name AND text IS NULL)
     ) AS missing_before,

@@ -8,8 +8,8 @@ classified AS (
         *,
         CASE
             WHEN month = min(month) OVER (PARTITION BY customer_id) THEN 'new'
-            WHEN (customer_id, month - INTERVAL 1 MONTH) IN (SELECT (customer_id, month) FROM active)
-                THEN 'retained'
+            WHEN (customer_id, month - INTERVAL 1 MONTH)
+                IN (SELECT (customer_id, month) FROM active) THEN 'retained'
             ELSE 'won_back'
         END AS status
     FROM active

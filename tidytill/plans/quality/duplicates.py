@@ -65,15 +65,15 @@ def conflicting_fields(raw: DataFrame, spellings: Spellings) -> DataFrame:
     """The fields in which the copies of an order hold different parsed values."""
     fields = [name for name in schema.ORDER_FIELDS if name != "order_id"]
     cell = ["order_id", "field_name"]
-    copies = parse_fields(_rows_of_repeated_orders(raw), fields, spellings).selectExpr(
-        "order_id", "seq", *(f"string({_comparable(name)}) AS {name}" for name in fields)
-    )
-    values = (
-        stage(copies, "copies")
+    values = stage(
+        parse_fields(_rows_of_repeated_orders(raw), fields, spellings)
+        .selectExpr("order_id", "seq", *(f"string({_comparable(n)}) AS {n}" for n in fields))
         .unpivot(["order_id", "seq"], fields, "field_name", "value")
         .where("value IS NOT NULL")
         .groupBy(*cell, "value")
         .agg(F.min("seq").alias("seq"))
+        .drop("value"),
+        "values",
     )
     conflicts = (
         values.groupBy(*cell)

@@ -93,7 +93,8 @@ class KeyedTable(BatchTable):
         changed = self.read_batches(changes)
         changed_keys = changed.select(F.col(self._key).alias("_changed"))
         unchanged = base.join(changed_keys, F.col(self._key).eqNullSafe(F.col("_changed")), "anti")
-        return unchanged.unionByName(keep_first(changed, [self._key], [F.desc(_BATCH)]).drop(_BATCH))
+        latest = keep_first(changed, [self._key], [F.desc(_BATCH)])
+        return unchanged.unionByName(latest.drop(_BATCH))
 
     def _base_and_changes(self) -> tuple[Location | None, list[int]]:
         """The last snapshot, or else the first batch, and the batches that follow it."""
