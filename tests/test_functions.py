@@ -85,6 +85,8 @@ def test_age_bands(spark):
 def test_display_forms(spark):
     amounts = {1234567.8: "1,234,567.80", 0.0: "0.00", None: None}
     check(spark, numbers.amount_text, amounts, "double")
+    plain = {154258198.89: "154258198.89", -1e7: "-10000000.0", 1e-50: "1.0E-50", None: None}
+    check(spark, numbers.plain_text, plain, "double")
     check(spark, numbers.percent_text, {6.4: "6.40%", None: None}, "double")
 
 

@@ -58,7 +58,7 @@ def test_components_of_chains_stars_and_tangles(spark):
 
 def test_a_shared_key_gives_one_link_per_member(spark):
     members = spark.range(5000).selectExpr("id", "if(id < 4000, 'shared', NULL) AS k")
-    assert links_by_shared_key(members, "id", ["k"]).count() == 3999
+    assert links_by_shared_key(members, "id", ["k"], row_id="id").count() == 3999
 
 
 def test_spellings_of_any_length_are_grouped_exactly(spark, either_scale):

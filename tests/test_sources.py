@@ -23,7 +23,8 @@ PAIRS = StructType().add("n", "long").add("t", "string")
 
 
 @pytest.fixture
-def tiny_splits(spark):
+def tiny_splits(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 4096)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     yield
@@ -80,12 +81,15 @@ def test_typed_csv_is_read_by_name_and_checked(spark, tmp_path):
         csv_files.read_typed_csv(spark, str(tmp_path / "absent"), PAIRS)
 
 
-@pytest.mark.parametrize(("multi_line", "name"), [(True, 'two\nlines, "q"'), (False, " 007 \\")])
-def test_raw_csv_keeps_file_order_and_text(spark, tmp_path, tiny_splits, multi_line, name):
+@pytest.mark.parametrize(("name", "in_splits"), [('two\nlines, "q"', False), (' 007, "\\', True)])
+def test_raw_csv_keeps_file_order_and_text(spark, tmp_path, tiny_splits, name, in_splits):
     rows = [raw_order(seq, product_name=name) for seq in range(1, 401)]
     write_raw_csv(tmp_path / "a.csv", rows[:70])
     write_raw_csv(tmp_path / "b.csv", rows[70:])
-    found = read_raw_orders(spark, str(tmp_path), multi_line)
+    scan = csv_files.read_text_csv(spark, str(tmp_path))
+    assert (scan.selectExpr("max(_metadata.file_block_start)").first()[0] > 0) == in_splits
+
+    found = read_raw_orders(spark, str(tmp_path))
     assert sorted(found.select("seq", "order_id", "product_name", "returned").collect()) == [
         (row["seq"], row["order_id"], name, "no") for row in rows
     ]

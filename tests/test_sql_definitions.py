@@ -1,9 +1,12 @@
 """Every query that has a SQL definition returns what DuckDB returns for that definition."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_sql
 from tidytill.catalog import all_queries
+from tidytill.session import concurrently
 from tidytill.sql_definitions import definition_of
 
 DEFINED = {name: query for name, query in all_queries().items() if definition_of(query)}
@@ -26,7 +29,6 @@ SCALE_DEPENDENT = [
     "product_master",
     "recoverable_orders",
     "rejected_orders",
-    "stream_customer_profiles",
     "stream_fill_from_history",
     "unmapped_labels",
 ]
@@ -36,10 +38,10 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(DEFINED[name](spark, data_dir), definition_of(DEFINED[name]), data_dir)
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, tables):
-    check(spark, name, request.getfixturevalue(tables))
+def test_query_matches_its_definition(spark, small_tables, awkward_tables, empty_tables, name):
+    folders = (small_tables, awkward_tables, empty_tables)
+    concurrently(spark, *(partial(check, spark, name, folder) for folder in folders))
 
 
 @pytest.mark.parametrize("name", SCALE_DEPENDENT)

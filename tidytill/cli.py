@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.catalog import all_queries
 from tidytill.plans.analysis.job import run_analysis
@@ -19,13 +19,9 @@ from tidytill.sources.filesystem import InputError
 from tidytill.streaming.job import STREAMS, run_stream
 
 
-def run_query(spark: SparkSession, query: str, data_dir: str, output: str | None = None) -> None:
-    """Run one named query on a data folder, and show its first rows or write it as Parquet."""
-    result = all_queries()[query](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(n=40, truncate=40)
+def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
+    """Run one named query on a data folder."""
+    return all_queries()[query](spark, data_dir)
 
 
 _COMMANDS = {
@@ -56,7 +52,6 @@ _ARGUMENTS = {
     "data_dir": {"help": "a folder of <table>.parquet inputs"},
     "output_dir": {"help": "the folder for this job's outputs"},
     "table_dir": {"help": "the folder of the stored table"},
-    "output": {"help": "a new Parquet folder for the result"},
     "lookups_dir": {"help": "a folder with label_aliases.parquet and city_states.parquet"},
     "resume": {"help": "do nothing if the job has finished on this input", "action": "store_true"},
     "interval": {"help": "keep running and look for new files this often, such as '5 minutes'"},
@@ -74,16 +69,23 @@ def _add_command(commands, name: str, job: Callable) -> None:
         required = parameter.default is parameter.empty
         flag = parameter.name if required else f"--{parameter.name.replace('_', '-')}"
         command.add_argument(flag, **_ARGUMENTS[parameter.name])
+    command.add_argument("--export", help="write the whole result to this new Parquet folder")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command, and show the first rows of its result or export all of them."""
     parser = argparse.ArgumentParser(prog="tidytill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in _COMMANDS.items():
         _add_command(commands, name, job)
 
     arguments = vars(parser.parse_args(argv))
+    job, export = arguments.pop("job"), arguments.pop("export")
     try:
-        arguments.pop("job")(build_session(), **arguments)
+        result = job(build_session(), **arguments)
     except (FileNotFoundError, InputError) as error:
         parser.exit(1, f"tidytill: {error}\n")
+    if export:
+        result.write.parquet(export)
+    else:
+        result.show()

@@ -55,6 +55,12 @@ def band_label(whole_number: Column, bands: Sequence[tuple[int, int]]) -> Column
     )
 
 
+def plain_text(number: Column) -> Column:
+    """A double as text, without the exponent that Spark writes from ten million up."""
+    in_full = F.call_function("format_number", number, F.lit("0.0#########"))
+    return F.when(F.abs(number) >= 1e7, in_full).otherwise(number.cast("string"))
+
+
 def amount_text(number: Column) -> Column:
     """Display form with thousands separators and two decimals: ``1,234,567.80``."""
     return F.format_number(number, 2)

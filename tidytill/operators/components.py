@@ -14,12 +14,13 @@ from tidytill.operators.joins import SideTable, lookup_join, size_in_bytes
 from tidytill.sources.workspace import checkpoint, checkpoint_with, stage
 
 
-def links_by_shared_key(df: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
+def links_by_shared_key(df: DataFrame, node: str, keys: Sequence[str], row_id: str) -> DataFrame:
     """Links that connect all nodes with the same non-null key, as ``high`` and ``low``.
 
     Each node is linked to its key's smallest node, so k nodes give k - 1 links rather than pairs.
+    ``row_id`` tells apart the rows of one key, so that a hot key can be split.
     """
-    members = df.select(node, *keys).dropna()
+    members = df.dropna(subset=[node, *keys])
     hubs = (
         members.groupBy(*keys)
         .agg(F.min(node).alias("_hub"), F.max(node).alias("_last"))
@@ -27,7 +28,7 @@ def links_by_shared_key(df: DataFrame, node: str, keys: Sequence[str]) -> DataFr
         .drop("_last")
     )
     return (
-        lookup_join(members, hubs, keys, spread_by=node, how="inner")
+        lookup_join(members, hubs, keys, spread_by=row_id, how="inner")
         .select(F.col(node).alias("high"), F.col("_hub").alias("low"))
         .where("high > low")
     )

@@ -24,7 +24,7 @@ def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     blocks = checkpoint(_wide_frames(texts.select(node, text).toDF("node", "t")))
     shared = blocks.groupBy(*_FRAME).count().where("count > 1").drop("count")
     suspects = lookup_join(blocks, shared, _FRAME, spread_by="node", how="left_semi")
-    return links_by_shared_key(checkpoint(_narrow_frames(suspects)), "node", _FRAME)
+    return links_by_shared_key(checkpoint(_narrow_frames(suspects)), "node", _FRAME, row_id="node")
 
 
 def _hashed(parts: str) -> list[str]:

@@ -40,24 +40,20 @@ def typical_values(
 
 
 def counted_typical_values(
-    df: DataFrame,
-    by: Sequence[str],
-    modes: Sequence[str] = (),
-    medians: Sequence[str] = (),
-    weight: str | None = None,
+    df: DataFrame, by: Sequence[str], modes: Sequence[str] = (), medians: Sequence[str] = ()
 ) -> DataFrame:
     """The result of ``typical_values`` for groups of any size, or for the whole table.
 
     Rows are counted per group and value, which spreads a group over the cluster, and only the
-    leaders are merged. ``weight`` names a column of counts for rows that stand for several.
+    leaders are merged.
     """
     if by:
         df = df.dropna(subset=list(by))
     parts = []
     if modes:
-        parts.append(_value_counts(df, by, modes, weight))
+        parts.append(_value_counts(df, by, modes))
     if medians:
-        parts.append(_medians(df, by, medians, weight))
+        parts.append(_medians(df, by, medians))
     return (
         reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
         .groupBy(*by)
@@ -68,21 +64,15 @@ def counted_typical_values(
     )
 
 
-def _value_counts(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], weight: str | None
-) -> DataFrame:
+def _value_counts(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group, column and value; the other columns are null."""
-    rows = F.sum(weight) if weight else F.count("*")
-    return df.groupingSets([[*by, name] for name in columns], *by, *columns).agg(
-        rows.alias("_rows")
-    )
+    per_column = df.groupingSets([[*by, name] for name in columns], *by, *columns)
+    return per_column.agg(F.count("*").alias("_rows"))
 
 
-def _medians(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], weight: str | None
-) -> DataFrame:
+def _medians(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group and column; the other columns are null."""
     column_name, median = F.col("column_name"), F.col("values")[0]
-    return exact_quantiles(df, columns, [0.5], by, weight).select(
+    return exact_quantiles(df, columns, [0.5], by).select(
         *by, *(F.when(column_name == name, median).alias(name) for name in columns)
     )

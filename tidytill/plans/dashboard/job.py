@@ -9,23 +9,29 @@ It writes one small CSV for each chart, for any plotting or BI tool to draw:
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidytill.plans.analysis.breakdowns import order_shares
 from tidytill.plans.dashboard import charts
+from tidytill.sources.csv_files import read_typed_csv
 from tidytill.sources.job_folder import JobFolder
 from tidytill.sources.orders import read_clean_orders
 
+_PANEL_COLUMNS = """
+    panel string, position int, label string, bin_low double, bin_high double, value double
+"""
+
 
 def run_dashboard(
     spark: SparkSession, orders_path: str, output_dir: str, resume: bool = False
-) -> DataFrame | None:
+) -> DataFrame:
     """Write the chart tables of cleaned orders from a table or CSV, and return the panels.
 
-    With ``resume``, nothing is done or returned if the job has finished on the same input.
+    With ``resume``, nothing is redone if the job has already finished on the same input.
     """
     output = JobFolder(spark, output_dir, [orders_path])
     if resume and output.is_up_to_date():
-        return None
+        return read_typed_csv(spark, output / "panels_csv", StructType.fromDDL(_PANEL_COLUMNS))
     orders = read_clean_orders(spark, orders_path)
     extent = charts.value_extent(orders)
     tables = {

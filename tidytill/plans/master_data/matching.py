@@ -20,6 +20,7 @@ def account_groups(raw: DataFrame) -> DataFrame:
     parsed = parse_fields(raw, ["order_id", "customer_id", "customer_name", "signup_date"])
     clues = stage(
         parsed.select(
+            "seq",
             "customer_id",
             "order_id",
             F.nullif(lower_case(F.col("customer_name")), F.lit("")).alias("name"),
@@ -29,8 +30,8 @@ def account_groups(raw: DataFrame) -> DataFrame:
     )
     by_order, by_person = concurrently(
         raw.sparkSession,
-        lambda: links_by_shared_key(clues, "customer_id", ["order_id"]),
-        lambda: links_by_shared_key(clues, "customer_id", ["name", "signup_day"]),
+        lambda: links_by_shared_key(clues, "customer_id", ["order_id"], row_id="seq"),
+        lambda: links_by_shared_key(clues, "customer_id", ["name", "signup_day"], row_id="seq"),
     )
     return describe_components(
         clues.select("customer_id").dropna().distinct(),

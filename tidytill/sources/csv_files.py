@@ -1,9 +1,11 @@
 """CSV in and out: a header, quotes doubled inside quotes, and line breaks allowed in fields."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tidytill.functions.csv_lines import is_whole_record
+from tidytill.functions.numbers import plain_text
 from tidytill.functions.text import nulls_for_missing
 from tidytill.operators.ranking import number_blocks
 from tidytill.sources.filesystem import SUCCESS_MARKER, IncompleteInputError, Location
@@ -20,6 +22,7 @@ _DIALECT = {
 
 # A file whose fields may hold line breaks is read by one task, so written files are kept short.
 _ROWS_PER_FILE = 1_000_000
+LARGE_FILE_BYTES = 512 * 1024 * 1024
 
 
 def write_sorted_csv(df: DataFrame, path: str, *order: Column | str) -> None:
@@ -29,8 +32,9 @@ def write_sorted_csv(df: DataFrame, path: str, *order: Column | str) -> None:
 
 def write_summary_csv(summary: DataFrame, path: str, *order: Column | str) -> None:
     """Replace a folder with one CSV file; for a small result that is already computed."""
-    single = summary.coalesce(1)
-    _write(single.sortWithinPartitions(*order) if order else single, path)
+    single = summary.coalesce(1).sortWithinPartitions(*order) if order else summary.coalesce(1)
+    doubles = [name for name, data_type in summary.dtypes if data_type == "double"]
+    _write(single.withColumns({name: plain_text(F.col(name)) for name in doubles}), path)
 
 
 def publish_summary(summary: DataFrame, path: str, *order: Column | str) -> DataFrame:
@@ -42,7 +46,7 @@ def publish_summary(summary: DataFrame, path: str, *order: Column | str) -> Data
 
 def _write(df: DataFrame, path: str) -> None:
     # Casting keeps microseconds where there are any; a fixed pattern would cut or pad them.
-    timestamps = [c.name for c in df.schema if isinstance(c.dataType, TimestampNTZType)]
+    timestamps = [name for name, data_type in df.dtypes if data_type == "timestamp_ntz"]
     (
         df.withColumns({name: F.col(name).cast("string") for name in timestamps})
         .write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
@@ -50,13 +54,9 @@ def _write(df: DataFrame, path: str) -> None:
     )
 
 
-def read_text_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A CSV file, or a folder of files with the same header, with every field as text.
-
-    Without ``multi_line``, fields cannot hold line breaks, but large files are read in parallel.
-    """
-    Location(spark, path).require()
-    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or a folder of files with the same header, with every field as text."""
+    return _reader(Location(spark, path).require()).csv(path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -68,20 +68,34 @@ def read_typed_csv(spark: SparkSession, path: str, declared: StructType) -> Data
     if location.is_folder() and not location.is_committed():
         raise IncompleteInputError(f"{path} has no {SUCCESS_MARKER} file; it is half-written")
 
-    header = require_columns(read_text_csv(spark, path), declared.names, path).columns
-    in_file_order = StructType(
-        [declared[n] if n in declared.names else StructField(n, StringType()) for n in header]
-    )
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = _reader(location).option("mode", "FAILFAST")
     if location.is_folder():
         # Left to guess the line ending, the parser would rewrite carriage returns inside fields.
         reader = reader.option("lineSep", "\n")
+    header = require_columns(reader.csv(path), declared.names, path).columns
+    in_file_order = StructType(
+        [declared[n] if n in declared.names else StructField(n, StringType()) for n in header]
+    )
     texts = nulls_for_missing(c.name for c in declared if isinstance(c.dataType, StringType))
     return reader.csv(path, schema=in_file_order).select(
         *(texts[name].alias(name) if name in texts else name for name in declared.names)
     )
 
 
+def _reader(location: Location) -> DataFrameReader:
+    """Spark cannot split a file whose fields may hold line breaks, and gives it to one task.
+
+    So if there is a large file, all lines are checked first, in parallel; where each one is a
+    whole record, the files are read in splits.
+    """
+    lines = location.spark.read.text(location.path)
+    in_splits = (
+        not lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty()
+        and lines.where(~is_whole_record(F.col("value"))).isEmpty()
+    )
+    return location.spark.read.options(**_DIALECT, multiLine=not in_splits, enforceSchema=False)
+
+
 def number_in_file_order(df: DataFrame, name: str, per_file: bool = False) -> DataFrame:
     """Number the rows of a file scan from 1, by file name and then by place in the file.
 

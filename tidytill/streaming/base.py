@@ -33,7 +33,7 @@ class StreamJob(ABC):
 
     source_schema: ClassVar[StructType]
 
-    # Whether Spark's state gains a key per order, and so must not be kept on the executors' heap.
+    # Whether Spark's state keeps gaining keys, and so must not lie on the executors' heap.
     has_growing_state: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, source_path: str, output_dir: str):

@@ -1,6 +1,6 @@
 """Running a streaming job by name, from a source folder to an output folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.sources.filesystem import InputError
 from tidytill.sources.orders import read_clean_orders
@@ -28,9 +28,9 @@ def run_stream(
     history_path: str | None = None,
     lookups_dir: str | None = None,
     interval: str | None = None,
-) -> None:
+) -> DataFrame:
     """Bring a streaming job's tables up to date, once or at an interval until it is stopped."""
-    job, needs = STREAMS[stream]
+    kind, needs = STREAMS[stream]
     inputs = {}
     if "spellings" in needs:
         inputs["spellings"] = load_vocabulary(spark, lookups_dir).spellings
@@ -38,4 +38,6 @@ def run_stream(
         if history_path is None:
             raise InputError(f"The {stream} stream needs the path of the order history")
         inputs["history"] = read_clean_orders(spark, history_path)
-    job(spark, source_path, output_dir, **inputs).start(interval).awaitTermination()
+    job = kind(spark, source_path, output_dir, **inputs)
+    job.start(interval).awaitTermination()
+    return job.result()

@@ -8,13 +8,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidytill import schema
 from tidytill.operators.impute import Imputer
-from tidytill.operators.joins import lookup_join
-from tidytill.operators.typical import counted_typical_values
 from tidytill.plans.cleaning.filling import BY_CUSTOMER, BY_PRODUCT, OVERALL
 from tidytill.plans.cleaning.parsing import as_written, is_usable, parse_fields
 from tidytill.rules import Spellings
 from tidytill.sources.batch_table import BatchTable, KeyedTable
-from tidytill.sources.workspace import checkpoint
 from tidytill.streaming.base import StreamJob
 
 LATE_AFTER_DAYS = 7
@@ -168,12 +165,12 @@ class FilledFromHistory(StreamJob):
 class CustomerProfiles(StreamJob):
     """Keeps each customer's usual labels and median age current.
 
-    Modes and medians cannot be updated from their last value. So each batch stores how often each
-    customer gave each combination of values, and works out its own customers again from all such
-    counts. No customer's history is ever held in one state row.
+    A customer's state is a count for each label and each distinct age that they have given, so it
+    does not grow with their orders, and a batch touches only the state of its own customers.
     """
 
     source_schema = schema.RAW_ORDERS
+    has_growing_state = True
 
     _LABELS = ("city", "customer_tier", "payment_method", "channel")
 
@@ -187,31 +184,24 @@ class CustomerProfiles(StreamJob):
             f"""customer_id string, row_count bigint, last_received_at timestamp_ntz, {labels},
             age double"""
         )
-        self._counts = BatchTable(spark, self._path("counts"), columns)
         self._profiles = KeyedTable(spark, self._path("profiles"), columns, key="customer_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         fields = ["customer_id", *self._LABELS, "age"]
-        parsed = parse_fields(stream.select("received_at", *fields), fields, self._spellings)
-        return parsed.dropna(subset="customer_id")
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        key = ["customer_id"]
-        counted = rows.groupBy(*key, *self._LABELS, "age").agg(
-            F.count("*").alias("row_count"), F.max("received_at").alias("last_received_at")
+        return (
+            parse_fields(stream, fields, self._spellings)
+            .dropna(subset="customer_id")
+            .groupBy("customer_id")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.max("received_at").alias("last_received_at"),
+                *(F.mode(name, deterministic=True).alias(name) for name in self._LABELS),
+                F.median("age").alias("age"),
+            )
         )
-        self._counts.append(counted, batch)
 
-        touched = self._counts.read_batches([batch]).select(*key).distinct()
-        counts = checkpoint(
-            lookup_join(self._counts.read(), touched, key, "last_received_at", how="left_semi")
-        )
-        totals = counts.groupBy(*key).agg(
-            F.sum("row_count").alias("row_count"),
-            F.max("last_received_at").alias("last_received_at"),
-        )
-        usual = counted_typical_values(counts, key, self._LABELS, ["age"], weight="row_count")
-        self._profiles.append(totals.join(usual, key), batch)
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        self._profiles.replace(rows, batch)
 
     def result(self) -> DataFrame:
         return self._profiles.read()
