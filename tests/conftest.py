@@ -6,7 +6,8 @@ import pytest
 from tests import builders
 from tidytill.operators.joins import BROADCAST_LIMIT_SETTING
 from tidytill.operators.skew import MIN_HOT_ROWS_SETTING
-from tidytill.session import build_session
+from tidytill.plans.cleaning.filling import FILLED_FIELDS
+from tidytill.runtime.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,18 @@ def awkward_tables(tmp_path_factory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("awkward"), **builders.awkward_rows())
 
 
+@pytest.fixture(scope="session")
+def one_row_tables(tmp_path_factory) -> str:
+    """Nothing varies, and most fields have no value to be filled from."""
+    return builders.write_tables(
+        tmp_path_factory.mktemp("one_row"),
+        raw_orders=[builders.raw_order(1, **dict.fromkeys(FILLED_FIELDS))],
+        order_history=[builders.clean_order(1)],
+        order_updates=[builders.order_version(1, 1, 1, product_category=None)],
+        export_lines=[{"file_id": 1, "line_no": 1, "line": "order_id"}],
+    )
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("empty"))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import frame, raw_order
 from tests.support import Stopped, assert_matches_sql, stop_at_write
 from tidytill import schema
 from tidytill.plans.incremental import queries
@@ -75,3 +76,11 @@ def test_monthly_loads_resume_with_the_unfinished_ones(spark, tmp_path, awkward_
     assert loads.catch_up(raw, DEFAULT_VOCABULARY) == ["2024-04", "2024-05", "2024-06"]
     assert loads.catch_up(raw, DEFAULT_VOCABULARY) == []
     assert_matches_sql(loads.read(), definition_of(queries.clean_monthly_loads), awkward_tables)
+
+
+def test_a_month_that_gains_rows_is_loaded_again_without_changing_stored_orders(spark, tmp_path):
+    loads, rows = MonthlyLoads(spark, str(tmp_path)), [raw_order(1, age=None), raw_order(2)]
+    for received in (rows[:1], rows):
+        raw = frame(spark, received, schema.RAW_ORDERS)
+        assert loads.catch_up(raw, DEFAULT_VOCABULARY) == ["2024-04"]
+    assert sorted(loads.read().select("order_id", "age").collect()) == [("O1", None), ("O2", 30)]

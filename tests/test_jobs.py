@@ -13,7 +13,7 @@ from tidytill.cli import main
 from tidytill.plans.analysis import job as analysis
 from tidytill.plans.cleaning.job import run_cleaning
 from tidytill.plans.workflow.job import run_all
-from tidytill.sources.filesystem import IncompleteInputError, InputError
+from tidytill.runtime.filesystem import IncompleteInputError, InputError
 
 # Made-up orders: one exact repeat, one later version, one without a date, and one large order.
 RAW = [

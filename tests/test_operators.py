@@ -20,7 +20,7 @@ from tidytill.operators.impute import (
 from tidytill.operators.joins import BROADCAST_LIMIT_SETTING, SideTable, salted_join
 from tidytill.operators.ranking import rank_rows, running_totals
 from tidytill.operators.skew import HotKeys
-from tidytill.session import concurrently
+from tidytill.runtime.session import concurrently
 
 
 @pytest.fixture

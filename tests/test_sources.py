@@ -13,11 +13,11 @@ from tests.builders import frame, raw_order
 from tests.support import read_csv_folder, rows_of
 from tidytill import schema
 from tidytill.functions.text import MISSING_TOKENS
+from tidytill.runtime.filesystem import IncompleteInputError, InputError
+from tidytill.runtime.workspace import scratch_path, shared_folder, stage
 from tidytill.sources import csv_files, exports
 from tidytill.sources.batch_table import BatchTable, KeyedTable
-from tidytill.sources.filesystem import IncompleteInputError, InputError
 from tidytill.sources.orders import read_raw_orders
-from tidytill.sources.workspace import scratch_path, shared_folder, stage
 
 PAIRS = StructType().add("n", "long").add("t", "string")
 

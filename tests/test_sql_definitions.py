@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tidytill.catalog import all_queries
-from tidytill.session import concurrently
+from tidytill.runtime.session import concurrently
 from tidytill.sql_definitions import definition_of
 
 DEFINED = {name: query for name, query in all_queries().items() if definition_of(query)}
@@ -38,9 +38,13 @@ def check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(DEFINED[name](spark, data_dir), definition_of(DEFINED[name]), data_dir)
 
 
+@pytest.fixture
+def folders(small_tables, awkward_tables, one_row_tables, empty_tables) -> list[str]:
+    return [small_tables, awkward_tables, one_row_tables, empty_tables]
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, small_tables, awkward_tables, empty_tables, name):
-    folders = (small_tables, awkward_tables, empty_tables)
+def test_query_matches_its_definition(spark, folders, name):
     concurrently(spark, *(partial(check, spark, name, folder) for folder in folders))
 
 

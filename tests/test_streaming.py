@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import awkward_rows, order_version, write_rows
+from tests.builders import awkward_rows, clean_order, frame, order_version, write_rows
 from tests.support import assert_matches_sql, stop_at_write
 from tidytill import schema
 from tidytill.cli import main
@@ -11,7 +11,7 @@ from tidytill.sources import tables
 from tidytill.sql_definitions import definition_of
 from tidytill.streaming import queries
 from tidytill.streaming.job import STREAMS
-from tidytill.streaming.order_updates import LiveRevenue
+from tidytill.streaming.order_updates import LiveRevenue, OutlierAlerts
 from tidytill.streaming.raw_orders import FirstCopies
 
 QUERIES = {
@@ -38,10 +38,10 @@ def test_files_arrive_in_pieces_between_stops(spark, tmp_path, awkward_tables, n
         inputs = {need: readers[need](spark, awkward_tables) for need in needs}
         return kind(spark, str(tmp_path / "in"), str(tmp_path / "out"), **inputs)
 
-    with stop_at_write(1, finished=True), pytest.raises(StreamingQueryException, match="Stopped"):
-        restart_with_file(0).catch_up()
-    with stop_at_write(1), pytest.raises(StreamingQueryException, match="Stopped"):
-        restart_with_file(1).catch_up()
+    for piece, finished in enumerate([True, False]):
+        job = restart_with_file(piece)
+        with stop_at_write(1, finished), pytest.raises(StreamingQueryException, match="Stopped"):
+            job.catch_up()
     result = restart_with_file(2).catch_up(max_files=1)
     assert_matches_sql(result, definition_of(QUERIES[name]), awkward_tables)
 
@@ -61,6 +61,15 @@ def test_a_correction_takes_back_revenue_and_a_late_version_does_not(spark, tmp_
     assert after(order_version(4, 9, 7, product_category=None)) == []
 
 
+def test_the_fence_outlasts_a_changed_history(spark, tmp_path):
+    for number, usual_price in enumerate([100.0, 5000.0]):
+        history = frame(spark, [clean_order(1, unit_price=usual_price)], schema.CLEAN_ORDERS)
+        version = order_version(number, 1, 7)
+        write_rows(tmp_path / f"in/{number}.parquet", "order_updates", [version])
+        alerts = OutlierAlerts(spark, str(tmp_path / "in"), str(tmp_path / "out"), history)
+        assert [row.upper_fence for row in alerts.catch_up().collect()] == [100.0] * (number + 1)
+
+
 def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, small_tables):
     settings = spark.conf.getAll
     source = tables.table_path(small_tables, "raw_orders")

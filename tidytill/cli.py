@@ -14,8 +14,8 @@ from tidytill.plans.dashboard.job import run_dashboard
 from tidytill.plans.incremental import job as incremental
 from tidytill.plans.quality.job import run_audit
 from tidytill.plans.workflow.job import run_all
-from tidytill.session import build_session
-from tidytill.sources.filesystem import InputError
+from tidytill.runtime.filesystem import InputError
+from tidytill.runtime.session import build_session
 from tidytill.streaming.job import STREAMS, run_stream
 
 

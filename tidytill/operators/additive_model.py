@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.sources.workspace import checkpoint_with
+from tidytill.runtime.workspace import checkpoint_with
 
 _HASHED_FEATURES = 1 << 14
 _EXAMPLES_PER_TASK = 500_000

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.aggregates import leader
 from tidytill.functions.text import lower_case
 from tidytill.operators.joins import lookup_join
-from tidytill.sources.workspace import checkpoint
+from tidytill.runtime.workspace import checkpoint
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 

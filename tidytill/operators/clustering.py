@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidytill.operators.quantiles import exact_quantiles
-from tidytill.sources.workspace import stage
+from tidytill.runtime.workspace import stage
 
 Centre = tuple[float, ...]
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.operators.joins import SideTable, lookup_join, size_in_bytes
-from tidytill.sources.workspace import checkpoint, checkpoint_with, stage
+from tidytill.runtime.workspace import checkpoint, checkpoint_with, stage
 
 
 def links_by_shared_key(df: DataFrame, node: str, keys: Sequence[str], row_id: str) -> DataFrame:

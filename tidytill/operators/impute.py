@@ -16,7 +16,7 @@ from tidytill.functions.literals import quoted
 from tidytill.operators.dictionary import Dictionary
 from tidytill.operators.joins import SideTable
 from tidytill.operators.typical import counted_typical_values, typical_values
-from tidytill.session import concurrently
+from tidytill.runtime.session import concurrently
 
 GIVEN = "given"
 
@@ -98,9 +98,13 @@ class _GroupValues:
     sources: Mapping[str, str]
 
     def offer(self, df: DataFrame, row_id: str) -> _Offers:
-        return self.table.join_onto(df, spread_by=row_id), {
-            name: (F.col(f"_fill_{name}"), source) for name, source in self.sources.items()
-        }
+        offers = {name: (F.col(f"_fill_{name}"), source) for name, source in self.sources.items()}
+        if self.table.is_small:
+            return self.table.join_onto(df, spread_by=row_id), offers
+        # Only the rows with a gap need the shuffle, and most rows have none.
+        has_gap = F.expr(" OR ".join(f"`{name}` IS NULL" for name in self.sources))
+        gaps = self.table.join_onto(df.where(has_gap), spread_by=row_id)
+        return gaps.unionByName(df.where(~has_gap), allowMissingColumns=True), offers
 
 
 Rule = FromLookup | FromConstant | FromGroup
@@ -120,7 +124,10 @@ class Imputer:
         )
 
     def fill(self, df: DataFrame, row_id: str) -> DataFrame:
-        """Apply the rules in order. ``row_id`` tells rows apart, so hot groups can be split."""
+        """Apply the rules in order. ``row_id`` tells rows apart, so hot groups can be split.
+
+        Statistics that are too large to broadcast take several passes over ``df``.
+        """
         columns = df.columns
         for rule in self._fitted:
             df, offers = rule.offer(df, row_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from tidytill.operators.skew import HotKeys
-from tidytill.sources.workspace import checkpoint_with
+from tidytill.runtime.workspace import checkpoint_with
 
 BROADCAST_LIMIT_SETTING = "spark.tidytill.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 100 * 1024 * 1024

@@ -14,7 +14,7 @@ from tidytill.functions.money import from_cents, to_cents
 from tidytill.operators.joins import SideTable
 from tidytill.operators.quantiles import exact_quantiles
 from tidytill.operators.ranking import running_totals
-from tidytill.sources.workspace import checkpoint, stage
+from tidytill.runtime.workspace import checkpoint, stage
 
 IQR_MULTIPLIER = 1.5
 

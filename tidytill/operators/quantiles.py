@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytill.operators.joins import SideTable, size_in_bytes
-from tidytill.sources.workspace import checkpoint_with
+from tidytill.runtime.workspace import checkpoint_with
 
 MAX_CELLS = 65536
 

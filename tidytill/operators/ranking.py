@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tidytill.functions.literals import constant, quoted
 from tidytill.operators.joins import lookup_join
-from tidytill.session import shuffle_partitions
-from tidytill.sources.workspace import checkpoint, stage
+from tidytill.runtime.session import shuffle_partitions
+from tidytill.runtime.workspace import checkpoint, stage
 
 
 def rank_labels(summary: DataFrame, *order: Column | str) -> DataFrame:

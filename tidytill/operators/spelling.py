@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tidytill.operators.components import links_by_shared_key
 from tidytill.operators.joins import lookup_join
-from tidytill.sources.workspace import checkpoint
+from tidytill.runtime.workspace import checkpoint
 
 _FRAME = ["frame_a", "frame_b"]
 

@@ -5,5 +5,6 @@ SELECT
 FROM (
     SELECT payment_method, count(*) AS order_count, count(*) / sum(count(*)) OVER () * 100 AS share
     FROM order_history
+    WHERE payment_method NOTNULL
     GROUP BY payment_method
 )

@@ -10,7 +10,7 @@ from tidytill.functions.numbers import percent
 from tidytill.operators.joins import lookup_join
 from tidytill.operators.outliers import iqr_fences
 from tidytill.plans.analysis import metrics
-from tidytill.sources.workspace import checkpoint_with
+from tidytill.runtime.workspace import checkpoint_with
 
 
 class MonthlyRevenue:

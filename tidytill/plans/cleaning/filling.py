@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from tidytill.operators.dictionary import Dictionary
 from tidytill.operators.impute import FromConstant, FromGroup, FromLookup, fill_gaps, trace_sources
+from tidytill.runtime.workspace import stage
 from tidytill.schema import NUMBER_FIELDS
-from tidytill.sources.workspace import stage
 
 BY_CUSTOMER = FromGroup(
     "customer_id",

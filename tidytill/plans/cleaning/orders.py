@@ -14,7 +14,7 @@ from tidytill.operators.impute import trace_sources
 from tidytill.plans.cleaning.filling import fill_orders
 from tidytill.plans.cleaning.parsing import as_written, is_usable, parse_fields
 from tidytill.rules import AGE_BANDS, DEFAULT_VOCABULARY, Vocabulary
-from tidytill.sources.workspace import stage
+from tidytill.runtime.workspace import stage
 
 
 def clean(

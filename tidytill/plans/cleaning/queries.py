@@ -15,10 +15,10 @@ from tidytill.functions.text import lower_case
 from tidytill.operators import dedup
 from tidytill.operators.impute import FromGroup, fill_gaps, source_column
 from tidytill.plans.cleaning import audit, filling, job, orders, parsing
+from tidytill.runtime.workspace import scratch_path, stage
 from tidytill.sources import csv_files, tables
 from tidytill.sources.exports import EXTRA_FIELDS
 from tidytill.sources.job_folder import JobFolder
-from tidytill.sources.workspace import scratch_path, stage
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:

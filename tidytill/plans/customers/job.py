@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidytill.operators.ranking import rank_labels
 from tidytill.plans.customers import groups, value
-from tidytill.session import concurrently
+from tidytill.runtime.session import concurrently
 from tidytill.sources.job_folder import JobFolder
 from tidytill.sources.orders import read_clean_orders
 from tidytill.sources.tables import write_table

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.functions.money import from_cents
 from tidytill.plans.customers import groups, job, movements, value
+from tidytill.runtime.workspace import scratch_path
 from tidytill.sources.tables import order_history, table_path
-from tidytill.sources.workspace import scratch_path
 
 
 def customer_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:

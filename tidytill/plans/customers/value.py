@@ -13,7 +13,7 @@ from tidytill.functions.numbers import floor_divide, percent
 from tidytill.operators.quantiles import order_statistics
 from tidytill.operators.ranking import running_totals
 from tidytill.plans.analysis import metrics
-from tidytill.sources.workspace import checkpoint_with
+from tidytill.runtime.workspace import checkpoint_with
 
 SCORE_LEVELS = 5
 

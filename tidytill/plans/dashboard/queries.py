@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.plans.dashboard import charts, job
+from tidytill.runtime.workspace import scratch_path
 from tidytill.sources.tables import order_history, table_path
-from tidytill.sources.workspace import scratch_path
 
 
 def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:

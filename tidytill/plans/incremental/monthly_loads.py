@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tidytill import schema
 from tidytill.functions.dates import month_key
@@ -14,22 +14,22 @@ from tidytill.plans.cleaning.orders import clean
 from tidytill.rules import Vocabulary
 from tidytill.sources.batch_table import BatchTable
 
-_LOAD_MONTH = StructField("load_month", StringType())
+_FINISHED_LOADS = StructType().add("load_month", "string").add("raw_rows", "long")
+_LOADED_ORDERS = StructType([*schema.CLEAN_ORDERS, _FINISHED_LOADS["load_month"]])
 
 
 class MonthlyLoads:
     """Cleaned orders with their ``load_month``, and a record of the loads that are finished.
 
     A load is all raw rows received in one calendar month. An order is stored from the earliest
-    load in which it survives cleaning.
+    load in which it survives cleaning, and never changes. A month that has gained rows since it
+    was loaded counts as unfinished again, so running before a month is over loses nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._orders = BatchTable(
-            spark, f"{path}/orders", StructType([*schema.CLEAN_ORDERS, _LOAD_MONTH])
-        )
-        self._finished = BatchTable(spark, f"{path}/finished_loads", StructType([_LOAD_MONTH]))
+        self._orders = BatchTable(spark, f"{path}/orders", _LOADED_ORDERS)
+        self._finished = BatchTable(spark, f"{path}/finished_loads", _FINISHED_LOADS)
 
     def catch_up(
         self, raw: DataFrame, vocabulary: Vocabulary, loads_per_batch: int = 36
@@ -40,12 +40,14 @@ class MonthlyLoads:
         years takes no more passes than one month. A stop costs at most one such batch.
         """
         raw = raw.withColumn("load_month", month_key("received_at"))
-        received = raw.select("load_month").distinct()
-        unfinished = received.join(self._finished.read(), "load_month", "anti")
-        months = sorted(row.load_month for row in unfinished.collect())
-        for start in range(0, len(months), loads_per_batch):
-            self._append(raw, vocabulary, months[start : start + loads_per_batch])
-        return months
+        received = raw.groupBy("load_month").agg(F.count("*").alias("raw_rows"))
+        unfinished = sorted(received.subtract(self._finished.read()).collect())
+        for start in range(0, len(unfinished), loads_per_batch):
+            loads = unfinished[start : start + loads_per_batch]
+            self._append(raw, vocabulary, [load.load_month for load in loads])
+            records = [load.asDict() for load in loads]
+            self._finished.append(small_table(self._spark, records, _FINISHED_LOADS.toDDL()))
+        return [load.load_month for load in unfinished]
 
     def read(self) -> DataFrame:
         return self._orders.read()
@@ -56,8 +58,6 @@ class MonthlyLoads:
         cleaned = clean(
             rows.where(F.col("load_month").isin(*months)), vocabulary, within=["load_month"]
         )
-        # Leaving out stored ids also covers a stop between the two writes.
+        # Leaving out stored ids also covers a stop before the loads were recorded as finished.
         earliest = keep_first(cleaned, ["order_id"], ["load_month"])
         self._orders.append(earliest.join(self.read(), "order_id", "anti"))
-        done = [{"load_month": month} for month in months]
-        self._finished.append(small_table(self._spark, done, "load_month string"))

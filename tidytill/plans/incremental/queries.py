@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidytill import schema
 from tidytill.plans.incremental import job
 from tidytill.plans.incremental.versions import corrected_columns
+from tidytill.runtime.workspace import scratch_path
 from tidytill.sources.tables import order_history, order_updates, table_path
-from tidytill.sources.workspace import scratch_path
 
 
 def clean_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:

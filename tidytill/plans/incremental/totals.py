@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tidytill import schema
 from tidytill.functions.money import from_cents, to_cents
 from tidytill.plans.incremental.versions import VERSION, newer_versions, without_version
+from tidytill.runtime.workspace import checkpoint
 from tidytill.sources.batch_table import BatchTable, KeyedTable
-from tidytill.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tidytill.functions.money import from_cents, to_cents
 from tidytill.operators.dedup import keep_first
 from tidytill.operators.joins import fits_broadcast, size_in_bytes
+from tidytill.runtime.workspace import checkpoint_with
 from tidytill.schema import CLEAN_COLUMNS
-from tidytill.sources.workspace import checkpoint_with
 
 VERSION = ("updated_at", "update_id")
 

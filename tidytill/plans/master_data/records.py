@@ -11,7 +11,7 @@ from tidytill.plans.cleaning.filling import BY_CUSTOMER
 from tidytill.plans.cleaning.orders import first_copies
 from tidytill.plans.cleaning.parsing import parse_fields
 from tidytill.rules import Spellings
-from tidytill.sources.workspace import stage
+from tidytill.runtime.workspace import stage
 
 _CUSTOMER_TRAITS = [name for name in BY_CUSTOMER.modes if name != "returned"]
 

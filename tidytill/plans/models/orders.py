@@ -9,7 +9,7 @@ from tidytill.operators.additive_model import predict_mean, predict_probability
 from tidytill.plans.cleaning.orders import first_copies
 from tidytill.plans.cleaning.parsing import parse_fields
 from tidytill.rules import VALID_RANGES, Spellings
-from tidytill.sources.workspace import stage
+from tidytill.runtime.workspace import stage
 
 SCORED_MONTHS = 6
 _LABEL_FEATURES = ("product_category", "channel", "payment_method", "customer_tier")

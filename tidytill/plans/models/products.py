@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidytill.operators.classification import guess_labels
 from tidytill.operators.typical import typical_values
-from tidytill.sources.workspace import checkpoint
+from tidytill.runtime.workspace import checkpoint
 
 
 def predicted_categories(orders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tidytill.operators.filters import where_computed
 from tidytill.operators.joins import lookup_join
 from tidytill.plans.cleaning.parsing import is_usable, parse_fields, read_text
 from tidytill.rules import REQUIRED_FIELDS, Spellings
-from tidytill.sources.workspace import stage
+from tidytill.runtime.workspace import stage
 
 _REASON_IF_NULL = {
     "order_id": "missing_order_id",

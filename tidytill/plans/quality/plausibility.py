@@ -10,7 +10,7 @@ from tidytill.operators.quantiles import exact_quantiles
 from tidytill.operators.typical import typical_values
 from tidytill.plans.cleaning.orders import derived_columns, first_copies
 from tidytill.plans.cleaning.parsing import parse_fields
-from tidytill.sources.workspace import checkpoint, stage
+from tidytill.runtime.workspace import checkpoint, stage
 
 # The modified z-score of Iglewicz and Hoaglin: its scale, and the score that marks an outlier.
 _DEVIATION_SCALE = 0.6745

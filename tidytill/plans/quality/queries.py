@@ -6,8 +6,8 @@ from tidytill import schema
 from tidytill.operators.profile import profile_text_columns
 from tidytill.plans.cleaning.parsing import as_written
 from tidytill.plans.quality import duplicates, fields, plausibility
+from tidytill.runtime.workspace import scratch_path
 from tidytill.sources import tables
-from tidytill.sources.workspace import scratch_path
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.plans.workflow.job import run_all
+from tidytill.runtime.workspace import scratch_path
 from tidytill.sources.tables import table_path
-from tidytill.sources.workspace import scratch_path
 
 
 def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from tidytill.sources.filesystem import Location
+from tidytill.runtime.filesystem import Location
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()

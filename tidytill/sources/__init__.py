@@ -1 +1 @@
-"""Reading and writing: tables, CSV files, reports and the shared scratch folder."""
+"""Reading and writing: Parquet tables, CSV files, job outputs and stored tables."""

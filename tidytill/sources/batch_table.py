@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidytill.operators.dedup import keep_first
-from tidytill.sources.filesystem import Location
+from tidytill.runtime.filesystem import Location
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
 

@@ -8,9 +8,9 @@ from tidytill.functions.csv_lines import is_whole_record
 from tidytill.functions.numbers import plain_text
 from tidytill.functions.text import nulls_for_missing
 from tidytill.operators.ranking import number_blocks
-from tidytill.sources.filesystem import SUCCESS_MARKER, IncompleteInputError, Location
+from tidytill.runtime.filesystem import SUCCESS_MARKER, IncompleteInputError, Location
+from tidytill.runtime.workspace import checkpoint
 from tidytill.sources.tables import require_columns
-from tidytill.sources.workspace import checkpoint
 
 _DIALECT = {
     "header": True,

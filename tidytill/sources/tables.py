@@ -14,8 +14,8 @@ from tidytill.operators.dictionary import (
     JoinedDictionary,
 )
 from tidytill.rules import DEFAULT_VOCABULARY, Spellings, Vocabulary
-from tidytill.session import concurrently
-from tidytill.sources.filesystem import IncompleteInputError, InputError, Location
+from tidytill.runtime.filesystem import IncompleteInputError, InputError, Location
+from tidytill.runtime.session import concurrently
 
 LOOKUP_TABLES = ("label_aliases", "city_states")
 

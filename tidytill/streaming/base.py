@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidytill.sources.filesystem import Location
+from tidytill.runtime.filesystem import Location
 
 _MAX_BATCH_BYTES = 256 * 1024**3
 
@@ -92,6 +92,16 @@ class StreamJob(ABC):
         return reader.parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute a batch once for several reads. What an executor loses is read again from source."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream keeps those it started with."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidytill.sources.filesystem import InputError
+from tidytill.runtime.filesystem import InputError
 from tidytill.sources.orders import read_clean_orders
 from tidytill.sources.tables import load_vocabulary
 from tidytill.streaming import order_updates, raw_orders

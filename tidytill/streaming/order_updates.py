@@ -1,12 +1,13 @@
 """Streaming jobs over the feed of new and corrected orders."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidytill import schema
 from tidytill.functions.money import from_cents
 from tidytill.functions.numbers import percent
-from tidytill.plans.analysis.outliers import above_fence, order_value_fence
+from tidytill.operators.outliers import iqr_fences
 from tidytill.plans.incremental.totals import StoredTotals, Tally, revenue_tally
 from tidytill.sources.batch_table import BatchTable
 from tidytill.streaming.base import StreamJob
@@ -67,7 +68,8 @@ class LiveReturnRates(_LiveTotals):
 class OutlierAlerts(StreamJob):
     """Raises one alert for each order version above the history's fence.
 
-    Only versions above the fence are remembered, in order to recognise their redeliveries.
+    The fence is stored at the first start and stays fixed, even if the history changes later.
+    Only versions above it are remembered, in order to recognise their redeliveries.
     """
 
     source_schema = schema.ORDER_UPDATES
@@ -77,16 +79,18 @@ class OutlierAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, source_path: str, output_dir: str, history: DataFrame):
         super().__init__(spark, source_path, output_dir)
-        self._fence = order_value_fence(history)
-        columns = schema.columns_of(schema.ORDER_UPDATES, *self._REPORTED)
-        self._alerts = BatchTable(
-            spark, self._path("alerts"), columns.add("upper_fence", DoubleType())
-        )
+        fence = StructField("upper_fence", DoubleType())
+        stored = BatchTable(spark, self._path("fence"), StructType([fence]))
+        if not stored.batches():
+            stored.append(iqr_fences(history, "net_amount"))
+        (self._fence,) = stored.read().first() or [None]
+        columns = schema.columns_of(schema.ORDER_UPDATES, *self._REPORTED).add(fence)
+        self._alerts = BatchTable(spark, self._path("alerts"), columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            above_fence(stream, self._fence)
-            .select(*self._REPORTED, self._fence["upper_fence"])
+            stream.select(*self._REPORTED, F.lit(self._fence).cast("double").alias("upper_fence"))
+            .where("net_amount > upper_fence")
             .dropDuplicates(["update_id"])
         )
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidytill.runtime.workspace import scratch_path
 from tidytill.sources.tables import order_history, spellings, table_path
-from tidytill.sources.workspace import scratch_path
 from tidytill.streaming import order_updates, raw_orders
 
 

@@ -12,7 +12,7 @@ from tidytill.plans.cleaning.filling import BY_CUSTOMER, BY_PRODUCT, OVERALL
 from tidytill.plans.cleaning.parsing import as_written, is_usable, parse_fields
 from tidytill.rules import Spellings
 from tidytill.sources.batch_table import BatchTable, KeyedTable
-from tidytill.streaming.base import StreamJob
+from tidytill.streaming.base import StreamJob, cached
 
 LATE_AFTER_DAYS = 7
 
@@ -34,12 +34,9 @@ class StandardizedOrders(StreamJob):
         return parse_fields(stream.drop("received_at"), schema.ORDER_FIELDS, self._spellings)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
+        with cached(rows):
             self._accepted.append(rows.where(is_usable()), batch)
             self._quarantine.append(rows.where(~is_usable()), batch)
-        finally:
-            rows.unpersist()
 
     def result(self) -> DataFrame:
         accepted, quarantined = (
@@ -151,12 +148,12 @@ class FilledFromHistory(StreamJob):
         self._filled = BatchTable(spark, self._path("filled"), columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("seq", "customer_id", "product_name", *self._FILLED)
+        fields = ["customer_id", "product_name", *self._FILLED]
+        return parse_fields(stream.select("seq", *fields), fields, self._spellings)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        # Parsed here, so that a pass that only looks for hot keys can skip the other fields.
-        parsed = parse_fields(rows, rows.columns[1:], self._spellings)
-        self._filled.append(self._imputer.fill(parsed, row_id="seq"), batch)
+        with cached(rows):
+            self._filled.append(self._imputer.fill(rows, row_id="seq"), batch)
 
     def result(self) -> DataFrame:
         return self._filled.read()
