@@ -17,10 +17,11 @@ from tidytill.operators.impute import (
     fill_gaps,
     trace_sources,
 )
-from tidytill.operators.joins import BROADCAST_LIMIT_SETTING, SideTable, salted_join
+from tidytill.operators.joins import BROADCAST_LIMIT_SETTING, SideTable, lookup_join, salted_join
 from tidytill.operators.ranking import rank_rows, running_totals
 from tidytill.operators.skew import HotKeys
 from tidytill.runtime.session import concurrently
+from tidytill.sources.tables import order_history
 
 
 @pytest.fixture
@@ -53,6 +54,14 @@ def test_salted_join_gives_no_task_a_hot_key(spark, skewed, many_partitions):
     assert max(rows_per_task) < 300_000 / 4
 
 
+def test_a_table_joins_its_own_totals_without_adaptive_execution(spark, small_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    orders = order_history(session, small_tables)
+    joined = lookup_join(orders, orders.groupBy("city").count(), ["city"], spread_by="order_id")
+    assert joined.count() == orders.count()
+
+
 def test_only_heavy_keys_are_hot(spark, skewed):
     hot = skewed.where(HotKeys(skewed, ["k"]).is_hot).select("k").distinct().collect()
     assert {(0,), (None,)} <= set(hot) and len(hot) < 30

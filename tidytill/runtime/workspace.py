@@ -46,7 +46,8 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a narrow table once and cut its lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Naming the columns afresh lets the result be joined back onto the table that it came from.
+    return df.checkpoint().toDF(*df.columns)
 
 
 def checkpoint_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
