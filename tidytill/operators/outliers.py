@@ -90,22 +90,27 @@ def _ranked_amounts(df: DataFrame, amount: str, by: str) -> DataFrame:
 
 
 def _fences_of_kept(ranked: DataFrame, state: SideTable, by: str) -> DataFrame:
-    def quartile(probability: float) -> Column:
-        place = f"(kept_rows - 1) * {probability}D"
-        low, high = (
-            f"max(cents) FILTER (WHERE rows_to - start - {side}({place}) BETWEEN 1 AND rows)"
-            for side in ("floor", "ceil")
-        )
+    """Each group's state with the ``fence`` of the rows that it has kept so far."""
+    places = [f"(kept_rows - 1) * {probability}D" for probability in (0.25, 0.75)]
+    sides = ("floor", "ceil")
+
+    def covers(side: str, place: str) -> str:
+        return f"rows_to - start - {side}({place}) BETWEEN 1 AND rows"
+
+    def quartile(place: str) -> Column:
+        low, high = (f"max(cents) FILTER (WHERE {covers(side, place)})" for side in sides)
         return F.expr(f"{low} + ({high} - {low}) * ({place} % 1)")
 
     return (
         state.join_onto(ranked, spread_by="cents", how="inner")
+        .where(" OR ".join(covers(side, place) for place in places for side in sides))
         .groupBy(by, "start", "all_rows", "kept_rows", "rounds")
-        .agg(upper_fence(quartile(0.25), quartile(0.75)).alias("fence"))
+        .agg(upper_fence(*map(quartile, places)).alias("fence"))
     )
 
 
 def _trim_once(ranked: DataFrame, fences: SideTable) -> DataFrame:
+    """Each group's state after cutting at its fence. Rows that were removed never return."""
     return (
         fences.join_onto(ranked, spread_by="cents", how="inner")
         .where("cents <= fence AND rows_to <= start + kept_rows")

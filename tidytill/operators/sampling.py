@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidytill.runtime.session import in_fewer_tasks
+
 
 def sample_rows(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement.
@@ -10,4 +12,4 @@ def sample_rows(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     The rows with the lowest seeded hash of a unique key are drawn, so the sample does not depend
     on partitioning as ``DataFrame.sample`` does, and each task passes on only ``size`` rows.
     """
-    return df.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+    return in_fewer_tasks(df).orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)

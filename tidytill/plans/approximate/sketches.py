@@ -9,7 +9,7 @@ from tidytill.operators.joins import SideTable, lookup_join
 from tidytill.operators.outliers import upper_fence
 from tidytill.plans.analysis import metrics
 from tidytill.plans.cleaning.parsing import parse_fields
-from tidytill.runtime.session import concurrently
+from tidytill.runtime.session import concurrently, in_fewer_tasks
 from tidytill.runtime.workspace import stage
 
 # An estimated quantile's rank is off by at most one part in this many.
@@ -34,7 +34,8 @@ def quartile_estimates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name in columns
     )
     return (
-        df.selectExpr(f"array({', '.join(sketches)}) AS measures")
+        in_fewer_tasks(df)
+        .selectExpr(f"array({', '.join(sketches)}) AS measures")
         .select(F.inline("measures"))
         .selectExpr("*", "posexplode(found) AS (place, estimate)")
         .selectExpr("measure", "place + 1 AS quartile", "value_count", "estimate")
@@ -45,7 +46,8 @@ def screen_for_outliers(orders: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, a fence from estimated quartiles and the exact number of orders above it."""
     quartiles = F.percentile_approx("net_amount", [0.25, 0.75], QUANTILE_ACCURACY)
     fences = (
-        orders.groupBy(*by)
+        in_fewer_tasks(orders)
+        .groupBy(*by)
         .agg(quartiles[0].alias("q1"), quartiles[1].alias("q3"))
         .withColumn("upper_fence", upper_fence(F.col("q1"), F.col("q3")))
     )
@@ -64,7 +66,7 @@ def estimated_prices(raw: DataFrame) -> DataFrame:
     """For each row without a valid price, about the median price of its product, or of all."""
     fields = ["product_name", "unit_price"]
     parsed = stage(parse_fields(raw.select("seq", *fields), fields), "prices")
-    priced = parsed.dropna(subset="unit_price")
+    priced = in_fewer_tasks(parsed.dropna(subset="unit_price"))
     pool = [
         F.count("*").alias("size"),
         F.percentile_approx("unit_price", 0.5, QUANTILE_ACCURACY).alias("median"),
@@ -88,7 +90,8 @@ def customer_reach(orders: DataFrame, label: str) -> DataFrame:
     seen = F.hll_sketch_agg(F.xxhash64("customer_id"), _HLL_BITS)
     to_date = Window.partitionBy(label).orderBy("order_month")
     return (
-        orders.groupBy(label, "order_month")
+        in_fewer_tasks(orders)
+        .groupBy(label, "order_month")
         .agg(metrics.order_count(), seen.alias("seen"))
         .select(
             label,
@@ -113,7 +116,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for name in columns
     )
     return (
-        df.selectExpr(f"array({', '.join(sketches)}) AS fields")
+        in_fewer_tasks(df)
+        .selectExpr(f"array({', '.join(sketches)}) AS fields")
         .select(F.inline("fields"))
         .selectExpr("*", "inline(found) AS (value, estimated_count)")
         .where(F.col("estimated_count") >= FREQUENT_SHARE * F.col("value_count"))

@@ -34,27 +34,51 @@ _CITY_STATES = {
     "Ahmedabad": "Gujarat",
 }
 
-# The standard labels of each field. A label is also accepted in any letter case.
+# The standard labels of each field, each with the lower-case spellings that are accepted for it.
 _LABELS = {
-    "gender": ("Male", "Female"),
-    "city": tuple(_CITY_STATES),
-    "state": tuple(_CITY_STATES.values()),
-    "customer_tier": ("Silver", "Gold", "Platinum"),
-    "product_category": ("Electronics", "Fashion", "Home & Kitchen", "Beauty", "Grocery"),
-    "payment_method": ("UPI", "Credit Card", "Debit Card", "Wallet", "Cash on Delivery"),
-    "channel": ("App", "Website", "Store"),
-    "returned": ("1", "0"),
-}
-
-# Other accepted spellings and the labels that they stand for.
-_ALIASES = {
-    "gender": {"m": "Male", "f": "Female"},
-    "city": {"new delhi": "Delhi", "bangalore": "Bengaluru", "calcutta": "Kolkata"},
-    "state": {"maharastra": "Maharashtra"},
-    "payment_method": {"cod": "Cash on Delivery"},
+    "gender": {"Male": ["male", "m"], "Female": ["female", "f"]},
+    "city": {
+        "Delhi": ["delhi", "new delhi"],
+        "Mumbai": ["mumbai"],
+        "Bengaluru": ["bengaluru", "bangalore"],
+        "Hyderabad": ["hyderabad"],
+        "Pune": ["pune"],
+        "Jaipur": ["jaipur"],
+        "Kolkata": ["kolkata", "calcutta"],
+        "Chennai": ["chennai"],
+        "Lucknow": ["lucknow"],
+        "Ahmedabad": ["ahmedabad"],
+    },
+    "state": {
+        "Delhi": ["delhi"],
+        "Maharashtra": ["maharashtra", "maharastra"],
+        "Karnataka": ["karnataka"],
+        "Telangana": ["telangana"],
+        "Rajasthan": ["rajasthan"],
+        "West Bengal": ["west bengal"],
+        "Tamil Nadu": ["tamil nadu"],
+        "Uttar Pradesh": ["uttar pradesh"],
+        "Gujarat": ["gujarat"],
+    },
+    "customer_tier": {"Silver": ["silver"], "Gold": ["gold"], "Platinum": ["platinum"]},
+    "product_category": {
+        "Electronics": ["electronics"],
+        "Fashion": ["fashion"],
+        "Home & Kitchen": ["home & kitchen"],
+        "Beauty": ["beauty"],
+        "Grocery": ["grocery"],
+    },
+    "payment_method": {
+        "UPI": ["upi"],
+        "Credit Card": ["credit card"],
+        "Debit Card": ["debit card"],
+        "Wallet": ["wallet"],
+        "Cash on Delivery": ["cash on delivery", "cod"],
+    },
+    "channel": {"App": ["app"], "Website": ["website"], "Store": ["store"]},
     "returned": {
-        **dict.fromkeys(("yes", "y", "returned", "true"), "1"),
-        **dict.fromkeys(("no", "n", "kept", "false"), "0"),
+        "1": ["yes", "y", "returned", "1", "true"],
+        "0": ["no", "n", "kept", "0", "false"],
     },
 }
 
@@ -72,7 +96,7 @@ class Vocabulary:
 
 DEFAULT_VOCABULARY = Vocabulary(
     spellings={
-        name: InlineDictionary({label.lower(): label for label in labels} | _ALIASES.get(name, {}))
+        name: InlineDictionary({text: label for label, texts in labels.items() for text in texts})
         for name, labels in _LABELS.items()
     },
     city_states=InlineDictionary(_CITY_STATES),

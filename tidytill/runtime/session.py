@@ -1,11 +1,11 @@
-"""Spark session set-up, and running independent Spark actions side by side."""
+"""Spark session set-up, and how much runs at the same time."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,6 +32,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_fewer_tasks(df: DataFrame) -> DataFrame:
+    """Read a table in at most as many tasks as the cluster is sized for, without a shuffle.
+
+    For steps in which one task merges a partial result from every other, such as a sketch.
+    """
+    spark = df.sparkSession
+    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order.
 

@@ -9,6 +9,7 @@ from tidytill.functions.numbers import plain_text
 from tidytill.functions.text import nulls_for_missing
 from tidytill.operators.ranking import number_blocks
 from tidytill.runtime.filesystem import SUCCESS_MARKER, IncompleteInputError, Location
+from tidytill.runtime.session import shuffle_partitions
 from tidytill.runtime.workspace import checkpoint
 from tidytill.sources.tables import require_columns
 
@@ -24,10 +25,14 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 LARGE_FILE_BYTES = 512 * 1024 * 1024
 
+# Spark pads part numbers to five digits; beyond that, name order is no longer their order.
+_MAX_PARTS = 100_000
+
 
 def write_sorted_csv(df: DataFrame, path: str, *order: Column | str) -> None:
     """Replace a folder with CSV files that, taken in name order, hold the rows in ``order``."""
-    _write(df.orderBy(*order), path)
+    limit = [_MAX_PARTS] if shuffle_partitions(df.sparkSession) > _MAX_PARTS else []
+    _write(df.repartitionByRange(*limit, *order).sortWithinPartitions(*order), path)
 
 
 def write_summary_csv(summary: DataFrame, path: str, *order: Column | str) -> None:
