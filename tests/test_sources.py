@@ -15,7 +15,7 @@ from tidytill import schema
 from tidytill.functions.text import MISSING_TOKENS
 from tidytill.runtime.filesystem import IncompleteInputError, InputError
 from tidytill.runtime.workspace import scratch_path, shared_folder, stage
-from tidytill.sources import csv_files, exports
+from tidytill.sources import csv_files, exports, large_csv
 from tidytill.sources.batch_table import BatchTable, KeyedTable
 from tidytill.sources.orders import read_raw_orders
 
@@ -24,7 +24,7 @@ PAIRS = StructType().add("n", "long").add("t", "string")
 
 @pytest.fixture
 def tiny_splits(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 4096)
+    monkeypatch.setattr(large_csv, "LARGE_FILE_BYTES", 4096)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     yield
@@ -81,18 +81,32 @@ def test_typed_csv_is_read_by_name_and_checked(spark, tmp_path):
         csv_files.read_typed_csv(spark, str(tmp_path / "absent"), PAIRS)
 
 
-@pytest.mark.parametrize(("name", "in_splits"), [('two\nlines, "q"', False), (' 007, "\\', True)])
-def test_raw_csv_keeps_file_order_and_text(spark, tmp_path, tiny_splits, name, in_splits):
-    rows = [raw_order(seq, product_name=name) for seq in range(1, 401)]
+@pytest.mark.parametrize("large", [False, True])
+def test_raw_csv_keeps_file_order_and_text(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("tiny_splits")
+    draw = random.Random(2)
+    texts = ["plain", " 007 \\", 'a "b",', "two\nlines", '\n\n"\n,""\n', None]
+    rows = [
+        raw_order(seq, customer_name=draw.choice(texts), returned=draw.choice(texts))
+        for seq in range(600)
+    ]
     write_raw_csv(tmp_path / "a.csv", rows[:70])
     write_raw_csv(tmp_path / "b.csv", rows[70:])
-    scan = csv_files.read_text_csv(spark, str(tmp_path))
-    assert (scan.selectExpr("max(_metadata.file_block_start)").first()[0] > 0) == in_splits
 
-    found = read_raw_orders(spark, str(tmp_path))
-    assert sorted(found.select("seq", "order_id", "product_name", "returned").collect()) == [
-        (row["seq"], row["order_id"], name, "no") for row in rows
-    ]
+    found = read_raw_orders(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [row[1:] for row in found] == [tuple(r[n] for n in schema.ORDER_FIELDS) for r in rows]
+    numbered_by_line = found[-1].seq > len(rows)
+    assert numbered_by_line == large
+
+
+@pytest.mark.parametrize("strays", [[5], [5, 9], [5, 10_500]])
+def test_stray_quotes_in_a_large_file_join_no_records(spark, tmp_path, monkeypatch, strays):
+    monkeypatch.setattr(large_csv, "LARGE_FILE_BYTES", 0)
+    rows = [(str(number), '10" pan' if number in strays else "pot") for number in range(11_000)]
+    (tmp_path / "a.csv").write_text("\n".join(["n,t", *map(",".join, rows)]))
+    found = large_csv.read_numbered_csv(spark, str(tmp_path), "place").orderBy("place").collect()
+    assert [row[1:] for row in found] == rows
 
 
 def test_export_files_are_numbered_across_splits(spark, tmp_path, tiny_splits):

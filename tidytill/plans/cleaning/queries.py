@@ -14,7 +14,7 @@ from tidytill.functions.dates import month_key
 from tidytill.functions.text import lower_case
 from tidytill.operators import dedup
 from tidytill.operators.impute import FromGroup, fill_gaps, source_column
-from tidytill.plans.cleaning import audit, filling, job, orders, parsing
+from tidytill.plans.cleaning import audit, fill_audit, filling, job, orders, parsing
 from tidytill.runtime.workspace import scratch_path, stage
 from tidytill.sources import csv_files, tables
 from tidytill.sources.exports import EXTRA_FIELDS
@@ -47,19 +47,19 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each field were filled in, by kind of rule."""
     raw = tables.raw_orders(spark, data_dir)
-    return audit.fills_by_method(raw, tables.vocabulary(spark, data_dir))
+    return fill_audit.fills_by_method(raw, tables.vocabulary(spark, data_dir))
 
 
 def imputed_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each month's revenue that rests on a filled quantity, price or discount."""
     raw = tables.raw_orders(spark, data_dir)
-    return audit.revenue_resting_on_fills(raw, tables.vocabulary(spark, data_dir))
+    return fill_audit.revenue_resting_on_fills(raw, tables.vocabulary(spark, data_dir))
 
 
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each kind of fill can be trusted, measured on known values that are hidden."""
     raw = tables.raw_orders(spark, data_dir)
-    return audit.fill_accuracy(raw, tables.vocabulary(spark, data_dir))
+    return fill_audit.fill_accuracy(raw, tables.vocabulary(spark, data_dir))
 
 
 def read_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:

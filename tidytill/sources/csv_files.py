@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidytill.functions.csv_lines import is_whole_record
 from tidytill.functions.numbers import plain_text
 from tidytill.functions.text import nulls_for_missing
 from tidytill.operators.ranking import number_blocks
@@ -23,7 +22,6 @@ _DIALECT = {
 
 # A file whose fields may hold line breaks is read by one task, so written files are kept short.
 _ROWS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 512 * 1024 * 1024
 
 # Spark pads part numbers to five digits; beyond that, name order is no longer their order.
 _MAX_PARTS = 100_000
@@ -88,17 +86,7 @@ def read_typed_csv(spark: SparkSession, path: str, declared: StructType) -> Data
 
 
 def _reader(location: Location) -> DataFrameReader:
-    """Spark cannot split a file whose fields may hold line breaks, and gives it to one task.
-
-    So if there is a large file, all lines are checked first, in parallel; where each one is a
-    whole record, the files are read in splits.
-    """
-    lines = location.spark.read.text(location.path)
-    in_splits = (
-        not lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty()
-        and lines.where(~is_whole_record(F.col("value"))).isEmpty()
-    )
-    return location.spark.read.options(**_DIALECT, multiLine=not in_splits, enforceSchema=False)
+    return location.spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
 
 
 def number_in_file_order(df: DataFrame, name: str, per_file: bool = False) -> DataFrame:

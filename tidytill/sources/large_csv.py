@@ -1,0 +1,73 @@
+"""Reading a large CSV file in many tasks, although its fields may hold line breaks.
+
+Spark gives such a file to a single task, because a split might start inside a quoted field. But
+with sound quoting, a line with an odd number of quotes opens a record that the next such line
+closes. So the file is read as plain lines, and only the few lines between those pairs are joined.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidytill.functions.csv_lines import split_fields, without_byte_order_mark
+from tidytill.functions.literals import constant
+from tidytill.operators.joins import lookup_join
+from tidytill.operators.ranking import rank_rows
+from tidytill.runtime.workspace import checkpoint_with, stage
+from tidytill.sources.csv_files import number_in_file_order, read_text_csv
+
+LARGE_FILE_BYTES = 512 * 1024 * 1024
+
+# A longer span is the work of a stray quote, not a record.
+_MAX_RECORD_LINES = 10_000
+
+
+def read_numbered_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """CSV records as text, with a column ``name`` that ascends in file order and may have gaps.
+
+    Small files, and files with stray quotes, are left to Spark's own, more lenient parser.
+    """
+    whole_files, lines = read_text_csv(spark, path), spark.read.text(path)
+    if not lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        records = _read_by_line(lines, whole_files.columns, name)
+        if records is not None:
+            return records
+    return number_in_file_order(whole_files, name)
+
+
+def _read_by_line(scan: DataFrame, header: Sequence[str], name: str) -> DataFrame | None:
+    """The records, or None unless all quoting is sound and every file has the same header."""
+    lines = number_in_file_order(scan, "line_no")
+    spans, found = checkpoint_with(_quoted_spans(lines), longest=F.expr("max(last - first)"))
+    if (found.longest or 0) > _MAX_RECORD_LINES:
+        return None
+
+    cells = split_fields(without_byte_order_mark(F.col("value")))
+    records = stage(_join_spans(lines, spans).select("line_no", cells.alias("cells")), "records")
+    is_header = F.col("cells") == constant(header, "array<string>")
+    broken, headers = records.agg(F.count_if(F.isnull("cells")), F.count_if(is_header)).first()
+    if broken or headers != len(scan.inputFiles()):
+        return None
+    return records.where(~is_header).select(
+        F.col("line_no").alias(name),
+        *(F.nullif(F.get("cells", i), F.lit("")).alias(column) for i, column in enumerate(header)),
+    )
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record that has several."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    ends = rank_rows(lines.where(quotes % 2 == 1).select("line_no"), "line_no")
+    return ends.groupBy(F.expr("(position + 1) DIV 2 AS pair")).agg(
+        F.min("line_no").alias("first"), F.max("line_no").alias("last")
+    )
+
+
+def _join_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """One row per record, under the number of its first line."""
+    members = spans.selectExpr("first", "explode(sequence(first, last)) AS line_no")
+    marked = lookup_join(lines, members, ["line_no"], spread_by="line_no")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    joined = marked.dropna(subset="first").groupBy("first").agg(F.array_join(in_order, "\n"))
+    return marked.where("first IS NULL AND value != ''").select("line_no", "value").union(joined)
