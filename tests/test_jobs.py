@@ -104,7 +104,8 @@ def test_customer_analysis_writes_its_tables_and_report(spark, reports, tmp_path
     assert spark.read.parquet(str(tmp_path / "customers.parquet")).count() == 5
     best = read_csv_folder(tmp_path / "top_customers_csv")[0]
     assert (best["customer_id"], best["revenue"], best["segment"]) == ("C1", "9900.0", "Champions")
-    assert all(read_csv_folder(tmp_path / f"{n}_csv") for n in ("cohorts", "demographics"))
+    for name in ("segments", "demographics", "cities", "cohorts", "monthly_flow"):
+        assert read_csv_folder(tmp_path / f"{name}_csv")
     assert "Champions: 1 customers (20.0%)" in (tmp_path / "report.md").read_text()
 
 

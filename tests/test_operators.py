@@ -20,7 +20,7 @@ from tidytill.operators.impute import (
 from tidytill.operators.joins import BROADCAST_LIMIT_SETTING, SideTable, lookup_join, salted_join
 from tidytill.operators.ranking import rank_rows, running_totals
 from tidytill.operators.skew import HotKeys
-from tidytill.runtime.session import concurrently
+from tidytill.runtime.parallelism import concurrently
 from tidytill.sources.tables import order_history
 
 
@@ -42,7 +42,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
-    facts = spark.range(4000).selectExpr("id AS k", "id * 2 AS fact")
+    facts = spark.range(4000).selectExpr("int(id) AS k", "id * 2 AS fact")
     salted, plain = salted_join(skewed, facts, ["k"], "id", how), skewed.join(facts, "k", how)
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain).isEmpty()

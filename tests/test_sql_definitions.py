@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tidytill.catalog import all_queries
-from tidytill.runtime.session import concurrently
+from tidytill.runtime.parallelism import concurrently
 from tidytill.sql_definitions import definition_of
 
 DEFINED = {name: query for name, query in all_queries().items() if definition_of(query)}

@@ -16,7 +16,7 @@ from tidytill.functions.literals import quoted
 from tidytill.operators.dictionary import Dictionary
 from tidytill.operators.joins import SideTable
 from tidytill.operators.typical import counted_typical_values, typical_values
-from tidytill.runtime.session import concurrently
+from tidytill.runtime.parallelism import concurrently
 
 GIVEN = "given"
 

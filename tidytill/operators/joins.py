@@ -71,6 +71,8 @@ def salted_join(
     retried task deals the same way.
     """
     shares = HotKeys(df, keys).shares
+    # Equal keys hash alike only if they have the same type.
+    table = table.withColumns({key: F.col(key).cast(df.schema[key].dataType) for key in keys})
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidytill.functions.literals import constant, quoted
 from tidytill.operators.joins import lookup_join
-from tidytill.runtime.session import shuffle_partitions
+from tidytill.runtime.parallelism import shuffle_partitions
 from tidytill.runtime.workspace import checkpoint, stage
 
 
@@ -67,7 +67,6 @@ def running_totals(
         return constant(list(accumulate(per_block, initial=0)), "array<bigint>")[F.col("_block")]
 
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: carried_over(name) + F.sum(term).over(so_far) for name, term in totals.items()}
     # Hashing the block numbers would give some tasks several blocks and others none.
-    return rows.repartitionById(block_count, "_block").withColumns(
-        {name: carried_over(name) + F.sum(term).over(so_far) for name, term in totals.items()}
-    )
+    return rows.repartitionById(block_count, "_block").withColumns(running).drop("_block")

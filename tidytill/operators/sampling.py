@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.runtime.session import in_fewer_tasks
+from tidytill.runtime.parallelism import in_fewer_tasks
 
 
 def sample_rows(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.functions.literals import constant
-from tidytill.runtime.session import shuffle_partitions
+from tidytill.runtime.parallelism import shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.tidytill.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 20_000

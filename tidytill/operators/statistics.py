@@ -10,7 +10,7 @@ from tidytill.functions.aggregates import correlation
 from tidytill.functions.literals import small_table
 from tidytill.functions.numbers import round_half_even
 from tidytill.operators.quantiles import exact_quantiles
-from tidytill.runtime.session import concurrently
+from tidytill.runtime.parallelism import concurrently
 
 _MOMENTS = {"count": "count", "mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
 _QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}

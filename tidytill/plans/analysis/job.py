@@ -20,7 +20,7 @@ from tidytill.functions.literals import small_table
 from tidytill.functions.numbers import amount_text, round_half_even
 from tidytill.operators.statistics import correlation_matrix, describe
 from tidytill.plans.analysis import breakdowns, outliers
-from tidytill.runtime.session import concurrently
+from tidytill.runtime.parallelism import concurrently
 from tidytill.sources.csv_files import publish_summary, write_sorted_csv, write_summary_csv
 from tidytill.sources.job_folder import JobFolder
 from tidytill.sources.orders import read_clean_orders

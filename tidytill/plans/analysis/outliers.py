@@ -10,7 +10,7 @@ from tidytill.functions.numbers import amount_text, percent, percent_text, round
 from tidytill.operators.joins import SideTable
 from tidytill.operators.outliers import iqr_fences, overall_fence
 from tidytill.plans.analysis import metrics
-from tidytill.runtime.session import concurrently
+from tidytill.runtime.parallelism import concurrently
 
 Fence = Mapping[str, Column]
 

@@ -10,7 +10,7 @@ from tidytill.operators import statistics
 from tidytill.operators.outliers import trim_repeatedly
 from tidytill.operators.ranking import rank_rows
 from tidytill.plans.analysis import breakdowns, job, outliers, trends
-from tidytill.runtime.session import concurrently
+from tidytill.runtime.parallelism import concurrently
 from tidytill.runtime.workspace import scratch_path
 from tidytill.sources.csv_files import publish_summary, write_sorted_csv, write_summary_csv
 from tidytill.sources.tables import order_history, table_path

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidytill import schema
 from tidytill.plans.approximate import sketches
 from tidytill.plans.cleaning.parsing import parse_fields
-from tidytill.sources.tables import order_history, raw_orders
+from tidytill.sources.tables import order_history, raw_orders, raw_orders_to_parse
 
 
 def approx_measure_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def approx_outlier_fence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and invalid prices filled with an estimated median."""
-    return sketches.estimated_prices(raw_orders(spark, data_dir))
+    return sketches.estimated_prices(raw_orders_to_parse(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

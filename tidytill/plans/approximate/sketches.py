@@ -9,7 +9,7 @@ from tidytill.operators.joins import SideTable, lookup_join
 from tidytill.operators.outliers import upper_fence
 from tidytill.plans.analysis import metrics
 from tidytill.plans.cleaning.parsing import parse_fields
-from tidytill.runtime.session import concurrently, in_fewer_tasks
+from tidytill.runtime.parallelism import concurrently, in_fewer_tasks
 from tidytill.runtime.workspace import stage
 
 # An estimated quantile's rank is off by at most one part in this many.

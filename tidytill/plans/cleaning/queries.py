@@ -133,7 +133,7 @@ def derive_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's city and state after filling, and where each came from."""
-    parsed = stage(_parsed(spark, data_dir, ["customer_id", "city", "state"]), "parsed")
+    parsed = _staged(spark, data_dir, ["customer_id", "city", "state"])
     places = filling.fill_location(parsed, tables.city_states(spark, data_dir), "seq")
     return places.drop("customer_id")
 
@@ -154,7 +154,7 @@ def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps filled with table-wide modes and medians; an unknown return flag becomes 0."""
     fields = [*filling.OVERALL.modes, *filling.OVERALL.medians, "returned"]
-    parsed = stage(_parsed(spark, data_dir, fields), "parsed")
+    parsed = _staged(spark, data_dir, fields)
     return fill_gaps(parsed, [filling.OVERALL, filling.NOT_RETURNED], "seq")
 
 
@@ -173,8 +173,14 @@ def _parsed(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFr
     return parsing.parse_fields(raw, fields, spellings)
 
 
+def _staged(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:
+    """The same as ``_parsed``, computed once for the several passes that filling takes."""
+    raw = tables.raw_orders_to_parse(spark, data_dir).select("seq", *fields)
+    return stage(parsing.parse_fields(raw, fields, tables.spellings(spark, data_dir)), "parsed")
+
+
 def _filled(
     spark: SparkSession, data_dir: str, rules: Sequence[FromGroup], fields: Sequence[str]
 ) -> DataFrame:
-    parsed = stage(_parsed(spark, data_dir, [*(rule.by for rule in rules), *fields]), "parsed")
+    parsed = _staged(spark, data_dir, [*(rule.by for rule in rules), *fields])
     return fill_gaps(parsed, rules, "seq").select("seq", *fields)

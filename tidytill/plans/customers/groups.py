@@ -11,6 +11,8 @@ from tidytill.operators.typical import counted_typical_values
 from tidytill.plans.analysis import metrics
 from tidytill.plans.customers.value import customer_totals, rfm_scores
 
+DEMOGRAPHICS = ["age_group", "gender", "customer_tier"]
+
 # A customer belongs to the first segment whose condition on the three scores holds.
 SEGMENTS = {
     "Champions": "recency_score >= 4 AND frequency_score >= 4 AND monetary_score >= 4",
@@ -84,9 +86,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def demographics(orders: DataFrame) -> DataFrame:
-    """Spending, ratings and returns by the age group, gender and tier stored on each order."""
-    keys = ["age_group", "gender", "customer_tier"]
+def spending_by(orders: DataFrame, keys: list[str]) -> DataFrame:
+    """Customers, spending, ratings and returns by labels, as they are stored on each order."""
     figures = orders.groupBy(*keys).agg(
         metrics.order_count(),
         metrics.customer_count(),

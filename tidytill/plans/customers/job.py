@@ -3,7 +3,8 @@
 It writes:
 
 - ``customers.parquet``: one row per customer, with lifetime value, scores and segment
-- ``segments_csv``, ``cohorts_csv`` and ``demographics_csv``: customers in groups
+- ``segments_csv``, ``demographics_csv`` and ``cities_csv``: who spends how much
+- ``cohorts_csv`` and ``monthly_flow_csv``: how well customers are kept
 - ``top_customers_csv``: the customers with the most revenue
 - ``report.md``: the customer base and its segments in words
 """
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidytill.operators.ranking import rank_labels
-from tidytill.plans.customers import groups, value
-from tidytill.runtime.session import concurrently
+from tidytill.plans.customers import groups, movements, value
+from tidytill.runtime.parallelism import concurrently
 from tidytill.sources.job_folder import JobFolder
 from tidytill.sources.orders import read_clean_orders
 from tidytill.sources.tables import write_table
@@ -56,7 +57,9 @@ def _publish_groups(orders: DataFrame, output: JobFolder) -> None:
     output.publish_summaries(
         {
             "cohorts": (groups.cohort_retention(orders), ["cohort_month", "months_since_signup"]),
-            "demographics": (groups.demographics(orders), ["age_group", "gender", "customer_tier"]),
+            "demographics": (groups.spending_by(orders, groups.DEMOGRAPHICS), groups.DEMOGRAPHICS),
+            "cities": (groups.spending_by(orders, ["city"]), ["city"]),
+            "monthly_flow": (movements.monthly_flow(orders), ["order_month", "status"]),
         }
     )
 

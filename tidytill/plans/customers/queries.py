@@ -44,7 +44,7 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demographic_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending, ratings and returns by age group, gender and tier."""
-    return groups.demographics(order_history(spark, data_dir))
+    return groups.spending_by(order_history(spark, data_dir), groups.DEMOGRAPHICS)
 
 
 def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:

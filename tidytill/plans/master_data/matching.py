@@ -8,7 +8,7 @@ from tidytill.functions.text import lookup_key, lower_case, null_if_missing
 from tidytill.operators.components import describe_components, links_by_shared_key
 from tidytill.operators.spelling import one_edit_links
 from tidytill.plans.cleaning.parsing import parse_fields
-from tidytill.runtime.session import concurrently
+from tidytill.runtime.parallelism import concurrently
 from tidytill.runtime.workspace import checkpoint, stage
 
 

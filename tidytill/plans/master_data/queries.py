@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.plans.master_data import matching, records
-from tidytill.sources.tables import raw_orders, spellings
+from tidytill.sources.tables import raw_orders, raw_orders_to_parse, spellings
 
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped through shared orders, or the same name and signup day."""
-    return matching.account_groups(raw_orders(spark, data_dir))
+    return matching.account_groups(raw_orders_to_parse(spark, data_dir))
 
 
 def group_product_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

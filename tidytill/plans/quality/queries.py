@@ -17,7 +17,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field, how many values cleaning accepts and why it discards the others."""
-    raw = tables.raw_orders(spark, data_dir)
+    raw = tables.raw_orders_to_parse(spark, data_dir)
     return fields.validation_counts(raw, tables.spellings(spark, data_dir))
 
 
@@ -46,7 +46,7 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that cleaning removes to a quarantine table, and return their reasons."""
-    rejected = duplicates.rejected_rows(tables.raw_orders(spark, data_dir))
+    rejected = duplicates.rejected_rows(tables.raw_orders_to_parse(spark, data_dir))
     quarantine = tables.write_table(rejected, scratch_path(spark, "quarantine.parquet"))
     return as_written(quarantine, ["order_id"]).select("seq", "order_id", "reason", "first_seq")
 

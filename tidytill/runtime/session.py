@@ -1,11 +1,8 @@
-"""Spark session set-up, and how much runs at the same time."""
+"""Spark session set-up."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,29 +22,3 @@ def build_session(
     """Start a session suited to these jobs. Any other session gives the same results."""
     builder = SparkSession.builder.appName("tidytill").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Over how many tasks a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def in_fewer_tasks(df: DataFrame) -> DataFrame:
-    """Read a table in at most as many tasks as the cluster is sized for, without a shuffle.
-
-    For steps in which one task merges a partial result from every other, such as a sketch.
-    """
-    spark = df.sparkSession
-    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at the same time and return their results in order.
-
-    One action's last few tasks would otherwise leave the rest of the cluster idle.
-    """
-    if len(actions) <= 1:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

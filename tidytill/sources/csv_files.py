@@ -8,7 +8,7 @@ from tidytill.functions.numbers import plain_text
 from tidytill.functions.text import nulls_for_missing
 from tidytill.operators.ranking import number_blocks
 from tidytill.runtime.filesystem import SUCCESS_MARKER, IncompleteInputError, Location
-from tidytill.runtime.session import shuffle_partitions
+from tidytill.runtime.parallelism import shuffle_partitions
 from tidytill.runtime.workspace import checkpoint
 from tidytill.sources.tables import require_columns
 

@@ -15,7 +15,7 @@ from tidytill.operators.dictionary import (
 )
 from tidytill.rules import DEFAULT_VOCABULARY, Spellings, Vocabulary
 from tidytill.runtime.filesystem import IncompleteInputError, InputError, Location
-from tidytill.runtime.session import concurrently
+from tidytill.runtime.parallelism import concurrently, leaves_cores_idle, on_all_cores
 
 LOOKUP_TABLES = ("label_aliases", "city_states")
 
@@ -62,6 +62,12 @@ def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "raw_orders"), schema.RAW_ORDERS)
 
 
+def raw_orders_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``raw_orders`` for work that parses every row before its first shuffle."""
+    raw = raw_orders(spark, data_dir)
+    return on_all_cores(raw, "seq") if leaves_cores_idle(raw) else raw
+
+
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned orders, one row per order."""
     return read_table(spark, table_path(data_dir, "order_history"), schema.CLEAN_ORDERS)

@@ -1,5 +1,6 @@
 """Streaming jobs over raw order records."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,15 @@ from tidytill.operators.impute import Imputer
 from tidytill.plans.cleaning.filling import BY_CUSTOMER, BY_PRODUCT, OVERALL
 from tidytill.plans.cleaning.parsing import as_written, is_usable, parse_fields
 from tidytill.rules import Spellings
+from tidytill.runtime.parallelism import leaves_cores_idle, on_all_cores
 from tidytill.sources.batch_table import BatchTable, KeyedTable
 from tidytill.streaming.base import StreamJob, cached
 
 LATE_AFTER_DAYS = 7
 
 
-class StandardizedOrders(StreamJob):
-    """Parses each record into ``accepted``, or into ``quarantine`` if it lacks an id or a date."""
+class _ParsingStream(StreamJob):
+    """A job that reads the text of raw records."""
 
     source_schema = schema.RAW_ORDERS
 
@@ -27,11 +29,27 @@ class StandardizedOrders(StreamJob):
     ):
         super().__init__(spark, source_path, output_dir)
         self._spellings = spellings
+
+    def _parse(self, stream: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Parse on all cores, even where the files that arrive are too few to occupy them."""
+        arrived = self._spark.read.schema(self.source_schema).parquet(self._source.path)
+        if leaves_cores_idle(arrived):
+            stream = on_all_cores(stream, "seq")
+        return parse_fields(stream, fields, self._spellings)
+
+
+class StandardizedOrders(_ParsingStream):
+    """Parses each record into ``accepted``, or into ``quarantine`` if it lacks an id or a date."""
+
+    def __init__(
+        self, spark: SparkSession, source_path: str, output_dir: str, spellings: Spellings
+    ):
+        super().__init__(spark, source_path, output_dir, spellings)
         self._accepted = BatchTable(spark, self._path("accepted"), schema.PARSED_ORDERS)
         self._quarantine = BatchTable(spark, self._path("quarantine"), schema.PARSED_ORDERS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_fields(stream.drop("received_at"), schema.ORDER_FIELDS, self._spellings)
+        return self._parse(stream.drop("received_at"), schema.ORDER_FIELDS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -79,16 +97,13 @@ class FirstCopies(StreamJob):
         return self._orders.read()
 
 
-class DailyQuality(StreamJob):
+class DailyQuality(_ParsingStream):
     """Counts rows, missing and invalid cells, and unusable and late rows per day of receipt."""
 
-    source_schema = schema.RAW_ORDERS
-
     def __init__(
         self, spark: SparkSession, source_path: str, output_dir: str, spellings: Spellings
     ):
-        super().__init__(spark, source_path, output_dir)
-        self._spellings = spellings
+        super().__init__(spark, source_path, output_dir, spellings)
         columns = StructType.fromDDL(
             """received_day date, row_count bigint, missing_cells bigint, invalid_cells bigint,
             unusable_rows bigint, late_rows bigint"""
@@ -100,7 +115,7 @@ class DailyQuality(StreamJob):
         written = as_written(stream).withColumn("missing", null_cells)
         delay = F.datediff("received_at", "order_date")
         return (
-            parse_fields(written, schema.ORDER_FIELDS, self._spellings)
+            self._parse(written, schema.ORDER_FIELDS)
             .groupBy(F.to_date("received_at").alias("received_day"))
             .agg(
                 F.count("*").alias("row_count"),
@@ -118,14 +133,12 @@ class DailyQuality(StreamJob):
         return self._days.read()
 
 
-class FilledFromHistory(StreamJob):
+class FilledFromHistory(_ParsingStream):
     """Fills the gaps of each record from the history of its customer, its product, or all orders.
 
     The history's modes and medians are computed once, when the job is set up.
     """
 
-    source_schema = schema.RAW_ORDERS
-
     _RULES = (
         replace(BY_CUSTOMER, modes=OVERALL.modes),
         BY_PRODUCT,
@@ -141,15 +154,14 @@ class FilledFromHistory(StreamJob):
         spellings: Spellings,
         history: DataFrame,
     ):
-        super().__init__(spark, source_path, output_dir)
-        self._spellings = spellings
+        super().__init__(spark, source_path, output_dir, spellings)
         self._imputer = Imputer(history, self._RULES)
         columns = schema.columns_of(schema.PARSED_ORDERS, "seq", *self._FILLED)
         self._filled = BatchTable(spark, self._path("filled"), columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         fields = ["customer_id", "product_name", *self._FILLED]
-        return parse_fields(stream.select("seq", *fields), fields, self._spellings)
+        return self._parse(stream.select("seq", *fields), fields)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -159,14 +171,13 @@ class FilledFromHistory(StreamJob):
         return self._filled.read()
 
 
-class CustomerProfiles(StreamJob):
+class CustomerProfiles(_ParsingStream):
     """Keeps each customer's usual labels and median age current.
 
     A customer's state is a count for each label and each distinct age that they have given, so it
     does not grow with their orders, and a batch touches only the state of its own customers.
     """
 
-    source_schema = schema.RAW_ORDERS
     has_growing_state = True
 
     _LABELS = ("city", "customer_tier", "payment_method", "channel")
@@ -174,8 +185,7 @@ class CustomerProfiles(StreamJob):
     def __init__(
         self, spark: SparkSession, source_path: str, output_dir: str, spellings: Spellings
     ):
-        super().__init__(spark, source_path, output_dir)
-        self._spellings = spellings
+        super().__init__(spark, source_path, output_dir, spellings)
         labels = ", ".join(f"{name} string" for name in self._LABELS)
         columns = StructType.fromDDL(
             f"""customer_id string, row_count bigint, last_received_at timestamp_ntz, {labels},
@@ -186,7 +196,7 @@ class CustomerProfiles(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         fields = ["customer_id", *self._LABELS, "age"]
         return (
-            parse_fields(stream, fields, self._spellings)
+            self._parse(stream, fields)
             .dropna(subset="customer_id")
             .groupBy("customer_id")
             .agg(
