@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import clean_order, frame
+from tests.builders import clean_order, frame, raw_order
 from tests.support import assert_same_rows, rows_of, run_sql
 from tidytill import schema
 from tidytill.plans.models import customers, forecast, orders, products, queries
@@ -192,3 +192,13 @@ def test_without_training_rows_there_is_no_prediction(spark):
     assert orders.return_risk(history).collect() == [("O1", 0, None)]
     assert products.predicted_categories(history).first().predicted_category is None
     assert forecast.category_forecast(history).isEmpty()
+
+
+@pytest.mark.parametrize("returned", [0, 1])
+def test_a_single_outcome_is_learned_as_certain(spark, one_row_tables, returned):
+    rows = [clean_order(1, returned=returned, order_month="2020-01"), clean_order(2)]
+    assert orders.return_risk(frame(spark, rows, schema.CLEAN_ORDERS)).first()[2] == returned
+
+    raw = frame(spark, [raw_order(1), raw_order(2, rating=None, channel="?")], schema.RAW_ORDERS)
+    ratings = orders.predicted_ratings(raw, tables.spellings(spark, one_row_tables))
+    assert [row.predicted_rating for row in ratings.collect()] == [4, 4]

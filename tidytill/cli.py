@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     arguments = vars(parser.parse_args(argv))
     job, export = arguments.pop("job"), arguments.pop("export")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tidytill").setLevel(logging.INFO)
     try:
         result = job(build_session(), **arguments)
     except (FileNotFoundError, InputError) as error:

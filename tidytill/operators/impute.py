@@ -7,7 +7,7 @@ table or to another one. A value that is not null never changes.
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,21 @@ from tidytill.runtime.parallelism import concurrently
 
 GIVEN = "given"
 
-# A table to select from, and for each target column the value to fill in and its source's name.
 _Offers = tuple[DataFrame, dict[str, tuple[Column, str]]]
 
 
+class _FittedRule(Protocol):
+    def offer(self, df: DataFrame, row_id: str) -> _Offers:
+        """A table to select from, and per target column the value to fill in and its source."""
+
+
+class Rule(Protocol):
+    """A way of filling gaps."""
+
+    def fit(self, df: DataFrame, within: Sequence[str]) -> _FittedRule:
+        """Compute whatever statistics the rule needs."""
+
+
 @dataclass(frozen=True)
 class FromLookup:
     """Fill ``target`` with the dictionary's entry for the ``key`` column."""
@@ -33,7 +44,7 @@ class FromLookup:
     dictionary: Dictionary
     source: str = "lookup"
 
-    def fit(self, df: DataFrame, within: Sequence[str]) -> "FromLookup":
+    def fit(self, df: DataFrame, within: Sequence[str]) -> _FittedRule:
         return self
 
     def offer(self, df: DataFrame, row_id: str) -> _Offers:
@@ -48,7 +59,7 @@ class FromConstant:
     target: str
     value: Any
 
-    def fit(self, df: DataFrame, within: Sequence[str]) -> "_FixedValues":
+    def fit(self, df: DataFrame, within: Sequence[str]) -> _FittedRule:
         return _FixedValues({self.target: self.value}, {self.target: "constant"})
 
 
@@ -66,7 +77,7 @@ class FromGroup:
     source: str | None = None
     many_groups: bool = False
 
-    def fit(self, df: DataFrame, within: Sequence[str]) -> "_FixedValues | _GroupValues":
+    def fit(self, df: DataFrame, within: Sequence[str]) -> _FittedRule:
         keys = [*within, self.by] if self.by else list(within)
         scope = "group" if self.by else "overall"
         sources = {
@@ -107,9 +118,6 @@ class _GroupValues:
         return gaps.unionByName(df.where(~has_gap), allowMissingColumns=True), offers
 
 
-Rule = FromLookup | FromConstant | FromGroup
-
-
 class Imputer:
     """Rules fitted to one table.
 

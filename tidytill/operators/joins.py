@@ -40,6 +40,7 @@ class SideTable:
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str]) -> "SideTable":
+        """Compute a table into the shared folder and measure it."""
         rows, measured = checkpoint_with(df, size=size_in_bytes(df))
         return cls(rows, keys, measured["size"])
 

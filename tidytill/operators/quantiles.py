@@ -69,21 +69,22 @@ def order_statistics(
     """
     keys = [*by, "column_name"]
     wanted = F.array(*ranks(F.col("value_count")))
-    values = _stack(df, columns, by, weight)
-
-    cells = _holding(wanted, _coarse_cells(values, keys))
+    cells = _holding(wanted, _coarse_cells(_stack(df, columns, by, weight), keys))
     while True:
         cells, found = checkpoint_with(
             cells,
             size=size_in_bytes(cells),
-            fullest=F.expr(f"max(if({_IS_OPEN}, _rows, 0))"),
+            fullest=F.expr(f"max(_rows) FILTER (WHERE {_IS_OPEN})"),
+            open_columns=F.expr(f"collect_set(column_name) FILTER (WHERE {_IS_OPEN})"),
         )
-        if not found["fullest"]:
+        if not found.open_columns:
             break
-        open_cells = SideTable(cells.where(_IS_OPEN), keys, found["size"])
+        values = _stack(df, sorted(found.open_columns), by, weight)
+        open_cells = SideTable(cells.where(_IS_OPEN), keys, found.size)
         finer = _holding(wanted, _split_cells(values, open_cells, max_cells))
         cells = cells.where(f"NOT ({_IS_OPEN})").unionByName(finer)
-        if found["fullest"] <= max_cells:
+        if found.fullest <= max_cells:
+            # Every open cell was split into single values, so there is nothing left to check.
             break
     return _read_ranks(wanted, cells, keys)
 

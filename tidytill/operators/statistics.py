@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.aggregates import correlation
 from tidytill.functions.literals import small_table
 from tidytill.functions.numbers import round_half_even
+from tidytill.operators.profile import summarize_each
 from tidytill.operators.quantiles import exact_quantiles
 from tidytill.runtime.parallelism import concurrently
 
@@ -19,22 +20,21 @@ _STATISTICS = ("count", "mean", "std", "min", *_QUARTILES, "max")
 
 def describe(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles: one row per ``statistic``."""
-    moments = df.selectExpr(
-        *(
-            f"array({', '.join(f'double({function}(`{name}`))' for name in columns)}) AS {label}"
-            for label, function in _MOMENTS.items()
-        )
-    )
-    moment_row, quartile_rows = concurrently(
+
+    def moments(name: str) -> list[str]:
+        return [f"double({function}(`{name}`)) AS {label}" for label, function in _MOMENTS.items()]
+
+    moment_rows, quartile_rows = concurrently(
         df.sparkSession,
-        moments.first,
+        summarize_each(df, columns, "column_name", moments).collect,
         lambda: exact_quantiles(df, columns, list(_QUARTILES.values())).collect(),
     )
-    cells = {label: dict(zip(columns, moment_row[label], strict=True)) for label in _MOMENTS}
+    cells = dict.fromkeys(_STATISTICS)
+    for label in _MOMENTS:
+        cells[label] = {row["column_name"]: row[label] for row in moment_rows}
     for index, label in enumerate(_QUARTILES):
         cells[label] = {row["column_name"]: row["values"][index] for row in quartile_rows}
-    ordered = {label: cells[label] for label in _STATISTICS}
-    return _labelled_matrix(df.sparkSession, "statistic", ordered, columns, decimals)
+    return _labelled_matrix(df.sparkSession, "statistic", cells, columns, decimals)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:

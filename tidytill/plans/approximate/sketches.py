@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidytill.operators.joins import SideTable, lookup_join
 from tidytill.operators.outliers import upper_fence
+from tidytill.operators.profile import summarize_each
 from tidytill.plans.analysis import metrics
 from tidytill.plans.cleaning.parsing import parse_fields
 from tidytill.runtime.parallelism import concurrently, in_fewer_tasks
@@ -25,18 +26,13 @@ FREQUENT_SHARE = 0.0015
 
 def quartile_estimates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """An ``estimate`` of each ``quartile`` of each ``measure``, and its exact ``value_count``."""
-    sketches = (
-        f"""struct(
-            '{name}' AS measure,
-            count({name}) AS value_count,
-            percentile_approx(double({name}), array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY}) AS found
-        )"""
-        for name in columns
-    )
+
+    def sketch(name: str) -> list[str]:
+        found = f"percentile_approx(double({name}), array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})"
+        return [f"count({name}) AS value_count", f"{found} AS found"]
+
     return (
-        in_fewer_tasks(df)
-        .selectExpr(f"array({', '.join(sketches)}) AS measures")
-        .select(F.inline("measures"))
+        summarize_each(in_fewer_tasks(df), columns, "measure", sketch)
         .selectExpr("*", "posexplode(found) AS (place, estimate)")
         .selectExpr("measure", "place + 1 AS quartile", "value_count", "estimate")
     )
@@ -106,19 +102,16 @@ def customer_reach(orders: DataFrame, label: str) -> DataFrame:
 def frequent_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that make up about ``FREQUENT_SHARE`` or more of a text column's values."""
     most_possible = round(2 / FREQUENT_SHARE)
-    sketches = (
-        f"""struct(
-            '{name}' AS field_name,
-            count({name}) AS value_count,
-            approx_top_k({name}, {most_possible}, {_TRACKED_VALUES})
-                FILTER (WHERE {name} IS NOT NULL) AS found
-        )"""
-        for name in columns
-    )
+
+    def sketch(name: str) -> list[str]:
+        found = f"approx_top_k({name}, {most_possible}, {_TRACKED_VALUES})"
+        return [
+            f"count({name}) AS value_count",
+            f"{found} FILTER (WHERE {name} IS NOT NULL) AS found",
+        ]
+
     return (
-        in_fewer_tasks(df)
-        .selectExpr(f"array({', '.join(sketches)}) AS fields")
-        .select(F.inline("fields"))
+        summarize_each(in_fewer_tasks(df), columns, "field_name", sketch)
         .selectExpr("*", "inline(found) AS (value, estimated_count)")
         .where(F.col("estimated_count") >= FREQUENT_SHARE * F.col("value_count"))
         .select("field_name", "value", "value_count", "estimated_count")

@@ -14,7 +14,6 @@ from tidytill.plans.incremental.versions import (
 from tidytill.sources.batch_table import BatchTable, KeyedTable
 
 _MERGED_ORDERS = StructType([*schema.ORDER_UPDATES, StructField("action", StringType())])
-_HISTORY_BATCH = 0
 
 
 class LatestOrders:
@@ -28,8 +27,8 @@ class LatestOrders:
 
     def start_from(self, history: DataFrame) -> None:
         """Store the history, unless the table has been started before."""
-        kept = without_version(history).withColumn("action", F.lit("kept"))
-        self._table.append(kept, _HISTORY_BATCH)
+        if not self._table.batches():
+            self._table.append(without_version(history).withColumn("action", F.lit("kept")))
 
     def merge(self, feed: DataFrame) -> None:
         """Insert new orders and replace those that have a newer version, in one write."""
@@ -49,7 +48,8 @@ class FirstOrders:
 
     def start_from(self, history: DataFrame) -> None:
         """Store the history, unless the table has been started before."""
-        self._table.append(without_version(history), _HISTORY_BATCH)
+        if not self._table.batches():
+            self._table.append(without_version(history))
 
     def append_unknown(self, feed: DataFrame) -> None:
         """Append the orders whose id is not stored yet, in one write."""

@@ -14,6 +14,7 @@ from tidytill.functions.numbers import percent
 from tidytill.functions.text import lookup_key, null_if_missing, squash_whitespace
 from tidytill.operators.filters import where_computed
 from tidytill.operators.joins import lookup_join
+from tidytill.operators.profile import summarize_each
 from tidytill.plans.cleaning.orders import first_copies
 from tidytill.plans.cleaning.parsing import as_written, parse_fields, read_fields
 from tidytill.rules import VALID_RANGES, Spellings, Vocabulary
@@ -29,25 +30,21 @@ def validation_counts(raw: DataFrame, spellings: Spellings) -> DataFrame:
         *_CHECKED_FIELDS, *(f"{name} IS NULL AS {name}_missing" for name in _CHECKED_FIELDS)
     )
 
-    def counts(name: str) -> str:
-        too_low = too_high = "0L"
+    def counts(name: str) -> list[str]:
+        missing, too_low, too_high = f"count_if({name}_missing)", "0L", "0L"
         if name in VALID_RANGES:
             low, high = VALID_RANGES[name]
             too_low, too_high = f"count_if({name} < {low})", f"count_if({name} > {high})"
-        return f"""struct(
-            '{name}' AS field_name,
-            count_if({name}_missing) AS missing_count,
-            count(*) - count({name}) - count_if({name}_missing) AS unreadable_count,
-            {too_low} AS too_low_count,
-            {too_high} AS too_high_count,
-            count({name}) - {too_low} - {too_high} AS valid_count
-        )"""
-
-    return (
-        read_fields(flagged, _CHECKED_FIELDS, spellings)
-        .selectExpr(f"array({', '.join(map(counts, _CHECKED_FIELDS))}) AS fields")
-        .select(F.inline("fields"))
-    )
+        return [
+            f"{missing} AS missing_count",
+            f"count(*) - count({name}) - {missing} AS unreadable_count",
+            f"{too_low} AS too_low_count",
+            f"{too_high} AS too_high_count",
+            f"count({name}) - {too_low} - {too_high} AS valid_count",
+        ]
+
+    values = read_fields(flagged, _CHECKED_FIELDS, spellings)
+    return summarize_each(values, _CHECKED_FIELDS, "field_name", counts)
 
 
 def unlisted_spellings(raw: DataFrame, label_aliases: DataFrame) -> DataFrame:

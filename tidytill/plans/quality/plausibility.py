@@ -1,11 +1,14 @@
 """Audits of values that are each valid, but do not fit together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.functions.dates import month_key
+from tidytill.functions.dates import month_key, parse_date
+from tidytill.functions.text import squash_whitespace
 from tidytill.operators.dictionary import Dictionary
+from tidytill.operators.filters import where_computed
 from tidytill.operators.joins import lookup_join
+from tidytill.operators.profile import summarize_each
 from tidytill.operators.quantiles import exact_quantiles
 from tidytill.operators.typical import typical_values
 from tidytill.plans.cleaning.orders import derived_columns, first_copies
@@ -19,6 +22,7 @@ _UNUSUAL_SCORE = 3.5
 # Prices are taken to vary by at least this share, or a steady price would make any change unusual.
 _LEAST_SPREAD = 0.1
 
+_MONTH_FIRST_LAYOUTS = ("M/d/yyyy", "M-d-yyyy")
 _LAG_QUANTILES = {"median_days": 0.5, "p90_days": 0.9, "p99_days": 0.99, "max_days": 1.0}
 
 
@@ -62,6 +66,24 @@ def days_until_receipt(raw: DataFrame) -> DataFrame:
     )
 
 
+def dates_read_the_wrong_way(raw: DataFrame) -> DataFrame:
+    """Records whose order date, read day first, was more likely written month first.
+
+    Records mostly arrive right after their order, and never before it. So the other reading is
+    suggested if it does not lie after the receipt, while the day-first one does or lies earlier.
+    """
+    written = parse_fields(raw.withColumn("order_date_text", F.col("order_date")), ["order_date"])
+    month_first = parse_date(squash_whitespace(F.col("order_date_text")), _MONTH_FIRST_LAYOUTS)
+    readings = written.select(
+        "seq", "received_at", "order_date_text", "order_date", month_first.alias("suggested_date")
+    )
+    fits_better = F.expr(
+        """suggested_date <= received_at
+        AND (order_date > received_at OR order_date < suggested_date)"""
+    )
+    return where_computed(readings, fits_better)
+
+
 def broken_rules(orders: DataFrame, city_states: Dictionary) -> DataFrame:
     """For each rule on cleaned orders, how many break it, and the first of them by id."""
     orders, expected_state = city_states.look_up(orders, F.col("city"))
@@ -70,14 +92,10 @@ def broken_rules(orders: DataFrame, city_states: Dictionary) -> DataFrame:
     rules["ordered_before_signup"] = F.to_date("order_date") < F.to_date("signup_date")
     rules["state_contradicts_city"] = F.col("state") != expected_state
 
-    def finding(rule: str) -> Column:
-        return F.expr(
-            f"""struct(
-                '{rule}' AS rule,
-                count_if({rule}) AS order_count,
-                min(order_id) FILTER (WHERE {rule}) AS first_order_id
-            )"""
-        )
+    def findings(rule: str) -> list[str]:
+        return [
+            f"count_if({rule}) AS order_count",
+            f"min(order_id) FILTER (WHERE {rule}) AS first_order_id",
+        ]
 
-    findings = F.array(*map(finding, rules)).alias("findings")
-    return orders.withColumns(rules).select(findings).select(F.inline("findings"))
+    return summarize_each(orders.withColumns(rules), rules, "rule", findings)

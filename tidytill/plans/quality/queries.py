@@ -76,3 +76,8 @@ def order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cleaned orders break each rule that ties their columns together."""
     history = tables.order_history(spark, data_dir)
     return plausibility.broken_rules(history, tables.city_states(spark, data_dir))
+
+
+def swapped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order dates for which the time of receipt speaks against reading the day first."""
+    return plausibility.dates_read_the_wrong_way(tables.raw_orders(spark, data_dir))
