@@ -166,6 +166,15 @@ def test_a_batch_counts_once_and_only_when_it_is_finished(spark, tmp_path):
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
 
 
+def test_writes_are_marked_even_where_markers_are_turned_off(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    rows, table = frame(session, [(1, "a")], PAIRS), BatchTable(session, str(tmp_path / "t"), PAIRS)
+    table.append(rows)
+    csv_files.write_sorted_csv(table.read(), str(tmp_path / "csv"), "n")
+    assert csv_files.read_typed_csv(session, str(tmp_path / "csv"), PAIRS).collect() == [(1, "a")]
+
+
 def test_later_batches_replace_keys_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), PAIRS, key="n", snapshot_every=2)
     expected = {}

@@ -32,7 +32,8 @@ class LatestOrders:
 
     def merge(self, feed: DataFrame) -> None:
         """Insert new orders and replace those that have a newer version, in one write."""
-        changes = newer_versions(feed, self.read().select("order_id", *VERSION, "action"))
+        stored = self._table.read_with_replaced().select("order_id", *VERSION, "action")
+        changes = newer_versions(feed, stored)
         action = F.expr("if(stored.action IN ('kept', 'updated'), 'updated', 'inserted')")
         self._table.append(changes.withColumn("action", action))
 

@@ -63,7 +63,8 @@ class StoredTotals:
         batch = self._ledger.next_batch() if batch is None else batch
         if batch in self._ledger.batches():
             return
-        changes = checkpoint(newer_versions(feed.select(*self.feed_columns), self._ledger.read()))
+        counted = self._ledger.read_with_replaced()
+        changes = checkpoint(newer_versions(feed.select(*self.feed_columns), counted))
         replaced = changes.where("stored IS NOT NULL").select("stored.*")
         terms = self._terms(changes, sign=1).unionByName(self._terms(replaced, sign=-1))
         self._commit(batch, changes, terms.unionByName(self.read()))

@@ -21,18 +21,22 @@ def without_version(orders: DataFrame) -> DataFrame:
 
 def first_unknown_versions(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """The first version of each order that is not stored yet."""
-    first = _beside_stored(keep_first(feed, ["order_id"], VERSION), stored.select("order_id"))
-    return first.where("stored IS NULL").drop("stored")
+    first, known = _with_stored_rows(keep_first(feed, ["order_id"], VERSION), stored)
+    return first.join(known, "order_id", "anti")
 
 
 def newer_versions(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest version of each order, if it is newer than the stored one.
+    """The latest version of each order, if it is newer than every stored version of that order.
 
     The struct ``stored`` holds the row that it replaces, and is null for a new order.
     """
-    latest = keep_first(feed, ["order_id"], [F.desc(name) for name in VERSION])
+    newest_first = [F.desc(name) for name in VERSION]
+    latest, known = _with_stored_rows(keep_first(feed, ["order_id"], newest_first), stored)
+    current = keep_first(known, ["order_id"], newest_first).select(
+        "order_id", F.struct(*stored.columns).alias("stored")
+    )
     is_newer = F.struct(*VERSION) > F.struct(*(f"stored.{name}" for name in VERSION))
-    return _beside_stored(latest, stored).where(is_newer)
+    return latest.join(current, "order_id", "left").where(is_newer)
 
 
 def corrected_columns(feed: DataFrame, history: DataFrame) -> DataFrame:
@@ -52,13 +56,12 @@ def corrected_columns(feed: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _beside_stored(versions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add the stored row of each order, if any. Order ids are unique on both sides.
+def _with_stored_rows(versions: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions, computed once, and the stored rows that may belong to their orders.
 
     While the feed's ids fit in a broadcast, the stored table is scanned but never shuffled.
     """
     versions, ids = checkpoint_with(versions, size=size_in_bytes(versions.select("order_id")))
     if fits_broadcast(versions.sparkSession, ids["size"]):
         stored = stored.join(F.broadcast(versions.select("order_id")), "order_id", "left_semi")
-    matches = stored.select("order_id", F.struct(*stored.columns).alias("stored"))
-    return versions.join(matches, "order_id", "left")
+    return versions, stored

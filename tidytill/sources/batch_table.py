@@ -2,7 +2,7 @@
 
 Each batch is one Spark write to ``<path>/batch=<number>`` and counts only once that write has
 finished. So a stopped job leaves nothing visible behind, repeating a batch doubles nothing, and
-adding a batch never rewrites what is already stored.
+adding a batch never rewrites what is already stored. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidytill.operators.dedup import keep_first
-from tidytill.runtime.filesystem import Location
+from tidytill.runtime.filesystem import MARK_SUCCESS, Location
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
 
@@ -40,7 +40,7 @@ class BatchTable:
 
     def replace(self, df: DataFrame, batch: int) -> None:
         """Write a batch, whether or not it was written before."""
-        df.select(*self._schema.names).write.parquet(self._folder(batch).path, mode="overwrite")
+        self._write(df, self._folder(batch))
 
     def read(self) -> DataFrame:
         """The rows of the table."""
@@ -54,6 +54,10 @@ class BatchTable:
             reader = reader.option("basePath", self._location.path)
         return reader.parquet(*(self._folder(batch).path for batch in batches))
 
+    def _write(self, df: DataFrame, folder: Location) -> None:
+        writer = df.select(*self._schema.names).write.options(**MARK_SUCCESS)
+        writer.parquet(folder.path, mode="overwrite")
+
     def _folder(self, batch: int) -> Location:
         return self._location / f"{_BATCH}={batch}"
 
@@ -82,12 +86,11 @@ class KeyedTable(BatchTable):
         super().replace(df, batch)
         _, changes = self._base_and_changes()
         if len(changes) >= self._snapshot_every:
-            self.read().write.parquet(self._snapshot(changes[-1]).path, mode="overwrite")
+            self._write(self.read(), self._snapshot(changes[-1]))
 
     def read(self) -> DataFrame:
         """The current row of every key. Only the changed keys are ranked."""
-        folder, changes = self._base_and_changes()
-        base = self._spark.read.schema(self._schema).parquet(*([folder.path] if folder else []))
+        base, changes = self._base_and_changes()
         if not changes:
             return base
         changed = self.read_batches(changes)
@@ -96,12 +99,18 @@ class KeyedTable(BatchTable):
         latest = keep_first(changed, [self._key], [F.desc(_BATCH)])
         return unchanged.unionByName(latest.drop(_BATCH))
 
-    def _base_and_changes(self) -> tuple[Location | None, list[int]]:
-        """The last snapshot, or else the first batch, and the batches that follow it."""
-        batches = self.batches()
+    def read_with_replaced(self) -> DataFrame:
+        """The current rows among some that they replaced. Unlike ``read``, this is a plain scan."""
+        base, changes = self._base_and_changes()
+        return base.union(self.read_batches(changes).drop(_BATCH))
+
+    def _base_and_changes(self) -> tuple[DataFrame, list[int]]:
+        """The last snapshot, or else the first batch, and the numbers of the batches after it."""
+        batches, reader = self.batches(), self._spark.read.schema(self._schema)
         if snapshots := self._numbers(self._snapshots, _SNAPSHOT):
-            return self._snapshot(snapshots[-1]), [b for b in batches if b > snapshots[-1]]
-        return (self._folder(batches[0]) if batches else None), batches[1:]
+            later = [batch for batch in batches if batch > snapshots[-1]]
+            return reader.parquet(self._snapshot(snapshots[-1]).path), later
+        return reader.parquet(*(self._folder(first).path for first in batches[:1])), batches[1:]
 
     def _snapshot(self, batch: int) -> Location:
         return self._snapshots / f"{_SNAPSHOT}={batch}"

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidytill.functions.numbers import plain_text
 from tidytill.functions.text import nulls_for_missing
 from tidytill.operators.ranking import number_blocks
-from tidytill.runtime.filesystem import SUCCESS_MARKER, IncompleteInputError, Location
+from tidytill.runtime.filesystem import MARK_SUCCESS, SUCCESS_MARKER, IncompleteInputError, Location
 from tidytill.runtime.parallelism import shuffle_partitions
 from tidytill.runtime.workspace import checkpoint
 from tidytill.sources.tables import require_columns
@@ -52,7 +52,7 @@ def _write(df: DataFrame, path: str) -> None:
     timestamps = [name for name, data_type in df.dtypes if data_type == "timestamp_ntz"]
     (
         df.withColumns({name: F.col(name).cast("string") for name in timestamps})
-        .write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
+        .write.options(**_DIALECT, **MARK_SUCCESS, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
         .csv(path, mode="overwrite")
     )
 
