@@ -1,5 +1,7 @@
 """Each model beats a simple rule on held-out rows, never sees them, and is repeatable."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,10 +11,12 @@ from tests.builders import clean_order, frame, raw_order
 from tests.support import assert_same_rows, rows_of, run_sql
 from tidytill import schema
 from tidytill.plans.models import customers, forecast, orders, products, queries
+from tidytill.rules import DEFAULT_VOCABULARY
 from tidytill.sources import tables
 from tidytill.sql_definitions import definition_of
 from tidytill.streaming.queries import stream_standardize_orders
 
+SPELLINGS = DEFAULT_VOCABULARY.spellings
 MODELS = [
     queries.return_risk_model,
     queries.impute_rating_model,
@@ -195,10 +199,60 @@ def test_without_training_rows_there_is_no_prediction(spark):
 
 
 @pytest.mark.parametrize("returned", [0, 1])
-def test_a_single_outcome_is_learned_as_certain(spark, one_row_tables, returned):
+def test_a_single_outcome_is_learned_as_certain(spark, returned):
     rows = [clean_order(1, returned=returned, order_month="2020-01"), clean_order(2)]
     assert orders.return_risk(frame(spark, rows, schema.CLEAN_ORDERS)).first()[2] == returned
 
     raw = frame(spark, [raw_order(1), raw_order(2, rating=None, channel="?")], schema.RAW_ORDERS)
-    ratings = orders.predicted_ratings(raw, tables.spellings(spark, one_row_tables))
+    ratings = orders.predicted_ratings(raw, SPELLINGS)
     assert [row.predicted_rating for row in ratings.collect()] == [4, 4]
+
+
+def test_a_planted_return_rate_is_recovered_also_for_odd_orders(spark):
+    past = [
+        clean_order(n, channel=channel, returned=int(n % 10 < tenths), order_month="2020-01")
+        for channel, tenths in (("App", 1), ("Store", 6))
+        for n in range(100)
+    ]
+    odd = {"channel": "Unseen", "product_category": None}
+    recent = [clean_order(1, channel="App"), clean_order(2, channel="Store"), clean_order(3, **odd)]
+    scored = orders.return_risk(frame(spark, past + recent, schema.CLEAN_ORDERS))
+    app, store, unseen = (row.return_probability for row in sorted(scored.collect()))
+    assert (app, store) == pytest.approx((0.1, 0.6), abs=0.01)
+    assert app < unseen < store
+
+
+def test_a_planted_rating_is_recovered_without_the_held_out_rows(spark):
+    rows = [raw_order(n, returned="yes", rating="2") for n in range(20)]
+    rows += [raw_order(n, rating="4.5/5") for n in range(20, 60)]
+    rows += [raw_order(n, rating="1", received_at=datetime(2024, 4, 5)) for n in range(60, 90)]
+    rows += [raw_order(90, returned="Y", rating="9"), raw_order(91, order_id="O1", rating="5")]
+    raw = frame(spark, rows, schema.RAW_ORDERS)
+    found = {row.seq: row for row in orders.predicted_ratings(raw, SPELLINGS).collect()}
+    assert sorted(found) == list(range(91))
+    assert found[60][1:] == (1, "test", pytest.approx(4.5, abs=0.01))
+    assert found[90][1:] == (None, "fill", pytest.approx(2, abs=0.01))
+
+
+def test_a_word_gives_away_the_category_in_any_case_and_anywhere(spark):
+    known = {"Red Soße": "Grocery", "Red Shirt": "Fashion", "Tan Shirt": "Fashion"}
+    expected = {"TAN SOSSE": "Grocery", "very " * 2000 + "soße": "Grocery", "": "Fashion"}
+    rows = [
+        clean_order(n, product_name=name, product_category=known.get(name))
+        for n, name in enumerate([*known, *expected])
+    ]
+    rows.append(clean_order(9, product_name="Big Soße", product_category="Grocery"))
+    found = products.predicted_categories(frame(spark, rows, schema.CLEAN_ORDERS)).collect()
+    assert {row[0]: row.predicted_category for row in found if row.role == "unlabelled"} == expected
+
+
+def test_a_straight_line_is_carried_on_but_not_below_zero(spark):
+    sales = {"Beauty": range(100, 1000, 100), "Grocery": range(700, 100, -100), None: [5]}
+    rows = [
+        clean_order(month, product_category=name, order_month=f"2023-0{month}", net_amount=amount)
+        for name, amounts in sales.items()
+        for month, amount in enumerate(amounts, start=1)
+    ]
+    found = sorted(forecast.category_forecast(frame(spark, rows, schema.CLEAN_ORDERS)).collect())
+    assert [row.forecast_revenue for row in found] == [*range(700, 1300, 100), 100, 0, 0, 0, 0, 0]
+    assert [row.actual_revenue for row in found[6:]] == [0, 0, 0, None, None, None]

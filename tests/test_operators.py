@@ -18,6 +18,7 @@ from tidytill.operators.impute import (
     trace_sources,
 )
 from tidytill.operators.joins import BROADCAST_LIMIT_SETTING, SideTable, lookup_join, salted_join
+from tidytill.operators.profile import count_rows_and_nulls
 from tidytill.operators.ranking import rank_rows, running_totals
 from tidytill.operators.skew import HotKeys
 from tidytill.runtime.parallelism import concurrently
@@ -99,7 +100,7 @@ def test_the_first_copy_wins_and_nulls_are_one_key(spark, partitions):
         (2, 3, 2, "a", None),
         (3, 2, 2, None, "z"),
     ]
-    assert dedup.count_distinct_rows(table, ["k", "v"]) == 4
+    assert count_rows_and_nulls(table, ["k", "v"]) == (5, 4, {"k": 2, "v": 2})
 
 
 def test_where_computed_drops_false_and_null(spark):

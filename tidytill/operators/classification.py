@@ -29,7 +29,8 @@ def guess_labels(df: DataFrame, text: str, label: str, guess: str) -> DataFrame:
     Letter case is ignored. A text without known words gets the commonest label.
     """
     keyed = df.withColumn("_text_id", F.unhex(F.sha2(text, 256)))
-    found = F.regexp_extract_all(lower_case(F.col(text)), F.lit(_WORD), 0)
+    # Going through both cases also unites letters such as the sharp s with their capitals.
+    found = F.regexp_extract_all(F.upper(lower_case(F.col(text))), F.lit(_WORD), 0)
     words = checkpoint(
         keyed.select(
             "_text_id",

@@ -1,4 +1,4 @@
-"""Removing and counting repeated rows and repeated keys.
+"""Removing repeated rows and repeated keys.
 
 Every operator here reduces a key's rows inside each input task before it shuffles, so one row or
 key that is repeated very often costs no more than any other. Nulls compare equal.
@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidytill.functions.text import row_digest
-
 
 def top_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
@@ -50,8 +48,3 @@ def dedup_by_key(df: DataFrame, key: str, columns: Sequence[str], order: str) ->
         )
         .select(order, "copies", "versions", "_first.*")
     )
-
-
-def count_distinct_rows(df: DataFrame, columns: Sequence[str]) -> int:
-    """The number of distinct combinations of text columns; only digests are shuffled."""
-    return df.select(row_digest(columns)).distinct().count()

@@ -32,7 +32,9 @@ def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column before and after cleaning."""
     raw = tables.raw_orders(spark, data_dir)
     cleaned = orders.clean(raw, tables.vocabulary(spark, data_dir))
-    return job.write_quality(raw, cleaned, JobFolder(spark, scratch_path(spark, "cleaning")))
+    quality = audit.count_missing(raw, cleaned).to_table(spark)
+    csv_files.write_summary_csv(quality, scratch_path(spark, "quality_csv"))
+    return quality
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
