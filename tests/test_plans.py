@@ -55,9 +55,9 @@ def test_the_fence_reaches_the_scan(plan_of, orders):
 
 
 def test_the_cube_shuffles_only_totals_once_it_has_expanded(plan_of, orders):
-    after_expanding, _ = plan_of(breakdowns.cube(orders)).split("Generate")
-    (exchange,) = [line for line in after_expanding.splitlines() if "Exchange" in line]
-    assert "customer_id" not in exchange
+    after_expanding, _ = plan_of(breakdowns.cube(orders)).split("Generate explode")
+    exchanges = [line for line in after_expanding.splitlines() if "Exchange" in line]
+    assert exchanges and not any("customer_id" in exchange for exchange in exchanges)
 
 
 def test_customers_are_ranked_and_scored_without_a_single_partition(plan_of, orders):

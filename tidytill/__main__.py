@@ -1,3 +1,5 @@
+"""Entry point for ``python -m tidytill`` and for ``spark-submit``."""
+
 from tidytill.cli import main
 
 if __name__ == "__main__":

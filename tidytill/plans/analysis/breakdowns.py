@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidytill.functions.aggregates import correlation
 from tidytill.functions.money import from_cents
 from tidytill.functions.numbers import percent, round_half_even
+from tidytill.operators.cube import cube_with_distinct
 from tidytill.operators.dedup import top_per_key
 from tidytill.operators.ranking import rank_labels
 from tidytill.plans.analysis import metrics
@@ -81,35 +82,16 @@ def discount_bands(orders: DataFrame, width: int = 10) -> DataFrame:
 
 
 def cube(orders: DataFrame) -> DataFrame:
-    """Orders, exact customers, returns and revenue for every subset of ``CUBE_DIMENSIONS``.
-
-    Each bit of ``level`` says that a dimension is summed over, the first being the highest.
-
-    ``DataFrame.cube`` with a distinct count would shuffle every order once per subset. Here the
-    subsets are formed after a customer's cells have met in one task, so they are never shuffled
-    with a customer id. A customer has at most one cell per combination of labels.
-    """
-    bits = {name: 1 << place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}
-    sums = [F.sum(name).alias(name) for name in ("order_count", "returned_orders", "cents")]
-    return (
-        orders.groupBy("customer_id", *CUBE_DIMENSIONS)
-        .agg(metrics.order_count(), metrics.returned_orders(), metrics.revenue_cents())
-        .repartition("customer_id")
-        .withColumn("level", F.expr(f"explode(sequence(0, {sum(bits.values())}))"))
-        .where(" AND ".join(f"({n} IS NOT NULL OR level & {bit} > 0)" for n, bit in bits.items()))
-        .withColumns({n: F.expr(f"if(level & {bit} = 0, {n}, NULL)") for n, bit in bits.items()})
-        .groupBy("customer_id", "level", *CUBE_DIMENSIONS)
-        .agg(*sums)
-        .groupBy("level", *CUBE_DIMENSIONS)
-        .agg(F.count("customer_id").alias("customer_count"), *sums)
-        .select(
-            "level",
-            *CUBE_DIMENSIONS,
-            "order_count",
-            "customer_count",
-            "returned_orders",
-            from_cents("cents").alias("revenue"),
-        )
+    """Orders, exact customers, returns and revenue for every subset of ``CUBE_DIMENSIONS``."""
+    sums = [metrics.order_count(), metrics.returned_orders(), metrics.revenue_cents()]
+    totals = cube_with_distinct(orders, CUBE_DIMENSIONS, sums, "customer_id", "customer_count")
+    return totals.select(
+        "level",
+        *CUBE_DIMENSIONS,
+        "order_count",
+        "customer_count",
+        "returned_orders",
+        from_cents("cents").alias("revenue"),
     )
 
 
