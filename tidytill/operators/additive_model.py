@@ -1,11 +1,11 @@
 """MLlib regression on columns of categories, fitted to counts rather than rows.
 
-Rows that agree in every feature and the outcome are one weighted example. The table is read once
-to count them, and MLlib's iterations then cost the same for a billion rows as for a million.
+Rows that agree in every feature are one weighted example. The table is read once to count them,
+and MLlib's iterations then cost the same for a billion rows as for a million.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -15,55 +15,66 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidytill.functions.numbers import round_to_whole
 from tidytill.runtime.workspace import checkpoint_with
 
 _HASHED_FEATURES = 1 << 14
 _EXAMPLES_PER_TASK = 500_000
 _FIT = {"labelCol": "_outcome", "weightCol": "count", "regParam": 1e-3, "tol": 1e-5}
 
+# Outcomes are added as whole thousandths, so that their means do not depend on partitioning.
+_OUTCOME_SCALE = 1000
+
 
 def predict_probability(
-    train: DataFrame, rows: DataFrame, features: Mapping[str, Column], outcome: Column, name: str
+    train: DataFrame, rows: DataFrame, features: Sequence[Column], outcome: str, name: str
 ) -> DataFrame:
     """Add the probability that a 0/1 ``outcome`` is 1, by logistic regression on ``train``."""
-    prediction = vector_to_array(F.col("probability"))[1]
+    examples = train.groupBy(*_categories(features), F.col(outcome).alias("_outcome")).count()
     model = LogisticRegression(family="binomial", **_FIT)
-    return _predict(model, train, rows, features, outcome, prediction, name)
+    return _predict(model, examples, rows, features, vector_to_array(F.col("probability"))[1], name)
 
 
 def predict_mean(
-    train: DataFrame, rows: DataFrame, features: Mapping[str, Column], outcome: Column, name: str
+    train: DataFrame, rows: DataFrame, features: Sequence[Column], outcome: str, name: str
 ) -> DataFrame:
     """Add the expected ``outcome``, by linear regression on ``train``."""
+    mean = F.sum(round_to_whole(F.col(outcome) * _OUTCOME_SCALE)) / F.count("*") / _OUTCOME_SCALE
+    examples = train.groupBy(*_categories(features)).agg(
+        mean.alias("_outcome"), F.count("*").alias("count")
+    )
     model = LinearRegression(solver="l-bfgs", **_FIT)
-    return _predict(model, train, rows, features, outcome, F.col("prediction"), name)
+    return _predict(model, examples, rows, features, F.col("prediction"), name)
+
+
+def _category_names(features: Sequence[Column]) -> list[str]:
+    return [f"_feature_{number}" for number in range(len(features))]
+
+
+def _categories(features: Sequence[Column]) -> list[Column]:
+    named = zip(features, _category_names(features), strict=True)
+    return [feature.cast("string").alias(name) for feature, name in named]
 
 
 def _predict(
     model: Estimator,
-    train: DataFrame,
+    examples: DataFrame,
     rows: DataFrame,
-    features: Mapping[str, Column],
-    outcome: Column,
+    features: Sequence[Column],
     prediction: Column,
     name: str,
 ) -> DataFrame:
-    """A null or unseen category adds nothing. Without training rows the prediction is null."""
-    categories = {f"_{feature}": value.cast("string") for feature, value in features.items()}
-    example = [*categories, "_outcome"]
-    examples, found = checkpoint_with(
-        train.withColumns({**categories, "_outcome": outcome}).groupBy(*example).count(),
-        count=F.count("*"),
-    )
-    if not found["count"]:
+    """A null or unseen category adds nothing. Without examples the prediction is null."""
+    examples, found = checkpoint_with(examples, examples=F.count("*"))
+    if not found.examples:
         return rows.withColumn(name, F.lit(None).cast("double"))
 
     # A fixed split and order of the examples makes the fit repeatable.
-    tasks = math.ceil(found["count"] / _EXAMPLES_PER_TASK)
-    examples = examples.repartition(tasks, *example).sortWithinPartitions(*example)
+    tasks = math.ceil(found.examples / _EXAMPLES_PER_TASK)
+    examples = examples.repartition(tasks, *examples.columns).sortWithinPartitions(examples.columns)
     hasher = FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=list(categories), outputCol="features"
+        numFeatures=_HASHED_FEATURES, inputCols=_category_names(features), outputCol="features"
     )
     fitted = model.fit(hasher.transform(examples))
-    scored = fitted.transform(hasher.transform(rows.withColumns(categories)))
+    scored = fitted.transform(hasher.transform(rows.select("*", *_categories(features))))
     return scored.select(*rows.columns, prediction.alias(name))

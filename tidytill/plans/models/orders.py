@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill.functions.dates import month_from_number, month_number
-from tidytill.functions.numbers import round_half_even
 from tidytill.operators.additive_model import predict_mean, predict_probability
 from tidytill.plans.cleaning.orders import first_copies
 from tidytill.plans.cleaning.parsing import parse_fields
@@ -15,13 +14,10 @@ SCORED_MONTHS = 6
 _LABEL_FEATURES = ("product_category", "channel", "payment_method", "customer_tier")
 
 
-def _checkout_features() -> dict[str, Column]:
-    """What is known when an order is placed, with discount and price in bands."""
-    return {
-        **{name: F.col(name) for name in _LABEL_FEATURES},
-        "discount_band": F.rint(F.col("discount_pct") / 10),
-        "price_band": F.rint(F.log2("unit_price")),
-    }
+def _checkout_features() -> list[Column]:
+    """What is known when an order is placed: its labels, and its discount and price in bands."""
+    discount_band, price_band = F.rint(F.col("discount_pct") / 10), F.rint(F.log2("unit_price"))
+    return [*map(F.col, _LABEL_FEATURES), discount_band, price_band]
 
 
 def return_risk(orders: DataFrame) -> DataFrame:
@@ -33,7 +29,7 @@ def return_risk(orders: DataFrame) -> DataFrame:
         orders.where(~is_scored),
         orders.where(is_scored),
         _checkout_features(),
-        outcome=F.col("returned"),
+        outcome="returned",
         name="return_probability",
     ).select("order_id", "returned", "return_probability")
 
@@ -57,8 +53,8 @@ def predicted_ratings(raw: DataFrame, spellings: Spellings) -> DataFrame:
     return predict_mean(
         orders.where("role = 'train'"),
         orders,
-        {**_checkout_features(), "returned": F.col("returned")},
-        outcome=round_half_even(F.col("rating"), decimals=1),
+        [*_checkout_features(), F.col("returned")],
+        outcome="rating",
         name="estimate",
     ).selectExpr(
         "seq",
