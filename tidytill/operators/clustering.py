@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidytill.operators.quantiles import exact_quantiles
+from tidytill.functions.numbers import floor_divide
+from tidytill.operators.quantiles import order_statistics
 from tidytill.runtime.workspace import stage
 
 Centre = tuple[float, ...]
@@ -87,7 +88,11 @@ def _farthest(
 
 def _best_cut(points: DataFrame, coordinates: Sequence[str], k: int) -> list[Centre]:
     """The means of the ``k`` slices along the coordinate whose slices leave the least spread."""
-    cuts = exact_quantiles(points, coordinates, [step / k for step in range(1, k)]).collect()
+
+    def last_of_each_slice(count: Column) -> list[Column]:
+        return [floor_divide(count, k) * n + F.least(count % k, F.lit(n)) - 1 for n in range(1, k)]
+
+    cuts = order_statistics(points, coordinates, last_of_each_slice).collect()
     if not cuts:
         return []
     slices = (
