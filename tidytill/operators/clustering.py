@@ -87,7 +87,10 @@ def _farthest(
 
 
 def _best_cut(points: DataFrame, coordinates: Sequence[str], k: int) -> list[Centre]:
-    """The means of the ``k`` slices along the coordinate whose slices leave the least spread."""
+    """The means of the ``k`` slices along the coordinate whose slices leave the least spread.
+
+    Slices hold equally many points, except that equal values stay together.
+    """
 
     def last_of_each_slice(count: Column) -> list[Column]:
         return [floor_divide(count, k) * n + F.least(count % k, F.lit(n)) - 1 for n in range(1, k)]
