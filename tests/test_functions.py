@@ -125,6 +125,12 @@ def test_dates_in_other_layouts(spark):
     check(spark, lambda value: dates.parse_date(value, layouts), cases | {"2024-03-04": None})
 
 
+def test_a_layout_that_fails_halfway_leaves_nothing_behind(spark):
+    cases = dict.fromkeys(["4 Mar 2024", "4 March 2024"], datetime(2024, 3, 4))
+    layouts = ["d MMMM yyyy", "d MMM yyyy"]
+    check(spark, lambda value: dates.parse_date(value, layouts), cases | {"4 Marchx 2024": None})
+
+
 def test_months_can_be_counted(spark):
     def next_month(key):
         return dates.month_from_number(dates.month_number(key) + 1)

@@ -138,6 +138,15 @@ def test_export_files_are_cleaned_in_file_order_with_their_unknown_columns(spark
     assert broken[:3] == (2, 4, 'cut "short') and broken.file_path.endswith("b.csv")
 
 
+def test_unknown_columns_pass_through_whatever_they_are_called(spark, tmp_path):
+    others = {"channel_source": "", "extra_fields": "plain text", "count": "7"}
+    rows = [raw_order(1, **others), raw_order(2, channel=None, **others)]
+    raw = write_csv(tmp_path / "raw.csv", rows, [*schema.ORDER_FIELDS, *others])
+    run_cleaning(spark, raw, str(tmp_path / "out"))
+    orders = read_csv_folder(tmp_path / "out/orders_csv")
+    assert [{name: order[name] for name in others} for order in orders] == [others, others]
+
+
 def test_a_restart_redoes_only_what_is_unfinished_or_stale(spark, tmp_path, monkeypatch):
     raw, out = write_rows(tmp_path / "raw.parquet", "raw_orders", RAW), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

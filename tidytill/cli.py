@@ -45,6 +45,7 @@ _COMMANDS = {
 # How each parameter of the commands above appears on the command line.
 _ARGUMENTS = {
     "raw_path": {"help": "raw orders: a .parquet table, a CSV file or a folder of CSV files"},
+    "raw_table": {"help": "a .parquet table of raw orders with their time of receipt"},
     "exports_path": {"help": "CSV files with their own headers, or a .parquet table of lines"},
     "orders_path": {"help": "cleaned orders: a .parquet table, a CSV file or a CSV folder"},
     "history_path": {"help": "the history of cleaned orders, as a .parquet table or CSV"},

@@ -53,7 +53,7 @@ _MONTH_NUMBERS = {name[:3]: str(number) for number, name in enumerate(_MONTH_NAM
 # Layout token -> the part of a date that it gives, and a pattern with one capturing group.
 _TOKENS = {
     "yyyy": ("year", "([0-9]{4})"),
-    "MMMM": ("month", f"(?=([a-z]{{3}}))(?:{'|'.join(_MONTH_NAMES)})"),
+    "MMMM": ("month", f"(?=(?:{'|'.join(_MONTH_NAMES)})(?![a-z]))([a-z]{{3}})[a-z]*"),
     "MMM": ("month", f"({'|'.join(_MONTH_NUMBERS)})"),
     "M": ("month", "(1[0-2]|0?[1-9])"),
     "d": ("day", "([12][0-9]|3[01]|0?[1-9])"),

@@ -157,8 +157,13 @@ def fill_gaps(
 
 
 def source_column(name: str) -> str:
-    """The column that says where the values of a traced column came from."""
-    return f"{name}_source"
+    """The reserved column that says where the values of a traced column came from."""
+    return f"_source_of_{name}"
+
+
+def sources_of(columns: Collection[str]) -> list[Column]:
+    """The source columns of some traced columns, each named ``<column>_source`` for output."""
+    return [F.col(source_column(name)).alias(f"{name}_source") for name in columns]
 
 
 def trace_sources(df: DataFrame, columns: Collection[str]) -> DataFrame:

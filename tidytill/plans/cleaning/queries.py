@@ -13,7 +13,7 @@ from tidytill import schema
 from tidytill.functions.dates import month_key
 from tidytill.functions.text import lower_case
 from tidytill.operators import dedup
-from tidytill.operators.impute import FromGroup, fill_gaps, source_column
+from tidytill.operators.impute import FromGroup, fill_gaps, sources_of
 from tidytill.plans.cleaning import audit, fill_audit, filling, job, orders, parsing
 from tidytill.runtime.workspace import scratch_path, stage
 from tidytill.sources import csv_files, tables
@@ -137,7 +137,7 @@ def impute_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record's city and state after filling, and where each came from."""
     parsed = _staged(spark, data_dir, ["customer_id", "city", "state"])
     places = filling.fill_location(parsed, tables.city_states(spark, data_dir), "seq")
-    return places.drop("customer_id")
+    return places.select("seq", "city", "state", *sources_of(["city", "state"]))
 
 
 def impute_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def impute_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each first copy after all fills, unrounded, with the source of every value."""
     raw, fields = tables.raw_orders(spark, data_dir), filling.FILLED_FIELDS
     filled = orders.filled_first_copies(raw, tables.vocabulary(spark, data_dir), traced=fields)
-    return filled.select("seq", "order_id", *fields, *map(source_column, fields))
+    return filled.select("seq", "order_id", *fields, *sources_of(fields))
 
 
 def _parsed(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> DataFrame:

@@ -11,11 +11,11 @@ from tidytill.sources.tables import load_vocabulary, read_table
 
 
 def run_monthly_loads(
-    spark: SparkSession, raw_path: str, table_dir: str, lookups_dir: str | None = None
+    spark: SparkSession, raw_table: str, table_dir: str, lookups_dir: str | None = None
 ) -> DataFrame:
     """Clean and append each month of a raw order table that has not been loaded yet."""
     loads = MonthlyLoads(spark, table_dir)
-    raw = read_table(spark, raw_path, schema.RAW_ORDERS)
+    raw = read_table(spark, raw_table, schema.RAW_ORDERS)
     loads.catch_up(raw, load_vocabulary(spark, lookups_dir))
     return loads.read()
 

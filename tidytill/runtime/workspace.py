@@ -37,14 +37,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Compute a wide table once. It is kept as Parquet, so later passes read only their columns."""
+    """Compute a table once for many passes. As Parquet, each pass reads only its own columns."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a narrow table once and cut its lineage."""
+    """Compute a table once and cut its lineage; cheaper than ``stage`` for a small one."""
     shared_folder(df.sparkSession)
     # Naming the columns afresh lets the result be joined back onto the table that it came from.
     return df.checkpoint().toDF(*df.columns)
