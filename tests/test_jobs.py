@@ -98,6 +98,9 @@ def test_analysis_reads_the_csv_as_it_reads_the_table(reports, tmp_path):
     from_table = (reports / "analysis/summary.json").read_text()
     assert (tmp_path / "summary.json").read_text() == from_table
 
+    main(["dashboard", str(reports / "cleaning/orders_csv"), str(tmp_path), "--resume"])
+    assert read_csv_folder(tmp_path / "panels_csv"), "another job's finish is not its own"
+
 
 def test_customer_analysis_writes_its_tables_and_report(spark, reports, tmp_path):
     main(["customers", str(reports / "cleaning/orders.parquet"), str(tmp_path)])

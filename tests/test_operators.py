@@ -111,7 +111,7 @@ def test_where_computed_drops_false_and_null(spark):
 @pytest.mark.parametrize("joined", [False, True])
 def test_spellings_match_by_their_tidy_form_only(spark, joined):
     entries = {"new delhi": "Delhi", " padded": "never"}
-    table = frame(spark, list(entries.items()), "spelling string, label string")
+    table = frame(spark, list(entries.items()) * 2, "spelling string, label string")
     dictionary = JoinedDictionary(table) if joined else InlineDictionary(entries)
     texts = ["New Delhi", " NEW\xa0 delhi", " padded", "newdelhi", None]
     rows, label = dictionary.look_up_spelling(frame(spark, [*zip(texts)], "t string"), F.col("t"))

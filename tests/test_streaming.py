@@ -1,9 +1,12 @@
 """Streams end the same whatever the arrival order, the batches and the restarts."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import awkward_rows, clean_order, frame, order_version, write_rows
+from tests.builders import awkward_rows, clean_order, frame, order_version, raw_order, write_rows
 from tests.support import assert_matches_sql, stop_at_write
 from tidytill import schema
 from tidytill.cli import main
@@ -61,6 +64,17 @@ def test_a_correction_takes_back_revenue_and_a_late_version_does_not(spark, tmp_
     assert after(order_version(4, 9, 7, product_category=None)) == []
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
+    write_rows(tmp_path / "in/recent.parquet", "raw_orders", [raw_order(2, order_id="O")])
+    job = FirstCopies(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    job.catch_up()
+
+    late = write_rows(tmp_path / "in/late.parquet", "raw_orders", [raw_order(1, order_id="O")])
+    a_year_ago = time.time() - 365 * 86400
+    os.utime(late, (a_year_ago, a_year_ago))
+    assert job.catch_up().select("seq", "copies").collect() == [(1, 2)]
+
+
 def test_the_fence_outlasts_a_changed_history(spark, tmp_path):
     for number, usual_price in enumerate([100.0, 5000.0]):
         history = frame(spark, [clean_order(1, unit_price=usual_price)], schema.CLEAN_ORDERS)

@@ -34,7 +34,7 @@ class InlineDictionary:
 
 @dataclass(frozen=True)
 class JoinedDictionary:
-    """A lookup table of any length, as two columns: a unique key and its value."""
+    """A lookup table of any length, as key and value. A repeated key never doubles a row."""
 
     table: DataFrame
 
@@ -42,7 +42,8 @@ class JoinedDictionary:
         """The table to select from, and the value of ``key`` in it; null if it is not listed."""
         suffix = uuid.uuid4().hex
         listed, value = f"_key_{suffix}", f"_value_{suffix}"
-        return df.join(self.table.toDF(listed, value), key == F.col(listed), "left"), F.col(value)
+        entries = self.table.toDF(listed, value).groupBy(listed).agg(F.min(value).alias(value))
+        return df.join(entries, key == F.col(listed), "left"), F.col(value)
 
     def look_up_spelling(self, df: DataFrame, text: Column) -> tuple[DataFrame, Column]:
         """``look_up`` by the text's ``lookup_key``."""

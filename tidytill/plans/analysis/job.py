@@ -65,7 +65,7 @@ def run_analysis(
 
     With ``resume``, nothing is redone if the job has already finished on the same input.
     """
-    output = JobFolder(spark, output_dir, [orders_path])
+    output = JobFolder(spark, "analysis", output_dir, [orders_path])
     if not (resume and output.is_up_to_date()):
         orders = read_clean_orders(spark, orders_path)
         with output.writing():

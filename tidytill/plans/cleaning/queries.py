@@ -42,7 +42,7 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.raw_orders(spark, data_dir)
     filled = orders.filled_first_copies(raw, tables.vocabulary(spark, data_dir))
     summary = audit.summarize(raw, filled, orders.finish(filled))
-    job.write_report(summary, JobFolder(spark, scratch_path(spark, "cleaning")))
+    job.write_report(summary, JobFolder(spark, "cleaning", scratch_path(spark, "cleaning")))
     return summary.to_table(spark)
 
 

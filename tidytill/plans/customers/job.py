@@ -26,7 +26,7 @@ TOP_CUSTOMERS = 20
 
 def run_customer_analysis(spark: SparkSession, orders_path: str, output_dir: str) -> DataFrame:
     """Analyse the customers of cleaned orders from a table or CSV; return the segment table."""
-    output = JobFolder(spark, output_dir, [orders_path])
+    output = JobFolder(spark, "customers", output_dir, [orders_path])
     orders = read_clean_orders(spark, orders_path)
     with output.writing():
         segments, _ = concurrently(

@@ -29,7 +29,7 @@ def run_dashboard(
 
     With ``resume``, nothing is redone if the job has already finished on the same input.
     """
-    output = JobFolder(spark, output_dir, [orders_path])
+    output = JobFolder(spark, "dashboard", output_dir, [orders_path])
     if resume and output.is_up_to_date():
         return read_typed_csv(spark, output / "panels_csv", StructType.fromDDL(_PANEL_COLUMNS))
     orders = read_clean_orders(spark, orders_path)

@@ -22,7 +22,7 @@ def run_audit(
     spark: SparkSession, raw_path: str, output_dir: str, lookups_dir: str | None = None
 ) -> DataFrame:
     """Audit raw orders from a table or CSV, write all findings and return the validation counts."""
-    output = JobFolder(spark, output_dir, [raw_path])
+    output = JobFolder(spark, "audit", output_dir, [raw_path])
     raw = read_raw_orders(spark, raw_path).select("seq", *schema.ORDER_FIELDS)
     vocabulary = load_vocabulary(spark, lookups_dir)
     spellings = vocabulary.spellings

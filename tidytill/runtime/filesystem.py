@@ -70,7 +70,7 @@ class Location:
         return filesystem.getContentSummary(path).getLength()
 
     def fingerprint(self) -> str:
-        """A text that changes when files are added, removed or written again."""
+        """A text that changes when this is written again, or grows or shrinks."""
         filesystem, stamped = (self / SUCCESS_MARKER if self.is_committed() else self)._resolve()
         written = filesystem.getFileStatus(stamped).getModificationTime()
         return f"{self._uri()}: {self.size()} bytes, written at {written}"

@@ -13,6 +13,9 @@ from tidytill.runtime.filesystem import Location
 
 _MAX_BATCH_BYTES = 256 * 1024**3
 
+# By default Spark skips a file that was written over a week before the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -80,6 +83,7 @@ class StreamJob(ABC):
 
     def _read(self, max_files: int | None) -> DataFrame:
         reader = self._spark.readStream.schema(self.source_schema)
+        reader = reader.option("maxFileAge", _MAX_FILE_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         else:
