@@ -27,9 +27,9 @@ def rank_rows(df: DataFrame, *order: Column | str) -> DataFrame:
     blocks = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_block", F.spark_partition_id())
+        .withColumn("_range", F.spark_partition_id())
     )
-    return number_blocks(blocks, ["_block"], "position").drop("_block")
+    return number_blocks(blocks, ["_range"], "position").drop("_range")
 
 
 def number_blocks(
@@ -42,13 +42,15 @@ def number_blocks(
     anything is derived from those, so a retried task cannot change the result.
     """
     rows = stage(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy(*block))
-    shifts = (
-        rows.groupBy(*within, *block)
-        .agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
-        .select(*within, *block, (rows_so_far - F.col("_last")).alias("_shift"))
-    )
-    return lookup_join(rows, shifts, [*within, *block], spread_by=name).select(
+    keys = [*within, *block]
+    blocks = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+    if within:
+        in_order = Window.partitionBy(*within).orderBy(*block)
+        blocks = blocks.withColumn("_so_far", F.sum("_rows").over(in_order))
+    else:
+        blocks = running_totals(blocks, block, {"_so_far": F.col("_rows")})
+    shifts = blocks.select(*keys, F.expr("_so_far - _last AS _shift"))
+    return lookup_join(rows, shifts, keys, spread_by=name).select(
         (F.col(name) + F.col("_shift")).alias(name), *map(quoted, df.columns)
     )
 
