@@ -32,13 +32,15 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def _uri(self) -> str:
+    @property
+    def uri(self) -> str:
+        """The full name, with its scheme, that means the same on every machine."""
         filesystem, path = self._resolve()
         return filesystem.makeQualified(path).toString()
 
     @property
     def parent(self) -> "Location":
-        return Location(self.spark, self._uri().rsplit("/", 1)[0])
+        return Location(self.spark, self.uri.rsplit("/", 1)[0])
 
     def exists(self) -> bool:
         filesystem, path = self._resolve()
@@ -73,11 +75,11 @@ class Location:
         """A text that changes when this is written again, or grows or shrinks."""
         filesystem, stamped = (self / SUCCESS_MARKER if self.is_committed() else self)._resolve()
         written = filesystem.getFileStatus(stamped).getModificationTime()
-        return f"{self._uri()}: {self.size()} bytes, written at {written}"
+        return f"{self.uri}: {self.size()} bytes, written at {written}"
 
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies below it."""
-        return f"{other._uri()}/".startswith(f"{self._uri().rstrip('/')}/")
+        return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
 
     def read_text(self) -> str:
         filesystem, path = self._resolve()
@@ -88,10 +90,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, data: bytes) -> None:
         filesystem, path = self._resolve()
         stream = filesystem.create(path, True)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(data))
         finally:
             stream.close()
 
