@@ -84,3 +84,14 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """Each part of an array as one list."""
     return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), values)
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the groups of linked places. ``roots`` holds each place's smallest fellow member."""
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, jumped := roots[roots]):
+            roots = jumped
+    return roots

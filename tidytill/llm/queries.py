@@ -1,16 +1,87 @@
 """Each corpus operator applied to the whole tables of a data folder."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidytill.llm import packing, quality, secret_scan, tables, token_files
-from tidytill.llm.tokens import TextEncoder
+from tidytill.llm import packing, quality, secret_scan, tables, token_files, warc
+from tidytill.llm.decontamination import flag_contaminated
+from tidytill.llm.repeats import remove_repeats
+from tidytill.llm.similarity_join import similarity_join
+from tidytill.llm.tokens import TextEncoder, tokenizer_file
+from tidytill.llm.toxicity import ToxicityModel
+from tidytill.llm.url_filter import Rule, judge_urls
 from tidytill.runtime.workspace import scratch_path
 
 SEQUENCE_LENGTH = 2048
+TOXIC_FROM = 0.7
+URL_RULES = (
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+# Scripts, styles, comments and tags; one that is never closed runs to the end of the page.
+_MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|!--.*?(?:-->|\z)|[^>]*+>?)"
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never sees the labels of a held-out third."""
+    docs = tables.documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = ToxicityModel.fit(docs, tables.labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_cues"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and how many others are 0.8 similar or more."""
+    return similarity_join(tables.documents(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict, by the URL rules or else by its host's share of bad pages.
+
+    Pages come without labels, so the quality rules label them: a page is bad if its visible text
+    fails those, or has more than one symbol in ten words.
+    """
+    pages = tables.pages(spark, data_dir)
+    visible = pages.select("url", F.regexp_replace("html", _MARKUP, " ").alias("text"))
+    outcomes = quality.apply_rules(visible.dropna(), keep=["url"]).selectExpr(
+        "url", "base_failed OR 10 * n_symbols > n_words AS bad"
+    )
+    return judge_urls(pages, outcomes, URL_RULES)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, as written to WARC archives and fetched again through their index."""
+    pages, path = tables.pages(spark, data_dir), scratch_path(spark, "crawl")
+    warc.write_archives(pages, path)
+    return warc.read_captures(pages, path).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses if strings of 50 bytes stay only in their first document."""
+    return remove_repeats(tables.documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds at least half of some benchmark item, in any order."""
+    return flag_contaminated(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +114,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
-    encoder = TextEncoder.load(spark, tokenizer_file("word_bpe_49k.json"), end_id=0)
-    pieces = packing.cut_pieces(tables.documents(spark, data_dir), encoder, SEQUENCE_LENGTH)
+    pieces = training_pieces(tables.documents(spark, data_dir))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
@@ -57,6 +127,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def tokenizer_file(name: str) -> Path:
-    """A file of the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return Path(os.environ["TOKENIZER_DIR"], name)
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Documents as pieces of token ids that fit a training sequence."""
+    encoder = TextEncoder.load(docs.sparkSession, tokenizer_file("word_bpe_49k.json"), end_id=0)
+    return packing.cut_pieces(docs, encoder, SEQUENCE_LENGTH)

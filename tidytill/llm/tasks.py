@@ -6,12 +6,14 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +30,7 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK_BYTES = 1 << 19
 
 _COUNT_BLOCKS = 1024
+_ROWS_AT_A_TIME = 256
 _PACKAGE = Path(__file__).parents[1]
 _shipped = weakref.WeakSet()
 _shipping_lock = threading.Lock()
@@ -54,6 +57,15 @@ def identified(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_per_id(df: DataFrame, key: str = "doc_id", order: Sequence[str] = ("text",)) -> DataFrame:
+    """One row for each id but null: the greatest in ``order``. Unique rows are not shuffled."""
+    rows = df.where(F.col(key).isNotNull())
+    if rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1").count() == 0:
+        return rows
+    whole = F.struct(*map(quoted, df.columns))
+    return rows.groupBy(key).agg(F.max_by(whole, F.struct(*order)).alias("row")).select("row.*")
+
+
 def arrow_schema(schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
@@ -77,6 +89,25 @@ def map_partitions(
     )
 
 
+def map_rows(
+    df: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Like ``map_partitions``, for work that takes one record at a time, such as file access."""
+
+    def rows_of(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_A_TIME):
+                some = batch[start : start + _ROWS_AT_A_TIME]
+                yield from zip(*(column.to_pylist() for column in some.columns))
+
+    def in_columns(batches: Batches) -> Iterator[Columns]:
+        results = iter(compute(rows_of(batches)))
+        while rows := list(islice(results, _ROWS_AT_A_TIME)):
+            yield list(zip(*rows))
+
+    return map_partitions(df, in_columns, schema)
+
+
 def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Rows with their texts, about ``size`` bytes at a time. No text is ever cut."""
     for batch in batches:
@@ -87,7 +118,11 @@ def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.
 
 
 def annotate(
-    docs: DataFrame, compute: Callable[[Texts], Columns], added: str, keep: Sequence[str]
+    docs: DataFrame,
+    compute: Callable[[Texts], Columns],
+    added: str,
+    keep: Sequence[str],
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """For every row, the ``keep`` columns and then those that ``compute`` derives from its text.
 
@@ -100,7 +135,7 @@ def annotate(
     sources = ["text" if name == "text" else f"kept_{n}" for n, name in enumerate(kept)]
 
     def extend(batches: Batches) -> Iterator[Columns]:
-        for chunk, texts in text_chunks(batches):
+        for chunk, texts in text_chunks(batches, chunk_bytes):
             yield [*(chunk[source] for source in sources), *compute(texts)]
 
     schema = StructType([*(rows.schema[source] for source in sources), *new])

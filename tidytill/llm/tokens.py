@@ -33,6 +33,11 @@ _WIDE_BLANK_LEADS = byte_set(b"\xe1\xe2\xe3")
 _PROBE = "It's a test, e.g.  of  cuts...\n\nNo.1, café \u00a0 au lait.\n In the end of the U.S.,"
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A file of a folder of tokenizers; by default, of the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 @dataclass(frozen=True)
 class TextEncoder:
     """A tokenizer that tasks can use, which ends every text with ``end_id``."""
