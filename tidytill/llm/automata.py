@@ -33,7 +33,7 @@ class Automaton:
     arcs: list[dict[str, tuple[float, int]]]
 
     @classmethod
-    def infer(cls, examples: Iterable[str], significance: float = 0.05) -> "Automaton":
+    def infer(cls, examples: Iterable[str], significance: float = 0.01) -> "Automaton":
         """Learn from at least one example. A higher ``significance`` keeps more states apart."""
         spread = math.sqrt(math.log(2 / significance) / 2)
         kept = {_prefix_tree(examples): 0}

@@ -44,8 +44,10 @@ SPACERS = " .-_*~/"
 LETTERS = string.ascii_lowercase.encode() + NON_ASCII
 RESTORING_CHUNK_BYTES = 2 << 20
 
-# The channel: log probabilities of a lookalike, a spacer, a doubled letter and a longer run.
-_DISGUISED, _SPACED, _DOUBLED, _STRETCHED = map(math.log, (0.02, 0.2, 0.001, 0.05))
+# The channel: log probabilities of a lookalike, a doubled letter and a longer run; of a stray
+# spacer in a word; and of a word ending unmarked in a token that is spaced out throughout.
+_DISGUISED, _DOUBLED, _STRETCHED = map(math.log, (0.02, 0.001, 0.05))
+_STRAY_SPACER, _UNMARKED_END = map(math.log, (0.1, 0.02))
 
 # The model's symbols: 0 between words, then a to z, any digit, and four for all other letters.
 _ORDER, _BITS = 4, 5
@@ -53,6 +55,7 @@ _SYMBOLS = bytearray(256)
 _SYMBOLS[ord("a") : ord("z") + 1] = range(1, 27)
 _SYMBOLS[ord("0") : ord("9") + 1] = [27] * 10
 _SYMBOLS[0x80:0xC0] = [28, 29, 30, 31] * 16
+_DIGIT, _SIGN = map(math.log, (0.1, 0.005))
 _LEAD_BYTES = bytes(range(0xC0, 0x100))
 _HISTORY_MASK = (1 << _BITS * (_ORDER - 1)) - 1
 
@@ -93,10 +96,11 @@ class CharacterModel:
         if not any(map(str.isalpha, token)):
             return token
         costs = memoryview(self.log_probabilities)
+        filler = [spacer for spacer in SPACERS if 3 * token.count(spacer) > len(token) > 4]
         paths = {0: (0.0, None)}
         for character, run in groupby(f"{token}\n"):
             extended = {}
-            for text, symbols, channel in _readings(character, len(list(run))):
+            for text, symbols, channel in _readings(character, len(list(run)), character in filler):
                 for history, (score, trail) in paths.items():
                     score += channel
                     for symbol in symbols:
@@ -157,18 +161,21 @@ def _ngram_cells(texts: Texts) -> np.ndarray:
 
 
 @lru_cache(maxsize=4096)
-def _readings(character: str, times: int) -> list[Reading]:
-    """The arcs of the lattice for a run of one character."""
-    # The model has one symbol for all digits, so the choice of a digit is paid for here.
-    options = [(character * times, math.log(0.1) * times * (character in string.digits))]
+def _readings(character: str, times: int, is_filler: bool) -> list[Reading]:
+    """The lattice's arcs for a run of one character, which may be what spaces out its token."""
+    # The model has one symbol for all digits and one for all signs; the choice is paid for here.
+    choice = _DIGIT * times if character in string.digits else _SIGN * (character in LOOKALIKES)
+    options = [(character * times, choice)]
     stretch = _DOUBLED if times == 2 else _STRETCHED
     for count in range(1, min(times, 2) + 1):
         cost = stretch * (count < times)
         if character.isalpha() and count < times:
             options.append((character * count, cost))
         options += [(letter * count, cost + _DISGUISED) for letter in LOOKALIKES.get(character, "")]
-    if character in SPACERS:
-        options.append(("", _SPACED))
+    if is_filler and times == 1:
+        options = [(character, _UNMARKED_END), ("", 0.0)]
+    elif character in SPACERS:
+        options.append(("", _STRAY_SPACER))
     return [(text, text.encode().translate(_SYMBOLS, _LEAD_BYTES), cost) for text, cost in options]
 
 

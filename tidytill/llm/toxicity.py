@@ -3,6 +3,7 @@
 A few words make a text toxic, however long it is. So the model is a noisy OR over cues: word
 beginnings that toxic documents use far more than others. Each cue that a text holds makes it toxic
 with a probability of its own, which expectation maximisation learns from labels of whole texts.
+A logistic curve then weighs that evidence against the text's length, which invites chance hits.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.llm.arrays import distinct, list_array
+from tidytill.llm.arrays import list_array, repeats, salted
 from tidytill.llm.deobfuscation import LETTERS, RESTORING_CHUNK_BYTES, CharacterModel
 from tidytill.llm.tasks import Columns, annotate
 from tidytill.llm.texts import Texts
@@ -25,19 +26,22 @@ from tidytill.runtime.workspace import stage
 _CUE_LENGTHS = range(4, 13)
 _MIN_ODDS_RATIO = 8.0
 _MIN_LOG_LIKELIHOOD_RATIO = 10.0
-_FIRST_STRENGTH, _FIRST_STRENGTH_WEIGHT, _MIN_STRENGTH = 0.4, 0.02, 0.02
-_PASSES = 200
+_FIRST_STRENGTH, _FIRST_STRENGTH_WEIGHT = 0.4, 2.0
+_PASSES = 100
+# What the logistic curve is drawn towards, and how hard: its intercept, evidence and length weights.
+_PRIOR_WEIGHTS, _PRIOR_PRECISIONS = np.array([-3.0, 4.0, 0.0]), np.array([0.1, 0.5, 2.0])
+_TYPICAL_WORDS = 300
 _LETTER_OR_BLANK = bytes(byte if byte in LETTERS else ord(" ") for byte in range(256))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Cues with their strengths, and ``leak``: the chance that a text without cues is toxic."""
+    """Cues with their strengths, and the weights of the logistic curve over their evidence."""
 
     characters: Broadcast
     cues: Sequence[bytes]
     strengths: np.ndarray
-    leak: float
+    weights: np.ndarray
 
     @classmethod
     def fit(
@@ -47,7 +51,7 @@ class ToxicityModel:
 
         The classifier is fitted on at most ``max_labelled`` documents, chosen by a hash of their
         ids; equal texts count once. Null labels are ignored, and a document with both labels is
-        toxic. Without examples of both kinds there are no cues, and all texts score alike.
+        toxic. Without examples of both kinds there are no cues, and only length tells.
         """
         characters = docs.sparkSession.sparkContext.broadcast(CharacterModel.fit(docs))
         chosen = (
@@ -68,28 +72,33 @@ class ToxicityModel:
         cues = _choose_cues(examples, max_cues)
 
         def cue_lists(texts: Texts) -> Columns:
-            owners, numbers = _find_cues(texts, cues)
-            return [list_array(numbers, np.searchsorted(owners, np.arange(len(texts) + 1)))]
-
-        seen = annotate(examples, cue_lists, "cues array<int>", ["toxic"])
-        strengths, leak = _fit_noisy_or(seen.groupBy("toxic", "cues").count().collect(), len(cues))
-        strong = np.flatnonzero(strengths >= _MIN_STRENGTH)
-        return cls(characters, [cues[number] for number in strong], strengths[strong], leak)
+            hits = _Hits.of(texts, cues)
+            offsets = np.searchsorted(hits.owners, np.arange(len(texts) + 1))
+            return hits.word_counts, list_array(hits.cues, offsets)
+
+        seen = sorted(annotate(examples, cue_lists, "words long, cues array<int>", ["toxic"]).collect())
+        toxic = np.array([row.toxic for row in seen], float)
+        hits = _Hits(
+            np.array([owner for owner, row in enumerate(seen) for _ in row.cues], np.int64),
+            np.array([number for row in seen for number in row.cues], np.int64),
+            np.array([row.words for row in seen], np.int64),
+        )
+        strengths = _fit_noisy_or(hits, toxic, len(cues))
+        weights = _fit_logistic(hits.features(strengths), toxic)
+        return cls(characters, cues, strengths, weights)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The ``keep`` columns of every row, the ``score`` of its whole text, and its ``n_cues``.
 
         The score, from 0 to 1, is the probability of being toxic and depends on the text alone.
-        A null or empty text scores ``leak``. Repeated rows and rows without an id each get their
-        result. Result columns replace kept ones of the same name.
+        A null text scores like the empty one, which has no cues. Repeated rows and rows without an
+        id each get their result. Result columns replace kept ones of the same name.
         """
 
         def scores(texts: Texts) -> Columns:
-            owners, numbers = _find_cues(_bare_words(self.characters.value, texts), self.cues)
-            return (
-                _noisy_or(owners, self.strengths[numbers], self.leak, len(texts)),
-                np.bincount(owners, minlength=len(texts)),
-            )
+            hits = _Hits.of(_bare_words(self.characters.value, texts), self.cues)
+            score = _logistic(hits.features(self.strengths) @ self.weights)
+            return score, np.bincount(hits.owners, minlength=len(texts))
 
         return annotate(docs, scores, "score double, n_cues bigint", keep, RESTORING_CHUNK_BYTES)
 
@@ -139,44 +148,66 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> list[bytes]:
     return cues
 
 
-def _find_cues(texts: Texts, cues: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a cue in it, in order. A word counts for its longest cue."""
-    known = Texts.of(pa.array(cues, pa.binary()))
-    lengths = np.diff(known.offsets)
-    starts, ends = texts.runs(texts.data != ord(" "))
-    found = np.full(len(starts), -1)
-    words = np.arange(len(starts))
-    for length in np.unique(lengths):
-        # Whole cues come first, so that the search below prefers them to beginnings of longer ones.
-        numbers = np.argsort(lengths, kind="stable")[np.count_nonzero(lengths < length) :]
-        hashes = known.hash(known.offsets[numbers], known.offsets[numbers] + length)
-        words = words[ends[words] - starts[words] + 1 >= length]
-        beginnings = texts.hash(starts[words], starts[words] + length)
-        places = pc.index_in(beginnings, pa.array(hashes)).fill_null(-1).to_numpy()
-        words, matched = words[places >= 0], numbers[places[places >= 0]]
-        whole = lengths[matched] == length
-        found[words[whole]] = matched[whole]
-    hits = np.flatnonzero(found >= 0)
-    return np.divmod(distinct(texts.owners(starts[hits]) << 32 | found[hits]), 1 << 32)
-
-
-def _noisy_or(owners: np.ndarray, strengths: np.ndarray, leak: float, count: int) -> np.ndarray:
-    return 1 - (1 - leak) * np.exp(np.bincount(owners, np.log1p(-strengths), count))
-
-
-def _fit_noisy_or(patterns: Sequence[tuple], cue_count: int) -> tuple[np.ndarray, float]:
-    """Strengths and leak from rows of a label, a list of cues and a number of such texts."""
-    patterns = sorted(patterns)
-    owners = np.repeat(np.arange(len(patterns)), [len(cues) for _, cues, _ in patterns] or 0)
-    numbers = np.array([number for _, cues, _ in patterns for number in cues], np.int64)
-    texts = np.array([count for _, _, count in patterns], float)
-    toxic = np.array([label * count for label, _, count in patterns], float)
-    exposures = np.bincount(numbers, texts[owners], cue_count) + _FIRST_STRENGTH_WEIGHT
+@dataclass(frozen=True)
+class _Hits:
+    """For each distinct word with a cue, its text and that cue; and each text's number of words."""
 
+    owners: np.ndarray
+    cues: np.ndarray
+    word_counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, cues: Sequence[bytes]) -> "_Hits":
+        """Follow every word for as long as it begins like some cue. Its longest cue counts."""
+        known = Texts.of(pa.array(cues, pa.binary()))
+        lengths = np.diff(known.offsets)
+        starts, ends = texts.runs(texts.data != ord(" "))
+        found, words = np.full(len(starts), -1), np.arange(len(starts))
+        for length in np.unique(lengths):
+            # Whole cues come first, so the search prefers them to the beginnings of longer ones.
+            numbers = np.argsort(lengths, kind="stable")[np.count_nonzero(lengths < length) :]
+            hashes = known.hash(known.offsets[numbers], known.offsets[numbers] + length)
+            words = words[ends[words] - starts[words] + 1 >= length]
+            beginnings = texts.hash(starts[words], starts[words] + length)
+            places = pc.index_in(beginnings, pa.array(hashes)).fill_null(-1).to_numpy()
+            words, matched = words[places >= 0], numbers[places[places >= 0]]
+            whole = lengths[matched] == length
+            found[words[whole]] = matched[whole]
+        words = np.flatnonzero(found >= 0)
+        owners = texts.owners(starts[words])
+        _, again = repeats(salted(texts.hash(starts[words], ends[words]), owners))
+        return cls(np.delete(owners, again), np.delete(found[words], again), texts.count(starts))
+
+    def evidence(self, strengths: np.ndarray) -> np.ndarray:
+        """Per text, minus the log of the chance that none of its cues makes it toxic."""
+        return np.bincount(self.owners, -np.log1p(-strengths)[self.cues], len(self.word_counts))
+
+    def features(self, strengths: np.ndarray) -> np.ndarray:
+        length = np.log1p(self.word_counts / _TYPICAL_WORDS)
+        return np.column_stack([np.ones(len(length)), np.log1p(self.evidence(strengths)), length])
+
+
+def _fit_noisy_or(hits: _Hits, toxic: np.ndarray, cue_count: int) -> np.ndarray:
+    """The strength of each cue. The leak is the chance of being toxic for no visible reason."""
+    exposures = np.bincount(hits.cues, minlength=cue_count) + _FIRST_STRENGTH_WEIGHT
     strengths, leak = np.full(cue_count, _FIRST_STRENGTH), 0.05
     for _ in range(_PASSES):
-        blame = toxic / _noisy_or(owners, strengths[numbers], leak, len(patterns))
-        fired = strengths * np.bincount(numbers, blame[owners], cue_count)
+        blame = toxic / (1 - (1 - leak) * np.exp(-hits.evidence(strengths)))
+        fired = strengths * np.bincount(hits.cues, blame[hits.owners], cue_count)
         strengths = (fired + _FIRST_STRENGTH * _FIRST_STRENGTH_WEIGHT) / exposures
-        leak = (leak * blame.sum() + 0.05) / (texts.sum() + 1)
-    return strengths, float(leak)
+        leak = (leak * blame.sum() + 0.05) / (len(toxic) + 1)
+    return strengths
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Newton's method with a fixed bound on the curvature, which can never overshoot."""
+    step = np.linalg.inv(features.T @ features / 4 + np.diag(_PRIOR_PRECISIONS))
+    weights = _PRIOR_WEIGHTS
+    for _ in range(5 * _PASSES):
+        errors = toxic - _logistic(features @ weights)
+        weights = weights + step @ (errors @ features - _PRIOR_PRECISIONS * (weights - _PRIOR_WEIGHTS))
+    return weights
