@@ -47,6 +47,13 @@ class FrequencyTable:
         slots[counts.argmax()] += (1 << PRECISION) - slots.sum()
         return cls(slots.astype(np.uint64))
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "FrequencyTable":
+        return cls(np.frombuffer(zlib.decompress(stored), "<u4").astype(np.uint64))
+
+    def to_bytes(self) -> bytes:
+        return zlib.compress(self.frequencies.astype("<u4"), 1)
+
     @cached_property
     def checksum(self) -> int:
         return zlib.crc32(self.frequencies.astype("<u4"))

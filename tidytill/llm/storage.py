@@ -31,10 +31,11 @@ def unused_folder(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def task_file(folder: str, suffix: str) -> Iterator[tuple[str, BinaryIO]]:
-    """The name of a new file of the running task, and the stream that writes it."""
+def task_file(folder: str, suffix: str, number: int = 0) -> Iterator[tuple[str, BinaryIO]]:
+    """The name of a new file and the stream that writes it. Names sort by task and ``number``."""
     filesystem, path = _resolve(folder)
-    name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:16]}{suffix}"
+    task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:16]
+    name = f"part-{task:08d}-{number:05d}-{attempt}{suffix}"
     filesystem.create_dir(path)
     with filesystem.open_output_stream(f"{path}/.{name}", compression=None) as stream:
         yield name, stream

@@ -2,36 +2,31 @@
 
 A folder of token files holds:
 
-- ``frequencies``: the one frequency table of all blocks, as Parquet.
-- ``data``: files of blocks, whose names sort in document order. A block holds, little-endian, a
-  magic word, the length and CRC-32 of the rest, its number of documents, their ids, their lengths
-  and the code of their token ids (see ``rans``).
+- ``data``: files whose names sort in document order. A file is a series of frames, each with a
+  magic word, a length and a CRC-32. The first frame is the frequency table of all the file's ids,
+  which its blocks share. Every other frame is a block: its number of documents, their ids, their
+  lengths and the code of their token ids (see ``rans``). All numbers are little-endian.
 - ``blocks``: a Parquet index of where each block lies and how many ids precede it. It is written
   last, so a folder without it is unfinished.
+
+With a table per file, the corpus is tokenized only once and every file can be decoded on its own.
 """
 
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidytill.llm.arrays import binary_array, offsets_of, slices
 from tidytill.llm.rans import FrequencyTable
 from tidytill.llm.storage import CorruptFileError, RangeReader, task_file, unused_folder
-from tidytill.llm.tasks import (
-    Batches,
-    Columns,
-    count_cells,
-    identified,
-    map_partitions,
-    text_chunks,
-)
+from tidytill.llm.tasks import Batches, Columns, identified, map_partitions, text_chunks
 from tidytill.llm.tokens import ENCODING_CHUNK_BYTES, TextEncoder
 from tidytill.operators.ranking import running_totals
 from tidytill.runtime.filesystem import Location
@@ -41,46 +36,49 @@ from tidytill.sources.tables import read_parquet
 
 _MAGIC = b"TOK1"
 _FRAME = struct.Struct("<4sQI")
-_BLOCKS = (
-    "file string, offset bigint, length bigint, first_doc bigint, last_doc bigint, n_tokens bigint"
-)
+_BLOCKS = """
+    file string, table_length bigint, offset bigint, length bigint,
+    first_doc bigint, last_doc bigint, n_tokens bigint
+"""
 _ALL_IDS = (-(1 << 63), (1 << 63) - 1)
 
 
+class _Block(NamedTuple):
+    doc_ids: np.ndarray
+    lengths: np.ndarray
+    ids: np.ndarray
+
+
 def write_token_files(
-    docs: DataFrame, path: str, encoder: TextEncoder, block_tokens: int = 1 << 21
+    docs: DataFrame,
+    path: str,
+    encoder: TextEncoder,
+    block_tokens: int = 1 << 20,
+    file_tokens: int = 1 << 24,
 ) -> None:
     """Encode all texts into a new folder, in ascending order of ``doc_id``.
 
-    A block holds whole documents: at most ``block_tokens`` ids, or one longer document. A null or
-    empty text is stored as the end id alone. Rows that share an id are all stored, in the order
-    of their texts. Rows without an id are left out, other columns are ignored, and an empty table
-    gives a folder without blocks.
+    A block holds whole documents: at most ``block_tokens`` ids, or one longer document. A file
+    ends with the block that reaches ``file_tokens``, and a task holds one file's ids at a time.
+
+    A null or empty text is stored as the end id alone. Rows that share an id are all stored, in
+    the order of their texts. Rows without an id are left out, other columns are ignored, and an
+    empty table gives a folder without blocks.
     """
-    spark = docs.sparkSession
-    folder, docs = unused_folder(spark, path), identified(docs)
-    counts = count_cells(
-        docs, lambda texts: encoder.encode(texts)[0], encoder.id_count, ENCODING_CHUNK_BYTES
-    )
-    table = spark.sparkContext.broadcast(FrequencyTable.from_counts(counts))
-    slots = {"id": np.arange(len(counts)), "slots": table.value.frequencies.astype(np.int64)}
-    spark.createDataFrame(pa.table(slots)).coalesce(1).write.parquet(f"{folder}/frequencies")
+    folder = unused_folder(docs.sparkSession, path)
 
     def write(batches: Batches) -> Iterator[Columns]:
-        if (first := next(batches, None)) is None:
-            return
-        written = []
-        with task_file(f"{folder}/data", ".tok") as (name, file):
-            for rows, texts in text_chunks(chain([first], batches), ENCODING_CHUNK_BYTES):
-                ids, offsets = encoder.encode(texts)
-                for part in slices(offsets, block_tokens):
-                    doc_ids, lengths = rows["doc_id"].to_numpy()[part], np.diff(offsets)[part]
-                    code = table.value.encode(ids[offsets[part.start] : offsets[part.stop]])
-                    place = file.tell(), file.write(_framed(doc_ids, lengths, code))
-                    written.append((name, *place, doc_ids[0], doc_ids[-1], lengths.sum()))
-        yield list(zip(*written))
-
-    in_order = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        pending, size, number = [], 0, 0
+        for block in _blocks(batches, encoder, block_tokens):
+            pending.append(block)
+            size += len(block.ids)
+            if size >= file_tokens:
+                yield _write_file(pending, f"{folder}/data", number, encoder.id_count)
+                pending, size, number = [], 0, number + 1
+        if pending:
+            yield _write_file(pending, f"{folder}/data", number, encoder.id_count)
+
+    in_order = identified(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     blocks = stage(map_partitions(in_order, write, _BLOCKS), "blocks")
     chained = running_totals(blocks, ["file", "offset"], {"start": F.col("n_tokens")})
     chained.withColumn("start", F.expr("start - n_tokens")).write.parquet(f"{folder}/blocks")
@@ -97,16 +95,22 @@ def read_token_files(
     folder, (lowest, highest) = Location(spark, path).uri, doc_range
     blocks = read_parquet(spark, f"{folder}/blocks", ["file", "offset", "length", "start"])
     blocks = blocks.where((F.col("last_doc") >= lowest) & (F.col("first_doc") <= highest))
-    table = _stored_table(spark, folder)
 
     def read(batches: Batches) -> Iterator[Columns]:
         with RangeReader(f"{folder}/data") as files:
+
+            @lru_cache(maxsize=1)
+            def table_of(name: str, length: int) -> FrequencyTable:
+                return FrequencyTable.from_bytes(_read_frame(files, name, 0, length))
+
             for block in chain.from_iterable(batch.to_pylist() for batch in batches):
-                stored = files.read(block["file"], block["offset"], block["length"])
-                doc_ids, offsets, code = _unframed(stored, f"{block['file']}:{block['offset']}")
+                body = _read_frame(files, block["file"], block["offset"], block["length"])
+                count = int.from_bytes(body[:8], "little")
+                doc_ids, lengths = np.frombuffer(body, "<i8", 2 * count, 8).reshape(2, count)
                 first, last = doc_ids.searchsorted(lowest), doc_ids.searchsorted(highest, "right")
-                bounds = offsets[first : last + 1]
-                ids = table.value.decode(code, bounds[0], bounds[-1])
+                bounds = offsets_of(lengths)[first : max(first, last) + 1]
+                table = table_of(block["file"], block["table_length"])
+                ids = table.decode(body[8 + 16 * count :], bounds[0], bounds[-1])
                 yield (
                     doc_ids[first:last],
                     block["start"] + bounds[:-1],
@@ -115,25 +119,39 @@ def read_token_files(
                 )
 
     # An index row stands for megabytes of work, so Spark must not merge tasks by their input size.
-    dealt = blocks.repartitionByRange(shuffle_partitions(spark), "start")
+    dealt = blocks.repartitionByRange(shuffle_partitions(spark), "start").sortWithinPartitions("start")
     return map_partitions(dealt, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def _stored_table(spark: SparkSession, folder: str) -> Broadcast:
-    slots = spark.read.parquet(f"{folder}/frequencies").toArrow().sort_by("id")["slots"]
-    return spark.sparkContext.broadcast(FrequencyTable(slots.to_numpy().astype(np.uint64)))
+def _blocks(batches: Batches, encoder: TextEncoder, block_tokens: int) -> Iterator[_Block]:
+    for rows, texts in text_chunks(batches, ENCODING_CHUNK_BYTES):
+        ids, offsets = encoder.encode(texts)
+        ids = ids.astype(np.min_scalar_type(encoder.id_count))
+        doc_ids, lengths = np.array(rows["doc_id"]), np.diff(offsets)
+        for part in slices(offsets, block_tokens):
+            yield _Block(doc_ids[part], lengths[part], ids[offsets[part.start] : offsets[part.stop]])
+
+
+def _write_file(blocks: list[_Block], folder: str, number: int, id_count: int) -> Columns:
+    """Write one file, and return the index rows of its blocks."""
+    counts = sum(np.bincount(block.ids, minlength=id_count) for block in blocks)
+    table, written = FrequencyTable.from_counts(counts), []
+    with task_file(folder, ".tok", number) as (name, file):
+        table_length = file.write(_frame(table.to_bytes()))
+        for doc_ids, lengths, ids in blocks:
+            listing = np.concatenate([[len(doc_ids)], doc_ids, lengths]).astype("<i8").tobytes()
+            place = file.tell(), file.write(_frame(listing + table.encode(ids)))
+            written.append((name, table_length, *place, doc_ids[0], doc_ids[-1], len(ids)))
+    return list(zip(*written))
 
 
-def _framed(doc_ids: np.ndarray, lengths: np.ndarray, code: bytes) -> bytes:
-    body = np.concatenate([[len(doc_ids)], doc_ids, lengths]).astype("<i8").tobytes() + code
+def _frame(body: bytes) -> bytes:
     return _FRAME.pack(_MAGIC, len(body), zlib.crc32(body)) + body
 
 
-def _unframed(block: bytes, where: str) -> tuple[np.ndarray, np.ndarray, bytes]:
-    """The documents of a block, the offsets of their ids, and the code of those."""
-    body = block[_FRAME.size :]
-    if _FRAME.unpack_from(block) != (_MAGIC, len(body), zlib.crc32(body)):
-        raise CorruptFileError(f"The block at {where} does not match its checksum")
-    count = int.from_bytes(body[:8], "little")
-    doc_ids, lengths = np.frombuffer(body, "<i8", 2 * count, 8).reshape(2, count)
-    return doc_ids, offsets_of(lengths), body[8 + 16 * count :]
+def _read_frame(files: RangeReader, name: str, offset: int, length: int) -> bytes:
+    frame = files.read(name, offset, length)
+    body = frame[_FRAME.size :]
+    if _FRAME.unpack_from(frame) != (_MAGIC, len(body), zlib.crc32(body)):
+        raise CorruptFileError(f"The frame at byte {offset} of {name} does not match its checksum")
+    return body
