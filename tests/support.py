@@ -1,16 +1,19 @@
 """Comparing Spark results with DuckDB, reading what jobs wrote, and stopping jobs midway."""
 
 import csv
+import json
 import math
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import unquote, urlparse
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.sources.batch_table import BatchTable
 
@@ -45,6 +48,52 @@ def stop_at_write(number: int, finished: bool = False) -> Iterator[None]:
         yield
 
 
+@dataclass
+class Scan:
+    """One scan of files: its name, what it read, and how many rows each of its tasks got."""
+
+    name: str
+    location: str
+    rows_per_task: list[int] = field(default_factory=list)
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession, folder: Path) -> Iterator[list[Scan]]:
+    """The file scans that ran in a block, read from an event log once it ends."""
+    context, jvm, log = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp(dir=folder))
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(log.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    listener.start()
+    context.addSparkListener(listener)
+    ran, planned = [], {}
+    try:
+        yield ran
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+
+    events = [json.loads(line) for line in (log / "events").read_bytes().splitlines()]
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes += node["children"]
+        for metric in node["metrics"]:
+            if "Location" in node["metadata"] and metric["name"] == "number of output rows":
+                planned[metric["accumulatorId"]] = Scan(
+                    node["nodeName"], node["metadata"]["Location"]
+                )
+    for event in (event for event in events if event["Event"] == "SparkListenerTaskEnd"):
+        for update in event["Task Info"]["Accumulables"]:
+            if update["ID"] in planned:
+                planned[update["ID"]].rows_per_task.append(int(update["Update"]))
+    ran += [scan for scan in planned.values() if scan.rows_per_task]
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -61,6 +110,12 @@ def rows_of(df: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in df.collect()]
 
 
+def table(df: DataFrame) -> list[tuple]:
+    """The rows in the order of their text, with doubles to four decimals."""
+    rows = (tuple(round(v, 4) if isinstance(v, float) else v for v in row) for row in df.collect())
+    return sorted(rows, key=str)
+
+
 def read_csv_folder(folder: Path) -> list[dict]:
     """The records of a folder's CSV files in name order, read without Spark."""
     records = []

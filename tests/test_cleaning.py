@@ -1,7 +1,10 @@
 """Hand-worked cases of the cleaning rules. All orders are made up."""
 
+from collections import Counter
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tests.builders import frame, raw_order, write_tables
 from tests.support import assert_same_rows, rows_of
 from tidytill import schema
@@ -94,3 +97,14 @@ def test_long_lookup_tables_are_joined_with_the_same_result(spark, awkward_table
 
     raw = tables.raw_orders(spark, awkward_tables)
     assert_same_rows(rows_of(clean(raw.repartition(5), vocabulary)), rows_of(clean(raw)))
+
+
+def test_a_dictionary_too_large_to_broadcast_spreads_its_hot_key(spark, cluster_scale):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 'hot', string(id)) AS text")
+    dictionary = JoinedDictionary(frame(spark, [("hot", "found")], "key string, value string"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table, value = dictionary.look_up(rows, F.col("text"))
+    found = table.select(F.spark_partition_id().alias("task"), value.alias("value")).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = Counter(row.task for row in found if row.value == "found")
+    assert tasks.total() == 10_000 and max(tasks.values()) < 2500

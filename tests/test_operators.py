@@ -64,9 +64,9 @@ def test_a_table_joins_its_own_totals_without_adaptive_execution(spark, small_ta
 
 
 def test_only_heavy_keys_are_hot(spark, skewed):
-    hot = skewed.where(HotKeys(skewed, ["k"]).is_hot).select("k").distinct().collect()
+    hot = skewed.where(HotKeys.of(skewed, ["k"]).is_hot).select("k").distinct().collect()
     assert {(0,), (None,)} <= set(hot) and len(hot) < 30
-    assert not HotKeys(skewed, ["id"])
+    assert not HotKeys.of(skewed, ["id"])
 
 
 def test_a_few_long_texts_are_too_large_to_broadcast(spark):

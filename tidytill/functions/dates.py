@@ -50,6 +50,8 @@ _MONTH_NAMES = (
 )
 _MONTH_NUMBERS = {name[:3]: str(number) for number, name in enumerate(_MONTH_NAMES, start=1)}
 
+_MINUTE = "(?:2[0-3]|[01]?[0-9]):[0-5][0-9]"
+
 # Layout token -> the part of a date that it gives, and a pattern with one capturing group.
 _TOKENS = {
     "yyyy": ("year", "([0-9]{4})"),
@@ -57,15 +59,18 @@ _TOKENS = {
     "MMM": ("month", f"({'|'.join(_MONTH_NUMBERS)})"),
     "M": ("month", "(1[0-2]|0?[1-9])"),
     "d": ("day", "([12][0-9]|3[01]|0?[1-9])"),
-    "H:mm:ss": ("time", "((?:2[0-3]|[01]?[0-9]):[0-5][0-9]:[0-5][0-9])"),
+    "H:mm:ss.SSS": ("time", rf"({_MINUTE}:[0-5][0-9]\.[0-9]{{1,9}})"),
+    "H:mm:ss": ("time", f"({_MINUTE}:[0-5][0-9])"),
+    "H:mm": ("time", f"({_MINUTE})"),
 }
-_TOKEN = re.compile("|".join(_TOKENS))
+_TOKEN = re.compile(f"({'|'.join(map(re.escape, _TOKENS))})")
 
 
 def parse_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """Read a whole text by the first layout that fits, as ``timestamp_ntz``; otherwise null.
 
-    Layouts are made of ``yyyy``, ``M``, ``MMM``, ``MMMM``, ``d``, ``H:mm:ss`` and separators.
+    A layout is made of separators, ``yyyy``, ``d``, one of ``M``, ``MMM`` and ``MMMM``, and perhaps
+    one of ``H:mm``, ``H:mm:ss`` and ``H:mm:ss.SSS``, whose fraction has one to nine digits.
     """
     # Passing through a lambda has the pattern matched once, however often its result is used.
     return F.transform(F.array(_in_iso_order(text, layouts)), _from_iso_order)[0]
@@ -78,9 +83,16 @@ def date_layout(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     )
 
 
+def is_layout(layout: str) -> bool:
+    """Whether a layout has one year, one month, one day, at most one time and no stray letters."""
+    parts = sorted(_TOKENS[token][0] for token in _TOKEN.findall(layout))
+    strays = re.search("[A-Za-z]", _TOKEN.sub("", re.sub("'[^']*'", "", layout)))
+    return parts in (["day", "month", "year"], ["day", "month", "time", "year"]) and not strays
+
+
 def _pattern(layout: str) -> str:
-    escaped = re.escape(layout.replace("'", ""))
-    return _TOKEN.sub(lambda token: _TOKENS[token.group()][1], escaped)
+    parts = _TOKEN.split(layout.replace("'", ""))
+    return "".join(_TOKENS[part][1] if part in _TOKENS else re.escape(part) for part in parts)
 
 
 def _in_iso_order(text: Column, layouts: Sequence[str]) -> Column:

@@ -3,12 +3,14 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.functions.literals import constant
+from tidytill.functions.literals import constant, quoted
 from tidytill.functions.text import lookup_key, lower_case
+from tidytill.operators.joins import SideTable
 
 # Spark searches a map literal entry by entry, so a longer table is faster as a join.
 INLINE_LIMIT = 500
@@ -38,12 +40,24 @@ class JoinedDictionary:
 
     table: DataFrame
 
+    @cached_property
+    def _entries(self) -> SideTable:
+        entries = self.table.toDF("key", "value").groupBy("key").agg(F.min("value").alias("value"))
+        return SideTable.of(entries, ["key"])
+
     def look_up(self, df: DataFrame, key: Column) -> tuple[DataFrame, Column]:
-        """The table to select from, and the value of ``key`` in it; null if it is not listed."""
-        suffix = uuid.uuid4().hex
-        listed, value = f"_key_{suffix}", f"_value_{suffix}"
-        entries = self.table.toDF(listed, value).groupBy(listed).agg(F.min(value).alias(value))
-        return df.join(entries, key == F.col(listed), "left"), F.col(value)
+        """The table to select from, and the value of ``key`` in it; null if it is not listed.
+
+        A few keys make up most rows, so a table too large to broadcast is joined with salt.
+        """
+        listed, value, spread = (f"_{name}_{uuid.uuid4().hex}" for name in ("key", "value", "row"))
+        entries = SideTable(self._entries.rows.toDF(listed, value), [listed], self._entries.size)
+        keyed = df.withColumn(listed, key)
+        if df.isStreaming and not entries.is_small:
+            # A stream's keys cannot be counted beforehand.
+            return keyed.join(entries.rows, listed, "left"), F.col(value)
+        plain = [quoted(name) for name, data_type in df.dtypes if "<" not in data_type]
+        return entries.join_onto(keyed.withColumn(spread, F.xxhash64(*plain)), spread), F.col(value)
 
     def look_up_spelling(self, df: DataFrame, text: Column) -> tuple[DataFrame, Column]:
         """``look_up`` by the text's ``lookup_key``."""

@@ -4,9 +4,10 @@ A rule is first fitted to a table, which computes its statistics, and then appli
 table or to another one. A value that is not null never changes.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import filterfalse
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from tidytill.functions.literals import quoted
 from tidytill.operators.dictionary import Dictionary
 from tidytill.operators.joins import SideTable
-from tidytill.operators.typical import counted_typical_values, typical_values
+from tidytill.operators.skew import HotKeys, Keys
+from tidytill.operators.typical import counted_typical_values, typical_of_counts, typical_values
 from tidytill.runtime.parallelism import concurrently
 
 GIVEN = "given"
@@ -23,15 +25,25 @@ GIVEN = "given"
 _Offers = tuple[DataFrame, dict[str, tuple[Column, str]]]
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """The table that rules are fitted to: its rows or, if ``counted``, its counted combinations."""
+
+    rows: DataFrame
+    within: Sequence[str]
+    counted: bool
+    hot_keys: Mapping[Keys, HotKeys]
+
+
 class _FittedRule(Protocol):
-    def offer(self, df: DataFrame, row_id: str) -> _Offers:
+    def offer(self, df: DataFrame, row_id: str, hot_keys: Mapping[Keys, HotKeys]) -> _Offers:
         """A table to select from, and per target column the value to fill in and its source."""
 
 
 class Rule(Protocol):
     """A way of filling gaps."""
 
-    def fit(self, df: DataFrame, within: Sequence[str]) -> _FittedRule:
+    def fit(self, evidence: Evidence) -> _FittedRule:
         """Compute whatever statistics the rule needs."""
 
 
@@ -44,10 +56,10 @@ class FromLookup:
     dictionary: Dictionary
     source: str = "lookup"
 
-    def fit(self, df: DataFrame, within: Sequence[str]) -> _FittedRule:
+    def fit(self, evidence: Evidence) -> _FittedRule:
         return self
 
-    def offer(self, df: DataFrame, row_id: str) -> _Offers:
+    def offer(self, df: DataFrame, row_id: str, hot_keys: Mapping[Keys, HotKeys]) -> _Offers:
         df, value = self.dictionary.look_up(df, F.col(self.key))
         return df, {self.target: (value, self.source)}
 
@@ -59,7 +71,7 @@ class FromConstant:
     target: str
     value: Any
 
-    def fit(self, df: DataFrame, within: Sequence[str]) -> _FittedRule:
+    def fit(self, evidence: Evidence) -> _FittedRule:
         return _FixedValues({self.target: self.value}, {self.target: "constant"})
 
 
@@ -77,15 +89,18 @@ class FromGroup:
     source: str | None = None
     many_groups: bool = False
 
-    def fit(self, df: DataFrame, within: Sequence[str]) -> _FittedRule:
-        keys = [*within, self.by] if self.by else list(within)
+    def fit(self, evidence: Evidence) -> _FittedRule:
+        keys = (*evidence.within, self.by) if self.by else tuple(evidence.within)
         scope = "group" if self.by else "overall"
         sources = {
             **dict.fromkeys(self.modes, self.source or f"{scope}_mode"),
             **dict.fromkeys(self.medians, self.source or f"{scope}_median"),
         }
-        summarize = typical_values if self.by and self.many_groups else counted_typical_values
-        values = summarize(df, keys, self.modes, self.medians)
+        if keys in evidence.hot_keys:
+            summarize = partial(typical_values, hot_keys=evidence.hot_keys[keys])
+        else:
+            summarize = typical_of_counts if evidence.counted else counted_typical_values
+        values = summarize(evidence.rows, keys, self.modes, self.medians)
         if not keys:
             return _FixedValues(values.first().asDict(), sources)
         renamed = values.withColumnsRenamed({name: f"_fill_{name}" for name in sources})
@@ -97,7 +112,7 @@ class _FixedValues:
     values: Mapping[str, Any]
     sources: Mapping[str, str]
 
-    def offer(self, df: DataFrame, row_id: str) -> _Offers:
+    def offer(self, df: DataFrame, row_id: str, hot_keys: Mapping[Keys, HotKeys]) -> _Offers:
         return df, {
             name: (F.lit(self.values[name]), source) for name, source in self.sources.items()
         }
@@ -108,14 +123,9 @@ class _GroupValues:
     table: SideTable
     sources: Mapping[str, str]
 
-    def offer(self, df: DataFrame, row_id: str) -> _Offers:
+    def offer(self, df: DataFrame, row_id: str, hot_keys: Mapping[Keys, HotKeys]) -> _Offers:
         offers = {name: (F.col(f"_fill_{name}"), source) for name, source in self.sources.items()}
-        if self.table.is_small:
-            return self.table.join_onto(df, spread_by=row_id), offers
-        # Only the rows with a gap need the shuffle, and most rows have none.
-        has_gap = F.expr(" OR ".join(f"`{name}` IS NULL" for name in self.sources))
-        gaps = self.table.join_onto(df.where(has_gap), spread_by=row_id)
-        return gaps.unionByName(df.where(~has_gap), allowMissingColumns=True), offers
+        return self.table.join_onto(df, row_id, hot_keys=hot_keys.get(self.table.keys)), offers
 
 
 class Imputer:
@@ -123,30 +133,64 @@ class Imputer:
 
     All statistics are taken from that table as it is, side by side. A rule whose statistic must
     see an earlier rule's fills belongs in a second imputer. ``within`` names columns that split
-    the table into parts which are treated as separate tables.
+    the table into parts which are treated as separate tables. With ``counted``, the table comes
+    from ``count_combinations``, and each of its rows stands for several.
     """
 
-    def __init__(self, df: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()):
+    def __init__(
+        self,
+        df: DataFrame,
+        rules: Sequence[Rule],
+        within: Sequence[str] = (),
+        counted: bool = False,
+    ):
+        mostly_small = [
+            (*within, rule.by)
+            for rule in rules
+            if isinstance(rule, FromGroup) and rule.by and rule.many_groups and not counted
+        ]
+        self._evidence = Evidence(df, within, counted, HotKeys.of_each(df, mostly_small))
         self._fitted = concurrently(
-            df.sparkSession, *(partial(rule.fit, df, within) for rule in rules)
+            df.sparkSession, *(partial(rule.fit, self._evidence) for rule in rules)
         )
 
     def fill(self, df: DataFrame, row_id: str) -> DataFrame:
         """Apply the rules in order. ``row_id`` tells rows apart, so hot groups can be split.
 
-        Statistics that are too large to broadcast take several passes over ``df``.
+        Statistics that are too large to broadcast are joined only to the rows with a gap that
+        they could fill. That takes a second pass over ``df``, but most rows are never shuffled.
         """
-        columns = df.columns
-        for rule in self._fitted:
-            df, offers = rule.offer(df, row_id)
-            updates = {}
-            for target, (value, source) in offers.items():
-                updates[target] = F.coalesce(target, value)
-                if (trace := source_column(target)) in columns:
-                    updates[trace] = F.coalesce(trace, F.when(value.isNotNull(), source))
-            df = df.withColumns(updates)
-            df = df.drop(*set(df.columns).difference(columns))
-        return df.select(*map(quoted, columns))
+        large = [rule for rule in self._fitted if _needs_shuffle(rule)]
+        if not large:
+            return _apply(self._fitted, df, row_id, {})
+        known = self._evidence.hot_keys if df is self._evidence.rows else {}
+        unknown = [rule.table.keys for rule in large if rule.table.keys not in known]
+        has_gap = F.expr(
+            " OR ".join(f"`{name}` IS NULL" for rule in large for name in rule.sources)
+        )
+        gaps, others = df.where(has_gap), df.where(~has_gap)
+        filled = _apply(self._fitted, gaps, row_id, {**known, **HotKeys.of_each(gaps, unknown)})
+        return filled.union(_apply(filterfalse(_needs_shuffle, self._fitted), others, row_id, {}))
+
+
+def _needs_shuffle(rule: _FittedRule) -> bool:
+    return isinstance(rule, _GroupValues) and not rule.table.is_small
+
+
+def _apply(
+    rules: Iterable[_FittedRule], df: DataFrame, row_id: str, hot_keys: Mapping[Keys, HotKeys]
+) -> DataFrame:
+    columns = df.columns
+    for rule in rules:
+        df, offers = rule.offer(df, row_id, hot_keys)
+        updates = {}
+        for target, (value, source) in offers.items():
+            updates[target] = F.coalesce(target, value)
+            if (trace := source_column(target)) in columns:
+                updates[trace] = F.coalesce(trace, F.when(value.isNotNull(), source))
+        df = df.withColumns(updates)
+        df = df.drop(*set(df.columns).difference(columns))
+    return df.select(*map(quoted, columns))
 
 
 def fill_gaps(

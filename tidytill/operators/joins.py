@@ -48,11 +48,13 @@ class SideTable:
     def is_small(self) -> bool:
         return fits_broadcast(self.rows.sparkSession, self.size)
 
-    def join_onto(self, df: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
+    def join_onto(
+        self, df: DataFrame, spread_by: str, how: str = "left", hot_keys: HotKeys | None = None
+    ) -> DataFrame:
         """Broadcast this table if it is small, and otherwise use ``salted_join``."""
         if self.is_small:
             return df.join(F.broadcast(self.rows), list(self.keys), how)
-        return salted_join(df, self.rows, self.keys, spread_by, how)
+        return salted_join(df, self.rows, self.keys, spread_by, how, hot_keys)
 
 
 def lookup_join(
@@ -63,15 +65,20 @@ def lookup_join(
 
 
 def salted_join(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    df: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
-    """A left, inner or semi shuffle join that splits the hot keys of ``df`` over many tasks.
+    """A left, inner, semi or anti shuffle join that splits the hot keys of ``df`` over many tasks.
 
     A hot key's rows are dealt out by the ``spread_by`` column, which must vary within a key, and
     its rows in ``table`` are copied to each share. The salt depends on the data alone, so a
-    retried task deals the same way.
+    retried task deals the same way. The hot keys are counted unless they are given.
     """
-    shares = HotKeys(df, keys).shares
+    shares = (HotKeys.of(df, keys) if hot_keys is None else hot_keys).shares
     # Equal keys hash alike only if they have the same type.
     table = table.withColumns({key: F.col(key).cast(df.schema[key].dataType) for key in keys})
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares).cast("int"))

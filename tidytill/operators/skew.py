@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,11 @@ _DEFAULT_MIN_HOT_ROWS = 20_000
 
 _MIN_BUCKETS, _MAX_BUCKETS = 1 << 10, 1 << 16
 
+# The names of the columns that rows are grouped or joined by.
+Keys = tuple[str, ...]
 
+
+@dataclass(frozen=True, eq=False)
 class HotKeys:
     """The keys of a table that would fill more than a quarter of a shuffle partition.
 
@@ -23,21 +28,37 @@ class HotKeys:
     bucket with a hot one are simply treated as hot too. The null key is a key like any other.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str]):
+    _bucket: Column
+    _shares: list[int]
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        return cls.of_each(df, [tuple(keys)])[tuple(keys)]
+
+    @classmethod
+    def of_each(cls, df: DataFrame, groupings: Sequence[Keys]) -> dict[Keys, "HotKeys"]:
+        """The hot keys of several groupings of one table, all from the same pass."""
+        if not groupings:
+            return {}
         quarters = 4 * shuffle_partitions(df.sparkSession)
-        buckets = min(max(8 * quarters, _MIN_BUCKETS), _MAX_BUCKETS)
-        self._bucket = F.pmod(F.xxhash64(*keys), buckets).cast("int")
+        size = min(max(8 * quarters, _MIN_BUCKETS), _MAX_BUCKETS)
+        buckets = [F.pmod(F.xxhash64(*keys), size).cast("int") for keys in groupings]
+        cells = F.explode(F.array(*(n * size + bucket for n, bucket in enumerate(buckets))))
 
-        counts = dict(df.groupBy(self._bucket).count().collect())
-        rows = sum(counts.values())
+        counts = dict(df.select(cells.alias("cell")).groupBy("cell").count().collect())
+        rows = sum(counts.values()) // len(groupings)
         hot_above = max(
-            rows / min(quarters, buckets // 4),
+            rows / min(quarters, size // 4),
             int(df.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))),
         )
-        self._shares = [
-            math.ceil(counts[i] * buckets / rows) if counts.get(i, 0) > hot_above else 1
-            for i in range(buckets)
+        shares = [
+            math.ceil(counts[cell] * size / rows) if counts.get(cell, 0) > hot_above else 1
+            for cell in range(len(groupings) * size)
         ]
+        return {
+            keys: cls(buckets[n], shares[n * size : (n + 1) * size])
+            for n, keys in enumerate(groupings)
+        }
 
     def __bool__(self) -> bool:
         return max(self._shares) > 1

@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 from tidytill.functions.aggregates import leader
 from tidytill.operators.quantiles import exact_quantiles
 from tidytill.operators.skew import HotKeys
+from tidytill.runtime.workspace import checkpoint
+
+# In a table of counts, the number of rows that a row stands for.
+ROWS = "_rows"
 
 
 def typical_values(
-    df: DataFrame, by: Sequence[str], modes: Sequence[str] = (), medians: Sequence[str] = ()
+    df: DataFrame,
+    by: Sequence[str],
+    modes: Sequence[str] = (),
+    medians: Sequence[str] = (),
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """One row per group, with each column's mode or median under the column's own name.
 
@@ -23,7 +31,7 @@ def typical_values(
     found small. The hot ones go through ``counted_typical_values``.
     """
     df = df.dropna(subset=list(by))
-    hot_keys = HotKeys(df, by)
+    hot_keys = HotKeys.of(df, by) if hot_keys is None else hot_keys
     ordinary = (
         (df.where(~hot_keys.is_hot) if hot_keys else df)
         # A small group's rows are cheaper to shuffle than the partial states of these aggregates.
@@ -47,32 +55,48 @@ def counted_typical_values(
     Rows are counted per group and value, which spreads a group over the cluster, and only the
     leaders are merged.
     """
+    groupings = [[name] for name in (*modes, *medians)]
+    counts = count_combinations(df.dropna(subset=list(by)) if by else df, groupings, by)
+    return typical_of_counts(checkpoint(counts) if medians else counts, by, modes, medians)
+
+
+def count_combinations(
+    df: DataFrame, groupings: Sequence[Sequence[str]], within: Sequence[str] = ()
+) -> DataFrame:
+    """In one pass, the ``ROWS`` of each combination of values in each of several sets of columns.
+
+    The ``within`` columns belong to every set. In a row, the columns of other sets are null.
+    """
+    columns = dict.fromkeys(name for grouping in groupings for name in grouping)
+    grouped = df.groupingSets([[*within, *grouping] for grouping in groupings], *within, *columns)
+    return grouped.agg(F.count("*").alias(ROWS))
+
+
+def typical_of_counts(
+    counts: DataFrame, by: Sequence[str], modes: Sequence[str] = (), medians: Sequence[str] = ()
+) -> DataFrame:
+    """The same from ``count_combinations``, each column being in one set with ``by``."""
     if by:
-        df = df.dropna(subset=list(by))
+        counts = counts.dropna(subset=list(by))
     parts = []
     if modes:
-        parts.append(_value_counts(df, by, modes))
+        per_column = counts.groupingSets([[*by, name] for name in modes], *by, *modes)
+        parts.append(per_column.agg(F.sum(ROWS).alias(ROWS)))
     if medians:
-        parts.append(_medians(df, by, medians))
+        parts.append(_medians(counts, by, medians))
     return (
         reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
         .groupBy(*by)
         .agg(
-            *(leader(name, "_rows").alias(name) for name in modes),
+            *(leader(name, ROWS).alias(name) for name in modes),
             *(F.max(name).alias(name) for name in medians),
         )
     )
 
 
-def _value_counts(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per group, column and value; the other columns are null."""
-    per_column = df.groupingSets([[*by, name] for name in columns], *by, *columns)
-    return per_column.agg(F.count("*").alias("_rows"))
-
-
-def _medians(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _medians(counts: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group and column; the other columns are null."""
     column_name, median = F.col("column_name"), F.col("values")[0]
-    return exact_quantiles(df, columns, [0.5], by).select(
+    return exact_quantiles(counts, columns, [0.5], by, weight=ROWS).select(
         *by, *(F.when(column_name == name, median).alias(name) for name in columns)
     )

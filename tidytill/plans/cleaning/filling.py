@@ -6,8 +6,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tidytill.operators.dictionary import Dictionary
-from tidytill.operators.impute import FromConstant, FromGroup, FromLookup, fill_gaps, trace_sources
-from tidytill.runtime.workspace import stage
+from tidytill.operators.impute import (
+    FromConstant,
+    FromGroup,
+    FromLookup,
+    Imputer,
+    fill_gaps,
+    trace_sources,
+)
+from tidytill.operators.typical import ROWS, count_combinations
+from tidytill.runtime.workspace import checkpoint, stage
 from tidytill.schema import NUMBER_FIELDS
 
 BY_CUSTOMER = FromGroup(
@@ -38,6 +46,15 @@ NOT_RETURNED = FromConstant("returned", 0)
 
 FILLED_FIELDS = [*BY_CUSTOMER.modes, *BY_PRODUCT.modes, *NUMBER_FIELDS]
 
+# All that the rules by label and the overall rule need to know, with each column in just one set.
+_COMBINATIONS = [
+    ("state", "city"),
+    ("product_category", "quantity", "rating"),
+    ("channel", "discount_pct"),
+    ("gender", "customer_tier", "payment_method", "age"),
+    ("unit_price",),
+]
+
 
 def fill_orders(
     parsed: DataFrame, city_states: Dictionary, row_id: str, within: Sequence[str] = ()
@@ -46,14 +63,20 @@ def fill_orders(
 
     The rules run in three waves, because later statistics count earlier fills and group by filled
     keys. Within a wave no statistic depends on another. Only the first wave joins on keys that
-    grow with the data, so it alone is staged. ``parsed`` is read several times.
+    grow with the data, so it alone is staged. The other two are fitted on one table of counts,
+    which is filled just like the orders. ``parsed`` is read several times.
     """
     state_from_city = FromLookup("state", "city", city_states, source="city_lookup")
 
     orders = fill_gaps(parsed, [state_from_city], row_id)
     orders = fill_gaps(orders, [BY_CUSTOMER, BY_PRODUCT, state_from_city], row_id, within)
-    orders = fill_gaps(stage(orders, "filled"), [BY_STATE, BY_CATEGORY, BY_CHANNEL], row_id, within)
-    return fill_gaps(orders, [OVERALL, state_from_city, NOT_RETURNED], row_id, within)
+    orders = stage(orders, "filled")
+
+    counts = checkpoint(count_combinations(orders, _COMBINATIONS, within))
+    by_label = Imputer(counts, [BY_STATE, BY_CATEGORY, BY_CHANNEL], within, counted=True)
+    counts = checkpoint(by_label.fill(counts, ROWS))
+    overall = Imputer(counts, [OVERALL, state_from_city, NOT_RETURNED], within, counted=True)
+    return overall.fill(by_label.fill(orders, row_id), row_id)
 
 
 def fill_location(parsed: DataFrame, city_states: Dictionary, row_id: str) -> DataFrame:

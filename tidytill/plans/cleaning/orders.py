@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill import schema
+from tidytill.functions.columns import unique_names
 from tidytill.functions.dates import month_key
 from tidytill.functions.literals import quoted
 from tidytill.functions.numbers import band_label, round_half_even, round_to_whole
@@ -16,6 +17,9 @@ from tidytill.plans.cleaning.parsing import as_written, is_usable, parse_fields
 from tidytill.rules import AGE_BANDS, DEFAULT_VOCABULARY, Vocabulary
 from tidytill.runtime.workspace import stage
 
+# The columns that only pass through travel in this struct, where no working column can clash.
+_OTHERS = "_others"
+
 
 def clean(
     raw: DataFrame,
@@ -25,7 +29,8 @@ def clean(
 ) -> DataFrame:
     """Analysis-ready orders, one per order id. Other columns of ``raw`` pass through.
 
-    ``within`` names columns that split the input into parts which are each cleaned on their own.
+    One that is named like a cleaned column, in any case, gets underscores appended. ``within``
+    names columns that split the input into parts which are each cleaned on their own.
     """
     return finish(filled_first_copies(raw, vocabulary, file_order, within))
 
@@ -48,17 +53,28 @@ def filled_first_copies(
 
     Unusable rows are still here: their other values are evidence for the fills.
     """
-    firsts = first_copies(raw, file_order, within)
-    parsed = stage(parse_fields(firsts, schema.ORDER_FIELDS, vocabulary.spellings), "parsed")
-    return fill_orders(trace_sources(parsed, traced), vocabulary.city_states, "order_id", within)
+    used = [*file_order, *within, *schema.ORDER_FIELDS]
+    firsts = first_copies(_with_others_set_aside(raw, used), file_order, within)
+    parsed = parse_fields(
+        firsts, schema.ORDER_FIELDS, vocabulary.spellings, vocabulary.date_layouts
+    )
+    parsed = trace_sources(stage(parsed, "parsed"), traced)
+    return fill_orders(parsed, vocabulary.city_states, "order_id", within)
+
+
+def _with_others_set_aside(raw: DataFrame, used: Sequence[str]) -> DataFrame:
+    others = [name for name in raw.columns if name not in used]
+    renamed = zip(others, unique_names(others, [*used, *schema.CLEAN_COLUMNS]), strict=True)
+    fields = ", ".join(f"{quoted(name)} AS {quoted(free)}" for name, free in renamed)
+    return raw.select(*used, F.expr(f"struct({fields}) AS {_OTHERS}")) if others else raw
 
 
 def finish(filled: DataFrame) -> DataFrame:
     """Drop the unusable rows and derive the rest, with the cleaned columns first."""
     orders = derive_values(filled.where(is_usable()))
-    others = [name for name in orders.columns if name.lower() not in schema.CLEAN_COLUMNS]
+    rest = orders.drop(*schema.CLEAN_COLUMNS).columns
     return orders.withColumn("order_month", month_key("order_date")).select(
-        *schema.CLEAN_COLUMNS, *map(quoted, others)
+        *schema.CLEAN_COLUMNS, *(f"{name}.*" if name == _OTHERS else name for name in rest)
     )
 
 

@@ -6,11 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidytill import schema
-from tidytill.functions.dates import parse_date
+from tidytill.functions.columns import compiled_apart
+from tidytill.functions.dates import DATE_LAYOUTS, parse_date
 from tidytill.functions.numbers import as_flag, first_number, null_out_of_range
 from tidytill.functions.text import nulls_for_missing, squash_whitespace
 from tidytill.rules import REQUIRED_FIELDS, VALID_RANGES, Spellings
 
+# Why a row is unusable, by the first required field that it lacks.
+REASON_IF_NULL = {
+    "order_id": "missing_order_id",
+    "customer_id": "missing_customer_id",
+    "order_date": "bad_order_date",
+    "signup_date": "bad_signup_date",
+}
+
 _MOST_FUSED_FIELDS = 5
 
 
@@ -20,7 +29,10 @@ def as_written(raw: DataFrame, fields: Sequence[str] = schema.ORDER_FIELDS) -> D
 
 
 def read_fields(
-    raw: DataFrame, fields: Sequence[str], spellings: Spellings | None = None
+    raw: DataFrame,
+    fields: Sequence[str],
+    spellings: Spellings | None = None,
+    date_layouts: Sequence[str] = DATE_LAYOUTS,
 ) -> DataFrame:
     """Replace fields by what their text says: a tidy name, a label, a date or a number.
 
@@ -29,39 +41,33 @@ def read_fields(
     """
     df, values = raw, nulls_for_missing(fields)
     if len(fields) > _MOST_FUSED_FIELDS:
-        values[fields[0]] = _compiled_apart(values[fields[0]])
+        values[fields[0]] = compiled_apart(values[fields[0]])
     for name, text in values.items():
         if name in schema.LABEL_FIELDS:
             df, label = spellings[name].look_up_spelling(df, text)
             values[name] = as_flag(label) if name == "returned" else label
         else:
-            values[name] = read_text(name, text)
+            values[name] = read_text(name, text, date_layouts)
     return df.withColumns(values).drop(*set(df.columns).difference(raw.columns))
 
 
-def read_text(field: str, text: Column) -> Column:
+def read_text(field: str, text: Column, date_layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """What a text says in a field that needs no dictionary."""
     if field in schema.NAME_FIELDS:
         return squash_whitespace(text)
     if field in schema.DATE_FIELDS:
-        return parse_date(squash_whitespace(text))
+        return parse_date(squash_whitespace(text), date_layouts)
     return first_number(text) if field in schema.NUMBER_FIELDS else text
 
 
-def _compiled_apart(value: Column) -> Column:
-    """The same value, in a form that keeps its projection out of whole-stage code generation.
-
-    That would fuse the parsing of all fields into one Java method too long for the JVM to compile,
-    which runs ten times slower. Given a lambda function, Spark emits many short methods instead.
-    """
-    return F.transform(F.array(value), lambda same: same)[0]
-
-
 def parse_fields(
-    raw: DataFrame, fields: Sequence[str], spellings: Spellings | None = None
+    raw: DataFrame,
+    fields: Sequence[str],
+    spellings: Spellings | None = None,
+    date_layouts: Sequence[str] = DATE_LAYOUTS,
 ) -> DataFrame:
     """``read_fields``, with numbers outside their valid range turned into null."""
-    return null_invalid_numbers(read_fields(raw, fields, spellings), fields)
+    return null_invalid_numbers(read_fields(raw, fields, spellings, date_layouts), fields)
 
 
 def null_invalid_numbers(df: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -14,7 +14,8 @@ from tidytill.functions.dates import month_key
 from tidytill.functions.text import lower_case
 from tidytill.operators import dedup
 from tidytill.operators.impute import FromGroup, fill_gaps, sources_of
-from tidytill.plans.cleaning import audit, fill_audit, filling, job, orders, parsing
+from tidytill.plans.cleaning import audit, fill_audit, filling, job, orders, parsing, recleaning
+from tidytill.runtime.parallelism import concurrently
 from tidytill.runtime.workspace import scratch_path, stage
 from tidytill.sources import csv_files, tables
 from tidytill.sources.exports import EXTRA_FIELDS
@@ -41,7 +42,9 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in and out, repeats removed, gaps left, customers and date range, in one row."""
     raw = tables.raw_orders(spark, data_dir)
     filled = orders.filled_first_copies(raw, tables.vocabulary(spark, data_dir))
-    summary = audit.summarize(raw, filled, orders.finish(filled))
+    cleaned = orders.finish(filled)
+    firsts, figures = concurrently(spark, filled.count, cleaned.agg(*audit.order_figures()).first)
+    summary = audit.summarize(raw, firsts, cleaned, figures.asDict())
     job.write_report(summary, JobFolder(spark, "cleaning", scratch_path(spark, "cleaning")))
     return summary.to_table(spark)
 
@@ -71,6 +74,18 @@ def read_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("file_id", "line_no", "malformed", *schema.ORDER_FIELDS)
 
 
+def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export file accepted or refused, with its first bad line and its header's faults."""
+    lines_path = tables.table_path(data_dir, "export_lines")
+    return job.run_export_check(spark, lines_path, scratch_path(spark, "exports"))
+
+
+def reclean_with_new_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published value that would change if the suggested spellings were accepted."""
+    raw_path = tables.table_path(data_dir, "raw_orders")
+    return recleaning.run_recleaning(spark, raw_path, data_dir, scratch_path(spark, "recleaning"))
+
+
 def clean_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the export files; orders keep their line and coupon code."""
     lines_path = tables.table_path(data_dir, "export_lines")
@@ -83,8 +98,7 @@ def cleaned_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order history as sorted CSV and read it back, numbered as the files hold it."""
     path = scratch_path(spark, "orders_csv")
     csv_files.write_sorted_csv(tables.order_history(spark, data_dir), path, *job.CSV_ORDER)
-    read_back = csv_files.read_typed_csv(spark, path, schema.CLEAN_ORDERS)
-    return csv_files.number_in_file_order(read_back, "position")
+    return csv_files.read_typed_csv(spark, path, schema.CLEAN_ORDERS, position="position")
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:

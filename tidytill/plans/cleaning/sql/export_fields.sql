@@ -1,29 +1,13 @@
 -- Each record line of the exports with a map from header to text, which is null if it is malformed.
--- uses: missing_tokens
-WITH content AS (
-    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header
-    FROM export_lines
-    WHERE line != ''
-),
-split AS (
-    SELECT
-        file_id, line_no, is_header,
-        if(is_header AND prefix(line, chr(65279)), line[2:], line) || ',' AS closed,
-        regexp_full_match(closed, '(("([^"]|"")*"|[^",]*),)*') AS sound,
-        [
-            if(prefix(cell, '"'), replace(cell[2:-2], '""', '"'), cell)
-            FOR cell IN regexp_extract_all(closed, '("([^"]|"")*"|[^",]*),', 1)
-        ] AS cells
-    FROM content
-),
-named AS (
+-- uses: missing_tokens, export_cells
+WITH named AS (
     SELECT file_id, r.line_no, unnest(h.cells) AS name, unnest(r.cells) AS text,
         generate_subscripts(h.cells, 1) AS place
-    FROM split AS r JOIN split AS h USING (file_id)
+    FROM export_cells AS r JOIN export_cells AS h USING (file_id)
     WHERE h.is_header AND h.sound AND r.sound AND len(r.cells) <= len(h.cells)
 )
 SELECT file_id, line_no, f
-FROM content LEFT JOIN (
+FROM export_cells LEFT JOIN (
     SELECT file_id, line_no,
         map_from_entries(list((name, if(text IN (FROM missing_tokens), NULL, text)))) AS f
     FROM (FROM named QUALIFY place = min(place) OVER (PARTITION BY file_id, name))

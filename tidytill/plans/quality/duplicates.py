@@ -7,17 +7,10 @@ from tidytill import schema
 from tidytill.functions.text import null_if_missing, nulls_for_missing, row_digest
 from tidytill.operators.filters import where_computed
 from tidytill.operators.joins import lookup_join
-from tidytill.plans.cleaning.parsing import is_usable, parse_fields, read_text
+from tidytill.plans.cleaning.parsing import REASON_IF_NULL, is_usable, parse_fields, read_text
 from tidytill.rules import REQUIRED_FIELDS, Spellings
 from tidytill.runtime.workspace import stage
 
-_REASON_IF_NULL = {
-    "order_id": "missing_order_id",
-    "customer_id": "missing_customer_id",
-    "order_date": "bad_order_date",
-    "signup_date": "bad_signup_date",
-}
-
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning removes, unchanged, with the first ``reason`` that applies.
@@ -26,7 +19,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     and only their rows are compared field by field.
     """
     written = nulls_for_missing(schema.ORDER_FIELDS)
-    faults = (F.when(read_text(n, written[n]).isNull(), why) for n, why in _REASON_IF_NULL.items())
+    faults = (F.when(read_text(n, written[n]).isNull(), why) for n, why in REASON_IF_NULL.items())
     # The empty text is a missing token itself, so it can stand for all missing ids in a join.
     rows = raw.withColumn("id_key", F.coalesce(written["order_id"], F.lit("")))
     rows = lookup_join(rows, _first_of_repeats(rows, "id_key", "first_seq"), ["id_key"], "seq")

@@ -1,5 +1,7 @@
 """From raw orders to all reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.plans.analysis.job import run_analysis
@@ -8,16 +10,21 @@ from tidytill.plans.dashboard.job import run_dashboard
 
 
 def run_all(
-    spark: SparkSession, raw_path: str, output_dir: str, lookups_dir: str | None = None
+    spark: SparkSession,
+    raw_path: str,
+    output_dir: str,
+    lookups_dir: str | None = None,
+    date_layouts: Sequence[str] = (),
+    force: bool = False,
 ) -> DataFrame:
     """Run the three jobs into ``cleaning``, ``analysis`` and ``dashboard``; return the summary.
 
     The later jobs read the orders that the first has written. Run again after a stop, it skips
-    each job that has finished on its present input and redoes the others.
+    each job that has finished on its present input and redoes the others; ``force`` redoes all.
     """
     root = output_dir.rstrip("/")
     orders_path = f"{root}/cleaning/{ORDERS_TABLE}"
-    run_cleaning(spark, raw_path, f"{root}/cleaning", lookups_dir, resume=True)
-    summary = run_analysis(spark, orders_path, f"{root}/analysis", resume=True)
-    run_dashboard(spark, orders_path, f"{root}/dashboard", resume=True)
+    run_cleaning(spark, raw_path, f"{root}/cleaning", lookups_dir, not force, date_layouts)
+    summary = run_analysis(spark, orders_path, f"{root}/analysis", resume=not force)
+    run_dashboard(spark, orders_path, f"{root}/dashboard", resume=not force)
     return summary

@@ -1,9 +1,14 @@
 """What a valid order looks like: accepted spellings, valid ranges and age bands."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
+from tidytill.functions.dates import DATE_LAYOUTS, is_layout
 from tidytill.operators.dictionary import Dictionary, InlineDictionary
+from tidytill.runtime.filesystem import InputError
+
+# The account under which all orders without a login are booked. It is not a person.
+GUEST_ACCOUNT = "CUS000000000"
 
 # Valid values of each number, both ends included.
 VALID_RANGES = {
@@ -88,10 +93,17 @@ Spellings = Mapping[str, Dictionary]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The lookup tables that cleaning needs."""
+    """The lookup tables and the date layouts that cleaning needs."""
 
     spellings: Spellings
     city_states: Dictionary
+    date_layouts: Sequence[str] = DATE_LAYOUTS
+
+    def with_date_layouts(self, layouts: Sequence[str]) -> "Vocabulary":
+        """The same, with further layouts that are tried after the known ones."""
+        if unknown := [layout for layout in layouts if not is_layout(layout)]:
+            raise InputError(f"Not a date layout: {', '.join(unknown)}")
+        return replace(self, date_layouts=(*self.date_layouts, *layouts))
 
 
 DEFAULT_VOCABULARY = Vocabulary(

@@ -72,10 +72,11 @@ class Location:
         return filesystem.getContentSummary(path).getLength()
 
     def fingerprint(self) -> str:
-        """A text that changes when this is written again, or grows or shrinks."""
-        filesystem, stamped = (self / SUCCESS_MARKER if self.is_committed() else self)._resolve()
-        written = filesystem.getFileStatus(stamped).getModificationTime()
-        return f"{self.uri}: {self.size()} bytes, written at {written}"
+        """A text that changes when any data file here is added, removed, renamed or rewritten."""
+        files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        digest = "bit_xor(xxhash64(path, length, modificationTime))"
+        count, digest = files.selectExpr("count(*)", digest).first()
+        return f"{self.uri}: {count} files with the digest {digest}"
 
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies below it."""
@@ -100,6 +101,10 @@ class Location:
         finally:
             stream.close()
 
+    def claim(self) -> "OwnFolder | None":
+        """The right to remove what is about to be written here, if nothing is here yet."""
+        return None if self.exists() else OwnFolder(self)
+
     def make_temporary_folder(self, name: str) -> "Location":
         """Make a new subfolder that goes away when the application ends."""
         folder = self / name
@@ -109,3 +114,14 @@ class Location:
         filesystem.mkdirs(path)
         filesystem.deleteOnExit(path)
         return folder
+
+
+@dataclass(frozen=True)
+class OwnFolder:
+    """A folder that this run has made itself. No other kind is ever removed."""
+
+    location: Location
+
+    def remove(self) -> None:
+        filesystem, path = self.location._resolve()
+        filesystem.delete(path, True)

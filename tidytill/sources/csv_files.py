@@ -1,15 +1,16 @@
 """CSV in and out: a header, quotes doubled inside quotes, and line breaks allowed in fields."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidytill.functions.columns import compiled_apart
 from tidytill.functions.numbers import plain_text
-from tidytill.functions.text import nulls_for_missing
-from tidytill.operators.ranking import number_blocks
+from tidytill.functions.text import null_if_missing
 from tidytill.runtime.filesystem import MARK_SUCCESS, SUCCESS_MARKER, IncompleteInputError, Location
 from tidytill.runtime.parallelism import shuffle_partitions
 from tidytill.runtime.workspace import checkpoint
+from tidytill.sources.csv_records import CsvRecords
 from tidytill.sources.tables import require_columns
 
 _DIALECT = {
@@ -20,7 +21,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose fields may hold line breaks is read by one task, so written files are kept short.
+# Most tools cannot split a file whose fields may hold line breaks, so written files are kept short.
 _ROWS_PER_FILE = 1_000_000
 
 # Spark pads part numbers to five digits; beyond that, name order is no longer their order.
@@ -57,45 +58,30 @@ def _write(df: DataFrame, path: str) -> None:
     )
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of files with the same header, with every field as text."""
-    return _reader(Location(spark, path).require()).csv(path)
-
-
-def read_typed_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, path: str, declared: StructType, position: str | None = None
+) -> DataFrame:
     """The declared columns, found by name, of a CSV file or of a completely written folder.
 
-    A value of the wrong type is an error. Text that is a missing-value token comes back null.
+    A value of the wrong type is an error that names its file and line. A missing-value token comes
+    back null. ``position`` names a first column that numbers the records from 1 in file order.
     """
     location = Location(spark, path).require()
     if location.is_folder() and not location.is_committed():
         raise IncompleteInputError(f"{path} has no {SUCCESS_MARKER} file; it is half-written")
-
-    reader = _reader(location).option("mode", "FAILFAST")
-    if location.is_folder():
-        # Left to guess the line ending, the parser would rewrite carriage returns inside fields.
-        reader = reader.option("lineSep", "\n")
-    header = require_columns(reader.csv(path), declared.names, path).columns
-    in_file_order = StructType(
-        [declared[n] if n in declared.names else StructField(n, StringType()) for n in header]
+    records = CsvRecords.read(spark, path)
+    require_columns(records.header, declared.names, path)
+
+    def typed(column: StructField) -> Column:
+        text = F.get("cells", records.header.index(column.name))
+        if isinstance(column.dataType, StringType):
+            return text
+        what = F.lit(f"{column.name} is no {column.dataType.simpleString()}")
+        refusal = F.raise_error(F.format_string("%s, line %d: %s", "file", "line", what))
+        value = F.coalesce(text.try_cast(column.dataType), refusal)
+        return compiled_apart(F.when(text.isNotNull(), value))
+
+    numbering = [F.col("seq").alias(position)] if position else []
+    return records.rows.withColumn("cells", F.transform("cells", null_if_missing)).select(
+        *numbering, *(typed(column).alias(column.name) for column in declared)
     )
-    texts = nulls_for_missing(c.name for c in declared if isinstance(c.dataType, StringType))
-    return reader.csv(path, schema=in_file_order).select(
-        *(texts[name].alias(name) if name in texts else name for name in declared.names)
-    )
-
-
-def _reader(location: Location) -> DataFrameReader:
-    return location.spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-
-
-def number_in_file_order(df: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and then by place in the file.
-
-    With ``per_file`` the count starts again in each file, and a ``file_path`` column is added.
-    """
-    splits = df.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _at")
-    if per_file:
-        numbered = number_blocks(splits, ["_at"], name, within=["_file"])
-        return numbered.drop("_at").withColumnRenamed("_file", "file_path")
-    return number_blocks(splits, ["_file", "_at"], name).drop("_file", "_at")

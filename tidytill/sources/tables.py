@@ -29,11 +29,10 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def require_columns(df: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
-    """The table, or an error that names the columns it lacks."""
-    if absent := [name for name in columns if name not in df.columns]:
+def require_columns(present: Sequence[str], wanted: Sequence[str], path: str) -> None:
+    """Raise an error that names the wanted columns which an input lacks."""
+    if absent := [name for name in wanted if name not in present]:
         raise InputError(f"{path} lacks the columns {', '.join(absent)}")
-    return df
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -41,7 +40,9 @@ def read_parquet(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     location = Location(spark, path).require()
     if location.is_folder() and (location / "_temporary").exists():
         raise IncompleteInputError(f"{path} is still being written")
-    return require_columns(spark.read.parquet(path), columns, path)
+    table = spark.read.parquet(path)
+    require_columns(table.columns, columns, path)
+    return table
 
 
 def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -85,7 +86,11 @@ def label_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spellings(spark: SparkSession, data_dir: str) -> Spellings:
     """The ``label_aliases`` table, as one dictionary per label field."""
-    table = label_aliases(spark, data_dir)
+    return spellings_of(label_aliases(spark, data_dir))
+
+
+def spellings_of(table: DataFrame) -> Spellings:
+    """A table like ``label_aliases``, as one dictionary per label field."""
     rows = table.take(INLINE_LIMIT + 1)
 
     def dictionary(name: str) -> Dictionary:
