@@ -28,6 +28,15 @@ def test_a_second_run_exports_the_same(spark, tmp_path, awkward_tables, command,
     assert_matches_sql(spark.read.parquet(str(tmp_path / "export"))[columns], sql, awkward_tables)
 
 
+def test_a_published_table_holds_each_order_once(spark, tmp_path, awkward_tables):
+    inputs = [table_path(awkward_tables, name) for name in ("order_history", "order_updates")]
+    main(["merge", *inputs, str(tmp_path / "table")])
+    main(["publish", str(tmp_path / "table"), str(tmp_path / "out")])
+    published = spark.read.parquet(str(tmp_path / "out/orders.parquet"))
+    sql = definition_of(all_queries()["merge_order_updates"])
+    assert_matches_sql(published[list(run_sql(sql, awkward_tables)[0])], sql, awkward_tables)
+
+
 def test_a_query_shows_its_rows(spark, small_tables, capsys):
     main(["query", "city_revenue", small_tables])
     assert "Mumbai" in capsys.readouterr().out

@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, raw_order
+from tests.builders import clean_order, frame, order_version, raw_order
 from tests.support import Stopped, assert_matches_sql, stop_at_write
 from tidytill import schema
 from tidytill.plans.incremental import queries
 from tidytill.plans.incremental.monthly_loads import MonthlyLoads
-from tidytill.plans.incremental.order_tables import FirstOrders, LatestOrders
+from tidytill.plans.incremental.order_tables import FirstOrders, LatestOrders, StandingOrders
 from tidytill.plans.incremental.totals import StoredTotals, restatement, revenue_tally
 from tidytill.rules import DEFAULT_VOCABULARY
 from tidytill.sources import tables
@@ -68,6 +68,26 @@ def test_a_stop_between_totals_and_ledger_counts_nothing_twice(
     assert_matches_sql(months, definition_of(queries.refresh_monthly_revenue), awkward_tables)
 
 
+def test_a_cancellation_outlasts_older_versions_stops_and_repeats(spark, tmp_path):
+    def cancellation(update_id: int, day: int, number: int) -> dict:
+        return order_version(update_id, day, number) | dict.fromkeys(schema.CLEAN_COLUMNS[1:])
+
+    def after(*feed: dict) -> tuple[list[str], list]:
+        orders.apply(frame(spark, list(feed), schema.ORDER_UPDATES))
+        return sorted(
+            row.order_id for row in orders.read().collect()
+        ), orders.monthly_totals().collect()
+
+    orders = StandingOrders(spark, str(tmp_path))
+    orders.start_from(frame(spark, [clean_order(1), clean_order(2)], schema.CLEAN_ORDERS))
+    cancelled = [cancellation(10, 5, 1), cancellation(11, 5, 3)]
+    with stop_at_write(2), pytest.raises(Stopped):
+        after(*cancelled)
+    assert after(*cancelled) == (["O2"], [("2023-03", 1, 1000.0)])
+    late, newer = order_version(12, 4, 3), order_version(13, 5, 1, unit_price=250.0)
+    assert after(late, newer, *cancelled[:1]) == (["O1", "O2"], [("2023-03", 2, 1250.0)])
+
+
 def test_monthly_loads_resume_with_the_unfinished_ones(spark, tmp_path, awkward_tables):
     raw, loads = tables.raw_orders(spark, awkward_tables), MonthlyLoads(spark, str(tmp_path))
     with stop_at_write(4), pytest.raises(Stopped):

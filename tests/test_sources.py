@@ -9,22 +9,22 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from tests.builders import frame, raw_order
-from tests.support import read_csv_folder, rows_of
+from tests.builders import clean_order, frame, raw_order
+from tests.support import read_csv_folder, recorded_scans, rows_of
 from tidytill import schema
 from tidytill.functions.text import MISSING_TOKENS
 from tidytill.runtime.filesystem import IncompleteInputError, InputError
 from tidytill.runtime.workspace import scratch_path, shared_folder, stage
-from tidytill.sources import csv_files, exports, large_csv
+from tidytill.sources import csv_files, exports
 from tidytill.sources.batch_table import BatchTable, KeyedTable
-from tidytill.sources.orders import read_raw_orders
+from tidytill.sources.csv_records import CsvRecords
+from tidytill.sources.orders import read_clean_orders, read_raw_orders
 
 PAIRS = StructType().add("n", "long").add("t", "string")
 
 
 @pytest.fixture
-def tiny_splits(spark, monkeypatch):
-    monkeypatch.setattr(large_csv, "LARGE_FILE_BYTES", 4096)
+def tiny_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     yield
@@ -32,9 +32,9 @@ def tiny_splits(spark, monkeypatch):
     spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
-def write_raw_csv(path: Path, rows: list[dict]) -> None:
+def write_raw_csv(path: Path, rows: list[dict], columns=schema.ORDER_FIELDS) -> None:
     with path.open("w", newline="", encoding="utf-8") as file:
-        writer = csv.DictWriter(file, schema.ORDER_FIELDS, extrasaction="ignore")
+        writer = csv.DictWriter(file, columns, extrasaction="ignore")
         writer.writeheader()
         writer.writerows(rows)
 
@@ -60,8 +60,8 @@ def test_sorted_files_follow_one_another_by_name(spark, tmp_path):
     assert len(list((tmp_path / "csv").glob("*.csv"))) > 1
     assert [int(row["n"]) for row in read_csv_folder(tmp_path / "csv")] == list(range(300_000))
 
-    read_back = csv_files.read_typed_csv(spark, str(tmp_path / "csv"), PAIRS)
-    assert csv_files.number_in_file_order(read_back, "place").where("place != n + 1").isEmpty()
+    read_back = csv_files.read_typed_csv(spark, str(tmp_path / "csv"), PAIRS, position="place")
+    assert read_back.where("place != n + 1").isEmpty()
 
 
 def test_typed_csv_is_read_by_name_and_checked(spark, tmp_path):
@@ -70,7 +70,7 @@ def test_typed_csv_is_read_by_name_and_checked(spark, tmp_path):
     assert csv_files.read_typed_csv(spark, str(path), PAIRS).collect() == [(1, "x")]
 
     path.write_text("t,n\nx,one\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="other_tool.csv, line 2: n is no bigint"):
         csv_files.read_typed_csv(spark, str(path), PAIRS).collect()
     path.write_text("t\nx\n")
     with pytest.raises(InputError, match="lacks the columns n"):
@@ -87,26 +87,73 @@ def test_raw_csv_keeps_file_order_and_text(spark, tmp_path, request, large):
         request.getfixturevalue("tiny_splits")
     draw = random.Random(2)
     texts = ["plain", " 007 \\", 'a "b",', "two\nlines", '\n\n"\n,""\n', None]
+    texts += ["a\rb", "c\r\nd", "\r\n", "\ufeffmarked", ",\n,", "long\n" * 9]
     rows = [
-        raw_order(seq, customer_name=draw.choice(texts), returned=draw.choice(texts))
+        raw_order(seq, order_id=draw.choice(texts), returned=draw.choice(texts))
         for seq in range(600)
     ]
+    rows[300]["customer_name"] = "longer than several splits\n" * 500
     write_raw_csv(tmp_path / "a.csv", rows[:70])
     write_raw_csv(tmp_path / "b.csv", rows[70:])
+    (tmp_path / "b.csv").write_bytes("\ufeff".encode() + (tmp_path / "b.csv").read_bytes())
 
     found = read_raw_orders(spark, str(tmp_path)).orderBy("seq").collect()
     assert [row[1:] for row in found] == [tuple(r[n] for n in schema.ORDER_FIELDS) for r in rows]
-    numbered_by_line = found[-1].seq > len(rows)
-    assert numbered_by_line == large
+    assert [row.seq for row in found] == list(range(1, 601))
+
+
+def lines_with(path: Path, texts: dict[int, str], count: int = 2000) -> str:
+    """Write numbered records, so that the given texts stand on the lines with their numbers."""
+    path.write_text("\n".join(["n,t", *(f"{n},{texts.get(n, 'pot')}" for n in range(2, count))]))
+    return str(path)
 
 
 @pytest.mark.parametrize("strays", [[5], [5, 9], [5, 10_500]])
-def test_stray_quotes_in_a_large_file_join_no_records(spark, tmp_path, monkeypatch, strays):
-    monkeypatch.setattr(large_csv, "LARGE_FILE_BYTES", 0)
-    rows = [(str(number), '10" pan' if number in strays else "pot") for number in range(11_000)]
-    (tmp_path / "a.csv").write_text("\n".join(["n,t", *map(",".join, rows)]))
-    found = large_csv.read_numbered_csv(spark, str(tmp_path), "place").orderBy("place").collect()
-    assert [row[1:] for row in found] == rows
+def test_quotes_inside_plain_fields_join_no_records(spark, tmp_path, tiny_splits, strays):
+    texts = dict.fromkeys(strays, '10" pan') | {7: 'a""b"'}
+    found = CsvRecords.read(spark, lines_with(tmp_path / "a.csv", texts, 11_000)).rows
+    assert sorted(found.select("line", "cells").collect()) == [
+        (n, [str(n), texts.get(n, "pot")]) for n in range(2, 11_000)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("texts", "message"),
+    [
+        ({6: '"Kettle'}, "line 6: a quote is not closed"),
+        ({700: '"Kettle', 1500: '"pot, large"'}, "line 700: a quote is not closed"),
+        ({3: '"fine"', 1200: '"pot" large'}, "line 1200: .* text follows a closing quote"),
+        ({1400: "1,299.50", 1900: "1,2"}, "line 1400: more fields than the 2"),
+    ],
+)
+def test_a_broken_record_is_named_by_file_and_line(spark, tmp_path, tiny_splits, texts, message):
+    lines_with(tmp_path / "a.csv", {})
+    lines_with(tmp_path / "b.csv", texts)
+    with pytest.raises(InputError, match=f"b.csv, {message}"):
+        CsvRecords.read(spark, str(tmp_path))
+
+
+def test_files_of_a_folder_must_share_their_header(spark, tmp_path):
+    for name, content in {"a": "\nn,t\n\r\n1\n", "b": "", "c": "n,t", "d": '"n",t\r\nn,t'}.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    found = CsvRecords.read(spark, str(tmp_path)).rows.select("seq", "line", "cells")
+    assert sorted(found.collect()) == [(1, 4, ["1"]), (2, 2, ["n", "t"])]
+
+    (tmp_path / "e.csv").write_bytes(b"n,t\r1,x\r")
+    with pytest.raises(InputError, match="e.csv, line 1: the header differs"):
+        CsvRecords.read(spark, str(tmp_path))
+    with pytest.raises(InputError, match="carriage return alone"):
+        CsvRecords.read(spark, str(tmp_path / "e.csv"))
+
+
+@pytest.mark.parametrize("read", [read_raw_orders, read_clean_orders])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, tiny_splits, read):
+    rows = [clean_order(number, product_name="two\nlines") for number in range(500)]
+    write_raw_csv(tmp_path / "orders.csv", rows, schema.CLEAN_COLUMNS)
+    with recorded_scans(spark, tmp_path) as scans:
+        assert read(spark, str(tmp_path / "orders.csv")).count() == 500
+    of_text = [scan.rows_per_task for scan in scans if scan.name.startswith("Scan text")]
+    assert of_text and all(len(rows) > 10 and max(rows) < 100 for rows in of_text)
 
 
 def test_export_files_are_numbered_across_splits(spark, tmp_path, tiny_splits):
@@ -146,11 +193,30 @@ def test_unknown_columns_come_back_under_names_that_do_not_clash(spark):
     ]
 
 
-def test_a_flood_of_unknown_columns_overflows_into_json(spark):
-    names = ",".join(f"c{number:03}" for number in range(202))
-    (row,) = rows_of(exports.spread_extra_fields(split(spark, names, names).select("extra_fields")))
-    assert row.pop("other_fields") == '{"c200":"c200","c201":"c201"}'
-    assert list(row) == list(row.values()) == names.split(",")[:200]
+def test_any_number_of_unknown_and_repeated_columns_comes_back(spark):
+    names = [f"c{number:03}" for number in range(250)]
+    records = split(spark, ",".join([*names, "a,note,note,a"]), ",".join([*names, "1,x,y,2"]))
+    (row,) = rows_of(exports.spread_extra_fields(records.select("a", "extra_fields")))
+    assert row == {name: name for name in names} | {"a": "1", "note": "x", "note_": "y", "a_": "2"}
+
+
+def test_files_are_accepted_or_refused(spark):
+    files = [
+        ['\ufeffb,"x",a,b', "1,2", "", "1,2,3,4"],
+        ["", "a, b", "1,2"],
+        ["a", "1", "1,2", '"open', "3,4"],
+        ["", 'a,"b', "1"],
+        [""],
+    ]
+    rows = [(file, *line) for file, lines in enumerate(files) for line in enumerate(lines, start=1)]
+    verdicts = exports.check_files(frame(spark, rows, schema.EXPORT_LINES), ["b", "a"])
+    assert sorted(verdicts.collect()) == [
+        (0, "accepted", None, 2, 0, 0, 1, [], ["x", "b"]),
+        (1, "missing_columns", None, 1, 0, 0, 0, ["b"], [" b"]),
+        (2, "broken", 3, 4, 1, 2, 0, ["b"], []),
+        (3, "bad_header", 2, 1, None, None, None, None, None),
+        (4, "bad_header", None, 0, None, None, None, None, None),
+    ]
 
 
 def test_a_batch_counts_once_and_only_when_it_is_finished(spark, tmp_path):
@@ -176,7 +242,7 @@ def test_writes_are_marked_even_where_markers_are_turned_off(spark, tmp_path):
 
 
 def test_later_batches_replace_keys_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), PAIRS, key="n", snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path / "table"), PAIRS, key="n", max_folders=2)
     expected = {}
     for batch, keys in enumerate([[1, 2, None], [2, 3], [None], [], [1, 4], [3, None]]):
         rows = dict.fromkeys(keys, f"batch {batch}")
@@ -186,6 +252,30 @@ def test_later_batches_replace_keys_across_snapshots(spark, tmp_path):
     assert not any("batch=1" in path for path in table.read().inputFiles())
 
 
+def test_small_batches_leave_a_large_table_alone_and_pile_up_no_copies(spark, tmp_path):
+    def rows(count: int, batch: int):
+        return spark.range(count, numPartitions=1).selectExpr("id AS n", f"md5(id || {batch}) AS t")
+
+    def stored_bytes() -> int:
+        return sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+
+    KeyedTable(spark, str(tmp_path), PAIRS, key="n").append(rows(20_000, 0))
+    table, live_bytes = KeyedTable(spark, str(tmp_path), PAIRS, "n", max_folders=3), stored_bytes()
+    for batch in range(1, 8):
+        table.append(rows(10, batch))
+    assert any("batch=0" in path for path in table.read().inputFiles())
+    assert stored_bytes() < 1.1 * live_bytes
+
+    for batch in range(8, 20):
+        table.append(rows(20_000, batch))
+        assert stored_bytes() < 7.5 * live_bytes
+    reopened = KeyedTable(spark, str(tmp_path), PAIRS, key="n")
+    assert sorted(reopened.read().collect()) == rows(20_000, 19).collect()
+    assert reopened.replaced_folders()[0].endswith("batch=0"), "an earlier run's files are kept"
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     staged = stage(spark.range(3), "numbers")
     assert all(shared_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())

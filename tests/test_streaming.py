@@ -14,7 +14,7 @@ from tidytill.sources import tables
 from tidytill.sql_definitions import definition_of
 from tidytill.streaming import queries
 from tidytill.streaming.job import STREAMS
-from tidytill.streaming.order_updates import LiveRevenue, OutlierAlerts
+from tidytill.streaming.order_updates import LiveReturnRates, LiveRevenue, OutlierAlerts
 from tidytill.streaming.raw_orders import FirstCopies
 
 QUERIES = {
@@ -64,6 +64,26 @@ def test_a_correction_takes_back_revenue_and_a_late_version_does_not(spark, tmp_
     assert after(order_version(4, 9, 7, product_category=None)) == []
 
 
+def test_any_parquet_reader_finds_the_current_rates(spark, tmp_path):
+    for number, returned in enumerate([1, 0]):
+        version = order_version(number, 1, number, returned=returned)
+        write_rows(tmp_path / f"in/{number}.parquet", "order_updates", [version])
+    LiveReturnRates(spark, str(tmp_path / "in"), str(tmp_path / "out")).catch_up(max_files=1)
+    stored = spark.read.parquet(str(tmp_path / "out/totals.parquet"))
+    assert [row[1:] for row in stored.collect()] == [("App", 2, 1, 50.0)] * 7
+
+
+def test_the_quarantine_keeps_the_raw_text_and_the_reason(spark, tmp_path):
+    rows = [raw_order(1), raw_order(2, order_date="31/02/2024"), raw_order(3, customer_id="NA")]
+    write_rows(tmp_path / "in/a.parquet", "raw_orders", rows)
+    main(["stream", "standardize", str(tmp_path / "in"), str(tmp_path / "out")])
+    stored = spark.read.parquet(str(tmp_path / "out/quarantine")).orderBy("seq").collect()
+    assert [(row.reason, row.raw.asDict()) for row in stored] == [
+        ("bad_order_date", rows[1]),
+        ("missing_customer_id", rows[2]),
+    ]
+
+
 def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
     write_rows(tmp_path / "in/recent.parquet", "raw_orders", [raw_order(2, order_id="O")])
     job = FirstCopies(spark, str(tmp_path / "in"), str(tmp_path / "out"))

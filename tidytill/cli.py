@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.catalog import all_queries
 from tidytill.plans.analysis.job import run_analysis
-from tidytill.plans.cleaning.job import run_cleaning, run_export_cleaning, run_export_reading
+from tidytill.plans.cleaning import job as cleaning
+from tidytill.plans.cleaning.recleaning import run_recleaning
 from tidytill.plans.customers.job import run_customer_analysis
 from tidytill.plans.dashboard.job import run_dashboard
 from tidytill.plans.incremental import job as incremental
@@ -27,15 +28,19 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 
 _COMMANDS = {
     "run": run_all,
-    "clean": run_cleaning,
-    "clean-exports": run_export_cleaning,
-    "read-exports": run_export_reading,
+    "clean": cleaning.run_cleaning,
+    "reclean": run_recleaning,
+    "check-exports": cleaning.run_export_check,
+    "clean-exports": cleaning.run_export_cleaning,
+    "read-exports": cleaning.run_export_reading,
     "audit": run_audit,
     "analyse": run_analysis,
     "dashboard": run_dashboard,
     "customers": run_customer_analysis,
     "load-months": incremental.run_monthly_loads,
     "merge": incremental.run_merge,
+    "publish": incremental.run_publish,
+    "cancel": incremental.run_cancellations,
     "append": incremental.run_append,
     "refresh-revenue": incremental.run_revenue_refresh,
     "stream": run_stream,
@@ -56,6 +61,10 @@ _ARGUMENTS = {
     "table_dir": {"help": "the folder of the stored table"},
     "lookups_dir": {"help": "a folder with label_aliases.parquet and city_states.parquet"},
     "resume": {"help": "do nothing if the job has finished on this input", "action": "store_true"},
+    "force": {"help": "redo all jobs, even those that are up to date", "action": "store_true"},
+    "strict": {"help": "fail if any file is refused", "action": "store_true"},
+    "date_layouts": {"help": "further date layouts, such as 'd/M/yyyy H:mm'", "nargs": "+"},
+    "shared_accounts": {"help": "customer ids that stand for many people", "nargs": "*"},
     "interval": {"help": "keep running and look for new files this often, such as '5 minutes'"},
     "stream": {"help": "the streaming job to run", "choices": STREAMS},
     "query": {"help": "one of: %(choices)s", "choices": list(all_queries()), "metavar": "query"},
@@ -68,9 +77,11 @@ def _add_command(commands, name: str, job: Callable) -> None:
     command.set_defaults(job=job)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
-        required = parameter.default is parameter.empty
-        flag = parameter.name if required else f"--{parameter.name.replace('_', '-')}"
-        command.add_argument(flag, **_ARGUMENTS[parameter.name])
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name, **_ARGUMENTS[parameter.name])
+        else:
+            flag = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(flag, default=parameter.default, **_ARGUMENTS[parameter.name])
     command.add_argument("--export", help="write the whole result to this new Parquet folder")
 
 

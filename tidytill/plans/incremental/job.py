@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill import schema
+from tidytill.operators.joins import lookup_join
 from tidytill.plans.incremental.monthly_loads import MonthlyLoads
-from tidytill.plans.incremental.order_tables import FirstOrders, LatestOrders
+from tidytill.plans.incremental.order_tables import FirstOrders, LatestOrders, StandingOrders
 from tidytill.plans.incremental.totals import StoredTotals, restatement, revenue_tally
+from tidytill.sources.job_folder import JobFolder
 from tidytill.sources.orders import read_clean_orders
-from tidytill.sources.tables import load_vocabulary, read_table
+from tidytill.sources.tables import load_vocabulary, read_table, write_table
 
 
 def run_monthly_loads(
@@ -29,6 +31,30 @@ def run_merge(spark: SparkSession, history_path: str, feed_path: str, table_dir:
     return orders.read()
 
 
+def run_publish(spark: SparkSession, table_dir: str, output_dir: str) -> DataFrame:
+    """Write the current rows of a merged table to ``orders.parquet``, for any Parquet reader."""
+    with JobFolder(spark, "publish", output_dir, [table_dir]).writing() as output:
+        return write_table(LatestOrders(spark, table_dir).read(), output / "orders.parquet")
+
+
+def run_cancellations(
+    spark: SparkSession, history_path: str, feed_path: str, table_dir: str
+) -> DataFrame:
+    """Apply a feed of versions and cancellations to stored orders and their monthly totals."""
+    feed = read_table(spark, feed_path, schema.ORDER_UPDATES)
+    return apply_cancellations(read_clean_orders(spark, history_path), feed, table_dir)
+
+
+def apply_cancellations(history: DataFrame, feed: DataFrame, table_dir: str) -> DataFrame:
+    """Update ``StandingOrders`` and return each order that is left, with its month's totals."""
+    orders = StandingOrders(history.sparkSession, table_dir)
+    orders.start_from(history)
+    orders.apply(feed)
+    return lookup_join(orders.read(), orders.monthly_totals(), ["order_month"], "order_id").select(
+        *schema.CLEAN_COLUMNS, "update_id", "month_orders", "month_revenue"
+    )
+
+
 def run_append(spark: SparkSession, history_path: str, feed_path: str, table_dir: str) -> DataFrame:
     """Append a feed's unknown orders to a table that starts from the history."""
     orders = FirstOrders(spark, table_dir)

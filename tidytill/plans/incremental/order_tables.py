@@ -1,10 +1,14 @@
 """Stored tables of cleaned orders that start from a history and take in a change feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidytill import schema
+from tidytill.functions.money import from_cents
+from tidytill.plans.incremental.totals import StoredTotals, revenue_tally
 from tidytill.plans.incremental.versions import (
     VERSION,
     first_unknown_versions,
@@ -58,3 +62,32 @@ class FirstOrders:
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+class StandingOrders:
+    """The orders that are not cancelled, in their latest version, and their monthly totals.
+
+    In a feed, a cancellation is a version that holds nothing but its order id. It is remembered
+    like any other, so a newer version revives the order and an older one that comes late does not.
+    Orders and totals change in the same commit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        whole_orders = replace(revenue_tally("order_month"), reads=schema.CLEAN_COLUMNS[1:])
+        self._stored = StoredTotals(spark, path, whole_orders)
+
+    def start_from(self, history: DataFrame) -> None:
+        """Store the history and its totals, unless the tables have been started before."""
+        self._stored.start_from(history)
+
+    def apply(self, feed: DataFrame) -> None:
+        """Take in versions and cancellations, in any order and however often."""
+        self._stored.apply(feed)
+
+    def read(self) -> DataFrame:
+        return self._stored.counted_versions().where("order_month IS NOT NULL")
+
+    def monthly_totals(self) -> DataFrame:
+        """``month_orders`` and ``month_revenue`` of each ``order_month``."""
+        totals = self._stored.read().select("order_month", "order_count", from_cents("cents"))
+        return totals.toDF("order_month", "month_orders", "month_revenue")

@@ -42,7 +42,8 @@ class StoredTotals:
 
     Beside the totals lies a ledger of the version of each order that they count. A batch writes
     its totals first and its ledger last, and the totals count only once the ledger is there. So
-    after a stop at any point, the batch is either complete or simply done again.
+    after a stop at any point, the batch is either complete or simply done again. The ledger is
+    sorted by order id, so that a small batch reads only the parts of it that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, tally: Tally):
@@ -51,7 +52,7 @@ class StoredTotals:
         entries = schema.columns_of(schema.ORDER_UPDATES, *self.feed_columns)
         self._ledger = KeyedTable(spark, f"{path}/ledger", entries, key="order_id")
         no_totals = self._add_up(self._terms(self._ledger.read_batches([]), sign=1))
-        self._totals = BatchTable(spark, f"{path}/totals", no_totals.schema)
+        self._totals = BatchTable(spark, f"{path}/_totals", no_totals.schema)
 
     def start_from(self, history: DataFrame) -> None:
         """Count the history as batch 0, unless the totals have been started before."""
@@ -61,7 +62,7 @@ class StoredTotals:
     def apply(self, feed: DataFrame, batch: int | None = None) -> None:
         """Count a feed as the given batch, or as the next. A finished batch is left as it is."""
         batch = self._ledger.next_batch() if batch is None else batch
-        if batch in self._ledger.batches():
+        if batch < self._ledger.next_batch():
             return
         counted = self._ledger.read_with_replaced()
         changes = checkpoint(newer_versions(feed.select(*self.feed_columns), counted))
@@ -74,6 +75,10 @@ class StoredTotals:
         batches = self._ledger.batches()[-1:] if batch is None else [batch]
         return self._totals.read_batches(batches).drop("batch")
 
+    def counted_versions(self) -> DataFrame:
+        """The latest version of each order, with the columns that the tally reads."""
+        return self._ledger.read()
+
     def _terms(self, orders: DataFrame, sign: int) -> DataFrame:
         return self._tally.terms(orders).selectExpr(
             *self._tally.groups,
@@ -87,7 +92,8 @@ class StoredTotals:
 
     def _commit(self, batch: int, entries: DataFrame, terms: DataFrame) -> None:
         self._totals.replace(self._add_up(terms), batch)
-        self._ledger.append(entries, batch)
+        entries = entries.select(*self.feed_columns).repartitionByRange("order_id")
+        self._ledger.append(entries.sortWithinPartitions("order_id"), batch)
 
 
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from tidytill.schema import CLEAN_COLUMNS
 
 VERSION = ("updated_at", "update_id")
 
+# Up to this many ids are handed to the file scan one by one; of more, only the least and greatest.
+_MAX_LISTED_IDS = 1000
+
 
 def without_version(orders: DataFrame) -> DataFrame:
     """Orders that did not come from the feed. Their null version is older than any other."""
@@ -59,9 +62,19 @@ def corrected_columns(feed: DataFrame, history: DataFrame) -> DataFrame:
 def _with_stored_rows(versions: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The versions, computed once, and the stored rows that may belong to their orders.
 
-    While the feed's ids fit in a broadcast, the stored table is scanned but never shuffled.
+    The feed's ids reach the file scan, so of a table that is sorted by order id, only the pages
+    that hold them are read. While they fit in a broadcast, the stored table is never shuffled.
     """
-    versions, ids = checkpoint_with(versions, size=size_in_bytes(versions.select("order_id")))
+    versions, ids = checkpoint_with(
+        versions,
+        size=size_in_bytes(versions.select("order_id")),
+        orders=F.count("*"),
+        ends=F.array(F.min("order_id"), F.max("order_id")),
+    )
+    if ids.orders <= _MAX_LISTED_IDS:
+        listed = [row.order_id for row in versions.select("order_id").collect()]
+        return versions, stored.where(F.col("order_id").isin(listed))
+    stored = stored.where(F.col("order_id").between(*ids.ends))
     if fits_broadcast(versions.sparkSession, ids["size"]):
         stored = stored.join(F.broadcast(versions.select("order_id")), "order_id", "left_semi")
     return versions, stored

@@ -6,15 +6,19 @@ adding a batch never rewrites what is already stored. A table has one writer at
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidytill.operators.dedup import keep_first
-from tidytill.runtime.filesystem import MARK_SUCCESS, Location
+from tidytill.runtime.filesystem import MARK_SUCCESS, Location, OwnFolder
 
-_BATCH, _SNAPSHOT = "batch", "snapshot"
+_BATCH = "batch"
+
+# The first and the last batch whose rows one folder holds.
+_Run = tuple[int, int]
 
 
 class BatchTable:
@@ -24,10 +28,20 @@ class BatchTable:
         self._spark = spark
         self._location = Location(spark, path)
         self._schema = schema
+        self._listed: list[int] = []
 
     def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return self._numbers(self._location, _BATCH)
+        """The numbers of the finished batches, ascending.
+
+        The folder is listed once. After that only its end is looked at, so a long-running job's
+        batch costs the same however many came before.
+        """
+        if not (self._listed and self._folder(self._listed[-1]).is_committed()):
+            names = (name.partition("=") for name in self._location.committed_children())
+            self._listed = sorted(int(number) for kind, _, number in names if kind == _BATCH)
+        while self._listed and self._folder(self._listed[-1] + 1).is_committed():
+            self._listed.append(self._listed[-1] + 1)
+        return list(self._listed)
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -61,56 +75,103 @@ class BatchTable:
     def _folder(self, batch: int) -> Location:
         return self._location / f"{_BATCH}={batch}"
 
-    @staticmethod
-    def _numbers(folder: Location, kind: str) -> list[int]:
-        names = (name.partition("=") for name in folder.committed_children())
-        return sorted(int(number) for prefix, _, number in names if prefix == kind)
-
 
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a later batch replaces the rows of earlier ones.
 
-    A batch holds each key at most once. After ``snapshot_every`` batches the current rows are
-    written out in full, and reads start from there; the folders before a snapshot may be archived.
+    A batch holds each key at most once. Batches lie in ``<path>/_changes``, where a plain Parquet
+    reader does not mistake replaced rows for current ones.
+
+    When a read would take over ``max_folders`` folders, the newest are merged into one, sorted by
+    key. An older folder is merged along only if it is no larger than all newer ones together, so
+    small batches never rewrite a large table. Folders that this object wrote itself are removed at
+    the merge after the one that replaced them; ``replaced_folders`` lists any others.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, snapshot_every: int = 32
+        self, spark: SparkSession, path: str, schema: StructType, key: str, max_folders: int = 16
     ):
-        super().__init__(spark, path, schema)
-        self._key = key
-        self._snapshot_every = snapshot_every
-        self._snapshots = self._location / "_snapshots"
+        super().__init__(spark, f"{path}/_changes", schema)
+        self._key, self._max_folders = key, max_folders
+        self._merged = Location(spark, path) / "_merged"
+        self._size = cache(lambda run: self._run_folder(run).size())
+        self._runs: list[_Run] = []
+        self._written: dict[_Run, OwnFolder | None] = {}
+
+    def append(self, df: DataFrame, batch: int | None = None) -> None:
+        if batch is None or batch >= self.next_batch():
+            super().append(df, batch)
 
     def replace(self, df: DataFrame, batch: int) -> None:
+        # Only earlier batches are merged, because the last one may yet be written again.
+        earlier = [run for run in self._live_runs() if run[1] < batch]
+        if len(earlier) >= self._max_folders:
+            self._merge_newest(earlier)
+        self._written.setdefault((batch, batch), self._folder(batch).claim())
         super().replace(df, batch)
-        _, changes = self._base_and_changes()
-        if len(changes) >= self._snapshot_every:
-            self._write(self.read(), self._snapshot(changes[-1]))
 
     def read(self) -> DataFrame:
-        """The current row of every key. Only the changed keys are ranked."""
-        base, changes = self._base_and_changes()
-        if not changes:
+        """The current row of every key. Only the keys that changed lately are ranked."""
+        runs = self._live_runs()
+        base = self._scan(runs[:1])
+        if len(runs) < 2:
             return base
-        changed = self.read_batches(changes)
-        changed_keys = changed.select(F.col(self._key).alias("_changed"))
+        changed_keys = self._scan(runs[1:]).select(F.col(self._key).alias("_changed"))
         unchanged = base.join(changed_keys, F.col(self._key).eqNullSafe(F.col("_changed")), "anti")
-        latest = keep_first(changed, [self._key], [F.desc(_BATCH)])
-        return unchanged.unionByName(latest.drop(_BATCH))
+        return unchanged.unionByName(self._latest(runs[1:]))
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows among some that they replaced. Unlike ``read``, this is a plain scan."""
-        base, changes = self._base_and_changes()
-        return base.union(self.read_batches(changes).drop(_BATCH))
-
-    def _base_and_changes(self) -> tuple[DataFrame, list[int]]:
-        """The last snapshot, or else the first batch, and the numbers of the batches after it."""
-        batches, reader = self.batches(), self._spark.read.schema(self._schema)
-        if snapshots := self._numbers(self._snapshots, _SNAPSHOT):
-            later = [batch for batch in batches if batch > snapshots[-1]]
-            return reader.parquet(self._snapshot(snapshots[-1]).path), later
-        return reader.parquet(*(self._folder(first).path for first in batches[:1])), batches[1:]
-
-    def _snapshot(self, batch: int) -> Location:
-        return self._snapshots / f"{_SNAPSHOT}={batch}"
+        return self._scan(self._live_runs())
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that no read needs any more, and that may be archived."""
+        stored = [(batch, batch) for batch in self.batches()] + self._merged_runs()
+        return [self._run_folder(run).path for run in sorted(set(stored) - set(self._live_runs()))]
+
+    def _live_runs(self) -> list[_Run]:
+        """The fewest folders that hold all batches, oldest first."""
+        batches = self.batches()
+        if not self._runs or self._runs[-1][1] != max(batches, default=-1):
+            runs, covered = [], -1
+            stored = [(batch, batch) for batch in batches] + self._merged_runs()
+            for first, last in sorted(stored, key=lambda run: (run[0], -run[1])):
+                if first > covered:
+                    runs.append((first, last))
+                    covered = last
+            self._runs = runs
+        return self._runs
+
+    def _merged_runs(self) -> list[_Run]:
+        return [tuple(map(int, name.split("-"))) for name in self._merged.committed_children()]
+
+    def _merge_newest(self, runs: list[_Run]) -> None:
+        for run in set(self._written).difference(self._live_runs()):
+            if run[1] <= runs[-1][1] and (folder := self._written.pop(run)):
+                folder.remove()
+                self._listed = [batch for batch in self._listed if (batch, batch) != run]
+
+        count = 2
+        while count < len(runs) and self._size(runs[-count - 1]) <= sum(
+            map(self._size, runs[-count:])
+        ):
+            count += 1
+        merged = runs[-count][0], runs[-1][1]
+        self._written[merged] = self._run_folder(merged).claim()
+        # Ranking by key after this partitioning needs no further shuffle, and leaves rows sorted.
+        self._write(self._latest(runs[-count:], by_range=True), self._run_folder(merged))
+        self._runs = []
+
+    def _latest(self, runs: Sequence[_Run], by_range: bool = False) -> DataFrame:
+        last_batch = F.regexp_extract("_metadata.file_path", "([0-9]+)/[^/]*$", 1).cast("bigint")
+        rows = self._scan(runs).withColumn(_BATCH, last_batch)
+        rows = rows.repartitionByRange(self._key) if by_range else rows
+        return keep_first(rows, [self._key], [F.desc(_BATCH)]).drop(_BATCH)
+
+    def _scan(self, runs: Sequence[_Run]) -> DataFrame:
+        paths = (self._run_folder(run).path for run in runs)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _run_folder(self, run: _Run) -> Location:
+        first, last = run
+        return self._folder(last) if first == last else self._merged / f"{first}-{last}"

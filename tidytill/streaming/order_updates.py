@@ -10,6 +10,7 @@ from tidytill.functions.numbers import percent
 from tidytill.operators.outliers import iqr_fences
 from tidytill.plans.incremental.totals import StoredTotals, Tally, revenue_tally
 from tidytill.sources.batch_table import BatchTable
+from tidytill.sources.tables import write_table
 from tidytill.streaming.base import StreamJob
 
 WINDOW_DAYS = 7
@@ -18,7 +19,8 @@ WINDOW_DAYS = 7
 class _LiveTotals(StreamJob):
     """Totals in which a correction takes back its order's earlier version.
 
-    Spark's streaming aggregates can only add, so the totals are kept by ``StoredTotals``.
+    Spark's streaming aggregates can only add, so the totals are kept by ``StoredTotals``. After
+    every batch, the ``result`` is also written to ``totals.parquet`` for any Parquet reader.
     """
 
     source_schema = schema.ORDER_UPDATES
@@ -32,6 +34,7 @@ class _LiveTotals(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self._totals.apply(rows, batch)
+        write_table(self.result(), self._path("totals.parquet"))
 
 
 class LiveRevenue(_LiveTotals):

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidytill import schema
 from tidytill.operators.impute import Imputer
 from tidytill.plans.cleaning.filling import BY_CUSTOMER, BY_PRODUCT, OVERALL
-from tidytill.plans.cleaning.parsing import as_written, is_usable, parse_fields
+from tidytill.plans.cleaning.parsing import REASON_IF_NULL, as_written, is_usable, parse_fields
 from tidytill.rules import Spellings
 from tidytill.runtime.parallelism import leaves_cores_idle, on_all_cores
 from tidytill.sources.batch_table import BatchTable, KeyedTable
@@ -39,22 +39,29 @@ class _ParsingStream(StreamJob):
 
 
 class StandardizedOrders(_ParsingStream):
-    """Parses each record into ``accepted``, or into ``quarantine`` if it lacks an id or a date."""
+    """Parses each record into ``accepted``, or into ``quarantine`` if it lacks an id or a date.
+
+    The quarantine also holds the ``reason``, and the record as it was received, in ``raw``.
+    """
 
     def __init__(
         self, spark: SparkSession, source_path: str, output_dir: str, spellings: Spellings
     ):
         super().__init__(spark, source_path, output_dir, spellings)
         self._accepted = BatchTable(spark, self._path("accepted"), schema.PARSED_ORDERS)
-        self._quarantine = BatchTable(spark, self._path("quarantine"), schema.PARSED_ORDERS)
+        rejected = StructType(list(schema.PARSED_ORDERS)).add("reason", "string")
+        self._quarantine = BatchTable(
+            spark, self._path("quarantine"), rejected.add("raw", schema.RAW_ORDERS)
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self._parse(stream.drop("received_at"), schema.ORDER_FIELDS)
+        return self._parse(stream.withColumn("raw", F.struct("*")), schema.ORDER_FIELDS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        reason = F.coalesce(*(F.when(F.isnull(name), why) for name, why in REASON_IF_NULL.items()))
         with cached(rows):
             self._accepted.append(rows.where(is_usable()), batch)
-            self._quarantine.append(rows.where(~is_usable()), batch)
+            self._quarantine.append(rows.where(~is_usable()).withColumn("reason", reason), batch)
 
     def result(self) -> DataFrame:
         accepted, quarantined = (
