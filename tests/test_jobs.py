@@ -49,7 +49,7 @@ def reports(spark, tmp_path_factory) -> Path:
 
 def test_cleaning_writes_sorted_orders_and_its_audit(reports):
     orders = read_csv_folder(reports / "cleaning/orders_csv")
-    assert list(orders[0]) == [*schema.CLEAN_COLUMNS, "gift.note"]
+    assert list(orders[0]) == [*schema.CLEAN_COLUMNS, "gift.note", "net_amount_"]
     assert [order["order_id"] for order in orders] == ["O5", "O4", "O3", "O2", "O1", "O9"]
     assert [orders[-1][name] for name in ("order_date", "state", "net_amount", "gift.note")] == [
         "2024-04-01 08:15:00",
@@ -142,18 +142,71 @@ def test_export_files_are_cleaned_in_file_order_with_their_unknown_columns(spark
 
 
 def test_unknown_columns_pass_through_whatever_they_are_called(spark, tmp_path):
-    others = {"channel_source": "", "extra_fields": "plain text", "count": "7"}
-    rows = [raw_order(1, **others), raw_order(2, channel=None, **others)]
-    raw = write_csv(tmp_path / "raw.csv", rows, [*schema.ORDER_FIELDS, *others])
-    run_cleaning(spark, raw, str(tmp_path / "out"))
+    same = ["channel_source", "extra_fields", "count", "received_at", "_place", "_fill_channel"]
+    same += ["a`b", "note", *(f"c{number}" for number in range(250))]
+    clashing = ["note", "Net_Amount", "order_id", "CITY", "seq", ""]
+    with (tmp_path / "raw.csv").open("w", newline="") as file:
+        writer, cells = csv.writer(file), [f" {n}\r" for n in range(len(same + clashing))]
+        writer.writerow([*schema.ORDER_FIELDS, *same, *clashing])
+        for row in (raw_order(1), raw_order(2, channel=None)):
+            writer.writerow([*(row[name] for name in schema.ORDER_FIELDS), *cells])
+    run_cleaning(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"))
+
+    expected = list(zip([*same, *(f"{name}_" for name in clashing)], cells, strict=True))
     orders = read_csv_folder(tmp_path / "out/orders_csv")
-    assert [{name: order[name] for name in others} for order in orders] == [others, others]
+    assert [list(order.items())[len(schema.CLEAN_COLUMNS) :] for order in orders] == [expected] * 2
+
+
+def test_further_date_layouts_save_orders_that_the_usual_ones_lose(spark, tmp_path):
+    dates = ["04/03/2024 10:15", "2024-03-04 10:15:07.25", "04/03/2024"]
+    rows = [raw_order(number, order_date=date) for number, date in enumerate(dates)]
+    raw, out = write_csv(tmp_path / "raw.csv", rows, schema.ORDER_FIELDS), tmp_path / "out"
+    assert run_cleaning(spark, raw, str(out)).count() == 1
+
+    main(
+        [
+            "clean",
+            raw,
+            str(out),
+            "--resume",
+            "--date-layouts",
+            "d/M/yyyy H:mm",
+            "yyyy-M-d H:mm:ss.SSS",
+        ]
+    )
+    times = [order["order_date"][11:] for order in read_csv_folder(out / "orders_csv")]
+    assert times == ["00:00:00", "10:15:00", "10:15:07.25"]
+    with pytest.raises(InputError, match="Not a date layout: dd/MM/yy"):
+        run_cleaning(spark, raw, str(out), date_layouts=["dd/MM/yy"])
+
+
+def test_an_edit_of_the_same_length_inside_a_folder_redoes_all_jobs(spark, tmp_path):
+    def revenue_at(price: str) -> float:
+        write_csv(tmp_path / "in/a.csv", [raw_order(1, unit_price=price)], schema.ORDER_FIELDS)
+        return run_all(spark, str(tmp_path / "in"), str(tmp_path / "out")).first().total_revenue
+
+    assert (revenue_at("1000"), revenue_at("9000")) == (900, 8100)
+    assert read_csv_folder(tmp_path / "out/dashboard/scatter_csv")[0]["net_amount"] == "8100.0"
+
+
+def test_a_strict_check_names_the_first_refused_file(spark, tmp_path, capsys):
+    write_csv(tmp_path / "in/a.csv", RAW, schema.ORDER_FIELDS)
+    write_csv(tmp_path / "in/b.csv", RAW, schema.ORDER_FIELDS[:-1])
+    (tmp_path / "in/c empty%.csv").touch()
+    for fault in ("b.csv lacks the columns returned", "a.csv is broken at line 11"):
+        with pytest.raises(SystemExit):
+            main(["check-exports", str(tmp_path / "in"), str(tmp_path / "out"), "--strict"])
+        assert fault in capsys.readouterr().err
+        verdicts = spark.read.parquet(str(tmp_path / "out/verdicts.parquet")).orderBy("file_id")
+        assert [row.status for row in verdicts.collect()][1:] == ["missing_columns", "bad_header"]
+        with (tmp_path / "in/a.csv").open("a") as file:
+            file.write('cut "short\n')
 
 
 def test_a_restart_redoes_only_what_is_unfinished_or_stale(spark, tmp_path, monkeypatch):
     raw, out = write_rows(tmp_path / "raw.parquet", "raw_orders", RAW), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(analysis, "describe", lambda *_: 1 / 0)
+        patch.setattr(analysis, "descriptive_statistics", lambda *_: 1 / 0)
         run_all(spark, raw, str(out))
     stopped = written_at(out)
 
@@ -166,6 +219,9 @@ def test_a_restart_redoes_only_what_is_unfinished_or_stale(spark, tmp_path, monk
     assert rows_of(run_all(spark, raw, str(out))) == [summary]
     assert written_at(out) == finished
 
+    run_all(spark, raw, str(out), force=True)
+    assert all(time > finished[job] for job, time in written_at(out).items())
+
     write_rows(tmp_path / "raw.parquet", "raw_orders", RAW[:2])
     assert run_all(spark, raw, str(out)).first().row_count == 2
     assert len(read_csv_folder(out / "cleaning/orders_csv")) == 2

@@ -1,7 +1,8 @@
 """Histograms and density curves of amounts of money.
 
 Bin edges are exact fractions and amounts are binned as whole cents, so an amount that lies on an
-edge always lands in the upper bin.
+edge always lands in the upper bin. Throughout, ``weight`` names a column of counts for rows that
+stand for several equal amounts.
 """
 
 import math
@@ -33,13 +34,19 @@ class Extent:
     deviation: float | None
 
     @classmethod
-    def of(cls, df: DataFrame, amount: str) -> "Extent":
-        cents = to_cents(amount)
-        size, low, high, deviation = df.agg(
-            F.count(amount), F.min(cents), F.max(cents), F.stddev_samp(amount)
-        ).first()
+    def of(cls, df: DataFrame, amount: str, weight: str | None = None) -> "Extent":
+        cents, rows = to_cents(amount), _rows(weight)
+        weighted = cents.cast("decimal(38)") * rows
+        size, total, squares, low, high = (
+            df.dropna(subset=amount)
+            .agg(F.sum(rows), F.sum(weighted), F.sum(weighted * cents), F.min(cents), F.max(cents))
+            .first()
+        )
         low, high = (Fraction(end or 0, CENTS_PER_UNIT) for end in (low, high))
-        return cls(size, low, high, deviation)
+        if (size or 0) < 2:
+            return cls(size or 0, low, high, None)
+        variance = Fraction(size * int(squares) - int(total) ** 2, size * (size - 1))
+        return cls(size, low, high, math.sqrt(variance) / CENTS_PER_UNIT)
 
 
 @dataclass(frozen=True)
@@ -79,9 +86,9 @@ class Bins:
         return F.when(number == self.count, self.count - 1).otherwise(number).cast("int")
 
 
-def histogram(df: DataFrame, amount: str, bins: Bins) -> DataFrame:
+def histogram(df: DataFrame, amount: str, bins: Bins, weight: str | None = None) -> DataFrame:
     """``bin``, ``bin_low``, ``bin_high`` and ``count`` of every bin, empty ones included."""
-    found = df.dropna(subset=amount).select(bins.index(amount), F.lit(1))
+    found = df.dropna(subset=amount).select(bins.index(amount), _rows(weight))
     edges = constant(bins.edges, "array<double>")
     return _sum_per_slot(found, bins.count, "bin", "count").select(
         "bin",
@@ -91,7 +98,9 @@ def histogram(df: DataFrame, amount: str, bins: Bins) -> DataFrame:
     )
 
 
-def kernel_density(df: DataFrame, amount: str, extent: Extent, points: int) -> DataFrame:
+def kernel_density(
+    df: DataFrame, amount: str, extent: Extent, points: int, weight: str | None = None
+) -> DataFrame:
     """The Gaussian kernel ``density`` at each ``point`` and ``x`` of an even grid over the extent.
 
     The bandwidth follows Scott's rule. There are no rows for fewer than two distinct amounts.
@@ -113,7 +122,7 @@ def kernel_density(df: DataFrame, amount: str, extent: Extent, points: int) -> D
     kernels = (
         df.dropna(subset=amount)
         .groupBy(amount)
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.sum(_rows(weight)).alias("_rows"))
         .withColumn("point", F.explode(within_reach))
         .select("point", F.col("_rows") * F.exp(z * z * -0.5))
     )
@@ -125,6 +134,10 @@ def kernel_density(df: DataFrame, amount: str, extent: Extent, points: int) -> D
     )
 
 
+def _rows(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1)
+
+
 def _sum_per_slot(terms: DataFrame, slots: int, slot: str, total: str) -> DataFrame:
     """Sum a table of (slot, term), with a row for every slot from 0 even if it has no terms."""
     zeros = terms.sparkSession.range(slots, numPartitions=1).selectExpr("int(id)", "0")

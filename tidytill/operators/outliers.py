@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.functions.money import from_cents, to_cents
+from tidytill.functions.money import CENTS_PER_UNIT, from_cents, to_cents
 from tidytill.operators.joins import SideTable
 from tidytill.operators.quantiles import exact_quantiles
 from tidytill.operators.ranking import running_totals
@@ -27,12 +27,25 @@ def upper_fence(q1: Column, q3: Column) -> Column:
 def iqr_fences(df: DataFrame, amount: str, by: Sequence[str] = ()) -> DataFrame:
     """Exact ``q1``, ``median``, ``q3``, ``iqr`` and ``upper_fence`` of each group with values."""
     cents = df.select(*by, to_cents(amount).alias("cents"))
-    q1, median, q3 = (F.col("values")[index] for index in range(3))
-    figures = {"q1": q1, "median": median, "q3": q3, "iqr": q3 - q1}
-    figures["upper_fence"] = upper_fence(q1, q3)
-    return exact_quantiles(cents, ["cents"], [0.25, 0.5, 0.75], by).select(
-        *by, *(from_cents(figure).alias(name) for name, figure in figures.items())
-    )
+    figures = _fence_figures(*(F.col("values")[index] for index in range(3)))
+    return exact_quantiles(cents, ["cents"], [0.25, 0.5, 0.75], by).select(*by, *figures.values())
+
+
+def fence_of_quartiles(*quartiles: float | None) -> dict[str, Column]:
+    """``overall_fence`` from three known quartiles of whole cents, which lie on quarter cents."""
+    in_cents = (F.lit(amount).cast("double") * CENTS_PER_UNIT for amount in quartiles)
+    return _fence_figures(*(F.rint(4 * cents) / 4 for cents in in_cents))
+
+
+def _fence_figures(q1: Column, median: Column, q3: Column) -> dict[str, Column]:
+    cents = {
+        "q1": q1,
+        "median": median,
+        "q3": q3,
+        "iqr": q3 - q1,
+        "upper_fence": upper_fence(q1, q3),
+    }
+    return {name: from_cents(figure).alias(name) for name, figure in cents.items()}
 
 
 def overall_fence(df: DataFrame, amount: str) -> dict[str, Column]:

@@ -9,11 +9,12 @@ cells per group, however many rows or distinct values the group has.
 Columns of small whole numbers or tenths take one pass, and amounts of money take two.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidytill.functions.literals import constant
 from tidytill.operators.joins import SideTable, size_in_bytes
 from tidytill.runtime.workspace import checkpoint_with
 
@@ -67,39 +68,41 @@ def order_statistics(
     that are null or not finite are skipped. Returns one row per group and column that has values:
     the ``by`` columns, ``column_name``, ``value_count`` and ``values``, one per rank.
     """
-    keys = [*by, "column_name"]
+    keys = [*by, "_column"]
     wanted = F.array(*ranks(F.col("value_count")))
-    cells = _holding(wanted, _coarse_cells(_stack(df, columns, by, weight), keys))
+    cells = _holding(wanted, _coarse_cells(_stack(df, dict(enumerate(columns)), by, weight), keys))
     while True:
         cells, found = checkpoint_with(
             cells,
             size=size_in_bytes(cells),
             fullest=F.expr(f"max(_rows) FILTER (WHERE {_IS_OPEN})"),
-            open_columns=F.expr(f"collect_set(column_name) FILTER (WHERE {_IS_OPEN})"),
+            open_columns=F.expr(f"collect_set(_column) FILTER (WHERE {_IS_OPEN})"),
         )
         if not found.open_columns:
             break
-        values = _stack(df, sorted(found.open_columns), by, weight)
+        values = _stack(df, {n: columns[n] for n in sorted(found.open_columns)}, by, weight)
         open_cells = SideTable(cells.where(_IS_OPEN), keys, found.size)
         finer = _holding(wanted, _split_cells(values, open_cells, max_cells))
         cells = cells.where(f"NOT ({_IS_OPEN})").unionByName(finer)
         if found.fullest <= max_cells:
             # Every open cell was split into single values, so there is nothing left to check.
             break
-    return _read_ranks(wanted, cells, keys)
+    name = constant(columns, "array<string>")[F.col("_column")].alias("column_name")
+    return _read_ranks(wanted, cells, keys).select(*by, name, "value_count", "values")
 
 
 def _stack(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], weight: str | None
+    df: DataFrame, columns: Mapping[int, str], by: Sequence[str], weight: str | None
 ) -> DataFrame:
-    """All columns below one another, so that they share every pass."""
+    """All columns below one another, under their numbers, so that they share every pass."""
     return (
         df.selectExpr(
             *(f"`{key}`" for key in by),
             f"`{weight}` AS _weight" if weight else "1L AS _weight",
-            *(f"double(`{name}`) AS `{name}`" for name in columns),
+            *(f"double(`{name}`) AS `{number}`" for number, name in columns.items()),
         )
-        .unpivot([*by, "_weight"], list(columns), "column_name", "_value")
+        .unpivot([*by, "_weight"], list(map(str, columns)), "_column", "_value")
+        .withColumn("_column", F.col("_column").cast("int"))
         .dropna()
         .where("abs(_value) < double('inf')")
     )

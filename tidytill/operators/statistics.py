@@ -1,13 +1,13 @@
 """Descriptive statistics and correlations of numeric columns."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tidytill.functions.aggregates import correlation
-from tidytill.functions.literals import small_table
+from tidytill.functions.literals import quoted, small_table
 from tidytill.functions.numbers import round_half_even
 from tidytill.operators.profile import summarize_each
 from tidytill.operators.quantiles import exact_quantiles
@@ -17,9 +17,23 @@ _MOMENTS = {"count": "count", "mean": "avg", "std": "stddev_samp", "min": "min",
 _QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
 _STATISTICS = ("count", "mean", "std", "min", *_QUARTILES, "max")
 
+# Unrounded figures by row label and column.
+Matrix = dict[str, dict[str, float | None]]
+
 
 def describe(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles: one row per ``statistic``."""
+    """The ``descriptive_statistics`` as one row per ``statistic``."""
+    cells = descriptive_statistics(df, columns)
+    return labelled_matrix(df.sparkSession, "statistic", cells, columns, decimals)
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
+    """The ``correlations`` as one row per ``measure``."""
+    return labelled_matrix(df.sparkSession, "measure", correlations(df, columns), columns, decimals)
+
+
+def descriptive_statistics(df: DataFrame, columns: Sequence[str]) -> Matrix:
+    """Count, mean, sample deviation, extremes and exact quartiles of each column."""
 
     def moments(name: str) -> list[str]:
         return [f"double({function}(`{name}`)) AS {label}" for label, function in _MOMENTS.items()]
@@ -34,35 +48,60 @@ def describe(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFr
         cells[label] = {row["column_name"]: row[label] for row in moment_rows}
     for index, label in enumerate(_QUARTILES):
         cells[label] = {row["column_name"]: row["values"][index] for row in quartile_rows}
-    return _labelled_matrix(df.sparkSession, "statistic", cells, columns, decimals)
+    return cells
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
-    """Pearson correlations in one pass: one row per ``measure``, null for a constant column.
+def correlations(
+    df: DataFrame, columns: Sequence[str], means: Mapping[str, float | None] | None = None
+) -> Matrix:
+    """Pearson correlations over the rows that have both values; null for a constant column.
 
-    Each pair of columns is taken over the rows that have both values.
+    One pass adds up values and products, for each pattern of nulls that occurs. Values are first
+    shifted by their ``means``, so that nothing cancels; unless given, those take a pass before.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    stacked = ", ".join(f"{i}, double(`{x}`), double(`{y}`)" for i, (x, y) in enumerate(pairs))
-    coefficients = (
-        df.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
-        .groupBy("pair")
-        .agg(correlation("x", "y"))
+    if means is None:
+        means = df.agg(*(F.avg(quoted(name)).alias(name) for name in columns)).first().asDict()
+    numbers = range(len(columns))
+    pairs = list(combinations_with_replacement(numbers, 2))
+    shifted = (F.col(quoted(name)).cast("double") - (means[name] or 0.0) for name in columns)
+    patterns = (
+        df.select(*shifted)
+        .toDF(*(f"x{i}" for i in numbers))
+        .groupBy(*(F.isnull(f"x{i}") for i in numbers))
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.expr(f"{f}(x{i}) AS {f}_{i}") for i in numbers for f in ("sum", "min", "max")),
+            *(F.expr(f"sum(x{i} * x{j}) AS sum_{i}_{j}") for i, j in pairs),
+        )
+        .collect()
     )
     cells = {name: {} for name in columns}
-    for pair, coefficient in coefficients.collect():
-        x, y = pairs[pair]
-        cells[x][y] = cells[y][x] = coefficient
-    return _labelled_matrix(df.sparkSession, "measure", cells, columns, decimals)
-
-
-def _labelled_matrix(
-    spark: SparkSession,
-    label: str,
-    cells: dict[str, dict[str, float | None]],
-    columns: Sequence[str],
-    decimals: int,
+    for i, j in pairs:
+        having_both = [row for row in patterns if row[f"sum_{i}_{j}"] is not None]
+        cells[columns[i]][columns[j]] = cells[columns[j]][columns[i]] = _pearson(having_both, i, j)
+    return cells
+
+
+def _pearson(patterns: Sequence[Row], x: int, y: int) -> float | None:
+    def total(name: str) -> float:
+        return math.fsum(row[name] for row in patterns)
+
+    def varies(i: int) -> bool:
+        return min(row[f"min_{i}"] for row in patterns) < max(row[f"max_{i}"] for row in patterns)
+
+    def comoment(i: int, j: int) -> float:
+        return total(f"sum_{i}_{j}") - total(f"sum_{i}") * total(f"sum_{j}") / total("rows")
+
+    if not (patterns and varies(x) and varies(y)):
+        return None
+    spread = comoment(x, x) * comoment(y, y)
+    return comoment(x, y) / math.sqrt(spread) if spread > 0 else None
+
+
+def labelled_matrix(
+    spark: SparkSession, label: str, cells: Matrix, columns: Sequence[str], decimals: int = 2
 ) -> DataFrame:
+    """Rounded figures as a table whose first column, ``label``, names the rows."""
     rows = [{label: name, **values} for name, values in cells.items()]
     schema = ", ".join([f"{label} string", *(f"`{name}` double" for name in columns)])
     return small_table(spark, rows, schema).withColumns(

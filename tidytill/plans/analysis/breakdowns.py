@@ -1,5 +1,7 @@
 """Orders broken down by their labels. A null label is never a group."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,46 +12,57 @@ from tidytill.operators.cube import cube_with_distinct
 from tidytill.operators.dedup import top_per_key
 from tidytill.operators.ranking import rank_labels
 from tidytill.plans.analysis import metrics
+from tidytill.runtime.workspace import checkpoint
 
 CUBE_DIMENSIONS = ("order_month", "product_category", "city", "channel")
 
 
-def revenue_by_month(orders: DataFrame) -> DataFrame:
+class LabelTotals:
+    """The totals of several labels from one pass. Breakdowns take them in place of orders."""
+
+    def __init__(self, orders: DataFrame, labels: Sequence[str]):
+        per_label = orders.groupingSets([[label] for label in labels], *labels)
+        self.rows = checkpoint(per_label.agg(*_figures()))
+
+
+Orders = DataFrame | LabelTotals
+
+
+def revenue_by_month(orders: Orders) -> DataFrame:
     """Revenue of each month that has orders, oldest first."""
-    return rank_labels(_per_label(orders, "order_month", metrics.revenue()), "order_month")
+    return rank_labels(_totals(orders, "order_month", "revenue"), "order_month")
 
 
-def revenue_by(orders: DataFrame, label: str) -> DataFrame:
+def revenue_by(orders: Orders, label: str) -> DataFrame:
     """Revenue of each value of a label column, largest first."""
-    return _ranked_by("revenue", _per_label(orders, label, metrics.revenue()))
+    return _ranked_by("revenue", _totals(orders, label, "revenue"))
 
 
-def order_shares(orders: DataFrame, label: str) -> DataFrame:
+def order_shares(orders: Orders, label: str) -> DataFrame:
     """Orders per label, most first, with the share rounded for a report and for a pie chart."""
     share = percent("order_count", F.expr("sum(order_count) OVER ()"))
-    shares = _per_label(orders, label, metrics.order_count()).withColumns(
+    shares = _totals(orders, label, "order_count").withColumns(
         {"share_pct": round_half_even(share), "pie_pct": round_half_even(share, decimals=1)}
     )
     return _ranked_by("order_count", shares)
 
 
-def return_rates(orders: DataFrame, label: str) -> DataFrame:
+def return_rates(orders: Orders, label: str) -> DataFrame:
     """The percentage of orders returned per label, worst first."""
-    rate = round_half_even(metrics.return_rate_pct()).alias("return_rate_pct")
-    rates = _per_label(orders, label, metrics.order_count(), metrics.returned_orders(), rate)
+    rates = _totals(orders, label, "order_count", "returned_orders", _rounded("return_rate_pct"))
     return _ranked_by("return_rate_pct", rates)
 
 
-def average_order_values(orders: DataFrame, label: str) -> DataFrame:
+def average_order_values(orders: Orders, label: str) -> DataFrame:
     """The mean net amount per label, highest first."""
-    mean = round_half_even(metrics.average_order_value()).alias("average_order_value")
-    return _ranked_by("average_order_value", _per_label(orders, label, metrics.order_count(), mean))
+    means = _totals(orders, label, "order_count", _rounded("average_order_value"))
+    return _ranked_by("average_order_value", means)
 
 
-def average_ratings(orders: DataFrame, label: str) -> DataFrame:
+def average_ratings(orders: Orders, label: str) -> DataFrame:
     """The mean rating per label, best first."""
-    mean = round_half_even(F.avg("rating")).alias("average_rating")
-    return _ranked_by("average_rating", _per_label(orders, label, metrics.order_count(), mean))
+    means = _totals(orders, label, "order_count", _rounded("average_rating"))
+    return _ranked_by("average_rating", means)
 
 
 def top_products(orders: DataFrame, label: str, count: int) -> DataFrame:
@@ -95,6 +108,28 @@ def cube(orders: DataFrame) -> DataFrame:
     )
 
 
+def _figures() -> list[Column]:
+    return [
+        metrics.order_count(),
+        metrics.returned_orders(),
+        metrics.return_rate_pct(),
+        metrics.revenue(),
+        metrics.average_order_value(),
+        F.avg("rating").alias("average_rating"),
+    ]
+
+
+def _totals(orders: Orders, label: str, *wanted: Column | str) -> DataFrame:
+    """Some of the ``_figures`` per label. From orders, Spark computes only the wanted ones."""
+    if isinstance(orders, LabelTotals):
+        return orders.rows.where(F.isnotnull(label)).select(label, *wanted)
+    return _per_label(orders, label, *_figures()).select(label, *wanted)
+
+
+def _rounded(name: str) -> Column:
+    return round_half_even(F.col(name)).alias(name)
+
+
 def _per_label(orders: DataFrame, label: str, *figures: Column) -> DataFrame:
     return orders.where(F.isnotnull(label)).groupBy(label).agg(*figures)
 

@@ -15,12 +15,18 @@ from typing import Any
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tidytill import schema
-from tidytill.functions.aggregates import correlation
 from tidytill.functions.literals import small_table
 from tidytill.functions.numbers import amount_text, round_half_even
-from tidytill.operators.statistics import correlation_matrix, describe
+from tidytill.operators.outliers import fence_of_quartiles
+from tidytill.operators.statistics import (
+    Matrix,
+    correlations,
+    descriptive_statistics,
+    labelled_matrix,
+)
 from tidytill.plans.analysis import breakdowns, outliers
 from tidytill.runtime.parallelism import concurrently
+from tidytill.runtime.workspace import stage
 from tidytill.sources.csv_files import publish_summary, write_sorted_csv, write_summary_csv
 from tidytill.sources.job_folder import JobFolder
 from tidytill.sources.orders import read_clean_orders
@@ -35,6 +41,7 @@ BREAKDOWNS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
     "channel_return_rate": partial(breakdowns.return_rates, label="channel"),
 }
 
+_LABELS = ("order_month", "product_category", "city", "payment_method", "customer_tier", "channel")
 _SUMMARY_FILE = "summary.json"
 _TOP_LISTS = ("top_categories", "top_cities")
 _TOP_LIST_LENGTH = 5
@@ -78,51 +85,71 @@ def run_analysis(
 
 
 def _analyse(orders: DataFrame, output: JobFolder) -> None:
-    figures, customers, leaders, *_ = concurrently(
+    figures, customers, leaders = concurrently(
         orders.sparkSession,
-        lambda: _publish_outliers(orders, output),
+        lambda: _publish_measures(orders, output),
         orders.select("customer_id").dropna().distinct().count,
-        lambda: _publish_breakdowns(orders, output),
-        lambda: write_summary_csv(describe(orders, schema.MEASURES), output / "statistics_csv"),
-        lambda: write_summary_csv(
-            correlation_matrix(orders, schema.MEASURES), output / "correlations_csv"
-        ),
+        lambda: _publish_breakdowns(breakdowns.LabelTotals(orders, _LABELS), output),
     )
     summary = _summary(figures, customers, leaders)
     output.write_json(_SUMMARY_FILE, summary)
     output.write_report("report.md", "Order analysis", _report(summary, figures))
 
 
-def _publish_outliers(orders: DataFrame, output: JobFolder) -> Row:
+def _publish_measures(orders: DataFrame, output: JobFolder) -> Row:
+    """Write the statistics and what builds on their means and quartiles; return the headlines."""
+    spark = orders.sparkSession
+    statistics = descriptive_statistics(orders, schema.MEASURES)
+
+    def publish(name: str, label: str, cells: Matrix) -> DataFrame:
+        table = labelled_matrix(spark, label, cells, schema.MEASURES)
+        write_summary_csv(table, output / f"{name}_csv")
+        return table
+
+    def discount_correlation() -> float | None:
+        cells = correlations(orders, schema.MEASURES, statistics["mean"])
+        matrix = publish("correlations", "measure", cells)
+        return matrix.where("measure = 'discount_pct'").first().net_amount
+
+    figures, link, _ = concurrently(
+        spark,
+        lambda: _publish_outliers(orders, statistics, output),
+        discount_correlation,
+        lambda: publish("statistics", "statistic", statistics),
+    )
+    return Row(**figures.asDict(), discount_correlation=link)
+
+
+def _publish_outliers(orders: DataFrame, statistics: Matrix, output: JobFolder) -> Row:
     """Write the outliers and return the table-wide figures, which share their fence."""
-    fence = outliers.order_value_fence(orders)
+    fence = fence_of_quartiles(
+        *(statistics[name].get("net_amount") for name in ("25%", "50%", "75%"))
+    )
     median = round_half_even(fence["median"])
     figures = outliers.headline_figures(
-        orders,
-        fence,
-        median.alias("median"),
-        amount_text(median).alias("median_text"),
-        round_half_even(correlation("discount_pct", "net_amount")).alias("discount_correlation"),
-    )
-    listed = outliers.above_fence(orders, fence)
-    row, _ = concurrently(
-        orders.sparkSession,
-        figures.first,
-        lambda: write_sorted_csv(listed, output / "outliers_csv", *outliers.largest_first()),
+        orders, fence, median.alias("median"), amount_text(median).alias("median_text")
     )
-    return row
 
+    def write_list() -> None:
+        # Sorting reads its input twice, so the few large orders are picked out beforehand.
+        listed = stage(outliers.above_fence(orders, fence), "outliers")
+        write_sorted_csv(listed, output / "outliers_csv", *outliers.largest_first())
 
-def _publish_breakdowns(orders: DataFrame, output: JobFolder) -> dict[str, list[Row]]:
+    return concurrently(orders.sparkSession, figures.first, write_list)[0]
+
+
+def _publish_breakdowns(totals: breakdowns.LabelTotals, output: JobFolder) -> dict[str, list[Row]]:
     """Write every breakdown and return its leading rows."""
 
     def publish(name: str) -> list[Row]:
-        table = publish_summary(BREAKDOWNS[name](orders), output / f"{name}_csv", "position")
+        table = publish_summary(BREAKDOWNS[name](totals), output / f"{name}_csv", "position")
         # Months are listed by age, but they lead by revenue.
         order = [table.revenue.desc(), "position"] if "revenue" in table.columns else ["position"]
         return table.orderBy(*order).take(_TOP_LIST_LENGTH)
 
-    leaders = concurrently(orders.sparkSession, *(partial(publish, name) for name in BREAKDOWNS))
+    leaders = concurrently(
+        totals.rows.sparkSession, *(partial(publish, name) for name in BREAKDOWNS)
+    )
     return dict(zip(BREAKDOWNS, leaders, strict=True))
 
 

@@ -9,7 +9,8 @@ from tidytill import schema
 from tidytill.operators import statistics
 from tidytill.operators.outliers import trim_repeatedly
 from tidytill.operators.ranking import rank_rows
-from tidytill.plans.analysis import breakdowns, job, outliers, trends
+from tidytill.operators.variance import analysis_of_variance
+from tidytill.plans.analysis import breakdowns, bridge, job, outliers, trends
 from tidytill.runtime.parallelism import concurrently
 from tidytill.runtime.workspace import scratch_path
 from tidytill.sources.csv_files import publish_summary, write_sorted_csv, write_summary_csv
@@ -126,6 +127,22 @@ def monthly_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.summary_per_month(order_history(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change on the year before, by units, prices, discounts and products."""
+    return bridge.year_on_year(order_history(spark, data_dir))
+
+
+def group_difference_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether order value, rating and returns differ between the groups of each label."""
+    labels = [
+        *("gender", "age_group", "city", "customer_tier"),
+        *("product_category", "payment_method", "channel", "order_month"),
+    ]
+    measures = ["net_amount", "rating", "returned"]
+    tests = analysis_of_variance(order_history(spark, data_dir), labels, measures)
+    return tests.withColumnRenamed("row_count", "order_count")
+
+
 def _published(breakdown: DataFrame) -> DataFrame:
     path = scratch_path(breakdown.sparkSession, "breakdown_csv")
     return publish_summary(breakdown, path, "position")

@@ -1,5 +1,7 @@
 """Customers in groups: by segment, by signup month and by demographics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from tidytill.operators.ranking import rank_labels
 from tidytill.operators.typical import counted_typical_values
 from tidytill.plans.analysis import metrics
 from tidytill.plans.customers.value import customer_totals, rfm_scores
+from tidytill.rules import GUEST_ACCOUNT
 
 DEMOGRAPHICS = ["age_group", "gender", "customer_tier"]
+SHARED_ACCOUNTS = "Shared accounts"
 
 # A customer belongs to the first segment whose condition on the three scores holds.
 SEGMENTS = {
@@ -25,11 +29,17 @@ SEGMENTS = {
 }
 
 
-def segmented_customers(orders: DataFrame) -> DataFrame:
-    """Each customer's totals, three scores and ``segment``."""
+def segmented_customers(bought: DataFrame, shared: Sequence[str] = (GUEST_ACCOUNT,)) -> DataFrame:
+    """Each customer's totals, three scores and ``segment``, from ``purchases``.
+
+    The ``shared`` accounts are not people. They get no scores and a segment of their own.
+    """
     segment = F.coalesce(*(F.when(F.expr(rule), name) for name, rule in SEGMENTS.items()))
-    scored = rfm_scores(customer_totals(orders, metrics.returned_orders()))
-    return scored.withColumn("segment", segment)
+    totals = customer_totals(bought)
+    is_shared = F.col("customer_id").isin(list(shared)).eqNullSafe(True)
+    people = rfm_scores(totals.where(~is_shared)).withColumn("segment", segment)
+    accounts = totals.where(is_shared).withColumn("segment", F.lit(SHARED_ACCOUNTS))
+    return people.unionByName(accounts, allowMissingColumns=True)
 
 
 def segment_summary(customers: DataFrame) -> DataFrame:
@@ -53,11 +63,11 @@ def segment_summary(customers: DataFrame) -> DataFrame:
     return rank_labels(segments, F.desc("revenue"), "segment")
 
 
-def cohort_retention(orders: DataFrame) -> DataFrame:
-    """For each signup month, the customers who order so many months later, and their revenue."""
+def cohort_retention(bought: DataFrame) -> DataFrame:
+    """Per signup month, the customers with ``purchases`` so many months later, and revenue."""
     # A customer has at most one row per calendar month here, however many orders they place.
-    customer_months = orders.groupBy("customer_id", "order_month").agg(
-        F.min("signup_date").alias("signup_date"), metrics.revenue_cents()
+    customer_months = bought.groupBy("customer_id", "order_month").agg(
+        F.min("signup_date").alias("signup_date"), F.sum("cents").alias("cents")
     )
     customer = Window.partitionBy("customer_id")
     months_since = month_number("order_month") - month_number("cohort_month")

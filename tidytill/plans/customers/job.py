@@ -9,6 +9,7 @@ It writes:
 - ``report.md``: the customer base and its segments in words
 """
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tidytill.operators.ranking import rank_labels
 from tidytill.plans.customers import groups, movements, value
+from tidytill.rules import GUEST_ACCOUNT
 from tidytill.runtime.parallelism import concurrently
+from tidytill.runtime.workspace import stage
 from tidytill.sources.job_folder import JobFolder
 from tidytill.sources.orders import read_clean_orders
 from tidytill.sources.tables import write_table
@@ -24,25 +27,47 @@ from tidytill.sources.tables import write_table
 TOP_CUSTOMERS = 20
 
 
-def run_customer_analysis(spark: SparkSession, orders_path: str, output_dir: str) -> DataFrame:
-    """Analyse the customers of cleaned orders from a table or CSV; return the segment table."""
+def run_customer_analysis(
+    spark: SparkSession,
+    orders_path: str,
+    output_dir: str,
+    shared_accounts: Sequence[str] = (GUEST_ACCOUNT,),
+) -> DataFrame:
+    """Analyse the customers of cleaned orders from a table or CSV; return the segment table.
+
+    ``shared_accounts`` stand for many people each, and are shown apart from the segments.
+    """
     output = JobFolder(spark, "customers", output_dir, [orders_path])
     orders = read_clean_orders(spark, orders_path)
     with output.writing():
         segments, _ = concurrently(
             spark,
-            lambda: _publish_customers(orders, output),
+            lambda: _publish_purchases(orders, shared_accounts, output),
             lambda: _publish_groups(orders, output),
         )
         output.write_report("report.md", "Customer analysis", _report(segments.collect()))
     return segments
 
 
-def _publish_customers(orders: DataFrame, output: JobFolder) -> DataFrame:
-    segmented = groups.segmented_customers(orders)
+def _publish_purchases(orders: DataFrame, shared: Sequence[str], output: JobFolder) -> DataFrame:
+    """Write all that follows from the orders per customer, day and category."""
+    daily = stage(value.daily_purchases(orders), "daily")
+    over_time = {
+        "cohorts": (groups.cohort_retention(daily), ["cohort_month", "months_since_signup"]),
+        "monthly_flow": (movements.monthly_flow(daily), ["order_month", "status"]),
+    }
+    return concurrently(
+        orders.sparkSession,
+        lambda: _publish_customers(daily, shared, output),
+        lambda: output.publish_summaries(over_time),
+    )[0]
+
+
+def _publish_customers(daily: DataFrame, shared: Sequence[str], output: JobFolder) -> DataFrame:
+    segmented = groups.segmented_customers(daily, shared)
     scores = segmented.drop("order_count", "returned_orders", "cents")
     customers = write_table(
-        value.lifetime_value(orders).join(scores, "customer_id"), output / "customers.parquet"
+        value.lifetime_value(daily).join(scores, "customer_id"), output / "customers.parquet"
     )
     by_revenue = [F.desc("revenue"), "customer_id"]
     top_customers = rank_labels(customers.orderBy(*by_revenue).limit(TOP_CUSTOMERS), *by_revenue)
@@ -54,13 +79,13 @@ def _publish_customers(orders: DataFrame, output: JobFolder) -> DataFrame:
 
 
 def _publish_groups(orders: DataFrame, output: JobFolder) -> None:
-    output.publish_summaries(
-        {
-            "cohorts": (groups.cohort_retention(orders), ["cohort_month", "months_since_signup"]),
-            "demographics": (groups.spending_by(orders, groups.DEMOGRAPHICS), groups.DEMOGRAPHICS),
-            "cities": (groups.spending_by(orders, ["city"]), ["city"]),
-            "monthly_flow": (movements.monthly_flow(orders), ["order_month", "status"]),
-        }
+    def publish(name: str, keys: list[str]) -> None:
+        output.publish_summaries({name: (groups.spending_by(orders, keys), keys)})
+
+    concurrently(
+        orders.sparkSession,
+        lambda: publish("demographics", groups.DEMOGRAPHICS),
+        lambda: publish("cities", ["city"]),
     )
 
 

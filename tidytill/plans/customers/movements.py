@@ -4,6 +4,8 @@ Orders are first reduced to one row per customer and month or day, so the calend
 window over a customer, however many orders they place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from tidytill.functions.numbers import percent
 from tidytill.plans.analysis import metrics
 
 
-def monthly_flow(orders: DataFrame) -> DataFrame:
-    """Customers and revenue per month and ``status``.
+def monthly_flow(bought: DataFrame) -> DataFrame:
+    """Customers and revenue per month and ``status``, from ``purchases``.
 
     A customer is ``new`` in their first month, ``retained`` if they also ordered in the month
     before, and otherwise ``won_back``.
@@ -24,8 +26,8 @@ def monthly_flow(orders: DataFrame) -> DataFrame:
     status = F.when(pause == 1, "retained").when(pause > 1, "won_back").otherwise("new")
     month_cents = F.sum(F.sum("cents")).over(Window.partitionBy("order_month"))
     return (
-        orders.groupBy("customer_id", "order_month")
-        .agg(metrics.revenue_cents())
+        bought.groupBy("customer_id", "order_month")
+        .agg(F.sum("cents").alias("cents"))
         .withColumn("status", status)
         .groupBy("order_month", "status")
         .agg(
@@ -62,6 +64,37 @@ def next_purchases(orders: DataFrame, label: str) -> DataFrame:
     return _count_moves(moves, "move_count")
 
 
+def profile_history(orders: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """One row per customer and ``version``: a longest run of order days with the same ``traits``.
+
+    A day's traits are those of its last order. A version holds from ``valid_from`` up to, but not
+    on, ``valid_to``, which is null for the present one. It counts all orders of the days it covers.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("day")
+    changed = ~F.col("profile").eqNullSafe(F.lag("profile").over(in_time))
+    last_order = F.max(F.struct("order_date", "order_id", F.struct(*traits).alias("profile")))
+    return (
+        orders.groupBy("customer_id", F.to_date("order_date").alias("day"))
+        .agg(last_order["profile"].alias("profile"), metrics.order_count(), metrics.revenue_cents())
+        .withColumn("version", F.count_if(changed).over(in_time).cast("int"))
+        .groupBy("customer_id", "version", "profile")
+        .agg(
+            F.min("day").alias("day"),
+            F.sum("order_count").alias("orders"),
+            F.sum("cents").alias("cents"),
+        )
+        .select(
+            "customer_id",
+            "version",
+            "profile.*",
+            F.col("day").alias("valid_from"),
+            F.lead("day").over(in_time).alias("valid_to"),
+            F.col("orders").alias("order_count"),
+            from_cents("cents").alias("revenue"),
+        )
+    )
+
+
 def _count_moves(moves: DataFrame, name: str) -> DataFrame:
     return (
         moves.groupBy("from_label", "to_label")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidytill.functions.money import from_cents
-from tidytill.plans.customers import groups, job, movements, value
+from tidytill.plans.customers import affinity, groups, job, movements, value
 from tidytill.runtime.workspace import scratch_path
 from tidytill.sources.tables import order_history, table_path
 
@@ -16,12 +16,12 @@ def customer_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime revenue, returns, favourite category and buying rhythm of each customer."""
-    return value.lifetime_value(order_history(spark, data_dir))
+    return value.lifetime_value(value.daily_purchases(order_history(spark, data_dir)))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, frequency and spend."""
-    return value.rfm_scores(value.customer_totals(order_history(spark, data_dir))).select(
+    return value.rfm_scores(value.customer_totals(_purchases(spark, data_dir))).select(
         "customer_id",
         "recency_days",
         "order_count",
@@ -39,7 +39,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each signup month order in each other month, and what they spend."""
-    return groups.cohort_retention(order_history(spark, data_dir))
+    return groups.cohort_retention(_purchases(spark, data_dir))
 
 
 def demographic_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def demographic_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's customers and revenue, split into new, retained and won back."""
-    return movements.monthly_flow(order_history(spark, data_dir))
+    return movements.monthly_flow(_purchases(spark, data_dir))
 
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,17 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which category customers buy from next, after each category."""
     return movements.next_purchases(order_history(spark, data_dir), "product_category")
+
+
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dated history of each customer's city and tier, to look up what held on any day."""
+    return movements.profile_history(order_history(spark, data_dir), ["city", "customer_tier"])
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five others that its buyers are most unusually likely to buy too."""
+    return affinity.likely_partners(order_history(spark, data_dir))
+
+
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return value.purchases(order_history(spark, data_dir))

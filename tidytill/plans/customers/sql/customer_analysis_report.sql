@@ -1,8 +1,20 @@
 -- uses: customer_rfm_scores
-WITH customers AS (
+WITH rescored AS (
+    SELECT
+        customer_id, recency_days, customer_id = 'CUS000000000' AS is_shared,
+        1 + 5 * (rank() OVER (peers ORDER BY recency_days DESC) - 1) // count(*) OVER peers
+            AS recency_score,
+        1 + 5 * (rank() OVER (peers ORDER BY order_count) - 1) // count(*) OVER peers
+            AS frequency_score,
+        1 + 5 * (rank() OVER (peers ORDER BY revenue) - 1) // count(*) OVER peers AS monetary_score
+    FROM customer_rfm_scores
+    WINDOW peers AS (PARTITION BY customer_id = 'CUS000000000')
+),
+customers AS (
     SELECT
         *,
         CASE
+            WHEN is_shared THEN 'Shared accounts'
             WHEN least(recency_score, frequency_score, monetary_score) >= 4 THEN 'Champions'
             WHEN recency_score >= 3 AND frequency_score >= 3 THEN 'Loyal'
             WHEN recency_score >= 3 AND monetary_score >= 4 THEN 'Big spenders'
@@ -11,7 +23,7 @@ WITH customers AS (
             WHEN recency_score = 2 THEN 'Cooling'
             ELSE 'Lapsed'
         END AS segment
-    FROM customer_rfm_scores JOIN (
+    FROM rescored JOIN (
         SELECT customer_id, count(*) AS orders, sum(amount) AS spent, sum(returned) AS returns
         FROM priced_orders GROUP BY ALL
     ) USING (customer_id)

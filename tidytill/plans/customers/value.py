@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytill.functions.aggregates import leader
-from tidytill.functions.money import from_cents
+from tidytill.functions.money import from_cents, to_cents
 from tidytill.functions.numbers import floor_divide, percent
 from tidytill.operators.quantiles import order_statistics
 from tidytill.operators.ranking import running_totals
@@ -18,29 +18,48 @@ from tidytill.runtime.workspace import checkpoint_with
 SCORE_LEVELS = 5
 
 
-def customer_totals(orders: DataFrame, *more: Column) -> DataFrame:
-    """``order_count``, revenue in ``cents`` and ``more`` aggregates per customer, computed once.
+def purchases(orders: DataFrame) -> DataFrame:
+    """Orders with their ``day`` and with figures that add up, whether they are reduced or not."""
+    return orders.withColumns(
+        {
+            "day": F.to_date("order_date"),
+            "order_count": F.lit(1),
+            "returned_orders": F.expr("int(returned <=> 1)"),
+            "cents": F.zeroifnull(to_cents("net_amount")),
+        }
+    )
+
+
+def daily_purchases(orders: DataFrame) -> DataFrame:
+    """``purchases`` reduced per customer, day and category, for several figures to share."""
+    return (
+        purchases(orders)
+        .groupBy("customer_id", "day", "order_month", "product_category")
+        .agg(F.min("signup_date").alias("signup_date"), *_sums())
+    )
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("order_count", "returned_orders", "cents")]
+
+
+def customer_totals(bought: DataFrame, *more: Column) -> DataFrame:
+    """The sums of ``purchases`` and ``more`` aggregates per customer, computed once.
 
     ``recency_days`` counts the days from the customer's last order to the table's last order.
     """
-    last_day = F.unix_date(F.to_date(F.max("order_date"))).alias("last_day")
+    last_day = F.unix_date(F.max("day")).alias("last_day")
     totals, table = checkpoint_with(
-        orders.groupBy("customer_id").agg(
-            last_day, metrics.order_count(), metrics.revenue_cents(), *more
-        ),
+        bought.groupBy("customer_id").agg(last_day, *_sums(), *more),
         last_day=F.coalesce(F.max("last_day"), F.lit(0)),
     )
     return totals.withColumn("recency_days", table["last_day"] - F.col("last_day")).drop("last_day")
 
 
-def lifetime_value(orders: DataFrame) -> DataFrame:
-    """Each customer's revenue, returns, favourite category and usual days between orders."""
+def lifetime_value(daily: DataFrame) -> DataFrame:
+    """Revenue, returns, favourite category and days between orders, from ``daily_purchases``."""
     # The calendar bounds a customer's cells and gaps, however many orders they place.
-    cells = (
-        orders.groupBy("customer_id", F.to_date("order_date").alias("day"), "product_category")
-        .agg(metrics.order_count(), metrics.returned_orders(), metrics.revenue_cents())
-        .repartition("customer_id")
-    )
+    cells = daily.repartition("customer_id")
     previous_day = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
     category_cents = F.sum("cents").over(Window.partitionBy("customer_id", "product_category"))
     order_count, cents = F.sum("order_count"), F.sum("cents")

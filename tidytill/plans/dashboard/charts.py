@@ -1,5 +1,6 @@
 """The table behind each chart. None of them grows with the number of orders."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,35 +9,45 @@ from pyspark.sql import functions as F
 from tidytill.operators.distribution import Bins, Extent, histogram, kernel_density
 from tidytill.operators.sampling import sample_rows
 from tidytill.plans.analysis import breakdowns, metrics
+from tidytill.runtime.workspace import checkpoint
 
 HISTOGRAM_BINS = 25
 DENSITY_POINTS = 200
 SCATTER_SIZE = 350
 SCATTER_SEED = 42
+PANEL_LABELS = ("product_category", "order_month", "payment_method")
 
 
-def value_extent(orders: DataFrame) -> Extent:
-    """The extent of the order values, which the charts of their distribution share."""
-    return Extent.of(orders, "net_amount")
+@dataclass(frozen=True)
+class OrderValues:
+    """The ``order_count`` of each order value, and their extent: all that their charts need."""
 
+    counts: DataFrame
+    extent: Extent
 
-def value_histogram(orders: DataFrame, extent: Extent) -> DataFrame:
-    """Orders per equal bin between the least and the greatest order value."""
-    bins = histogram(orders, "net_amount", Bins.equal_width(extent, HISTOGRAM_BINS))
-    return bins.withColumnRenamed("count", "order_count")
+    @classmethod
+    def of(cls, orders: DataFrame) -> "OrderValues":
+        counts = checkpoint(orders.groupBy("net_amount").agg(metrics.order_count()))
+        return cls(counts, Extent.of(counts, "net_amount", "order_count"))
 
+    def histogram(self) -> DataFrame:
+        """Orders per equal bin between the least and the greatest order value."""
+        return self._binned(Bins.equal_width(self.extent, HISTOGRAM_BINS))
 
-def round_value_histogram(orders: DataFrame, extent: Extent) -> DataFrame:
-    """Orders per bin of a round width, which makes for readable axis labels."""
-    bins = histogram(orders, "net_amount", Bins.round_width(extent, HISTOGRAM_BINS))
-    return bins.withColumnRenamed("count", "order_count")
+    def round_histogram(self) -> DataFrame:
+        """Orders per bin of a round width, which makes for readable axis labels."""
+        return self._binned(Bins.round_width(self.extent, HISTOGRAM_BINS))
 
+    def density(self) -> DataFrame:
+        """The smooth density of order values; ``scaled`` overlays ``histogram``."""
+        extent = self.extent
+        histogram_area = float(extent.count * (extent.high - extent.low) / HISTOGRAM_BINS)
+        curve = kernel_density(self.counts, "net_amount", extent, DENSITY_POINTS, "order_count")
+        return curve.withColumn("scaled", F.col("density") * histogram_area)
 
-def value_density(orders: DataFrame, extent: Extent) -> DataFrame:
-    """The smooth density of order values; ``scaled`` overlays ``value_histogram``."""
-    histogram_area = float(extent.count * (extent.high - extent.low) / HISTOGRAM_BINS)
-    curve = kernel_density(orders, "net_amount", extent, DENSITY_POINTS)
-    return curve.withColumn("scaled", F.col("density") * histogram_area)
+    def _binned(self, bins: Bins) -> DataFrame:
+        binned = histogram(self.counts, "net_amount", bins, "order_count")
+        return binned.withColumnRenamed("count", "order_count")
 
 
 def scatter_points(orders: DataFrame) -> DataFrame:
@@ -45,15 +56,16 @@ def scatter_points(orders: DataFrame) -> DataFrame:
     return sample_rows(points, "order_id", SCATTER_SIZE, SCATTER_SEED)
 
 
-def scatter_grid(orders: DataFrame, extent: Extent) -> DataFrame:
-    """The same plot over all orders: a count per tier, age and bin of ``value_histogram``."""
+def scatter_grid(orders: DataFrame) -> DataFrame:
+    """The same plot over all orders: a count per tier, age and equal bin of order value."""
+    extent = Extent.of(orders, "net_amount")
     value_bin = Bins.equal_width(extent, HISTOGRAM_BINS).index("net_amount").alias("value_bin")
     return orders.groupBy("customer_tier", "age", value_bin).agg(
         metrics.order_count(), F.avg("discount_pct").alias("average_discount_pct")
     )
 
 
-def panels(orders: DataFrame, extent: Extent) -> DataFrame:
+def panels(totals: breakdowns.LabelTotals, values: OrderValues) -> DataFrame:
     """The bars, points and slices of the four summary panels in one long table."""
     no_edges = ("double(NULL) AS bin_low", "double(NULL) AS bin_high")
 
@@ -66,10 +78,10 @@ def panels(orders: DataFrame, extent: Extent) -> DataFrame:
     return reduce(
         DataFrame.union,
         [
-            labelled("category_revenue", breakdowns.revenue_by(orders, "product_category")),
-            labelled("monthly_revenue", breakdowns.revenue_by_month(orders)),
-            labelled("payment_counts", breakdowns.order_shares(orders, "payment_method")),
-            round_value_histogram(orders, extent).selectExpr(
+            labelled("category_revenue", breakdowns.revenue_by(totals, "product_category")),
+            labelled("monthly_revenue", breakdowns.revenue_by_month(totals)),
+            labelled("payment_counts", breakdowns.order_shares(totals, "payment_method")),
+            values.round_histogram().selectExpr(
                 "'order_values'", "bin + 1", "NULL", "bin_low", "bin_high", "order_count"
             ),
         ],

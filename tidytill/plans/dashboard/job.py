@@ -11,8 +11,9 @@ It writes one small CSV for each chart, for any plotting or BI tool to draw:
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidytill.plans.analysis.breakdowns import order_shares
+from tidytill.plans.analysis.breakdowns import LabelTotals, order_shares
 from tidytill.plans.dashboard import charts
+from tidytill.runtime.parallelism import concurrently
 from tidytill.sources.csv_files import read_typed_csv
 from tidytill.sources.job_folder import JobFolder
 from tidytill.sources.orders import read_clean_orders
@@ -33,13 +34,17 @@ def run_dashboard(
     if resume and output.is_up_to_date():
         return read_typed_csv(spark, output / "panels_csv", StructType.fromDDL(_PANEL_COLUMNS))
     orders = read_clean_orders(spark, orders_path)
-    extent = charts.value_extent(orders)
+    totals, values = concurrently(
+        spark,
+        lambda: LabelTotals(orders, charts.PANEL_LABELS),
+        lambda: charts.OrderValues.of(orders),
+    )
     tables = {
-        "panels": (charts.panels(orders, extent), ["panel", "position"]),
+        "panels": (charts.panels(totals, values), ["panel", "position"]),
         "scatter": (charts.scatter_points(orders), ["order_id"]),
-        "histogram": (charts.value_histogram(orders, extent), ["bin"]),
-        "density": (charts.value_density(orders, extent), ["point"]),
-        "payment_shares": (order_shares(orders, "payment_method"), ["position"]),
+        "histogram": (values.histogram(), ["bin"]),
+        "density": (values.density(), ["point"]),
+        "payment_shares": (order_shares(totals, "payment_method"), ["position"]),
     }
     with output.writing():
         return output.publish_summaries(tables)["panels"]

@@ -15,20 +15,17 @@ def dashboard_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_equal_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of order values in 25 equal bins."""
-    orders = order_history(spark, data_dir)
-    return charts.value_histogram(orders, charts.value_extent(orders))
+    return charts.OrderValues.of(order_history(spark, data_dir)).histogram()
 
 
 def histogram_round_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of order values in about 25 bins with round edges."""
-    orders = order_history(spark, data_dir)
-    return charts.round_value_histogram(orders, charts.value_extent(orders))
+    return charts.OrderValues.of(order_history(spark, data_dir)).round_histogram()
 
 
 def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density of order values, scaled to overlay the histogram."""
-    orders = order_history(spark, data_dir)
-    return charts.value_density(orders, charts.value_extent(orders))
+    return charts.OrderValues.of(order_history(spark, data_dir)).density()
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,5 +35,4 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_value_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age against order value over all orders, as a grid of counts per tier."""
-    orders = order_history(spark, data_dir)
-    return charts.scatter_grid(orders, charts.value_extent(orders))
+    return charts.scatter_grid(order_history(spark, data_dir))
