@@ -1,6 +1,7 @@
 """Each model beats a simple rule on held-out rows, never sees them, and is repeatable."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from tests.builders import clean_order, frame, raw_order
 from tests.support import assert_same_rows, rows_of, run_sql
 from tidytill import schema
 from tidytill.plans.models import customers, forecast, orders, products, queries
-from tidytill.rules import DEFAULT_VOCABULARY
+from tidytill.rules import DEFAULT_VOCABULARY, GUEST_ACCOUNT
 from tidytill.sources import tables
 from tidytill.sql_definitions import definition_of
 from tidytill.streaming.queries import stream_standardize_orders
@@ -22,6 +23,7 @@ MODELS = [
     queries.impute_rating_model,
     queries.order_value_regression,
     queries.customer_clusters,
+    queries.customer_churn_model,
     queries.predict_product_category,
     queries.revenue_forecast,
 ]
@@ -92,7 +94,47 @@ def test_regression_equals_numpy(spark, data_dir, history):
 
 
 def test_clusters_are_settled_and_tighter_than_any_single_cut(spark, data_dir, history):
-    found = result(queries.customer_clusters, spark, data_dir).set_index("customer_id").sort_index()
+    assert_settled_and_tight(result(queries.customer_clusters, spark, data_dir), history)
+
+
+@pytest.mark.parametrize("seed", [None, 1, 2])
+def test_clusters_stay_tight_among_customers_who_tie(spark, seed):
+    kinds = [
+        (1, 2000, 10, 30),
+        (1, 500, 10, 0),
+        (1, 2000, 20, 30),
+        (2, 2000, 0, 0),
+        (2, 2000, 0, 0),
+    ]
+    kinds += [
+        (2, 2000, 0, 30),
+        (2, 2000, 10, 30),
+        (1, 2000, 0, 30),
+        (1, 2000, 0, 30),
+        (2, 500, 20, 30),
+    ]
+    if seed:
+        draw = random.Random(seed)
+        kinds = [tuple(map(draw.choice, zip(*kinds))) for _ in kinds]
+    rows = [
+        clean_order(
+            2 * number + order,
+            customer_id=f"C{number:04}",
+            net_amount=float(value),
+            discount_pct=float(discount),
+            order_date=datetime(2023, 6, 1) - timedelta(days),
+        )
+        for number, (count, value, discount, days) in enumerate(
+            np.repeat(kinds, 100, axis=0).tolist()
+        )
+        for order in range(count)
+    ]
+    found = customers.behaviour_clusters(frame(spark, rows, schema.CLEAN_ORDERS))
+    assert_settled_and_tight(pd.DataFrame(rows_of(found)), pd.DataFrame(rows))
+
+
+def assert_settled_and_tight(found: pd.DataFrame, history: pd.DataFrame) -> None:
+    found = found.set_index("customer_id").sort_index()
     per_customer, days = history.groupby("customer_id"), history.order_date.dt.normalize()
     features = [
         per_customer.size(),
@@ -103,7 +145,7 @@ def test_clusters_are_settled_and_tighter_than_any_single_cut(spark, data_dir, h
     np.testing.assert_allclose(found.drop(columns="cluster"), np.column_stack(features))
 
     points = pd.concat([np.log1p(features[0]), np.log1p(features[1]), *features[2:]], axis=1)
-    points = (points - points.mean()) / points.std(ddof=0)
+    points = ((points - points.mean()) / points.std(ddof=0)).loc[:, points.nunique() > 1]
     means = points.groupby(found.cluster).mean()
     assert list(means.index) == [0, 1, 2, 3, 4]
     nearest = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)
@@ -124,6 +166,35 @@ def test_rare_customers_still_get_clusters_of_their_own(spark, distinct):
     assert {row.cluster for row in found.collect()} == set(range(distinct))
 
 
+def test_churn_is_foreseen_better_than_by_recency_and_without_looking_ahead(spark, large_tables):
+    history = tables.order_history(spark, large_tables)
+    found = pd.DataFrame(
+        rows_of(customers.churn_risk(history))
+    ).set_index("customer_id").sort_index()
+    known = pd.DataFrame(
+        run_sql(f"FROM order_history WHERE customer_id != '{GUEST_ACCOUNT}'", large_tables)
+    )
+    start = str(pd.Period(known.order_month.max()) - 5)
+    earlier = known[known.order_month < start].groupby("customer_id").order_date
+    assert found.earlier_orders.to_dict() == earlier.size().to_dict()
+    assert (found.churned == ~found.index.isin(known[known.order_month >= start].customer_id)).all()
+
+    def log_loss(chance) -> float:
+        return -np.log(np.where(found.churned, chance, 1 - chance)).mean()
+
+    def rank_of_churned(score: pd.Series) -> float:
+        return score.rank()[found.churned == 1].mean()
+
+    assert log_loss(found.churn_probability) < 0.9 * log_loss(found.churned.mean())
+    assert rank_of_churned(found.churn_probability) > rank_of_churned(
+        -earlier.max().astype("int64")
+    )
+
+    thinned = history.where((F.col("order_month") < start) | (F.col("city") == "Pune"))
+    again = dict(customers.churn_risk(thinned).select("customer_id", "churn_probability").collect())
+    assert again == found.churn_probability.to_dict()
+
+
 def test_categories_are_guessed_from_names(spark, data_dir, history):
     names = result(queries.predict_product_category, spark, data_dir)
     assert sorted(names.product_name) == sorted(history.product_name.dropna().unique())

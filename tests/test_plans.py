@@ -2,12 +2,17 @@
 
 import pytest
 
+from tests.builders import frame, order_version
+from tests.support import recorded_scans
 from tidytill import schema
+from tidytill.catalog import all_queries
+from tidytill.operators.joins import BROADCAST_LIMIT_SETTING
 from tidytill.plans.analysis import breakdowns, outliers
 from tidytill.plans.cleaning.orders import first_copies
 from tidytill.plans.cleaning.parsing import parse_fields
 from tidytill.plans.customers import value
 from tidytill.plans.dashboard import charts
+from tidytill.plans.incremental.totals import StoredTotals, revenue_tally
 from tidytill.plans.incremental.versions import newer_versions, without_version
 from tidytill.rules import DEFAULT_VOCABULARY
 from tidytill.sources import tables
@@ -62,14 +67,65 @@ def test_the_cube_shuffles_only_totals_once_it_has_expanded(plan_of, orders):
 
 def test_customers_are_ranked_and_scored_without_a_single_partition(plan_of, orders):
     assert "SinglePartition" not in plan_of(value.concentration(orders))
-    assert "Exchange" not in plan_of(value.rfm_scores(value.customer_totals(orders)))
+    totals = value.customer_totals(value.purchases(orders))
+    assert "Exchange" not in plan_of(value.rfm_scores(totals))
 
 
 def test_the_sample_does_not_sort_the_table(plan_of, orders):
     assert "Exchange" not in plan_of(charts.scatter_points(orders))
 
 
-def test_a_small_feed_filters_the_stored_table_in_place(spark, plan_of, small_tables, orders):
-    feed = tables.order_updates(spark, small_tables)
+@pytest.mark.parametrize(
+    "query",
+    [
+        "approx_measure_quartiles",
+        "approx_distinct_customers",
+        "approx_frequent_values",
+        "scatter_sample",
+    ],
+)
+def test_sketches_and_samples_keep_the_splits_of_their_scan(spark, plan_of, small_tables, query):
+    assert "Coalesce" not in plan_of(all_queries()[query](spark, small_tables))
+
+
+def test_a_small_feed_filters_the_stored_table_in_place(spark, plan_of, medium_tables, orders):
+    feed = tables.order_updates(spark, medium_tables)
     plan = plan_of(newer_versions(feed, without_version(orders)))
     assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize(
+    ("query", "most"),
+    [
+        ("clean_orders", 15),
+        ("eda_summary", 8),
+        ("dashboard_data", 4),
+        ("customer_analysis_report", 6),
+    ],
+)
+def test_jobs_take_few_passes_over_the_orders(
+    spark, tmp_path, medium_tables, cluster_scale, query, most
+):
+    # Tables with a row per label still fit a broadcast; those per customer or product do not.
+    spark.conf.set(BROADCAST_LIMIT_SETTING, 4000)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    with recorded_scans(spark, tmp_path) as scans:
+        all_queries()[query](spark, medium_tables)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    source = "" if query == "clean_orders" else "order_history"
+    assert 0 < sum(
+        source in scan.location and sum(scan.rows_per_task) > 5000 for scan in scans
+    ) <= most
+
+
+def test_a_small_batch_reads_little_of_a_large_ledger(spark, tmp_path):
+    history = spark.range(400_000).selectExpr(
+        "'O' || id AS order_id", "'2023-03' AS order_month", "1D AS net_amount"
+    )
+    totals = StoredTotals(spark, str(tmp_path / "totals"), revenue_tally("order_month"))
+    totals.start_from(history)
+    feed = frame(spark, [order_version(n, 1, n) for n in (17, 399_000)], schema.ORDER_UPDATES)
+    with recorded_scans(spark, tmp_path) as scans:
+        totals.apply(feed)
+    assert totals.read().collect() == [("2023-03", 400_000, 100 * (399_998 + 2000))]
+    assert sum(sum(scan.rows_per_task) for scan in scans) < 100_000

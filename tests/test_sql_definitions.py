@@ -14,10 +14,12 @@ DEFINED = {name: query for name, query in all_queries().items() if definition_of
 # Queries whose plan changes once their side tables outgrow a broadcast or their keys run hot.
 SCALE_DEPENDENT = [
     "category_outlier_fences",
+    "check_export_files",
     "clean_export_files",
     "clean_monthly_loads",
     "cleaned_csv_round_trip",
     "customer_master",
+    "double_submitted_orders",
     "duplicate_conflicts",
     "imputation_audit",
     "iqr_outliers",
@@ -26,6 +28,7 @@ SCALE_DEPENDENT = [
     "merge_order_updates",
     "monthly_leaders",
     "price_anomalies",
+    "product_affinity",
     "product_master",
     "recoverable_orders",
     "rejected_orders",

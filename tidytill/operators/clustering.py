@@ -1,8 +1,9 @@
 """Repeatable k-means.
 
 MLlib's ``KMeans`` starts from a random draw that depends on partitioning, and it may return fewer
-clusters than were asked for. This one starts from the best equal-count cut along one coordinate,
-which Lloyd's passes can only improve. A pass is one aggregation that returns ``k`` rows.
+clusters than were asked for. This one starts twice: from the best equal-count cut along one
+coordinate, which Lloyd's passes can only improve, and from points that lie far apart. The tighter
+result wins. A pass is one aggregation that returns ``k`` rows.
 """
 
 import json
@@ -11,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidytill.functions.numbers import floor_divide
-from tidytill.operators.quantiles import order_statistics
+from tidytill.operators.ranking import running_totals
+from tidytill.runtime.parallelism import concurrently
 from tidytill.runtime.workspace import stage
 
 Centre = tuple[float, ...]
@@ -35,26 +36,46 @@ def standardize(df: DataFrame, coordinates: Sequence[str]) -> DataFrame:
 
 
 def k_means(
-    points: DataFrame, coordinates: Sequence[str], k: int, tolerance: float = 0.01
+    points: DataFrame, coordinates: Sequence[str], k: int, row_id: str, tolerance: float = 0.01
 ) -> Column:
     """Each row's cluster, from 0. All ``k`` are used if there are that many distinct points.
 
     Passes go on until at most a ``tolerance`` share of the rows lie nearer to another cluster's
-    mean than to their own.
+    mean than to their own. The unique ``row_id`` orders rows that tie in a coordinate.
     """
-    points = stage(points.select(*coordinates), "points")
-    centres, previous = _best_cut(points, coordinates, k), None
-    while centres:
+    points = stage(points.select(row_id, *coordinates), "points")
+    if not (count := points.count()):
+        return F.lit(None).cast("int")
+    results = concurrently(
+        points.sparkSession,
+        lambda: _settle(
+            points, coordinates, _best_cut(points, coordinates, row_id, count, k), k, tolerance
+        ),
+        lambda: _settle(points, coordinates, _far_apart(points, coordinates, k), k, tolerance),
+    )
+    return max(results, key=lambda result: result[0])[1]
+
+
+def _settle(
+    points: DataFrame, coordinates: Sequence[str], centres: list[Centre], k: int, tolerance: float
+) -> tuple[float, Column]:
+    """Lloyd's passes from some centres: the spread that the clusters explain, and each row's."""
+    previous = explained = None
+    while True:
         cluster = _closest(coordinates, centres)["number"]
         moved = F.count_if(F.lit(True) if previous is None else cluster != previous).alias("moved")
         found = sorted(points.groupBy(cluster).agg(*_summary(coordinates), moved).collect())
         if sum(row.moved for row in found) <= tolerance * sum(row.size for row in found):
-            return previous
+            return explained, previous
 
-        centres, previous = [_centre(row) for row in found], cluster
+        centres, previous, explained = [_centre(row) for row in found], cluster, _explained(found)
         if len(centres) < k and (outlier := _farthest(points, coordinates, centres)):
             centres, previous = [*centres, outlier], None
-    return F.lit(None).cast("int")
+
+
+def _explained(clusters: Sequence[Row]) -> float:
+    """The sum of squares of the points less that within these clusters."""
+    return sum(row.size * x * x for row in clusters for x in _centre(row))
 
 
 def _summary(coordinates: Sequence[str]) -> list[Column]:
@@ -86,31 +107,25 @@ def _farthest(
     return tuple(point) if distance > _SAME_POINT else None
 
 
-def _best_cut(points: DataFrame, coordinates: Sequence[str], k: int) -> list[Centre]:
-    """The means of the ``k`` slices along the coordinate whose slices leave the least spread.
+def _far_apart(points: DataFrame, coordinates: Sequence[str], k: int) -> list[Centre]:
+    """The mean of all points, and then each time the point farthest from those chosen."""
+    centres = [_centre(points.agg(*_summary(coordinates)).first())]
+    while len(centres) < k and (outlier := _farthest(points, coordinates, centres)):
+        centres.append(outlier)
+    return centres
 
-    Slices hold equally many points, except that equal values stay together.
-    """
 
-    def last_of_each_slice(count: Column) -> list[Column]:
-        return [floor_divide(count, k) * n + F.least(count % k, F.lit(n)) - 1 for n in range(1, k)]
+def _best_cut(
+    points: DataFrame, coordinates: Sequence[str], row_id: str, count: int, k: int
+) -> list[Centre]:
+    """The means of the ``k`` equal-count slices along the coordinate that leaves the least spread.
 
-    cuts = order_statistics(points, coordinates, last_of_each_slice).collect()
-    if not cuts:
-        return []
-    slices = (
-        f"'{name}', " + " + ".join(f"int({name} > {cut!r}D)" for cut in values)
-        for name, _, values in cuts
-    )
-    found = sorted(
-        points.selectExpr("*", f"stack({len(cuts)}, {', '.join(slices)}) AS (along, slice)")
-        .groupBy("along", "slice")
-        .agg(*_summary(coordinates))
-        .collect()
-    )
-
-    def spread_explained(name: str) -> float:
-        return sum(row.size * x * x for row in found if row.along == name for x in _centre(row))
-
-    best = max(coordinates, key=spread_explained)
-    return [_centre(row) for row in found if row.along == best]
+    The points are ranked along all coordinates at once, one coordinate after the other.
+    """
+    stacked = points.select("*", F.posexplode(F.array(*coordinates)).alias("_axis", "_value"))
+    ranked = running_totals(stacked, ["_axis", "_value", row_id], {"_place": F.lit(1)})
+    ends = (count // k * n + min(count % k, n) for n in range(k))
+    number = " + ".join(f"int(_place - _axis * {count}L > {end})" for end in ends)
+    found = sorted(ranked.groupBy("_axis", F.expr(number)).agg(*_summary(coordinates)).collect())
+    cuts = ([row for row in found if row["_axis"] == axis] for axis in range(len(coordinates)))
+    return [_centre(row) for row in max(cuts, key=_explained)]

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.runtime.parallelism import in_fewer_tasks
-
 
 def sample_rows(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly without replacement.
 
     The rows with the lowest seeded hash of a unique key are drawn, so the sample does not depend
-    on partitioning as ``DataFrame.sample`` does, and each task passes on only ``size`` rows.
+    on partitioning as ``DataFrame.sample`` does. Only about ``2 * size + 200`` rows have a hash low
+    enough to leave their task; the chance that these are too few is below one in 10 ** 60.
     """
-    return in_fewer_tasks(df).orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+    share = min((2 * size + 200) / max(df.count(), 1), 1)
+    lot = F.xxhash64(F.lit(seed), key)
+    return df.where(lot <= int(share * 2**64) - 2**63 - 1).orderBy(lot, key).limit(size)

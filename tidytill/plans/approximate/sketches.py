@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidytill.operators.joins import SideTable, lookup_join
 from tidytill.operators.outliers import upper_fence
-from tidytill.operators.profile import summarize_each
+from tidytill.operators.sketching import Sketch, sketch_groups
 from tidytill.plans.analysis import metrics
 from tidytill.plans.cleaning.parsing import parse_fields
-from tidytill.runtime.parallelism import concurrently, in_fewer_tasks
+from tidytill.runtime.parallelism import concurrently
 from tidytill.runtime.workspace import stage
 
-# An estimated quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# With 99% confidence, a quantile sketch of size k gives a rank that is off by under 3 / k.
+_QUARTILE_SKETCH_SIZE, _FENCE_SKETCH_SIZE, _PRICE_SKETCH_SIZE = 16384, 4096, 1024
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
@@ -26,13 +26,15 @@ FREQUENT_SHARE = 0.0015
 
 def quartile_estimates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """An ``estimate`` of each ``quartile`` of each ``measure``, and its exact ``value_count``."""
-
-    def sketch(name: str) -> list[str]:
-        found = f"percentile_approx(double({name}), array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})"
-        return [f"count({name}) AS value_count", f"{found} AS found"]
-
+    sketches = {name: Sketch.quantiles(name, _QUARTILE_SKETCH_SIZE) for name in columns}
     return (
-        summarize_each(in_fewer_tasks(df), columns, "measure", sketch)
+        sketch_groups(df, [], sketches)
+        .unpivot([], list(columns), "measure", "sketch")
+        .select(
+            "measure",
+            _size("sketch").alias("value_count"),
+            _at("sketch", 0.25, 0.5, 0.75).alias("found"),
+        )
         .selectExpr("*", "posexplode(found) AS (place, estimate)")
         .selectExpr("measure", "place + 1 AS quartile", "value_count", "estimate")
     )
@@ -40,11 +42,10 @@ def quartile_estimates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def screen_for_outliers(orders: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, a fence from estimated quartiles and the exact number of orders above it."""
-    quartiles = F.percentile_approx("net_amount", [0.25, 0.75], QUANTILE_ACCURACY)
+    quartiles = _at("values", 0.25, 0.75)
     fences = (
-        in_fewer_tasks(orders)
-        .groupBy(*by)
-        .agg(quartiles[0].alias("q1"), quartiles[1].alias("q3"))
+        sketch_groups(orders, by, {"values": Sketch.quantiles("net_amount", _FENCE_SKETCH_SIZE)})
+        .select(*by, quartiles[0].alias("q1"), quartiles[1].alias("q3"))
         .withColumn("upper_fence", upper_fence(F.col("q1"), F.col("q3")))
     )
     return (
@@ -62,15 +63,17 @@ def estimated_prices(raw: DataFrame) -> DataFrame:
     """For each row without a valid price, about the median price of its product, or of all."""
     fields = ["product_name", "unit_price"]
     parsed = stage(parse_fields(raw.select("seq", *fields), fields), "prices")
-    priced = in_fewer_tasks(parsed.dropna(subset="unit_price"))
-    pool = [
-        F.count("*").alias("size"),
-        F.percentile_approx("unit_price", 0.5, QUANTILE_ACCURACY).alias("median"),
-    ]
+
+    def pools(*by: str) -> DataFrame:
+        prices = {"prices": Sketch.quantiles("unit_price", _PRICE_SKETCH_SIZE)}
+        return sketch_groups(parsed.dropna(subset="unit_price"), by, prices).select(
+            *by, _size("prices").alias("size"), _at("prices", 0.5)[0].alias("median")
+        )
+
     products, overall = concurrently(
         raw.sparkSession,
-        lambda: SideTable.of(priced.groupBy("product_name").agg(*pool), ["product_name"]),
-        priced.agg(*pool).first,
+        lambda: SideTable.of(pools("product_name"), ["product_name"]),
+        pools().first,
     )
     return products.join_onto(parsed.where("unit_price IS NULL"), spread_by="seq").select(
         "seq",
@@ -83,12 +86,12 @@ def estimated_prices(raw: DataFrame) -> DataFrame:
 def customer_reach(orders: DataFrame, label: str) -> DataFrame:
     """Estimated customers per label and month, and in all of the label's months up to that one."""
     # Ids are hashed first because the sketch would skip one that is the empty text.
-    seen = F.hll_sketch_agg(F.xxhash64("customer_id"), _HLL_BITS)
+    seen = Sketch.distinct_values(F.xxhash64("customer_id"), _HLL_BITS)
     to_date = Window.partitionBy(label).orderBy("order_month")
     return (
-        in_fewer_tasks(orders)
-        .groupBy(label, "order_month")
-        .agg(metrics.order_count(), seen.alias("seen"))
+        sketch_groups(
+            orders, [label, "order_month"], {"order_count": Sketch.count("*"), "seen": seen}
+        )
         .select(
             label,
             "order_month",
@@ -102,17 +105,24 @@ def customer_reach(orders: DataFrame, label: str) -> DataFrame:
 def frequent_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values that make up about ``FREQUENT_SHARE`` or more of a text column's values."""
     most_possible = round(2 / FREQUENT_SHARE)
-
-    def sketch(name: str) -> list[str]:
-        found = f"approx_top_k({name}, {most_possible}, {_TRACKED_VALUES})"
-        return [
-            f"count({name}) AS value_count",
-            f"{found} FILTER (WHERE {name} IS NOT NULL) AS found",
-        ]
-
+    values = df.unpivot([], list(columns), "field_name", "value").dropna()
+    sketches = {
+        "value_count": Sketch.count("value"),
+        "seen": Sketch.frequent_values("value", _TRACKED_VALUES),
+    }
+    found = f"approx_top_k_estimate(seen, {most_possible})"
     return (
-        summarize_each(in_fewer_tasks(df), columns, "field_name", sketch)
-        .selectExpr("*", "inline(found) AS (value, estimated_count)")
+        sketch_groups(values, ["field_name"], sketches)
+        .selectExpr("*", f"inline({found}) AS (value, estimated_count)")
         .where(F.col("estimated_count") >= FREQUENT_SHARE * F.col("value_count"))
         .select("field_name", "value", "value_count", "estimated_count")
     )
+
+
+def _size(sketch: str) -> Column:
+    return F.kll_sketch_get_n_double(sketch)
+
+
+def _at(sketch: str, *ranks: float) -> Column:
+    """The values at some relative ranks of a quantile sketch; null if it is empty."""
+    return F.when(_size(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(ranks))))

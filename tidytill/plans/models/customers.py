@@ -1,11 +1,20 @@
-"""Grouping customers by how they buy."""
+"""Models of customers: groups by how they buy, and who is about to stop."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidytill.functions.dates import month_number
+from tidytill.operators.additive_model import predict_probability
 from tidytill.operators.clustering import k_means, standardize
 from tidytill.plans.analysis import metrics
-from tidytill.plans.customers.value import customer_totals
+from tidytill.plans.customers.value import customer_totals, purchases
+from tidytill.rules import GUEST_ACCOUNT
+from tidytill.runtime.workspace import stage
+
+CHURN_MONTHS = 6
+
+# A month's orders count half as much for a customer's pace once they are this many months old.
+_HALF_LIFE_MONTHS = 6
 
 
 def behaviour_clusters(orders: DataFrame, k: int = 5) -> DataFrame:
@@ -13,9 +22,8 @@ def behaviour_clusters(orders: DataFrame, k: int = 5) -> DataFrame:
 
     Counts and values enter as logarithms, so that a few heavy buyers do not claim the clusters.
     """
-    customers = customer_totals(
-        orders, metrics.average_order_value(), F.avg("discount_pct").alias("average_discount_pct")
-    ).drop("cents")
+    averages = metrics.average_order_value(), F.avg("discount_pct").alias("average_discount_pct")
+    customers = customer_totals(purchases(orders), *averages).drop("cents", "returned_orders")
     coordinates = {
         "frequency": F.log1p("order_count"),
         "spend": F.log1p(F.greatest("average_order_value", F.lit(0))),
@@ -23,5 +31,52 @@ def behaviour_clusters(orders: DataFrame, k: int = 5) -> DataFrame:
         "recency": F.col("recency_days"),
     }
     points = standardize(customers.withColumns(coordinates), list(coordinates))
-    cluster = k_means(points, list(coordinates), k)
+    cluster = k_means(points, list(coordinates), k, row_id="customer_id")
     return points.select(*customers.columns, cluster.alias("cluster"))
+
+
+def churn_risk(orders: DataFrame) -> DataFrame:
+    """How likely each earlier customer was to place no order in the table's last six months.
+
+    The model sees only the orders before those months. It learns from the same question asked six
+    months earlier. Where there is too little history for that, every probability is one half.
+    """
+    (last,) = orders.agg(F.zeroifnull(month_number(F.max("order_month")))).first()
+    start = last - CHURN_MONTHS + 1
+    monthly = stage(
+        orders.where(F.col("customer_id") != GUEST_ACCOUNT)
+        .groupBy("customer_id", month_number("order_month").alias("month"))
+        .agg(metrics.order_count()),
+        "monthly",
+    )
+    features = [F.least("silent_months", F.lit(18)), F.rint(2 * F.log2("pace"))]
+    scored = predict_probability(
+        _as_of(monthly, start - CHURN_MONTHS),
+        _as_of(monthly, start),
+        features,
+        "churned",
+        "estimate",
+    )
+    probability = "least(greatest(coalesce(estimate, 0.5), 0.001), 0.999) AS churn_probability"
+    return scored.selectExpr("customer_id", "earlier_orders", "churned", probability)
+
+
+def _as_of(monthly: DataFrame, start: int) -> DataFrame:
+    """What was known of each customer before a month, and whether they ``churned`` from then on."""
+    age = start - F.col("month")
+
+    def earlier(figure: Column) -> Column:
+        return F.when(age > 0, figure)
+
+    # Whole-number weights make the pace the same in whatever order the months are added.
+    weight = F.ceil(1024 * F.pow(0.5, age / _HALF_LIFE_MONTHS))
+    return (
+        monthly.groupBy("customer_id")
+        .agg(
+            F.sum(earlier(F.col("order_count"))).alias("earlier_orders"),
+            F.min(earlier(age)).alias("silent_months"),
+            F.sum(earlier(weight * F.col("order_count"))).alias("pace"),
+            (~F.bool_or(age.between(1 - CHURN_MONTHS, 0))).cast("int").alias("churned"),
+        )
+        .dropna(subset="earlier_orders")
+    )

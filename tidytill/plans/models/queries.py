@@ -30,6 +30,11 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.behaviour_clusters(order_history(spark, data_dir))
 
 
+def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer was to order nothing in the last six months, learned from before."""
+    return customers.churn_risk(order_history(spark, data_dir))
+
+
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every product name, also for those that cleaning leaves without one."""
     return products.predicted_categories(order_history(spark, data_dir))

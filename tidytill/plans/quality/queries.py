@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidytill import schema
 from tidytill.operators.profile import profile_text_columns
 from tidytill.plans.cleaning.parsing import as_written
-from tidytill.plans.quality import duplicates, fields, plausibility
+from tidytill.plans.quality import duplicates, fields, plausibility, resubmissions
 from tidytill.runtime.workspace import scratch_path
 from tidytill.sources import tables
 
@@ -62,6 +62,12 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.conflicting_fields(raw, tables.spellings(spark, data_dir))
 
 
+def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases that were submitted more than once, also under different or missing order ids."""
+    raw = tables.raw_orders_to_parse(spark, data_dir)
+    return resubmissions.repeated_purchases(raw, tables.spellings(spark, data_dir))
+
+
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that pass the range check but lie far from their product's usual price."""
     return plausibility.unusual_prices(tables.raw_orders(spark, data_dir))

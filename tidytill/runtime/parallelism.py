@@ -30,15 +30,6 @@ def on_all_cores(df: DataFrame, row_id: str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, row_id)
 
 
-def in_fewer_tasks(df: DataFrame) -> DataFrame:
-    """Read a table in at most as many tasks as the cluster is sized for, without a shuffle.
-
-    For steps in which one task merges a partial result from every other, such as a sketch.
-    """
-    spark = df.sparkSession
-    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time and return their results in order.
 
