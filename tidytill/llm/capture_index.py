@@ -27,7 +27,7 @@ _LEAST_ID, _GREATEST_ID = -(1 << 63), (1 << 63) - 1
 
 
 def write_index(captures: DataFrame, folder: str, block_entries: int = 1000) -> None:
-    """Index rows of ``url``, a unique ``page_id``, ``file``, ``offset``, ``length``, ``revisit``."""
+    """Index rows of ``url``, a unique ``page_id``, a byte range and ``revisit``."""
 
     def write(entries: Iterator[tuple]) -> Iterator[tuple]:
         if not (block := list(islice(entries, block_entries))):
@@ -48,7 +48,7 @@ def write_index(captures: DataFrame, folder: str, block_entries: int = 1000) ->
 
 
 def look_up(wanted: DataFrame, folder: str) -> DataFrame:
-    """The entries for rows of ``url`` and ``page_id``; a null id asks for all captures of its URL."""
+    """The entries for rows of ``url`` and ``page_id``; a null id asks for all of its URL."""
     spark = wanted.sparkSession
     # One row per task that wrote the index.
     listed = read_parquet(spark, f"{folder}/files", ["key", "page_id"]).collect()
@@ -77,7 +77,9 @@ def look_up(wanted: DataFrame, folder: str) -> DataFrame:
     ).distinct()
     in_order = requests.repartitionByRange("key", "low").sortWithinPartitions("key", "low")
     blocks = map_rows(
-        in_order, find_blocks, "file string, offset long, length long, key string, low long, high long"
+        in_order,
+        find_blocks,
+        "file string, offset long, length long, key string, low long, high long",
     )
     # Dealing by block reads each one once, and spreads a URL with very many captures.
     by_block = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset")
@@ -95,7 +97,9 @@ def _covering(firsts: list[list], key: str, low: int, high: int) -> list[list]:
 
 
 def _packed(entries: Iterable[Sequence]) -> bytes:
-    return gzip.compress("".join(f"{json.dumps(entry)}\n" for entry in entries).encode(), 6, mtime=0)
+    return gzip.compress(
+        "".join(f"{json.dumps(entry)}\n" for entry in entries).encode(), 6, mtime=0
+    )
 
 
 def _cached_reads(reader: RangeReader):

@@ -33,7 +33,9 @@ _EXPECTED_DEPTH = 8
 _SKETCH_MARGIN = 3.5
 
 
-def candidate_links(sets: DataFrame, threshold: float, recall: float, bucket_size: int) -> DataFrame:
+def candidate_links(
+    sets: DataFrame, threshold: float, recall: float, bucket_size: int
+) -> DataFrame:
     """Pairs of nodes whose chains connect the sets that are about ``threshold`` similar or more.
 
     ``sets`` has ``node``, ``sketch`` and ``signature``. A bucket gives fewer links than it has
@@ -99,7 +101,7 @@ class _Search:
         return reduce(DataFrame.union, self._pivot_links, compared)
 
     def _children(self, parents: DataFrame) -> DataFrame:
-        """Every draw is a hash of the path, so all sets of a bucket, and all retries, draw alike."""
+        """A draw is a hash of the path, so all sets of a bucket and all retries draw alike."""
         draws = F.floor(self._branching + F.pmod(F.xxhash64("path"), 1024) / 1024)
         place = F.pmod(F.xxhash64("path", "draw"), SKETCH_SIZE).cast("int") * 4 + 1
         return parents.withColumn("draw", F.explode(F.sequence(F.lit(1), draws))).select(

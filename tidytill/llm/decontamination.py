@@ -64,10 +64,10 @@ def flag_contaminated(
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_tile: int = 5
 ) -> DataFrame:
-    """``doc_id``, ``item_id``, ``coverage`` and ``tiles`` wherever coverage is ``min_coverage`` or more.
+    """``doc_id``, ``item_id``, ``coverage`` and ``tiles`` of pairs that reach ``min_coverage``.
 
-    Words are runs of letters and digits in lower case. A tile has at least ``min_tile`` of them, and
-    is given by its first word in the item, its first word in the document and its length.
+    Words are runs of letters and digits in lower case. A tile has at least ``min_tile`` of them,
+    and is given by its first word in the item, its first word in the document and its length.
 
     Texts that are null, empty or shorter than a tile match nothing. Repeated items count once,
     while each row of ``docs`` is matched on its own. Documents without an id are left out, other
@@ -126,7 +126,9 @@ def _items(benchmark: DataFrame, min_coverage: float, width: int) -> DataFrame:
     def cells(seeds: np.ndarray) -> np.ndarray:
         return (seeds % np.uint64(_COUNT_CELLS)).view(np.int64)
 
-    counts = count_cells(benchmark, lambda texts: cells(_words(texts).ngrams(width)[0]), _COUNT_CELLS)
+    counts = count_cells(
+        benchmark, lambda texts: cells(_words(texts).ngrams(width)[0]), _COUNT_CELLS
+    )
     counts = benchmark.sparkSession.sparkContext.broadcast(counts)
 
     def describe(texts: Texts) -> Columns:

@@ -63,7 +63,7 @@ _IS_LETTER = byte_set(LETTERS)
 _IS_LOOKALIKE = byte_set("".join(LOOKALIKES).encode())
 _IS_SPACER = np.frombuffer(byte_set(SPACERS.encode()), bool)
 
-# One way to read a run of equal characters: the text, its symbols and the channel's log probability.
+# One way to read a run of equal characters: the text, its symbols and their log probability.
 Reading = tuple[str, bytes, float]
 
 
@@ -75,7 +75,7 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, backoff: float = 8.0) -> "CharacterModel":
-        """Count over all texts. Each history is blended with ``backoff`` counts of a shorter one."""
+        """Count over all texts. A history is blended with ``backoff`` counts of a shorter one."""
         counts = count_cells(docs, _ngram_cells, 1 << _BITS * _ORDER).astype(float)
         counts[0] = 0
         counts = counts.reshape((1 << _BITS,) * _ORDER)
@@ -137,7 +137,7 @@ class CharacterModel:
 def restore_texts(
     docs: DataFrame, model: CharacterModel, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The ``keep`` columns of every row and its whole text ``restored``; null gives the empty text."""
+    """The ``keep`` columns of every row and its whole text ``restored``; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(
         docs,

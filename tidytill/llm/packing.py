@@ -92,7 +92,7 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> DataFram
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``doc_ids`` and ``lengths``, and all its ``ids``."""
+    """One row per sequence: ``sequence_id``, its ``doc_ids`` and ``lengths``, and its ``ids``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -144,7 +144,7 @@ class _Market:
         self._offers = self._offers_of(range(len(bins)))
 
     def trade(self, donor: int) -> bool:
-        """Make the move or exchange out of a bin that raises the squared fills most, if any does."""
+        """Make the move or exchange out of a bin that raises the squared fills most, if any."""
         if not 0 < self.fills[donor] < self._capacity:
             return False
         takers, sizes, reaches = self._offers

@@ -106,7 +106,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return secret_scan.find_secrets(docs, formats).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        *(
+            F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
+            for kind in secret_scan.PATTERNS
+        ),
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )

@@ -185,7 +185,7 @@ class _Steps:
         return (mixed >> 32) % self.buckets << 32 | mixed & 0xFFFFFFFF
 
     def _sizes(self, segments: np.ndarray) -> np.ndarray:
-        """Negative ``windows`` mark a segment that is known to repeat, and travels without bytes."""
+        """Negative ``windows`` mark a segment known to repeat, which travels without bytes."""
         windows = segments["windows"].astype(np.int64)
         return np.where(windows > 0, windows + self.length - 1, 0)
 

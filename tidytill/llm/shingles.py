@@ -57,7 +57,7 @@ class ShingleSets:
         return [np.diff(running[self.offsets]).view(np.int64) for running in sums]
 
     def sketches(self) -> np.ndarray:
-        """One sampled shingle per set and bin; two sets agree in a bin as often as they are similar.
+        """One sampled shingle per set and bin; two sets agree as often as they are similar.
 
         This is one-permutation hashing, with empty bins filled as in Shrivastava, "Optimal
         Densification for Fast and Accurate Minwise Hashing" (2017).
@@ -99,7 +99,9 @@ class ShingleSets:
 
 def signatures(sketches: np.ndarray) -> np.ndarray:
     """The low bits of the sketches: ``SIGNATURE_BITS`` planes of ``PLANE_WORDS`` words per row."""
-    planes = sketches.astype(np.uint8)[:, None, :] >> np.arange(SIGNATURE_BITS, dtype=np.uint8)[:, None]
+    planes = sketches.astype(np.uint8)[:, None, :] >> np.arange(
+        SIGNATURE_BITS, dtype=np.uint8
+    )[:, None]
     return np.packbits(planes & 1, axis=2).view(np.int64).reshape(len(sketches), -1)
 
 

@@ -115,8 +115,10 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _exact_links(members: DataFrame, threshold: float, width: int, block_shingles: int) -> DataFrame:
-    """Rows of a ``node``, a ``root`` that it is chained to, and a part of its number of ``links``."""
+def _exact_links(
+    members: DataFrame, threshold: float, width: int, block_shingles: int
+) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is chained to, and some of its ``links``, counted."""
     members = stage(members.withColumnRenamed("doc_id", "node"), "members")
     weight = F.greatest("size", F.lit(_LEAST_WEIGHT))
 
@@ -127,7 +129,9 @@ def _exact_links(members: DataFrame, threshold: float, width: int, block_shingle
     # Only a neighbourhood of several blocks gains from knowing its core.
     crowded = members.groupBy("centre").agg(blocks(F.lit(True)).alias("blocks")).where("blocks > 1")
     centres = members.where("node = centre").join(crowded, "centre", "left_semi")
-    centred = lookup_join(members, centres.selectExpr("centre", "text AS model"), ["centre"], "node")
+    centred = lookup_join(
+        members, centres.selectExpr("centre", "text AS model"), ["centre"], "node"
+    )
     cores = stage(_cores(centred.where("model IS NOT NULL"), threshold, width), "cores")
     plans = cores.groupBy("centre").agg(
         blocks(~F.col("core")).alias("outer_blocks"),
@@ -143,7 +147,9 @@ def _exact_links(members: DataFrame, threshold: float, width: int, block_shingle
         planned.where("outer_blocks > 0")
         .selectExpr(*carried, f"{block} AS block", f"explode({partners}) AS other")
         .union(centred.where("model IS NULL").selectExpr(*carried, "0L", "0L"))
-        .selectExpr(*carried, "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        .selectExpr(
+            *carried, "block", "least(block, other) AS low", "greatest(block, other) AS high"
+        )
     )
     compared = map_groups(
         tiles,
@@ -151,7 +157,9 @@ def _exact_links(members: DataFrame, threshold: float, width: int, block_shingle
         lambda rows, offsets: _compare_tiles(rows, offsets, threshold, width),
         "node bigint, root bigint, links bigint",
     )
-    return compared.union(planned.where("core").selectExpr("node", "centre", "core_copies - copies"))
+    return compared.union(
+        planned.where("core").selectExpr("node", "centre", "core_copies - copies")
+    )
 
 
 def _cores(members: DataFrame, threshold: float, width: int) -> DataFrame:

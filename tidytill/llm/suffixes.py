@@ -32,7 +32,9 @@ def suffix_array(texts: Texts, starts: np.ndarray, depth: int) -> tuple[np.ndarr
     return order, shared
 
 
-def longest_previous_factors(positions: np.ndarray, shared: np.ndarray, least: int = 1) -> np.ndarray:
+def longest_previous_factors(
+    positions: np.ndarray, shared: np.ndarray, least: int = 1
+) -> np.ndarray:
     """For each suffix in sorted order, its longest match with one of a smaller position.
 
     Matches shorter than ``least`` are given as 0.
@@ -49,7 +51,9 @@ def _shared_bytes(prefixes: np.ndarray) -> np.ndarray:
     return differs.argmax(axis=1)
 
 
-def _match_with_previous_smaller(positions: np.ndarray, shared: np.ndarray, least: int) -> np.ndarray:
+def _match_with_previous_smaller(
+    positions: np.ndarray, shared: np.ndarray, least: int
+) -> np.ndarray:
     """All suffixes follow pointers at once, and remember the fewest shared bytes on their way."""
     pointers, matches = np.arange(len(positions)) - 1, shared.copy()
     searching = np.flatnonzero(matches >= least)

@@ -108,7 +108,9 @@ def map_rows(
     return map_partitions(df, in_columns, schema)
 
 
-def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def text_chunks(
+    batches: Batches, size: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Rows with their texts, about ``size`` bytes at a time. No text is ever cut."""
     for batch in batches:
         # Each row counts for something, which bounds the number of empty texts in a chunk too.

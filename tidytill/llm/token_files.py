@@ -119,7 +119,9 @@ def read_token_files(
                 )
 
     # An index row stands for megabytes of work, so Spark must not merge tasks by their input size.
-    dealt = blocks.repartitionByRange(shuffle_partitions(spark), "start").sortWithinPartitions("start")
+    dealt = blocks.repartitionByRange(
+        shuffle_partitions(spark), "start"
+    ).sortWithinPartitions("start")
     return map_partitions(dealt, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
@@ -129,7 +131,9 @@ def _blocks(batches: Batches, encoder: TextEncoder, block_tokens: int) -> Iterat
         ids = ids.astype(np.min_scalar_type(encoder.id_count))
         doc_ids, lengths = np.array(rows["doc_id"]), np.diff(offsets)
         for part in slices(offsets, block_tokens):
-            yield _Block(doc_ids[part], lengths[part], ids[offsets[part.start] : offsets[part.stop]])
+            yield _Block(
+                doc_ids[part], lengths[part], ids[offsets[part.start] : offsets[part.stop]]
+            )
 
 
 def _write_file(blocks: list[_Block], folder: str, number: int, id_count: int) -> Columns:

@@ -28,7 +28,7 @@ _MIN_ODDS_RATIO = 8.0
 _MIN_LOG_LIKELIHOOD_RATIO = 10.0
 _FIRST_STRENGTH, _FIRST_STRENGTH_WEIGHT = 0.4, 2.0
 _PASSES = 100
-# What the logistic curve is drawn towards, and how hard: its intercept, evidence and length weights.
+# What the logistic curve is drawn towards, and how hard: intercept, evidence and length.
 _PRIOR_WEIGHTS, _PRIOR_PRECISIONS = np.array([-3.0, 4.0, 0.0]), np.array([0.1, 0.5, 2.0])
 _TYPICAL_WORDS = 300
 _LETTER_OR_BLANK = bytes(byte if byte in LETTERS else ord(" ") for byte in range(256))
@@ -76,7 +76,9 @@ class ToxicityModel:
             offsets = np.searchsorted(hits.owners, np.arange(len(texts) + 1))
             return hits.word_counts, list_array(hits.cues, offsets)
 
-        seen = sorted(annotate(examples, cue_lists, "words long, cues array<int>", ["toxic"]).collect())
+        seen = sorted(
+            annotate(examples, cue_lists, "words long, cues array<int>", ["toxic"]).collect()
+        )
         toxic = np.array([row.toxic for row in seen], float)
         hits = _Hits(
             np.array([owner for owner, row in enumerate(seen) for _ in row.cues], np.int64),
@@ -141,7 +143,9 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> list[bytes]:
     )
     # A shorter beginning with no more evidence than a longer one would only add harmless words.
     cues, vaguer = [], set()
-    for _, _, cue in sorted((-row.evidence, -len(row.cue.strip()), bytes(row.cue)) for row in ranked):
+    for _, _, cue in sorted(
+        (-row.evidence, -len(row.cue.strip()), bytes(row.cue)) for row in ranked
+    ):
         if cue not in vaguer:
             cues.append(cue)
             vaguer.update(cue[:length] for length in range(len(cue)))
@@ -209,5 +213,7 @@ def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     weights = _PRIOR_WEIGHTS
     for _ in range(5 * _PASSES):
         errors = toxic - _logistic(features @ weights)
-        weights = weights + step @ (errors @ features - _PRIOR_PRECISIONS * (weights - _PRIOR_WEIGHTS))
+        weights = weights + step @ (
+            errors @ features - _PRIOR_PRECISIONS * (weights - _PRIOR_WEIGHTS)
+        )
     return weights

@@ -57,7 +57,9 @@ def judge_urls(
     """
     host, path = F.col("host"), F.col("path")
     located = pages.select(
-        "page_id", urls.host_of(F.col("url")).alias("host"), urls.path_of(F.col("url")).alias("path")
+        "page_id",
+        urls.host_of(F.col("url")).alias("host"),
+        urls.path_of(F.col("url")).alias("path"),
     ).withColumn("machine", urls.machine_of(host))
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("bad"))
     everyone = unlabelled.union(outcomes.select("url", F.col("bad").cast("boolean")))
