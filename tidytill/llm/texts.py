@@ -146,23 +146,39 @@ class Texts:
 
 
 class WordCache:
-    """Remembers what a costly function gave for the first ``max_bytes`` of distinct words."""
+    """Remembers what a costly function gave for the first ``max_bytes`` of distinct words.
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 32 << 20):
-        self._compute = compute
-        self._max_bytes = max_bytes
-        self._words = pa.array([], pa.binary())
-        self._values = compute([])
+    Words are found by binary search among their hashes, and then compared byte by byte.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 48 << 20):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._words, self._values = pa.array([b""]), compute([""])
+        # The greatest hash ends every search. Each hash has the number of its word beside it.
+        self._hashes, self._numbers = _LOW_BYTES[-1:], np.zeros(1, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The function's value for each word; it is called once for each word not yet known."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        parts = [self._values]
-        for start in range(known, len(numbered.dictionary), 10_000):
-            new = numbered.dictionary[start : start + 10_000].to_pylist()
-            parts.append(self._compute([word.decode(errors="replace") for word in new]))
-        values = pa.concat_arrays(parts)
-        if numbered.dictionary.nbytes + values.nbytes <= self._max_bytes:
-            self._words, self._values = numbered.dictionary, values
-        return values.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        asked = Texts.of(numbered.dictionary)
+        hashes = asked.hash(asked.offsets[:-1], asked.offsets[1:])
+        order = np.argsort(hashes)
+        hashes, asked = hashes[order], numbered.dictionary.take(order)
+
+        places = np.searchsorted(self._hashes, hashes)
+        numbers = self._numbers[places]
+        known = pc.equal(self._words.take(numbers), asked).to_numpy(zero_copy_only=False)
+        new = asked.filter(~known)
+        lots = (new[n : n + 2048].to_numpy(zero_copy_only=False) for n in range(0, len(new), 2048))
+        computed = [self._compute([word.decode(errors="replace") for word in lot]) for lot in lots]
+        values = pa.concat_arrays([self._values.take(numbers[known]), *computed])
+
+        if computed and self._words.nbytes + self._values.nbytes < self._max_bytes:
+            added = np.arange(len(new)) + len(self._words)
+            self._hashes = np.insert(self._hashes, places[~known], hashes[~known])
+            self._numbers = np.insert(self._numbers, places[~known], added)
+            self._words = pa.concat_arrays([self._words, new])
+            self._values = pa.concat_arrays([self._values, *computed])
+        rows = np.empty(len(order), np.int32)
+        rows[np.concatenate([order[known], order[~known]])] = np.arange(len(order))
+        return values.take(rows[numbered.indices.to_numpy()])
