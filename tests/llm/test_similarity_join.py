@@ -40,6 +40,14 @@ def test_crowds_chains_and_shared_passages_match_all_pairs(spark):
     assert sorted(found.collect()) == all_pairs(texts)
 
 
+def test_a_third_of_all_rows_may_be_near_copies_of_one_text(spark):
+    template = prose(7, 300)
+    crowd = [edited(template, n, 1 + n % 2) for n in range(4000)]
+    others = [edited(template, n, 25) if n % 40 == 0 else prose(n, 30) for n in range(10, 8010)]
+    found = similarity_join(documents(spark, crowd + others)).collect()
+    assert sorted(found) == [(n, 0, 3999) if n < 4000 else (n, n, 0) for n in range(12_000)]
+
+
 def test_odd_rows_and_the_exact_threshold(spark, cluster_scale):
     words, long = prose(5, 104).split(), prose(6, 120_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE ", "a b", "b a", long, edited(long, 1, 500)]

@@ -6,8 +6,9 @@ each set sampled there, so two sets stay together along a path with a chance of
 per step. Small buckets are compared by brute force and large ones split again, one Spark pass per
 level. Runs are added until a pair at the threshold is missed less often than the recall allows.
 
-A crowd of near copies would never split. So in a large bucket, all sets that resemble a random
-pivot are linked to it, and a bucket whose sets are all linked already is finished.
+A crowd of near copies would never split. So where many sets of a large bucket are near a random
+pivot, they leave the search. Any partner of theirs lies within twice that distance of the pivot,
+and all such sets are linked to it, to be compared later.
 """
 
 import math
@@ -31,6 +32,8 @@ _SURVIVORS = 1.2
 _EXPECTED_DEPTH = 8
 # How many standard deviations a sketch may understate a similarity before its pair is dismissed.
 _SKETCH_MARGIN = 3.5
+# The share of a large bucket that must be near its pivot to count as a crowd.
+_CROWD_SHARE = 0.25
 
 
 def candidate_links(
@@ -73,19 +76,17 @@ class _Search:
 
     def run(self, seeds: range) -> int:
         """Grow one tree per seed, all at once, and tell the greatest depth."""
-        parents = self._sets.withColumns(
-            {"path": F.explode(F.lit(list(seeds)).cast("array<bigint>")), "crowd": F.col("node")}
-        )
+        parents = self._sets.withColumn("path", F.explode(F.lit(list(seeds)).cast("array<bigint>")))
         depth = 1
         while True:
             rows = stage(self._children(parents), "paths")
-            buckets = stage(_open_buckets(rows), "buckets")
+            buckets = stage(_shared_buckets(rows), "buckets")
             size, large = buckets.select(size_in_bytes(buckets), F.count_if(self._is_large)).first()
             rows = SideTable(buckets, ["path"], size).join_onto(rows, "node", "inner")
             self._leaves.append(rows.where(~self._is_large).select("path", "node"))
             if not large:
                 return depth
-            parents = self._gather_around_pivots(rows.where(self._is_large))
+            parents = self._without_crowds(rows.where(self._is_large))
             depth += 1
 
     def links(self) -> DataFrame:
@@ -105,33 +106,29 @@ class _Search:
         draws = F.floor(self._branching + F.pmod(F.xxhash64("path"), 1024) / 1024)
         place = F.pmod(F.xxhash64("path", "draw"), SKETCH_SIZE).cast("int") * 4 + 1
         return parents.withColumn("draw", F.explode(F.sequence(F.lit(1), draws))).select(
-            F.xxhash64("path", "draw", F.substring("sketch", place, 4)).alias("path"),
-            "node",
-            "crowd",
+            F.xxhash64("path", "draw", F.substring("sketch", place, 4)).alias("path"), "node"
         )
 
-    def _gather_around_pivots(self, rows: DataFrame) -> DataFrame:
+    def _without_crowds(self, rows: DataFrame) -> DataFrame:
         sets = self._sets.select("node", "sketch", "signature")
-        rows = stage(lookup_join(sets, rows, ["node"], "node", "inner"), "crowded")
+        rows = stage(lookup_join(sets, rows, ["node"], "node", "inner"), "large")
         pivots = rows.where("node = pivot").select("path", F.col("signature").alias("model"))
         rows = lookup_join(rows, pivots, ["path"], "node", "inner")
-        near = _disagreements("signature", "model") <= self._tolerance
-        self._pivot_links.append(rows.where(near).select("node", "pivot"))
-        return rows.withColumn("crowd", F.when(near, F.col("pivot")).otherwise(F.col("crowd")))
-
-
-def _open_buckets(rows: DataFrame) -> DataFrame:
-    """The size and a random member of each bucket whose sets are not all linked yet."""
-    return (
-        rows.groupBy("path")
-        .agg(
-            F.count("*").alias("members"),
-            F.min_by("node", F.xxhash64("path", "node")).alias("pivot"),
-            (F.min("crowd") < F.max("crowd")).alias("open"),
+        distance = _disagreements("signature", "model")
+        is_near = distance <= self._tolerance
+        crowded = F.count_if(is_near) >= _CROWD_SHARE * F.count("*")
+        rows = lookup_join(
+            rows, rows.groupBy("path").agg(crowded.alias("crowded")), ["path"], "node"
         )
-        .where("open")
-        .drop("open")
-    )
+        within_reach = F.col("crowded") & (distance <= 2 * self._tolerance)
+        self._pivot_links.append(rows.where(within_reach).select("node", "pivot"))
+        return rows.where(~(F.col("crowded") & is_near))
+
+
+def _shared_buckets(rows: DataFrame) -> DataFrame:
+    """The size and a random member of each bucket that has several sets."""
+    pivot = F.min_by("node", F.xxhash64("path", "node")).alias("pivot")
+    return rows.groupBy("path").agg(F.count("*").alias("members"), pivot).where("members > 1")
 
 
 def _disagreements(left: str, right: str) -> Column:

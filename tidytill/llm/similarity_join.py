@@ -6,11 +6,13 @@
    reports only each set's number of links and a spanning forest, never its pairs.
 4. Chains of links form the classes.
 
-Jaccard distance obeys the triangle inequality. So the sets within half the allowed distance of
-their neighbourhood's centre, its core, are all linked, and need not be compared with each other.
+Jaccard distance obeys the triangle inequality, which spares a large neighbourhood most tiles. Its
+centre is the shingles that most members have. The sets within half the allowed distance of that,
+its core, are all linked to each other, and to no set that lies over three times as far out.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +23,16 @@ from pyspark.sql import functions as F
 from tidytill.llm.arrays import binary_array, list_array, offsets_of, slices, unite
 from tidytill.llm.chosen_path import candidate_links
 from tidytill.llm.shingles import ShingleSets, signatures
-from tidytill.llm.tasks import (
-    CHUNK_BYTES,
-    Batches,
-    Columns,
-    annotate,
-    identified,
-    map_groups,
-    map_partitions,
-    one_per_id,
-    text_chunks,
-)
+from tidytill.llm.tasks import CHUNK_BYTES, Columns, annotate, identified, map_groups, one_per_id
 from tidytill.llm.texts import Texts
 from tidytill.operators.components import connected_components
-from tidytill.operators.joins import lookup_join
+from tidytill.operators.joins import SideTable, lookup_join
 from tidytill.runtime.workspace import stage
 
 _DIGEST = ["digest_high", "digest_low"]
 # A set weighs at least this many shingles, which bounds the number of sets in a block too.
 _LEAST_WEIGHT = 1024
+_FAR, _RIM, _CORE = range(3)
 
 
 def similarity_join(
@@ -57,9 +50,10 @@ def similarity_join(
     after its smallest ``doc_id``. Buckets of up to ``bucket_size`` sets are compared by brute
     force, and a tile pairs two blocks of about ``block_shingles`` shingles.
 
-    Words are split at white space and compared in lower case. A null, empty or blank text is
-    linked to nothing. Of rows that share an id, the greatest text stands for all. Rows without
-    an id are left out, other columns are ignored, and an empty table gives no rows.
+    Words are split at white space and compared in lower case, over the whole of however long a
+    text. A null, empty or blank text is linked to nothing. Of rows that share an id, the greatest
+    text stands for all. Rows without an id are left out, other columns are ignored, and an empty
+    table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
@@ -71,7 +65,7 @@ def similarity_join(
     neighbours = (
         roots.union(roots.select("root").distinct().selectExpr("root AS node", "root"))
         .join(sets.select("node", "copies", "size"), "node")
-        .selectExpr("node AS doc_id", "root AS centre", "copies", "size")
+        .selectExpr("node AS doc_id", "root AS hood", "copies", "size")
     )
     members = lookup_join(docs, neighbours, ["doc_id"], "doc_id", "inner")
     found = stage(_exact_links(members, threshold, shingle_words, block_shingles), "found")
@@ -126,59 +120,71 @@ def _exact_links(
         needed = F.ceil(F.sum(weight * among.cast("int")) / block_shingles)
         return F.least(needed, F.count_if(among))
 
-    # Only a neighbourhood of several blocks gains from knowing its core.
-    crowded = members.groupBy("centre").agg(blocks(F.lit(True)).alias("blocks")).where("blocks > 1")
-    centres = members.where("node = centre").join(crowded, "centre", "left_semi")
-    centred = lookup_join(
-        members, centres.selectExpr("centre", "text AS model"), ["centre"], "node"
+    crowds = members.groupBy("hood").agg(
+        F.count("*").alias("crowd"), blocks(F.lit(True)).alias("n")
     )
-    cores = stage(_cores(centred.where("model IS NOT NULL"), threshold, width), "cores")
-    plans = cores.groupBy("centre").agg(
-        blocks(~F.col("core")).alias("outer_blocks"),
-        blocks(F.col("core")).alias("core_blocks"),
-        F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
+    crowds = SideTable.of(crowds.where("n > 1").drop("n"), ["hood"])
+    members = crowds.join_onto(members, spread_by="node")
+    carried = "hood", "node", "copies", "text"
+    tiles = members.where("crowd IS NULL").selectExpr(*carried, "0L AS block", "0L AS other")
+    if not crowds.size:
+        return _compared(tiles, threshold, width)
+
+    ringed = stage(_rings(members.dropna(subset="crowd"), threshold, width), "rings")
+    is_core = F.col("ring") == _CORE
+    counts = (blocks(F.col("ring") == ring) for ring in (_FAR, _RIM, _CORE))
+    plans = ringed.groupBy("hood").agg(
+        F.array(*accumulate(counts, initial=F.lit(0))).alias("firsts"),
+        F.min(F.when(is_core, F.col("node"))).alias("core_root"),
+        F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
     )
-    planned = lookup_join(cores, plans, ["centre"], "node")
-
-    block = "if(core, outer_blocks, 0) + pmod(xxhash64(node), if(core, core_blocks, outer_blocks))"
-    partners = "sequence(0, outer_blocks + if(core, 0, core_blocks) - 1)"
-    carried = "centre", "node", "copies", "text"
-    tiles = (
-        planned.where("outer_blocks > 0")
-        .selectExpr(*carried, f"{block} AS block", f"explode({partners}) AS other")
-        .union(centred.where("model IS NULL").selectExpr(*carried, "0L", "0L"))
-        .selectExpr(
-            *carried, "block", "least(block, other) AS low", "greatest(block, other) AS high"
-        )
-    )
-    compared = map_groups(
-        tiles,
-        ["centre", "low", "high"],
-        lambda rows, offsets: _compare_tiles(rows, offsets, threshold, width),
-        "node bigint, root bigint, links bigint",
+    planned = lookup_join(ringed, plans, ["hood"], "node")
+    # Blocks are numbered ring by ring. The rim meets all of them, and the core only the rim.
+    paired = planned.selectExpr(
+        *carried,
+        "firsts[ring] + pmod(xxhash64(node), firsts[ring + 1] - firsts[ring]) AS block",
+        f"if(ring = {_CORE}, firsts[{_RIM}], 0) AS start",
+        f"firsts[{_CORE} + int(ring = {_RIM})] AS stop",
+    ).where("start < stop")
+    tiles = tiles.union(paired.selectExpr(*carried, "block", "explode(sequence(start, stop - 1))"))
+    in_cores = planned.where(is_core).selectExpr("node", "core_root", "core_copies - copies")
+    return _compared(tiles, threshold, width).union(in_cores)
+
+
+def _rings(members: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Add each member's ``ring``, by its distance from the centre of its neighbourhood."""
+
+    def listed(texts: Texts) -> Columns:
+        sets = ShingleSets.of(texts, width)
+        return [list_array(sets.hashes.view(np.int64), sets.offsets)]
+
+    shingled = annotate(members, listed, "shingles array<long>", members.columns)
+    centres = (
+        shingled.select("hood", "crowd", F.explode("shingles").alias("shingle"))
+        .groupBy("hood", "crowd", "shingle")
+        .count()
+        .where("2 * count > crowd")
+        .groupBy("hood")
+        .agg(F.collect_list("shingle").alias("centre"))
     )
-    return compared.union(
-        planned.where("core").selectExpr("node", "centre", "core_copies - copies")
+    distance = F.expr("1 - common / (size + size(centre) - common)") / (1 - threshold + 1e-9)
+    # Both borders lean towards the rim, so that rounding can only cause further comparisons.
+    ring = F.when(distance < 0.499, _CORE).when(distance < 1.501, _RIM).otherwise(_FAR)
+    return (
+        lookup_join(shingled, centres, ["hood"], "node")
+        .withColumn("common", F.array_size(F.array_intersect("shingles", "centre")))
+        .select(*members.columns, ring.alias("ring"))
     )
 
 
-def _cores(members: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Tell of each member whether it lies within half the allowed distance of its ``model``."""
-
-    def measure(batches: Batches) -> Iterator[Columns]:
-        for rows, texts in text_chunks(batches):
-            models = rows["model"].dictionary_encode()
-            own = ShingleSets.of(texts, width)
-            theirs = ShingleSets.of(Texts.of(models.dictionary), width)
-            core = []
-            for row, model in enumerate(models.indices.to_pylist()):
-                a, b = own[row : row + 1].hashes, theirs[model : model + 1].hashes
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                core.append(common / (len(a) + len(b) - common) > (1 + threshold) / 2)
-            yield rows["centre"], rows["node"], rows["copies"], rows["size"], rows["text"], core
-
-    schema = "centre long, node long, copies long, size long, text string, core boolean"
-    return map_partitions(members, measure, schema)
+def _compared(tiles: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Compare the sets of each ``block`` with those of each ``other`` block that it is sent to."""
+    return map_groups(
+        tiles.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high"),
+        ["hood", "low", "high"],
+        lambda rows, offsets: _compare_tiles(rows, offsets, threshold, width),
+        "node bigint, root bigint, links bigint",
+    )
 
 
 def _compare_tiles(
