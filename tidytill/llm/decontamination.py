@@ -69,9 +69,10 @@ def find_overlaps(
     Words are runs of letters and digits in lower case. A tile has at least ``min_tile`` of them,
     and is given by its first word in the item, its first word in the document and its length.
 
-    Texts that are null, empty or shorter than a tile match nothing. Repeated items count once,
-    while each row of ``docs`` is matched on its own. Documents without an id are left out, other
-    columns are ignored, and an empty table on either side gives no rows.
+    Texts that are null, empty or shorter than a tile match nothing, and very long ones are searched
+    whole. Repeated items count once, while each row of ``docs`` is matched on its own. Documents
+    without an id are left out, other columns are ignored, and an empty table on either side gives
+    no rows.
     """
     spark = docs.sparkSession
     items = _items(benchmark, min_coverage, min_tile)

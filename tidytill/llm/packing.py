@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFram
 
     Only a document of more than ``capacity`` ids is cut, into full pieces and a rest. A null or
     empty text is one piece that holds the end id. A repeated row gives its pieces again. Rows
-    without an id are left out, and other columns are ignored.
+    without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
 
     def cut(batches: Batches) -> Iterator[Columns]:

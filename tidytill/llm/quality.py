@@ -73,7 +73,8 @@ def judge_quality(
 
     A document is kept if it passes the rules and its ratio is at least ``threshold``. Every row
     is judged by its text alone, so repeated rows and rows without an id each get their result.
-    A text without words has the ratio 0. Result columns replace kept ones of the same name.
+    A null, empty or blank text has the ratio 0 and is not kept; a very long one counts whole. An
+    empty table gives no rows. Result columns replace kept ones of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
     bucket_bits = len(log_ratios).bit_length() - 1

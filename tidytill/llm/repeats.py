@@ -61,9 +61,9 @@ def remove_repeats(
     id holds too, so the first copy always stays. Spans are the longest removed runs, with an
     exclusive end; they may cut a character. Anchors with over ``hot_count`` segments are split.
 
-    A null text is empty. Repeats within a document stay. Rows that share an id each get a result
-    and take nothing from one another. Rows without an id are left out, other columns are ignored,
-    and an empty table gives no rows.
+    A null text is empty, and a very long one stays whole in its shard. Repeats within a document
+    stay. Rows that share an id each get a result and take nothing from one another. Rows without
+    an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     spark, docs = docs.sparkSession, identified(docs)
     ship_library(spark)

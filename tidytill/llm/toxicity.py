@@ -49,9 +49,9 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn spelling from all documents, and cues from ``doc_id`` and ``toxic`` of the labels.
 
-        The classifier is fitted on at most ``max_labelled`` documents, chosen by a hash of their
-        ids; equal texts count once. Null labels are ignored, and a document with both labels is
-        toxic. Without examples of both kinds there are no cues, and only length tells.
+        The classifier has at most ``max_cues`` cues. It is fitted on at most ``max_labelled``
+        documents, chosen by a hash of their ids; equal texts count once. Null labels are ignored,
+        and a document with both labels is toxic. Without examples of both kinds there are no cues.
         """
         characters = docs.sparkSession.sparkContext.broadcast(CharacterModel.fit(docs))
         chosen = (
@@ -93,8 +93,9 @@ class ToxicityModel:
         """The ``keep`` columns of every row, the ``score`` of its whole text, and its ``n_cues``.
 
         The score, from 0 to 1, is the probability of being toxic and depends on the text alone.
-        A null text scores like the empty one, which has no cues. Repeated rows and rows without an
-        id each get their result. Result columns replace kept ones of the same name.
+        A null text scores like the empty one, which has no cues, and a very long one is read to
+        its end. Repeated rows and rows without an id each get their result, and an empty table
+        gives no rows. Result columns replace kept ones of the same name.
         """
 
         def scores(texts: Texts) -> Columns:

@@ -43,8 +43,9 @@ def write_archives(
 
     Of pages with the same payload of at least ``min_revisit_bytes``, the one with the largest id
     is the response. Null html is the empty payload, and a null URL is written as ``about:blank``.
-    Of rows that share an id, that with the greatest html and URL is kept. Rows without an id are
-    left out, other columns are ignored, and an empty table gives an empty index.
+    Neither is ever cut short. Of rows that share an id, that with the greatest html and URL is
+    kept. Rows without an id are left out, other columns are ignored, and an empty table gives an
+    empty index.
     """
     folder = unused_folder(pages.sparkSession, path)
     crawl = uuid.uuid4()
