@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods; let Spark fall back to shorter ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job runs hundreds of small plans, and streams and iterative jobs run the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without a class loader per session, compiling code asks no other machine for classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
