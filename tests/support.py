@@ -84,9 +84,8 @@ def recorded_scans(spark: SparkSession, folder: Path) -> Iterator[list[Scan]]:
         nodes += node["children"]
         for metric in node["metrics"]:
             if "Location" in node["metadata"] and metric["name"] == "number of output rows":
-                planned[metric["accumulatorId"]] = Scan(
-                    node["nodeName"], node["metadata"]["Location"]
-                )
+                scan = Scan(node["nodeName"], node["metadata"]["Location"])
+                planned[metric["accumulatorId"]] = scan
     for event in (event for event in events if event["Event"] == "SparkListenerTaskEnd"):
         for update in event["Task Info"]["Accumulables"]:
             if update["ID"] in planned:

@@ -74,9 +74,8 @@ def test_a_cancellation_outlasts_older_versions_stops_and_repeats(spark, tmp_pat
 
     def after(*feed: dict) -> tuple[list[str], list]:
         orders.apply(frame(spark, list(feed), schema.ORDER_UPDATES))
-        return sorted(
-            row.order_id for row in orders.read().collect()
-        ), orders.monthly_totals().collect()
+        left = sorted(row.order_id for row in orders.read().collect())
+        return left, orders.monthly_totals().collect()
 
     orders = StandingOrders(spark, str(tmp_path))
     orders.start_from(frame(spark, [clean_order(1), clean_order(2)], schema.CLEAN_ORDERS))

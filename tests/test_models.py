@@ -124,9 +124,7 @@ def test_clusters_stay_tight_among_customers_who_tie(spark, seed):
             discount_pct=float(discount),
             order_date=datetime(2023, 6, 1) - timedelta(days),
         )
-        for number, (count, value, discount, days) in enumerate(
-            np.repeat(kinds, 100, axis=0).tolist()
-        )
+        for number, (count, value, discount, days) in enumerate(np.repeat(kinds, 100, 0).tolist())
         for order in range(count)
     ]
     found = customers.behaviour_clusters(frame(spark, rows, schema.CLEAN_ORDERS))
@@ -168,9 +166,8 @@ def test_rare_customers_still_get_clusters_of_their_own(spark, distinct):
 
 def test_churn_is_foreseen_better_than_by_recency_and_without_looking_ahead(spark, large_tables):
     history = tables.order_history(spark, large_tables)
-    found = pd.DataFrame(
-        rows_of(customers.churn_risk(history))
-    ).set_index("customer_id").sort_index()
+    found = pd.DataFrame(rows_of(customers.churn_risk(history)))
+    found = found.set_index("customer_id").sort_index()
     known = pd.DataFrame(
         run_sql(f"FROM order_history WHERE customer_id != '{GUEST_ACCOUNT}'", large_tables)
     )
@@ -186,9 +183,8 @@ def test_churn_is_foreseen_better_than_by_recency_and_without_looking_ahead(spar
         return score.rank()[found.churned == 1].mean()
 
     assert log_loss(found.churn_probability) < 0.9 * log_loss(found.churned.mean())
-    assert rank_of_churned(found.churn_probability) > rank_of_churned(
-        -earlier.max().astype("int64")
-    )
+    silence = -earlier.max().astype("int64")
+    assert rank_of_churned(found.churn_probability) > rank_of_churned(silence)
 
     thinned = history.where((F.col("order_month") < start) | (F.col("city") == "Pune"))
     again = dict(customers.churn_risk(thinned).select("customer_id", "churn_probability").collect())

@@ -113,9 +113,8 @@ def test_jobs_take_few_passes_over_the_orders(
         all_queries()[query](spark, medium_tables)
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     source = "" if query == "clean_orders" else "order_history"
-    assert 0 < sum(
-        source in scan.location and sum(scan.rows_per_task) > 5000 for scan in scans
-    ) <= most
+    passes = [scan for scan in scans if source in scan.location and sum(scan.rows_per_task) > 5000]
+    assert 0 < len(passes) <= most
 
 
 def test_a_small_batch_reads_little_of_a_large_ledger(spark, tmp_path):

@@ -181,7 +181,6 @@ def test_a_new_alias_restates_its_own_order_and_those_filled_from_it(spark, tmp_
         ("O1", "channel", "App", "Store", None, None, True),
         ("O2", "channel", "App", "Store", None, None, False),
     ]
-    assert ("channel", "stor", "Store") in spark.read.parquet(
-        str(out / "label_aliases.parquet")
-    ).collect()
+    aliases = spark.read.parquet(str(out / "label_aliases.parquet"))
+    assert ("channel", "stor", "Store") in aliases.collect()
     assert spark.read.parquet(str(out / "orders.parquet")).where("channel = 'Store'").count() == 2

@@ -29,21 +29,17 @@ def run_recleaning(
     """Extend the aliases, clean all orders again, and return the values that this restates."""
     output = JobFolder(spark, "recleaning", output_dir, [raw_path, *lookup_paths(lookups_dir)])
     raw = read_raw_orders(spark, raw_path).select("seq", *schema.ORDER_FIELDS)
-    listed, city_states = tables.label_aliases(spark, lookups_dir), tables.city_states(
-        spark, lookups_dir
-    )
+    listed = tables.label_aliases(spark, lookups_dir)
+    city_states = tables.city_states(spark, lookups_dir)
 
     def cleaned(aliases: DataFrame) -> DataFrame:
         vocabulary = Vocabulary(tables.spellings_of(aliases), city_states)
         return finish(filled_first_copies(raw, vocabulary, traced=schema.LABEL_FIELDS))
 
     with output.writing():
-        suggested = unlisted_spellings(raw, listed).select(
-            "field_name", "spelling", "suggested_label"
-        )
-        extended = tables.write_table(
-            listed.union(suggested.dropna()), output / "label_aliases.parquet"
-        )
+        suggested = unlisted_spellings(raw, listed).dropna(subset="suggested_label")
+        extended = listed.union(suggested.select("field_name", "spelling", "suggested_label"))
+        extended = tables.write_table(extended, output / "label_aliases.parquet")
         old, new = concurrently(spark, lambda: cleaned(listed), lambda: cleaned(extended))
         changes, _ = concurrently(
             spark,
@@ -61,15 +57,13 @@ def restated_values(old: DataFrame, new: DataFrame) -> DataFrame:
     """
 
     def cell(name: str) -> str:
-        values, nothing = f"old.{name}, new.{name}", "NULL, NULL"
-        is_text = schema.CLEAN_ORDERS[name].dataType == StringType()
-        pairs = (values, nothing) if is_text else (
-            nothing,
-            f"double(old.{name}), double(new.{name})",
-        )
+        if schema.CLEAN_ORDERS[name].dataType == StringType():
+            values = f"old.{name}, new.{name}, NULL, NULL"
+        else:
+            values = f"NULL, NULL, double(old.{name}), double(new.{name})"
         given = f"{source_column(name)} <=> '{GIVEN}'"
         direct = f"new.{given} AND NOT old.{given}" if name in schema.LABEL_FIELDS else "false"
-        return ", ".join([f"'{name}'", *pairs, direct])
+        return f"'{name}', {values}, {direct}"
 
     names = [name for name in schema.CLEAN_COLUMNS[1:] if name not in schema.DATE_FIELDS]
     columns = "column_name, old_text, new_text, old_number, new_number, direct"

@@ -20,15 +20,22 @@ PANEL_LABELS = ("product_category", "order_month", "payment_method")
 
 @dataclass(frozen=True)
 class OrderValues:
-    """The ``order_count`` of each order value, and their extent: all that their charts need."""
+    """Order values with their extent, which the charts of their distribution share."""
 
-    counts: DataFrame
+    rows: DataFrame
     extent: Extent
+    weight: str | None = None
 
     @classmethod
     def of(cls, orders: DataFrame) -> "OrderValues":
+        """For one chart, which reads the orders again."""
+        return cls(orders, Extent.of(orders, "net_amount"))
+
+    @classmethod
+    def counted(cls, orders: DataFrame) -> "OrderValues":
+        """For several charts: one pass counts the orders of each value, and all read the counts."""
         counts = checkpoint(orders.groupBy("net_amount").agg(metrics.order_count()))
-        return cls(counts, Extent.of(counts, "net_amount", "order_count"))
+        return cls(counts, Extent.of(counts, "net_amount", "order_count"), "order_count")
 
     def histogram(self) -> DataFrame:
         """Orders per equal bin between the least and the greatest order value."""
@@ -42,11 +49,11 @@ class OrderValues:
         """The smooth density of order values; ``scaled`` overlays ``histogram``."""
         extent = self.extent
         histogram_area = float(extent.count * (extent.high - extent.low) / HISTOGRAM_BINS)
-        curve = kernel_density(self.counts, "net_amount", extent, DENSITY_POINTS, "order_count")
+        curve = kernel_density(self.rows, "net_amount", extent, DENSITY_POINTS, self.weight)
         return curve.withColumn("scaled", F.col("density") * histogram_area)
 
     def _binned(self, bins: Bins) -> DataFrame:
-        binned = histogram(self.counts, "net_amount", bins, "order_count")
+        binned = histogram(self.rows, "net_amount", bins, self.weight)
         return binned.withColumnRenamed("count", "order_count")
 
 

@@ -37,7 +37,7 @@ def run_dashboard(
     totals, values = concurrently(
         spark,
         lambda: LabelTotals(orders, charts.PANEL_LABELS),
-        lambda: charts.OrderValues.of(orders),
+        lambda: charts.OrderValues.counted(orders),
     )
     tables = {
         "panels": (charts.panels(totals, values), ["panel", "position"]),

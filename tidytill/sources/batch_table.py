@@ -151,10 +151,8 @@ class KeyedTable(BatchTable):
                 folder.remove()
                 self._listed = [batch for batch in self._listed if (batch, batch) != run]
 
-        count = 2
-        while count < len(runs) and self._size(runs[-count - 1]) <= sum(
-            map(self._size, runs[-count:])
-        ):
+        sizes, count = [self._size(run) for run in runs], 2
+        while count < len(runs) and sizes[-count - 1] <= sum(sizes[-count:]):
             count += 1
         merged = runs[-count][0], runs[-1][1]
         self._written[merged] = self._run_folder(merged).claim()
