@@ -43,9 +43,8 @@ def benchmark(spark, rows):
 @given(TOKENS, TOKENS, st.integers(1, 4))
 @settings(deadline=None, max_examples=300)
 def test_running_hashes_lay_the_same_tiles_as_brute_force(pattern, text, least):
-    assert greedy_tiles(pattern, text + pattern[3:], least) == longest_first(
-        pattern, text + pattern[3:], least
-    )
+    text = text + pattern[3:]
+    assert greedy_tiles(pattern, text, least) == longest_first(pattern, text, least)
 
 
 def test_overlaps_match_the_tiling_of_all_pairs(spark, cluster_scale):

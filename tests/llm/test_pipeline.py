@@ -27,9 +27,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
     junk += [(50 + n, text) for n, text in enumerate(ODD_TEXTS)]
     copies = [(60, clean[0][1]), (61, edited(clean[1][1], 1, 2)), clean[2], (None, prose(62, 80))]
     leak = (70, f"{prose(70, 60)} {ITEM}")
-    docs = documents(spark, [*clean, secret, *junk, *copies, leak]).withColumn(
-        "n_chars", F.length("text")
-    )
+    docs = documents(spark, [*clean, secret, *junk, *copies, leak])
+    docs = docs.withColumn("n_chars", F.length("text"))
 
     masked = (31, f"{prose(31, 80)} password=[SECRET]")
     survivors = [[secret, leak, *copies], [secret, leak], [secret], [masked]]

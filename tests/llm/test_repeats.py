@@ -70,9 +70,8 @@ def test_matches_never_cross_documents_and_reach_the_end_of_long_ones(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""], ["short"]])
 def test_tables_without_windows_lose_nothing(spark, texts):
-    assert sorted(remove_repeats(documents(spark, texts)).collect()) == by_sets(
-        list(enumerate(texts)), 50
-    )
+    found = remove_repeats(documents(spark, texts))
+    assert sorted(found.collect()) == by_sets(list(enumerate(texts)), 50)
 
 
 def test_the_query_digests_what_is_kept(spark, small_tables):

@@ -57,9 +57,8 @@ def test_encoding_in_parts_gives_the_ids_of_whole_texts(spark, tmp_path, name):
     draw = random.Random(1)
     parts = [*"aZs1'.,!    \n\n\t\x1c\x85\xa0\u1680\u2003\u3000éΣ\u0301漢", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=12)) for _ in range(3000))]
-    ids, offsets = TextEncoder.load(spark, tokenizer_file(name), 2).encode(
-        Texts.of(pa.array(texts))
-    )
+    encoder = TextEncoder.load(spark, tokenizer_file(name), 2)
+    ids, offsets = encoder.encode(Texts.of(pa.array(texts)))
     assert [own.tobytes() for own in np.split(ids, offsets[1:-1])] == [
         ids_of(name, t, 2) for t in texts
     ]

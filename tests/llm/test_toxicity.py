@@ -52,9 +52,8 @@ def test_viterbi_finds_the_best_of_all_readings(model, token):
     def score(path) -> float:
         total, history = sum(channel for _, _, channel in path), []
         for symbol in b"".join(symbols for _, symbols, _ in path) + b"\0":
-            total += characters.log_probabilities.reshape((32,) * 4)[
-                (*([0] * 3 + history)[-3:], symbol)
-            ]
+            cell = (0, 0, 0, *history, symbol)[-4:]
+            total += characters.log_probabilities.reshape((32,) * 4)[cell]
             history = [*history, symbol] if symbol else []
         return total
 

@@ -9,7 +9,7 @@ directory, reads that one range, and finds its entries by binary search in the b
 import gzip
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import islice
 
@@ -102,7 +102,7 @@ def _packed(entries: Iterable[Sequence]) -> bytes:
     )
 
 
-def _cached_reads(reader: RangeReader):
+def _cached_reads(reader: RangeReader) -> Callable[[str, int, int], list[list]]:
     @lru_cache(maxsize=2)
     def read(name: str, offset: int, length: int) -> list[list]:
         lines = gzip.decompress(reader.read(name, offset, length)).splitlines()

@@ -117,9 +117,8 @@ class _Search:
         distance = _disagreements("signature", "model")
         is_near = distance <= self._tolerance
         crowded = F.count_if(is_near) >= _CROWD_SHARE * F.count("*")
-        rows = lookup_join(
-            rows, rows.groupBy("path").agg(crowded.alias("crowded")), ["path"], "node"
-        )
+        buckets = rows.groupBy("path").agg(crowded.alias("crowded"))
+        rows = lookup_join(rows, buckets, ["path"], "node")
         within_reach = F.col("crowded") & (distance <= 2 * self._tolerance)
         self._pivot_links.append(rows.where(within_reach).select("node", "pivot"))
         return rows.where(~(F.col("crowded") & is_near))

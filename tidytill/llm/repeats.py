@@ -15,13 +15,14 @@ is split up by the hash of each whole window, and a shard sends only its first c
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidytill.llm.arrays import (
@@ -71,20 +72,18 @@ def remove_repeats(
     count = math.ceil((size or 1) / shard_bytes)
     steps = _Steps(min_length, count, hot_count)
 
-    def dealt(df: DataFrame, key: str):
+    def dealt(df: DataFrame, key: str) -> GroupedData:
         return df.repartition(shuffle_partitions(spark), key).groupBy(key)
 
-    def as_table(schema: str):
+    def apply(groups: GroupedData, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
         fields = arrow_schema(schema)
-        return lambda columns: pa.table(record_batch(columns, fields))
+        return groups.applyInArrow(lambda rows: pa.table(record_batch(step(rows), fields)), schema)
 
-    def apply(groups, step, schema: str) -> DataFrame:
-        table = as_table(schema)
-        return groups.applyInArrow(lambda rows: table(step(rows)), schema)
-
-    def apply_to_shards(replies: DataFrame, step, schema: str) -> DataFrame:
-        table, pairs = as_table(schema), shards.cogroup(dealt(replies, "shard"))
-        return pairs.applyInArrow(lambda rows, reply: table(step(rows, reply)), schema)
+    def apply_to_shards(replies: DataFrame, step: Callable[..., Columns], schema: str) -> DataFrame:
+        fields = arrow_schema(schema)
+        return shards.cogroup(dealt(replies, "shard")).applyInArrow(
+            lambda rows, reply: pa.table(record_batch(step(rows, reply), fields)), schema
+        )
 
     shards = dealt(docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), count)), "shard")
     anchors = apply(shards, steps.report_anchors, _ANCHORS)
@@ -125,7 +124,8 @@ class _Steps:
         shared, hot = buckets << 32 | anchors, _unpack(reply, "hot", bool, "bucket")[0]
         is_plain, is_hot = _among(keys, shared[~hot]), _among(keys, shared[hot])
         parts = [(keys[is_plain], starts[is_plain], windows[is_plain])]
-        parts += self._split(texts, doc_ids, starts[is_hot], windows[is_hot], shard["shard"][0])
+        home = shard["shard"][0].as_py() << 32
+        parts += self._split(texts, doc_ids, starts[is_hot], windows[is_hot], home)
         keys, starts, windows = map(np.concatenate, zip(*parts))
 
         order = np.argsort(keys >> 32 << 32 | starts)
@@ -211,10 +211,12 @@ class _Steps:
         return np.repeat(self._keys(anchors), pieces), np.repeat(starts, pieces) + skipped, windows
 
     def _split(
-        self, texts: Texts, doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, shard
+        self, texts: Texts, doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, home: int
     ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Segments of hot anchors as single windows, less those that this shard knows to repeat."""
-        home = shard.as_py() << 32
+        """Segments of hot anchors as single windows, each with a key of its own.
+
+        What this shard knows to repeat gets the key ``home``, which no other shard uses that way.
+        """
         later = _later_copies(texts, doc_ids, starts, starts + windows + self.length - 1)
         singles = ranges(starts[~later], windows[~later])
         again = _later_copies(texts, doc_ids, singles, singles + self.length)

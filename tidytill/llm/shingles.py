@@ -99,9 +99,8 @@ class ShingleSets:
 
 def signatures(sketches: np.ndarray) -> np.ndarray:
     """The low bits of the sketches: ``SIGNATURE_BITS`` planes of ``PLANE_WORDS`` words per row."""
-    planes = sketches.astype(np.uint8)[:, None, :] >> np.arange(
-        SIGNATURE_BITS, dtype=np.uint8
-    )[:, None]
+    shifts = np.arange(SIGNATURE_BITS, dtype=np.uint8)[:, None]
+    planes = sketches.astype(np.uint8)[:, None, :] >> shifts
     return np.packbits(planes & 1, axis=2).view(np.int64).reshape(len(sketches), -1)
 
 

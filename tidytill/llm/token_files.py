@@ -119,10 +119,9 @@ def read_token_files(
                 )
 
     # An index row stands for megabytes of work, so Spark must not merge tasks by their input size.
-    dealt = blocks.repartitionByRange(
-        shuffle_partitions(spark), "start"
-    ).sortWithinPartitions("start")
-    return map_partitions(dealt, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    dealt = blocks.repartitionByRange(shuffle_partitions(spark), "start")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return map_partitions(dealt.sortWithinPartitions("start"), read, schema)
 
 
 def _blocks(batches: Batches, encoder: TextEncoder, block_tokens: int) -> Iterator[_Block]:

@@ -76,9 +76,8 @@ class ToxicityModel:
             offsets = np.searchsorted(hits.owners, np.arange(len(texts) + 1))
             return hits.word_counts, list_array(hits.cues, offsets)
 
-        seen = sorted(
-            annotate(examples, cue_lists, "words long, cues array<int>", ["toxic"]).collect()
-        )
+        listed = annotate(examples, cue_lists, "words long, cues array<int>", ["toxic"])
+        seen = sorted(listed.collect())
         toxic = np.array([row.toxic for row in seen], float)
         hits = _Hits(
             np.array([owner for owner, row in enumerate(seen) for _ in row.cues], np.int64),
