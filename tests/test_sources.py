@@ -13,8 +13,8 @@ from tests.builders import clean_order, frame, raw_order
 from tests.support import read_csv_folder, recorded_scans, rows_of
 from tidytill import schema
 from tidytill.functions.text import MISSING_TOKENS
-from tidytill.runtime.filesystem import IncompleteInputError, InputError
-from tidytill.runtime.workspace import scratch_path, shared_folder, stage
+from tidytill.runtime.filesystem import IncompleteInputError, InputError, Location
+from tidytill.runtime.workspace import releasing_stages, scratch_path, shared_folder, stage
 from tidytill.sources import csv_files, exports
 from tidytill.sources.batch_table import BatchTable, KeyedTable
 from tidytill.sources.csv_records import CsvRecords
@@ -282,6 +282,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert scratch_path(spark, "x") != scratch_path(spark, "x")
 
 
+def test_a_block_releases_only_what_it_staged_itself(spark):
+    before = stage(spark.range(3), "before")
+    with releasing_stages():
+        inside = stage(before, "inside")
+    after = stage(before, "after")
+    files = (Location(spark, table.inputFiles()[0]) for table in (before, inside, after))
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,13 +7,17 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from tidytill.runtime.filesystem import Location
+from tidytill.runtime.filesystem import Location, OwnFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
+_to_release: ContextVar[list[OwnFolder]] = ContextVar("to_release")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,10 +43,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Compute a table once for many passes. As Parquet, each pass reads only its own columns."""
     path = scratch_path(df.sparkSession, name)
+    _to_release.get([]).append(Location(df.sparkSession, path).claim())
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """Remove the tables that this thread stages in a block once it ends, not with the application.
+
+    Whatever is still to be read afterwards must have been written elsewhere by then.
+    """
+    token = _to_release.set(folders := [])
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage; cheaper than ``stage`` for a small one."""
     shared_folder(df.sparkSession)
