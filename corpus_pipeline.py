@@ -23,7 +23,8 @@ from tidytill.llm.similarity_join import similarity_join
 from tidytill.llm.tasks import one_per_id
 from tidytill.operators.joins import lookup_join
 from tidytill.runtime.session import build_session
-from tidytill.runtime.workspace import stage
+from tidytill.runtime.workspace import releasing_stages, scratch_path
+from tidytill.sources.tables import write_table
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = tables.documents(spark, sf_dir)
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        with releasing_stages():
+            docs = write_table(function(spark, docs, sf_dir), scratch_path(spark, name))
     return docs
 
 
