@@ -151,7 +151,7 @@ class WordCache:
     Words are found by binary search among their hashes, and then compared byte by byte.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 48 << 20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 28 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._words, self._values = pa.array([b""]), compute([""])
         # The greatest hash ends every search. Each hash has the number of its word beside it.
@@ -179,6 +179,8 @@ class WordCache:
             self._numbers = np.insert(self._numbers, places[~known], added)
             self._words = pa.concat_arrays([self._words, new])
             self._values = pa.concat_arrays([self._values, *computed])
+            # Arrow would hold on to the outgrown arrays, which are too small to be used again.
+            pa.default_memory_pool().release_unused()
         rows = np.empty(len(order), np.int32)
         rows[np.concatenate([order[known], order[~known]])] = np.arange(len(order))
         return values.take(rows[numbered.indices.to_numpy()])

@@ -2,7 +2,7 @@
 
 Most tokenizers never join a word with the white space or the full stop after it. Texts are then
 cut at such places, and each worker encodes a distinct part only once, which gives the same ids
-about ten times as fast. A tokenizer that does join across them gets whole texts.
+several times as fast. A tokenizer that does join across them gets whole texts.
 """
 
 import os
@@ -22,7 +22,7 @@ from tidytill.llm.texts import Texts, WordCache, byte_set
 
 # Ids are handed on as binary values of this type.
 ID_TYPE = np.dtype("<u4")
-ENCODING_CHUNK_BYTES = 4 << 20
+ENCODING_CHUNK_BYTES = 2 << 20
 
 _GAPS = byte_set(b" \n")
 _STOPS = byte_set(b".,")
