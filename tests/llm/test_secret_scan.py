@@ -11,7 +11,7 @@ import pytest
 
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
-from tidytill.llm import queries
+from tidytill.llm import queries, tables
 from tidytill.llm.automata import Automaton
 from tidytill.llm.secret_scan import Formats, find_secrets, mask_secrets, pattern_credentials
 
@@ -72,9 +72,8 @@ def test_an_automaton_is_a_distribution_near_that_of_its_examples():
     draw = random.Random(1)
     automaton = Automaton.infer("+-" * int(math.log(draw.random(), 0.5)) for _ in range(2000))
     texts = ("".join(symbols) for length in range(13) for symbols in product("+-", repeat=length))
-    assert sum(
-        math.exp(automaton.log_likelihood(text)) for text in texts
-    ) == pytest.approx(1, abs=0.02)
+    total = sum(math.exp(automaton.log_likelihood(text)) for text in texts)
+    assert total == pytest.approx(1, abs=0.02)
     assert math.exp(automaton.log_likelihood("+-+-")) == pytest.approx(1 / 8, abs=0.01)
     assert len(automaton.arcs) == 2
 
@@ -91,6 +90,19 @@ def test_learned_formats_find_held_out_keys_and_spare_long_words(spark, formats)
     rows = find_secrets(docs, formats, keep=["text"]).collect()
     found = {row.text[span.start : span.end] for row in rows for span in row.secrets}
     assert found <= set(keys) and len(found) >= 97
+    assert all(span.log_odds >= formats.min_log_odds for row in rows for span in row.secrets)
+
+
+def test_the_corpus_teaches_keys_that_are_too_short_for_the_patterns(spark, large_tables):
+    docs = tables.documents(spark, large_tables)
+    taught = docs.where("doc_id % 2 = 0")
+    learned = Formats.learn(pattern_credentials(taught), taught)
+    unseen = pattern_credentials(docs).subtract(pattern_credentials(taught))
+    bare = unseen.where("kind = 'hex'").selectExpr("'see ' || left(value, 20) || '.' AS text")
+    kinds = [
+        [span.kind for span in row.secrets] for row in find_secrets(bare, learned, ()).collect()
+    ]
+    assert len(kinds) > 10 and kinds.count(["format"]) > 0.9 * len(kinds)
 
 
 def test_masks_replace_secrets_and_nothing_else(spark, formats):

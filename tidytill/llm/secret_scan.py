@@ -11,15 +11,17 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidytill.llm.arrays import offsets_of, ranges
 from tidytill.llm.automata import Automaton
 from tidytill.llm.tasks import Columns, annotate, count_cells
 from tidytill.llm.texts import Texts, byte_set
+from tidytill.operators.sampling import sample_rows
 from tidytill.runtime.parallelism import concurrently
+from tidytill.runtime.workspace import stage
 
 # The fixed patterns by kind, each with the least length of its last group, which is the secret.
 PATTERNS = {
@@ -37,9 +39,10 @@ _ANY_PATTERN = "|".join(pattern for pattern, _ in PATTERNS.values())
 _TOKEN_CHARACTERS = f"{string.ascii_letters}{string.digits}+/_-".encode()
 _IN_TOKEN = byte_set(_TOKEN_CHARACTERS)
 _TOKEN_BYTE_OR_ZERO = bytes(byte * (byte in _TOKEN_CHARACTERS) for byte in range(256))
+_SECRET = "struct<kind: string, start: long, end: long, value: string, log_odds: double>"
 
-# A finding: its kind, its start and end in code points, and its text.
-Span = tuple[str, int, int, str]
+# A finding, with the fields of ``_SECRET``.
+Span = tuple[str, int, int, str, float | None]
 
 
 @dataclass(frozen=True)
@@ -69,35 +72,41 @@ class Formats:
         at most ``max_example_length`` characters. Rows with a null are no examples. Without any
         example there are no formats, and only the fixed patterns find secrets.
         """
-        by_hash = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-        examples = (
-            credentials.select("kind", "value")
-            .where(F.col("kind").isNotNull() & F.length("value").between(1, max_example_length))
-            .distinct()
-            .withColumn("draw", F.row_number().over(by_hash))
-            .where(F.col("draw") <= max_examples)
-            .groupBy("kind")
-            .agg(F.collect_list("value"))
-        )
-        kinds, pairs = concurrently(
-            docs.sparkSession, examples.collect, lambda: count_cells(docs, _pairs, 1 << 14)
+        is_example = F.col("kind").isNotNull() & F.length("value").between(1, max_example_length)
+
+        def automata() -> dict[str, Automaton]:
+            known = stage(credentials.where(is_example).select("kind", "value").distinct(), "known")
+            kinds = [row.kind for row in known.select("kind").distinct().collect()]
+            return {kind: infer(known.where(F.col("kind") == kind)) for kind in kinds}
+
+        def infer(examples: DataFrame) -> Automaton:
+            chosen = sample_rows(examples, "value", max_examples, seed=0).collect()
+            return Automaton.infer(row.value for row in chosen)
+
+        learned, pairs = concurrently(
+            docs.sparkSession, automata, lambda: count_cells(docs, _pairs, 1 << 14)
         )
         smoothed = pairs.reshape(128, 128) + 0.5
         ordinary = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).ravel()
-        return cls({kind: Automaton.infer(values) for kind, values in kinds}, ordinary)
-
-    def matches(self, texts: Texts) -> Iterator[tuple[int, int, int]]:
-        """The text number and the byte span of each token that has a learned format."""
+        return cls(learned, ordinary)
+
+    def log_odds(self, tokens: Texts) -> list[float]:
+        """How much likelier each ASCII token is under its best format than as an ordinary one."""
+        firsts = tokens.offsets[:-1] + np.arange(len(tokens))
+        as_ordinary = np.add.reduceat(self.ordinary[_pairs(tokens)], firsts).tolist()
+        return [
+            max(known.log_likelihood(token) for known in self.automata.values()) - ordinary
+            for token, ordinary in zip(tokens.strings().to_pylist(), as_ordinary, strict=True)
+        ]
+
+    def matches(self, texts: Texts) -> Iterator[tuple[int, int, int, float]]:
+        """The text number, the byte span and the log odds of each token in a learned format."""
         starts, ends = texts.runs(texts.among(_IN_TOKEN))
         long = ends - starts >= self.min_length
         starts, ends = starts[long], ends[long]
-        owners, steps = texts.owners(starts), ends - starts + 1
-        costs = self.ordinary[_pairs(texts)[ranges(starts + owners, steps)]]
-        needed = np.add.reduceat(costs, offsets_of(steps)[:-1]) + self.min_log_odds
-        for owner, start, end, least in zip(owners, starts, ends, needed.tolist()):
-            token = texts.raw[start:end].decode()
-            if any(known.log_likelihood(token) >= least for known in self.automata.values()):
-                yield owner, start, end
+        odds = self.log_odds(Texts.of(texts.take(starts, ends)))
+        scored = zip(texts.owners(starts), starts, ends, odds, strict=True)
+        return (candidate for candidate in scored if candidate[-1] >= self.min_log_odds)
 
 
 def find_secrets(
@@ -105,15 +114,15 @@ def find_secrets(
 ) -> DataFrame:
     """The ``keep`` columns of every row, and the ``secrets`` of its whole text.
 
-    A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``value``.
-    They are ordered by start, and ties by kind as in ``PATTERNS``. Those of kind "format" come
-    from ``formats`` and are listed unless a pattern's match holds them already.
+    A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``value`` and,
+    given formats, its ``log_odds`` under those. They are ordered by start, and ties by kind as in
+    ``PATTERNS``. Those of kind "format" are listed unless a pattern's match holds them already.
 
-    A null or empty text has no secrets. Repeated rows and rows without an id each get their
-    result. A kept column named ``secrets`` is replaced.
+    A null or empty text has no secrets, and a very long one is scanned to its end. Repeated rows
+    and rows without an id each get their result, and an empty table gives no rows. A kept column
+    named ``secrets`` is replaced.
     """
-    added = "secrets array<struct<kind: string, start: bigint, end: bigint, value: string>>"
-    return annotate(docs, lambda texts: [_scan(texts, formats)], added, keep)
+    return annotate(docs, lambda texts: [_scan(texts, formats)], f"secrets array<{_SECRET}>", keep)
 
 
 def pattern_credentials(docs: DataFrame) -> DataFrame:
@@ -150,31 +159,36 @@ def _pairs(texts: Texts) -> np.ndarray:
     return symbols[:-1] << 7 | symbols[1:]
 
 
-def _pattern_spans(text: str) -> list[Span]:
-    return [
+def _pattern_spans(text: str, formats: Formats | None) -> list[Span]:
+    spans = [
         (kind, *match.span(match.lastindex), match[match.lastindex])
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= least
     ]
+    values = Texts.of(pa.array([span[-1] for span in spans], pa.string()))
+    odds = formats.log_odds(values) if formats else [None] * len(spans)
+    return [(*span, score) for span, score in zip(spans, odds, strict=True)]
 
 
 def _scan(texts: Texts, formats: Formats | None) -> list[list[Span]]:
-    suspects = pc.match_substring_regex(texts.strings(), _ANY_PATTERN).to_pylist()
-    found = [_pattern_spans(_decoded(texts[n])) if hit else [] for n, hit in enumerate(suspects)]
+    formats = formats if formats and formats.automata else None
+    suspects = enumerate(pc.match_substring_regex(texts.strings(), _ANY_PATTERN).to_pylist())
+    found = [_pattern_spans(_decoded(texts[n]), formats) if hit else [] for n, hit in suspects]
     byte = point = 0
-    for owner, start, end in formats.matches(texts) if formats else ():
+    for owner, start, end, odds in formats.matches(texts) if formats else ():
         if byte <= texts.offsets[owner]:
             byte, point = texts.offsets[owner], 0
         byte, point = start, point + len(_decoded(texts.raw[byte:start]))
-        found[owner].append((LEARNED, point, point + end - start, texts.raw[start:end].decode()))
+        token = texts.raw[start:end].decode()
+        found[owner].append((LEARNED, point, point + len(token), token, odds))
     return [_in_order(spans) if spans else spans for spans in found]
 
 
 def _in_order(spans: list[Span]) -> list[Span]:
     listed, reach = [], 0
     for span in sorted(spans, key=lambda span: (span[1], _KINDS.index(span[0]))):
-        kind, _, end, _ = span
+        kind, _, end, *_ = span
         if kind != LEARNED or end > reach:
             listed.append(span)
         reach = max(reach, end)
@@ -183,7 +197,7 @@ def _in_order(spans: list[Span]) -> list[Span]:
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     parts, reach = [], 0
-    for _, start, end, _ in spans:
+    for _, start, end, *_ in spans:
         if start >= reach:
             parts += text[reach:start], mask
         reach = max(reach, end)
