@@ -27,7 +27,8 @@ from tidytill.llm.tasks import CHUNK_BYTES, Columns, annotate, identified, map_g
 from tidytill.llm.texts import Texts
 from tidytill.operators.components import connected_components
 from tidytill.operators.joins import SideTable, lookup_join
-from tidytill.runtime.workspace import stage
+from tidytill.runtime.workspace import releasing_stages, scratch_path, stage
+from tidytill.sources.tables import write_table
 
 _DIGEST = ["digest_high", "digest_low"]
 # A set weighs at least this many shingles, which bounds the number of sets in a block too.
@@ -35,6 +36,7 @@ _LEAST_WEIGHT = 1024
 _FAR, _RIM, _CORE = range(3)
 
 
+@releasing_stages()
 def similarity_join(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -79,9 +81,11 @@ def similarity_join(
         .selectExpr(*_DIGEST, "coalesce(root, node) AS root", "copies - 1 + nvl(links, 0) AS links")
         .where("links > 0")
     )
-    return lookup_join(sketched.select("doc_id", *_DIGEST), linked, _DIGEST, "doc_id").selectExpr(
-        "doc_id", "coalesce(root, doc_id) AS class_id", "coalesce(links, 0) AS n_links"
+    everyone = lookup_join(sketched.select("doc_id", *_DIGEST), linked, _DIGEST, "doc_id")
+    result = everyone.selectExpr(
+        "doc_id", "nvl(root, doc_id) AS class_id", "nvl(links, 0) AS n_links"
     )
+    return write_table(result, scratch_path(docs.sparkSession, "classes"))
 
 
 def _sketched(docs: DataFrame, width: int) -> DataFrame:
