@@ -9,8 +9,10 @@ from tests.builders import clean_order, frame, raw_order, write_tables
 from tests.support import table
 from tidytill import schema
 from tidytill.operators.impute import sources_of
+from tidytill.operators.profile import profile_text_columns
 from tidytill.plans.cleaning import fill_audit
 from tidytill.plans.cleaning.filling import FILLED_FIELDS, fill_location
+from tidytill.plans.cleaning.parsing import as_written
 from tidytill.plans.cleaning.recleaning import run_recleaning
 from tidytill.plans.master_data import records
 from tidytill.plans.quality import fields, plausibility, resubmissions
@@ -85,6 +87,11 @@ def test_the_backtest_measures_fills_against_hidden_values(raw):
     ]
 
 
+def test_a_profile_tells_missing_from_blank_and_takes_the_smallest_tied_mode(raw):
+    cities = as_written(raw("city", *zip(["Pune", "Pune", "Agra", "Agra", "     ", "NA", None])))
+    assert table(profile_text_columns(cities, ["city"])) == [("city", 2, 1, 3, "Agra", 2, 5)]
+
+
 def test_the_ends_of_a_range_are_valid(raw):
     ages = raw("age", *zip(["18", "70", "17.9", "70.1", "71", "old", "NA", None]))
     counts = fields.validation_counts(ages, SPELLINGS).where("field_name = 'age'")

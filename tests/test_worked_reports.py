@@ -204,6 +204,19 @@ def test_tied_customers_share_the_lower_score_and_the_guest_stands_apart(orders)
     assert table(ranked) == [("B", 200.0, 4, 1700.0, 85.0), ("C", 200.0, 5, 1900.0, 95.0)]
 
 
+def test_a_customer_counts_in_every_group_that_their_orders_name(orders):
+    sold = orders(
+        "customer_id gender net_amount rating returned",
+        ("A", "Female", 100, 4, 1),
+        ("A", "Female", 201, 5, 0),
+        ("A", "Male", 300, 1, 0),
+    )
+    assert table(groups.spending_by(sold, ["gender"])) == [
+        ("Female", 2, 1, 301.0, 150.5, 4.5, 50.0),
+        ("Male", 1, 1, 300.0, 300.0, 1.0, 0.0),
+    ]
+
+
 def test_cohorts_and_flows_follow_customers_across_the_year_end(orders):
     december = on(12, 31, 2022)
     sold = orders(
