@@ -12,6 +12,8 @@ from tidytill.runtime.workspace import checkpoint_with
 
 BROADCAST_LIMIT_SETTING = "spark.tidytill.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 100 * 1024 * 1024
+# A small table may lie in thousands of nearly empty partitions; this many tasks read it.
+_GATHERING_TASKS = 8
 
 
 def size_in_bytes(df: DataFrame) -> Column:
@@ -53,7 +55,7 @@ class SideTable:
     ) -> DataFrame:
         """Broadcast this table if it is small, and otherwise use ``salted_join``."""
         if self.is_small:
-            return df.join(F.broadcast(self.rows), list(self.keys), how)
+            return df.join(F.broadcast(self.rows.coalesce(_GATHERING_TASKS)), list(self.keys), how)
         return salted_join(df, self.rows, self.keys, spread_by, how, hot_keys)
 
 

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from tidytill.runtime.filesystem import Location, OwnFolder
+from tidytill.runtime.parallelism import shuffle_partitions
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
@@ -74,4 +75,7 @@ def checkpoint_with(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row
     """Checkpoint a table, and take some aggregates of it that decide how to go on."""
     computed = checkpoint(df)
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return computed, computed.select(*named).collect()[0]
+    # Reading a stored partition costs less than starting a task, so a task takes several.
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 16)
+    return computed, computed.coalesce(tasks).select(*named).collect()[0]
