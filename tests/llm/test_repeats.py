@@ -62,6 +62,13 @@ def test_later_copies_go_however_the_work_is_split(spark, length, hot_count):
     assert sorted(found.collect()) == by_sets(rows, length)
 
 
+def test_so_many_buckets_that_messages_hold_single_segments(spark):
+    passage = prose(7, 60)
+    rows = [(n, f"{prose(n + 50, 10)} {edited(passage, n, n % 3)}") for n in range(80)]
+    found = remove_repeats(documents(spark, rows), shard_bytes=300)
+    assert sorted(found.collect()) == by_sets(rows, 50)
+
+
 def test_matches_never_cross_documents_and_reach_the_end_of_long_ones(spark):
     long, other = prose(5, 60_000), prose(6, 12)
     rows = [(1, other[:40]), (2, other[40:]), (3, other), (4, long), (5, long[-60:]), (6, long)]

@@ -45,6 +45,8 @@ _MAX_WINDOWS = 32
 _SEGMENT = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("part", "<u2"), ("windows", "i1")])
 _MATCH = np.dtype([("start", "<u4"), ("mask", "<u4")])
 _STEP = 1 << 16
+# The more buckets, the shorter the messages to each. Below this size they travel as they are.
+_LEAST_COMPRESSED_BYTES = 256
 
 _ANCHORS = "bucket long, shard long, anchors binary, counts binary"
 _SHARED = "shard long, bucket long, anchors binary, hot binary"
@@ -134,17 +136,13 @@ class _Steps:
         segments["doc_id"] = doc_ids[np.searchsorted(texts.offsets, starts, "right") - 1]
         segments["start"], segments["part"], segments["windows"] = starts, keys, windows
         buckets, offsets = _mail(keys >> 32)
-        ends, compressor = starts + self._sizes(segments), zstandard.ZstdCompressor(1)
-        contents = [
-            compressor.compress(texts.take(starts[a:b], ends[a:b]).buffers()[2])
-            for a, b in zip(offsets, offsets[1:])
-        ]
+        contents = _compressed(texts, starts, self._sizes(segments), offsets)
         return buckets, _own(shard, "shard", buckets), binary_array(segments, offsets), contents
 
     def match_segments(self, bucket: pa.Table) -> Columns:
         segments, shards = _unpack(bucket, "segments", _SEGMENT, "shard")
-        raw = b"".join(map(zstandard.ZstdDecompressor().decompress, bucket["bytes"].to_pylist()))
-        contents = binary_array(np.frombuffer(raw, np.uint8), offsets_of(self._sizes(segments)))
+        offsets = offsets_of(pc.binary_length(bucket["segments"]).to_numpy()) // _SEGMENT.itemsize
+        contents = _decompressed(bucket["bytes"].combine_chunks(), self._sizes(segments), offsets)
         windows = segments["windows"].astype(np.int64)
         masks = np.where(windows < 0, (1 << np.abs(windows)) - 1, 0)
 
@@ -274,6 +272,36 @@ def _mail(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return addresses[offsets[:-1]], offsets
 
 
+def _compressed(
+    texts: Texts, starts: np.ndarray, sizes: np.ndarray, offsets: np.ndarray
+) -> pa.Array:
+    """The bytes of some spans as messages; ``offsets`` tells at which span each message begins."""
+    bounds, compress = offsets_of(sizes)[offsets], zstandard.ZstdCompressor(1).compress
+    messages = [pa.array([], pa.binary())]
+    for some in slices(bounds, _STEP):
+        spans = slice(offsets[some.start], offsets[some.stop])
+        cuts = bounds[some.start : some.stop + 1] - bounds[some.start]
+        plain = binary_array(texts.data[ranges(starts[spans], sizes[spans])], cuts)
+        messages.append(_convert_long(plain, np.diff(cuts), compress))
+    return pa.concat_arrays(messages)
+
+
+def _decompressed(messages: pa.Array, sizes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each span that ``_compressed`` put into these messages."""
+    bounds = offsets_of(sizes)
+    decompress = zstandard.ZstdDecompressor().decompress
+    plain = _convert_long(messages, np.diff(bounds[offsets]), decompress)
+    return binary_array(Texts.of(plain).data, bounds)
+
+
+def _convert_long(
+    messages: pa.Array, plain_sizes: np.ndarray, convert: Callable[[bytes], bytes]
+) -> pa.Array:
+    long = pa.array(plain_sizes >= _LEAST_COMPRESSED_BYTES)
+    converted = pa.array(map(convert, messages.filter(long).to_pylist()), messages.type)
+    return pc.replace_with_mask(messages, long, converted)
+
+
 def _own(group: pa.Table, key: str, messages: np.ndarray) -> np.ndarray:
     """A group's key as the sender of each of its messages."""
     return np.full(len(messages), group[key][0].as_py())
