@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, run_corpus_sql
 from tests.support import assert_same_rows, rows_of
-from tidytill.llm import queries
+from tidytill.llm import queries, tasks
 from tidytill.llm.chosen_path import miss_probability
 from tidytill.llm.shingles import ShingleSets
 from tidytill.llm.similarity_join import similarity_join
@@ -48,6 +48,36 @@ def test_a_third_of_all_rows_may_be_near_copies_of_one_text(spark):
     assert sorted(found) == [(n, 0, 3999) if n < 4000 else (n, n, 0) for n in range(12_000)]
 
 
+def drifting(seed: int, versions: int) -> list[str]:
+    """Versions of a text that each drop their first four words and gain four new ones."""
+    words = prose(seed, 100 + 4 * versions).split()
+    return [" ".join(words[4 * n : 4 * n + 104]) for n in range(versions)]
+
+
+def test_a_chain_that_leaves_a_crowd_matches_all_pairs(spark):
+    chain = drifting(8, 90)
+    texts = [*chain, *chain[40:50], *(edited(chain[0], n, 1 + n % 3) for n in range(150))]
+    texts += [edited(chain[-1], n, 1) for n in range(35)]
+    texts = random.Random(2).sample(texts, len(texts))
+    found = similarity_join(documents(spark, texts), bucket_size=100, block_shingles=12_000)
+    assert sorted(found.collect()) == all_pairs(texts)
+
+
+def test_a_long_chain_is_not_compared_block_by_block(spark, monkeypatch):
+    sent = []
+
+    def counting(rows, *arguments):
+        sent.append(rows.count())
+        return tasks.map_groups(rows, *arguments)
+
+    monkeypatch.setattr("tidytill.llm.similarity_join.map_groups", counting)
+    texts = drifting(9, 1500)
+    found = similarity_join(documents(spark, texts), block_shingles=8192)
+    assert sorted(found.collect()) == all_pairs(texts)
+    # There are 188 blocks, and a version shares shingles with 48 others.
+    assert 0 < sum(sent) <= 49 * len(texts)
+
+
 def test_odd_rows_and_the_exact_threshold(spark, cluster_scale):
     words, long = prose(5, 104).split(), prose(6, 120_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE ", "a b", "b a", long, edited(long, 1, 500)]

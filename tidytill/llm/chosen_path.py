@@ -42,7 +42,8 @@ def candidate_links(
     """Pairs of nodes whose chains connect the sets that are about ``threshold`` similar or more.
 
     ``sets`` has ``node``, ``sketch`` and ``signature``. A bucket gives fewer links than it has
-    sets, however many of its pairs are similar.
+    sets, however many of its pairs are similar: it links them to a hub, the second of each pair.
+    So two sets that were found similar have a hub in common, or one is the hub of the other.
     """
     spread = math.sqrt(threshold * (1 - threshold) / SKETCH_SIZE)
     tolerance = math.ceil(SKETCH_SIZE * (1 - threshold + _SKETCH_MARGIN * spread))

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
 from tidytill.llm.arrays import distinct, mix, offsets_of, ranges, salted
 from tidytill.llm.texts import Texts
@@ -37,12 +36,6 @@ class ShingleSets:
         sets = [distinct(members) for members in sets]
         return cls(np.concatenate(sets), offsets_of([len(members) for members in sets]))
 
-    @classmethod
-    def stored(cls, column: pa.Array) -> "ShingleSets":
-        """The sets of a binary column."""
-        values = Texts.of(column)
-        return cls(values.data.view(np.uint64), values.offsets // 8)
-
     def __getitem__(self, part: slice) -> "ShingleSets":
         offsets = self.offsets[part.start : part.stop + 1]
         return ShingleSets(self.hashes[offsets[0] : offsets[-1]], offsets - offsets[0])

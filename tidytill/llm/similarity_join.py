@@ -9,6 +9,9 @@
 Jaccard distance obeys the triangle inequality, which spares a large neighbourhood most tiles. Its
 centre is the shingles that most members have. The sets within half the allowed distance of that,
 its core, are all linked to each other, and to no set that lies over three times as far out.
+
+A neighbourhood can also sprawl, as the versions of a slowly changing page do. Most members then lie
+far from any centre, and each is sent only to the blocks in which the search found it a candidate.
 """
 
 from collections.abc import Iterator
@@ -34,6 +37,11 @@ _DIGEST = ["digest_high", "digest_low"]
 # A set weighs at least this many shingles, which bounds the number of sets in a block too.
 _LEAST_WEIGHT = 1024
 _FAR, _RIM, _CORE = range(3)
+# A neighbourhood sprawls if its far members fill more blocks than this.
+_FEW_BLOCKS = 4
+# Sets that sampled the same shingle enter a block together, in lots of at most this share of it.
+_LOT_SHARE = 1 / 16
+_CARRIED = "hood", "node", "copies", "text"
 
 
 @releasing_stages()
@@ -63,14 +71,16 @@ def similarity_join(
     sketched = stage(_sketched(docs, shingle_words), "sketched")
     sets = stage(_distinct_sets(sketched), "sets")
 
-    roots = connected_components(candidate_links(sets, threshold, recall, bucket_size))
+    candidates = stage(candidate_links(sets, threshold, recall, bucket_size), "candidates")
+    roots = connected_components(candidates)
     neighbours = (
         roots.union(roots.select("root").distinct().selectExpr("root AS node", "root"))
-        .join(sets.select("node", "copies", "size"), "node")
-        .selectExpr("node AS doc_id", "root AS hood", "copies", "size")
+        .join(sets.selectExpr("node", "copies", "size", "substring(sketch, 1, 4) AS kin"), "node")
+        .selectExpr("node AS doc_id", "root AS hood", "copies", "size", "kin")
     )
     members = lookup_join(docs, neighbours, ["doc_id"], "doc_id", "inner")
-    found = stage(_exact_links(members, threshold, shingle_words, block_shingles), "found")
+    found = _exact_links(members, candidates, threshold, shingle_words, block_shingles)
+    found = stage(found, "found")
 
     classes = connected_components(found.select("node", "root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -114,7 +124,7 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 
 
 def _exact_links(
-    members: DataFrame, threshold: float, width: int, block_shingles: int
+    members: DataFrame, candidates: DataFrame, threshold: float, width: int, block_shingles: int
 ) -> DataFrame:
     """Rows of a ``node``, a ``root`` that it is chained to, and some of its ``links``, counted."""
     members = stage(members.withColumnRenamed("doc_id", "node"), "members")
@@ -129,8 +139,7 @@ def _exact_links(
     )
     crowds = SideTable.of(crowds.where("n > 1").drop("n"), ["hood"])
     members = crowds.join_onto(members, spread_by="node")
-    carried = "hood", "node", "copies", "text"
-    tiles = members.where("crowd IS NULL").selectExpr(*carried, "0L AS block", "0L AS other")
+    tiles = members.where("crowd IS NULL").selectExpr(*_CARRIED, "0L AS block", "0L AS other")
     if not crowds.size:
         return _compared(tiles, threshold, width)
 
@@ -142,19 +151,46 @@ def _exact_links(
         F.min(F.when(is_core, F.col("node"))).alias("core_root"),
         F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
     )
-    planned = lookup_join(ringed, plans, ["hood"], "node")
-    # Blocks are numbered ring by ring. The rim meets all of them, and the core only the rim.
-    paired = planned.selectExpr(
-        *carried,
+    plans = SideTable.of(plans, ["hood"])
+    planned = plans.join_onto(ringed, spread_by="node").selectExpr(
+        "*",
         "firsts[ring] + pmod(xxhash64(node), firsts[ring + 1] - firsts[ring]) AS block",
-        f"if(ring = {_CORE}, firsts[{_RIM}], 0) AS start",
-        f"firsts[{_CORE} + int(ring = {_RIM})] AS stop",
-    ).where("start < stop")
-    tiles = tiles.union(paired.selectExpr(*carried, "block", "explode(sequence(start, stop - 1))"))
+        f"firsts[{_RIM}] > {_FEW_BLOCKS} AS sprawls",
+    )
+    # Blocks are numbered ring by ring. The rim meets all of them, and the core only the rim.
+    paired = (
+        planned.where(f"ring <> {_FAR} OR NOT sprawls")
+        .withColumn("start", F.expr(f"if(ring = {_CORE} OR sprawls, firsts[{_RIM}], 0)"))
+        .withColumn("stop", F.expr(f"firsts[{_CORE} + int(ring = {_RIM})]"))
+        .where("start < stop")
+    )
+    tiles = tiles.union(paired.selectExpr(*_CARRIED, "block", "explode(sequence(start, stop - 1))"))
+    if plans.rows.where(F.col("firsts")[_RIM] > _FEW_BLOCKS).count():
+        lots = F.ceil(F.sum(weight) / (block_shingles * _LOT_SHARE))
+        tiles = tiles.union(_sprawling_tiles(planned.where("sprawls"), candidates, lots))
     in_cores = planned.where(is_core).selectExpr("node", "core_root", "core_copies - copies")
     return _compared(tiles, threshold, width).union(in_cores)
 
 
+def _sprawling_tiles(members: DataFrame, candidates: DataFrame, lots: Column) -> DataFrame:
+    """Tiles in which far members meet those far and rim members with which they share a hub.
+
+    ``lots`` is an aggregate: into how many lots the sets of one ``kin`` must be split.
+    """
+    far = members.where(F.col("ring") == _FAR)
+    kins = far.groupBy("hood", "kin").agg(lots.alias("lots"))
+    block = F.expr(f"pmod(xxhash64(kin, pmod(xxhash64(node), lots)), firsts[{_RIM}])")
+    far = lookup_join(far, kins, ["hood", "kin"], "node").withColumn("block", block).drop("lots")
+    outer = far.unionByName(members.where(F.col("ring") == _RIM))
+
+    spokes = candidates.toDF("a", "b").selectExpr("explode(array(a, b)) AS node", "b AS hub")
+    spokes = stage(spokes.distinct().join(outer.select("node", "block", "ring"), "node"), "spokes")
+    reached = spokes.selectExpr("hub", "block AS other", "ring AS other_ring").distinct()
+    visits = lookup_join(spokes, reached, ["hub"], "node", "inner")
+    visits = visits.where(f"{_FAR} IN (ring, other_ring)").select("node", "other").distinct()
+    return outer.join(visits, "node").select(*_CARRIED, "block", "other")
+
+
 def _rings(members: DataFrame, threshold: float, width: int) -> DataFrame:
     """Add each member's ``ring``, by its distance from the centre of its neighbourhood."""
 
