@@ -181,3 +181,16 @@ def test_the_token_query_reports_every_document(spark, small_tables):
         (row["doc_id"], start, len(ids) // 4, zlib.crc32(ids))
         for row, start, ids in zip(rows, starts, encoded)
     ]
+
+
+def test_an_id_with_a_third_of_all_pieces_is_packed_in_many_groups(spark, either_scale):
+    pieces = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS doc_id", "id % 50 + 1 length")
+    packed = pack(pieces, 64, group_size=100)
+    assert sorted(packed.select("doc_id", "length").collect()) == sorted(pieces.collect())
+    groups = packed.selectExpr("shiftright(sequence_id, 32) AS group").groupBy("group").count()
+    assert max(size for _, size in groups.collect()) <= 200
+    fills = {}
+    for piece in packed.orderBy("offset").collect():
+        assert piece.offset == fills.get(piece.sequence_id, 0)
+        fills[piece.sequence_id] = piece.offset + piece.length
+    assert max(fills.values()) <= 64

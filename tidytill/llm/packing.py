@@ -19,6 +19,7 @@ from tidytill.functions.literals import quoted
 from tidytill.llm.arrays import binary_array, ranges
 from tidytill.llm.tasks import Batches, Columns, identified, map_groups, map_partitions, text_chunks
 from tidytill.llm.tokens import ENCODING_CHUNK_BYTES, TextEncoder
+from tidytill.operators.joins import lookup_join
 from tidytill.runtime.workspace import stage
 
 # The pieces in one sequence, by their numbers.
@@ -51,7 +52,8 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> DataFram
 
     Only lengths reach the packing tasks, about ``group_size`` at a time; a group ends with at most
     one sequence that other groups could have filled. Ties go by ``doc_id``, so the result does not
-    depend on partitioning. Other columns are kept, but those named like the new ones are replaced.
+    depend on partitioning, unless one id is repeated so often that its group must be dealt out.
+    Other columns are kept, but those named like the new ones are replaced.
     A length that is null or not from 1 to ``capacity`` is an error. No pieces give no rows.
     """
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
@@ -67,12 +69,14 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> DataFram
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
     identity = [f"piece.{name}" for name in ("doc_id", "piece") if name in carried]
+    group_count = max(math.ceil(count / group_size), 1)
     sizes = rows.select(
-        F.pmod(F.xxhash64(*identity), max(math.ceil(count / group_size), 1)).alias("group"),
+        F.pmod(F.xxhash64(*identity), group_count).alias("group"),
         F.col("piece.length").cast("bigint").alias("length"),
         *identity,
         "row",
     )
+    sizes = _without_overfull_groups(sizes, group_count, 2 * group_size)
     order = [("length", "descending"), *((name, "ascending") for name in sizes.columns[2:])]
 
     def place(groups: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
@@ -91,6 +95,13 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> DataFram
     return rows.join(placed.hint("shuffle_hash"), "row").select("piece.*", "sequence_id", "offset")
 
 
+def _without_overfull_groups(sizes: DataFrame, group_count: int, most: int) -> DataFrame:
+    """Deal the rows of every group with more than ``most`` of them over all groups."""
+    overfull = sizes.groupBy("group").count().where(F.col("count") > most)
+    dealt = F.nvl2("count", F.pmod(F.xxhash64("row"), group_count), "group")
+    return lookup_join(sizes, overfull, ["group"], "row").withColumn("group", dealt).drop("count")
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: ``sequence_id``, its ``doc_ids`` and ``lengths``, and its ``ids``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
