@@ -23,10 +23,12 @@ def made_up(seed: int, alphabet: str, length: int, prefix: str = "") -> str:
     return prefix + "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def by_patterns(text: str | None) -> list[tuple[str, int, int]]:
+def by_patterns(text: str | None, group: int = 2) -> list[tuple[str, int, int]]:
     text = text or ""
     spans = [
-        ("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6
+        ("assign", *m.span(group))
+        for m in re.finditer(ASSIGNMENT, text, re.I | re.A)
+        if len(m[2]) >= 6
     ]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
@@ -124,7 +126,7 @@ def test_an_empty_table_teaches_and_gives_nothing(spark):
 def test_the_query_digests_the_patterns_and_keeps_their_spans(spark, medium_tables):
     found = {row.doc_id: row for row in queries.secret_spans(spark, medium_tables).collect()}
     for document in table_rows(medium_tables, "documents"):
-        spans, row = by_patterns(document["text"]), found.pop(document["doc_id"])
+        spans, row = by_patterns(document["text"], group=0), found.pop(document["doc_id"])
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(
             sum(s[0] == kind for s in spans) for kind in ("assign", "access", "hex")
@@ -132,3 +134,16 @@ def test_the_query_digests_the_patterns_and_keeps_their_spans(spark, medium_tabl
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
     assert not found
+
+
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    expected = {
+        f'é Token = "{made_up(1, HEX, 24)}"': "assign:2:35,hex:11:35",
+        f"{made_up(2, HEX, 23)}api_key:abcdef": "hex:0:24,assign:23:37",
+        "secret=short": "",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.base_sha256 for row in rows] == [
+        hashlib.sha256(spans.encode()).hexdigest() for spans in expected.values()
+    ]

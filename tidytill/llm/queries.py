@@ -93,16 +93,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: those of the fixed patterns, and those that look like them."""
+    """Every document's secrets: those of the fixed patterns, and those that look like them.
+
+    A span is the whole match, so that of an assignment starts at its name.
+    """
     docs = tables.documents(spark, data_dir)
     formats = secret_scan.Formats.learn(secret_scan.pattern_credentials(docs), docs)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def placed(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["match_start"]
+        return F.struct(
+            start.alias("start"),
+            F.array_position(F.lit(secret_scan.KINDS), kind).alias("rank"),
+            F.concat_ws(":", kind, start, secret["end"]).alias("span"),
+        )
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, placed))["span"], ",")
 
     return secret_scan.find_secrets(docs, formats).select(
         "doc_id",
