@@ -58,8 +58,8 @@ class Scan:
 
 
 @contextmanager
-def recorded_scans(spark: SparkSession, folder: Path) -> Iterator[list[Scan]]:
-    """The file scans that ran in a block, read from an event log once it ends."""
+def recorded_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Spark's events of a block, read from an event log once it ends."""
     context, jvm, log = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp(dir=folder))
     settings = context.getConf().set("spark.eventLog.compress", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -70,15 +70,33 @@ def recorded_scans(spark: SparkSession, folder: Path) -> Iterator[list[Scan]]:
     )
     listener.start()
     context.addSparkListener(listener)
-    ran, planned = [], {}
+    events = []
     try:
-        yield ran
+        yield events
     finally:
         context.listenerBus().waitUntilEmpty(60_000)
         context.removeSparkListener(listener)
         listener.stop()
 
-    events = [json.loads(line) for line in (log / "events").read_bytes().splitlines()]
+    events += [json.loads(line) for line in (log / "events").read_bytes().splitlines()]
+
+
+def task_metrics(events: list[dict]) -> list[dict]:
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def shuffled_bytes(events: list[dict]) -> int:
+    writes = (task["Shuffle Write Metrics"] for task in task_metrics(events))
+    return sum(write["Shuffle Bytes Written"] for write in writes)
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession, folder: Path) -> Iterator[list[Scan]]:
+    """The file scans that ran in a block, read from an event log once it ends."""
+    ran, planned = [], {}
+    with recorded_events(spark, folder) as events:
+        yield ran
+
     nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
     for node in nodes:
         nodes += node["children"]
