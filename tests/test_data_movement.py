@@ -1,12 +1,18 @@
 """How many bytes the jobs shuffle, read and store. All orders and notes are made up."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
-from tests.builders import frame, raw_order
-from tests.support import recorded_events, shuffled_bytes, table
+from tests.builders import frame, raw_order, write_rows
+from tests.support import recorded_events, shuffled_bytes, table, task_metrics
 from tidytill import schema
 from tidytill.operators.dedup import RepeatedKeys, keep_first
 from tidytill.plans.cleaning.orders import clean
+from tidytill.rules import DEFAULT_VOCABULARY
+from tidytill.runtime.parallelism import on_all_cores
+from tidytill.runtime.workspace import shared_folder
+from tidytill.streaming.raw_orders import StandardizedOrders
 
 ROWS, WIDTH = 2000, 2000
 
@@ -33,3 +39,25 @@ def test_suspecting_unique_keys_loses_no_row(spark, either_scale):
     keyed = keyed.repartition(spark.sparkContext.defaultParallelism, "seq")
     firsts = table(RepeatedKeys.of(keyed, ["k"]).keep_first(keyed, ["seq"]))
     assert len(firsts) == 451 and firsts == table(keep_first(keyed, ["k"], ["seq"]))
+
+
+def test_a_stream_does_not_read_back_the_raw_text_of_accepted_records(spark, tmp_path):
+    rows = [raw_order(n, customer_name=f"Test{' ' * WIDTH}Buyer") for n in range(ROWS)]
+    source = write_rows(tmp_path / "in/a.parquet", "raw_orders", rows)
+    job = StandardizedOrders(spark, source, str(tmp_path / "out"), DEFAULT_VOCABULARY.spellings)
+    with recorded_events(spark, tmp_path) as events:
+        stored = job.catch_up()
+    assert table(stored.groupBy("accepted", "customer_name").count()) == [
+        (True, "Test Buyer", ROWS)
+    ]
+    read = sum(task["Input Metrics"]["Bytes Read"] for task in task_metrics(events))
+    assert read < ROWS * WIDTH / 2
+    assert not list(Path(urlparse(shared_folder(spark)).path).glob("*/batches/*"))
+
+
+def test_larger_files_are_dealt_into_more_shares(spark):
+    small, large, larger = (
+        on_all_cores(spark.range(1), "id", size).rdd.getNumPartitions()
+        for size in (1, 1 << 32, 1 << 33)
+    )
+    assert small == spark.sparkContext.defaultParallelism and larger == 2 * large

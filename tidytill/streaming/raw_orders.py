@@ -14,7 +14,7 @@ from tidytill.plans.cleaning.parsing import REASON_IF_NULL, as_written, is_usabl
 from tidytill.rules import Spellings
 from tidytill.runtime.parallelism import leaves_cores_idle, on_all_cores
 from tidytill.sources.batch_table import BatchTable, KeyedTable
-from tidytill.streaming.base import StreamJob, cached
+from tidytill.streaming.base import StreamJob
 
 LATE_AFTER_DAYS = 7
 
@@ -30,12 +30,15 @@ class _ParsingStream(StreamJob):
         super().__init__(spark, source_path, output_dir)
         self._spellings = spellings
 
-    def _parse(self, stream: DataFrame, fields: Sequence[str]) -> DataFrame:
-        """Parse on all cores, even where the files that arrive are too few to occupy them."""
+    def _spread(self, stream: DataFrame) -> DataFrame:
+        """Use all cores, even where the files that arrive are too few to occupy them."""
         arrived = self._spark.read.schema(self.source_schema).parquet(self._source.path)
-        if leaves_cores_idle(arrived):
-            stream = on_all_cores(stream, "seq")
-        return parse_fields(stream, fields, self._spellings)
+        if not leaves_cores_idle(arrived):
+            return stream
+        return on_all_cores(stream, "seq", self._source.size())
+
+    def _parse(self, stream: DataFrame, fields: Sequence[str]) -> DataFrame:
+        return parse_fields(self._spread(stream), fields, self._spellings)
 
 
 class StandardizedOrders(_ParsingStream):
@@ -55,13 +58,15 @@ class StandardizedOrders(_ParsingStream):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self._parse(stream.withColumn("raw", F.struct("*")), schema.ORDER_FIELDS)
+        received = self._spread(stream).withColumn("raw", F.struct("*"))
+        parsed = parse_fields(received, schema.ORDER_FIELDS, self._spellings)
+        return parsed.withColumn("raw", F.when(~is_usable(), F.col("raw")))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         reason = F.coalesce(*(F.when(F.isnull(name), why) for name, why in REASON_IF_NULL.items()))
-        with cached(rows):
-            self._accepted.append(rows.where(is_usable()), batch)
-            self._quarantine.append(rows.where(~is_usable()).withColumn("reason", reason), batch)
+        with self._staged(rows) as parsed:
+            self._accepted.append(parsed.where(is_usable()), batch)
+            self._quarantine.append(parsed.where(~is_usable()).withColumn("reason", reason), batch)
 
     def result(self) -> DataFrame:
         accepted, quarantined = (
@@ -171,8 +176,8 @@ class FilledFromHistory(_ParsingStream):
         return self._parse(stream.select("seq", *fields), fields)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self._filled.append(self._imputer.fill(rows, row_id="seq"), batch)
+        with self._staged(rows) as parsed:
+            self._filled.append(self._imputer.fill(parsed, row_id="seq"), batch)
 
     def result(self) -> DataFrame:
         return self._filled.read()
