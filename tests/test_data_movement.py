@@ -4,11 +4,13 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
-from tests.builders import frame, raw_order, write_rows
+from tests.builders import clean_order, frame, raw_order, write_rows
 from tests.support import recorded_events, shuffled_bytes, table, task_metrics
 from tidytill import schema
 from tidytill.operators.dedup import RepeatedKeys, keep_first
+from tidytill.operators.impute import trace_sources
 from tidytill.plans.cleaning.orders import clean
+from tidytill.plans.cleaning.recleaning import restated_values
 from tidytill.rules import DEFAULT_VOCABULARY
 from tidytill.runtime.parallelism import on_all_cores
 from tidytill.runtime.workspace import shared_folder
@@ -61,3 +63,19 @@ def test_larger_files_are_dealt_into_more_shares(spark):
         for size in (1, 1 << 32, 1 << 33)
     )
     assert small == spark.sparkContext.defaultParallelism and larger == 2 * large
+
+
+def test_comparing_two_cleanings_leaves_unchanged_orders_in_place(spark, tmp_path, cluster_scale):
+    def stored(name: str, rows: list[dict]):
+        path = write_rows(tmp_path / f"{name}.parquet", "order_history", rows)
+        return trace_sources(spark.read.parquet(path), schema.LABEL_FIELDS)
+
+    rows = [clean_order(n, customer_name=noise(n), product_category=None) for n in range(ROWS)]
+    restated = [rows[0] | {"product_category": "Beauty"}, rows[1] | {"age": 31}, *rows[2:]]
+    old, new = stored("old", rows), stored("new", restated)
+    with recorded_events(spark, tmp_path) as events:
+        assert table(restated_values(old, new)) == [
+            ("O0", "product_category", None, "Beauty", None, None, True),
+            ("O1", "age", None, None, 30.0, 31.0, False),
+        ]
+    assert shuffled_bytes(events) < ROWS * WIDTH / 4

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidytill import schema
+from tidytill.functions.text import row_digest
 from tidytill.operators.impute import GIVEN, source_column
+from tidytill.operators.key_filter import KeyFilter
 from tidytill.plans.cleaning.job import ORDERS_TABLE, lookup_paths
-from tidytill.plans.cleaning.orders import filled_first_copies, finish
+from tidytill.plans.cleaning.orders import filled_first_copies, finish, repeated_ids
 from tidytill.plans.quality.fields import unlisted_spellings
 from tidytill.rules import Vocabulary
 from tidytill.runtime.parallelism import concurrently
@@ -31,10 +33,12 @@ def run_recleaning(
     raw = read_raw_orders(spark, raw_path).select("seq", *schema.ORDER_FIELDS)
     listed = tables.label_aliases(spark, lookups_dir)
     city_states = tables.city_states(spark, lookups_dir)
+    repeats = repeated_ids(raw)
 
     def cleaned(aliases: DataFrame) -> DataFrame:
         vocabulary = Vocabulary(tables.spellings_of(aliases), city_states)
-        return finish(filled_first_copies(raw, vocabulary, traced=schema.LABEL_FIELDS))
+        filled = filled_first_copies(raw, vocabulary, traced=schema.LABEL_FIELDS, repeats=repeats)
+        return finish(filled)
 
     with output.writing():
         suggested = unlisted_spellings(raw, listed).dropna(subset="suggested_label")
@@ -53,7 +57,7 @@ def restated_values(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cells that differ between two cleanings of the same orders, with labels traced.
 
     A change is ``direct`` if the order's own text has become readable. Others follow from changed
-    modes and medians.
+    modes and medians. Orders are first compared by digest, so unchanged ones are seldom shuffled.
     """
 
     def cell(name: str) -> str:
@@ -67,6 +71,8 @@ def restated_values(old: DataFrame, new: DataFrame) -> DataFrame:
 
     names = [name for name in schema.CLEAN_COLUMNS[1:] if name not in schema.DATE_FIELDS]
     columns = "column_name, old_text, new_text, old_number, new_number, direct"
+    changed = _changed_orders(old, new, names)
+    (old, _), (new, _) = changed.split(old), changed.split(new)
     return (
         old.alias("old")
         .join(new.alias("new"), "order_id")
@@ -76,3 +82,10 @@ def restated_values(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .where("old_text IS DISTINCT FROM new_text OR old_number IS DISTINCT FROM new_number")
     )
+
+
+def _changed_orders(old: DataFrame, new: DataFrame, names: list[str]) -> KeyFilter:
+    digest = row_digest(F.col(name).cast("string") for name in names)
+    before = old.select("order_id", digest.alias("before"))
+    after = new.select("order_id", digest.alias("after"))
+    return KeyFilter.of(before.join(after, "order_id").where("before <> after"), ["order_id"])
