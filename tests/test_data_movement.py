@@ -9,6 +9,7 @@ from tests.support import recorded_events, shuffled_bytes, table, task_metrics
 from tidytill import schema
 from tidytill.operators.dedup import RepeatedKeys, keep_first
 from tidytill.operators.impute import trace_sources
+from tidytill.operators.profile import count_rows_and_nulls
 from tidytill.plans.cleaning.orders import clean
 from tidytill.plans.cleaning.recleaning import restated_values
 from tidytill.rules import DEFAULT_VOCABULARY
@@ -79,3 +80,14 @@ def test_comparing_two_cleanings_leaves_unchanged_orders_in_place(spark, tmp_pat
             ("O1", "age", None, None, 30.0, 31.0, False),
         ]
     assert shuffled_bytes(events) < ROWS * WIDTH / 4
+
+
+def test_counting_repeats_shuffles_no_digests_for_unique_keys(spark, tmp_path):
+    unique = spark.range(50_000).selectExpr("string(id) AS k", "'a' AS v")
+    again = [("1", "a"), ("2", None), (None, "a"), (None, "a"), (None, "b")]
+    rows = unique.union(frame(spark, again, "k string, v string"))
+    repeats = RepeatedKeys.of(rows, ["k"])
+    with recorded_events(spark, tmp_path) as events:
+        counted = count_rows_and_nulls(rows, ["k", "v"], repeats)
+    assert counted == (50_005, 50_003, {"k": 3, "v": 1}, 50_001)
+    assert shuffled_bytes(events) < 50_000

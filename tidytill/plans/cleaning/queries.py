@@ -40,8 +40,9 @@ def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in and out, repeats removed, gaps left, customers and date range, in one row."""
     raw = tables.raw_orders(spark, data_dir)
-    filled = orders.filled_first_copies(raw, tables.vocabulary(spark, data_dir))
-    summary = audit.summarize(raw, filled, orders.finish(filled))
+    repeats = orders.repeated_ids(raw)
+    filled = orders.filled_first_copies(raw, tables.vocabulary(spark, data_dir), repeats=repeats)
+    summary = audit.summarize(raw, repeats, orders.finish(filled))
     job.write_report(summary, JobFolder(spark, "cleaning", scratch_path(spark, "cleaning")))
     return summary.to_table(spark)
 
