@@ -4,12 +4,15 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
+
 from tests.builders import clean_order, frame, raw_order, write_rows
 from tests.support import recorded_events, shuffled_bytes, table, task_metrics
 from tidytill import schema
 from tidytill.operators.dedup import RepeatedKeys, keep_first
 from tidytill.operators.impute import trace_sources
 from tidytill.operators.profile import count_rows_and_nulls
+from tidytill.plans.cleaning.job import ORDERS_TABLE, run_cleaning
 from tidytill.plans.cleaning.orders import clean
 from tidytill.plans.cleaning.recleaning import restated_values
 from tidytill.rules import DEFAULT_VOCABULARY
@@ -91,3 +94,10 @@ def test_counting_repeats_shuffles_no_digests_for_unique_keys(spark, tmp_path):
         counted = count_rows_and_nulls(rows, ["k", "v"], repeats)
     assert counted == (50_005, 50_003, {"k": 3, "v": 1}, 50_001)
     assert shuffled_bytes(events) < 50_000
+
+
+def test_cleaned_orders_are_handed_to_the_reports_in_compact_files(spark, tmp_path):
+    source = write_rows(tmp_path / "in/raw.parquet", "raw_orders", [raw_order(1)])
+    assert run_cleaning(spark, source, str(tmp_path / "out")).count() == 1
+    files = map(pq.read_metadata, (tmp_path / "out" / ORDERS_TABLE).glob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
